@@ -32,10 +32,10 @@ def neighbour_counts(tickets: DataFrame, radius_m: float = DEFAULT_RULES.radius_
 def label_unnamed_points(tickets: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> DataFrame:
     """Give each unnamed location its ``role`` and ``cluster_no``, counted from south to north."""
     places = weighted_points(at_unnamed_places(tickets))
-    points = materialize(dbscan(places, rules.radius_m, rules.min_neighbours), "labelled-points")
-    anchors = points.select("anchor").dropna().distinct()
-    numbers = number_rows(anchors, ["anchor"], "cluster_no", start=0)
-    return points.join(numbers, "anchor", "left").select(
+    clustering = dbscan(places, rules.radius_m, rules.min_neighbours)
+    numbers = number_rows(clustering.anchors, ["anchor"], "cluster_no", start=0)
+    numbered = clustering.labelled_points().join(numbers, "anchor", "left")
+    return numbered.select(
         *COORDINATES,
         F.col("weight").alias("row_count"),
         "role",
@@ -53,7 +53,7 @@ def radius_sweep(
         check_radius(radius_m)
     radii = F.posexplode(F.lit(list(radii_m))).alias("layer", "tried_m")
     places = weighted_points(at_unnamed_places(tickets)).select("*", radii)
-    points = dbscan(places, F.col("tried_m"), min_neighbours)
+    points = dbscan(places, F.col("tried_m"), min_neighbours).labelled_points()
 
     roles = {role: f"{role}_rows" for role in (CORE, BORDER, NOISE)}
     clusters = points.groupBy("tried_m", "anchor").agg(

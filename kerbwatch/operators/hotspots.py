@@ -11,7 +11,7 @@ from kerbwatch.operators.profiles import profile_groups
 from kerbwatch.operators.ranking import number_rows, number_within, overall
 from kerbwatch.operators.sampling import sample_rows
 from kerbwatch.operators.spatial.dbscan import dbscan
-from kerbwatch.operators.spatial.neighbours import COORDINATES, attach_nearest, weighted_points
+from kerbwatch.operators.spatial.neighbours import COORDINATES, nearest_within, weighted_points
 from kerbwatch.sources.scratch import materialize
 
 UNKNOWN = "Unknown"
@@ -113,10 +113,8 @@ def cluster_members(tickets: DataFrame, rules: HotspotRules = DEFAULT_RULES) ->
     Tickets of different values of an optional ``layer`` column are clustered apart.
     """
     unnamed = at_unnamed_places(tickets)
-    layer = ["layer"] if "layer" in tickets.columns else []
-    points = dbscan(weighted_points(unnamed, *layer), rules.radius_m, rules.min_neighbours)
-    clustered = points.where(F.col("anchor").isNotNull()).select(*layer, *COORDINATES, "anchor")
-    return unnamed.join(clustered, [*layer, *COORDINATES])
+    clustering = dbscan(weighted_points(unnamed), rules.radius_m, rules.min_neighbours)
+    return clustering.label(unnamed).where(F.col("anchor").isNotNull()).drop("role")
 
 
 def detect_hotspots(
@@ -179,7 +177,7 @@ def coverage_divergence(hotspots: DataFrame, limit: float = DIVERGENCE_LIMIT) ->
 def nearest_named_hotspot(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> DataFrame:
     """Attribute each unnamed location to the closest named hotspot within the radius."""
     places = weighted_points(at_unnamed_places(clean))
-    nearest = attach_nearest(places, named_hotspots(clean, rules), "top_junction", rules.radius_m)
+    nearest = nearest_within(places, named_hotspots(clean, rules), "top_junction", rules.radius_m)
     return nearest.select(
         *COORDINATES,
         F.col("weight").alias("row_count"),
@@ -190,9 +188,9 @@ def nearest_named_hotspot(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES)
 
 def patrol_zones(hotspots: DataFrame, radius_m: float = DEFAULT_RULES.radius_m) -> DataFrame:
     """Join hotspots that are linked by chains of neighbours into zones, named by their least id."""
-    places = dbscan(weighted_points(hotspots), radius_m, min_weight=1)
     located = hotspots.select("cluster_id", "top_junction", "violation_count", *COORDINATES)
-    zoned = materialize(located.join(places.select(*COORDINATES, "anchor"), COORDINATES), "zones")
+    clustering = dbscan(weighted_points(located), radius_m, min_weight=1)
+    zoned = materialize(clustering.label(located).drop("role"), "zones")
     zones = zoned.groupBy("anchor").agg(
         F.min("cluster_id").alias("zone_id"),
         F.count("*").alias("zone_hotspots"),

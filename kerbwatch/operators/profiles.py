@@ -10,7 +10,7 @@ def profile_groups(
     table: DataFrame,
     keys: Sequence[str],
     totals: Mapping[str, Column],
-    modes: Mapping[str, str] | None = None,
+    modes: Mapping[str, str],
     distincts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Summarise each group of ``keys``.
@@ -24,11 +24,11 @@ def profile_groups(
         smallest value wins a tie, and a group without values gives null.
     :param distincts: output name to the column whose distinct non-null values it counts.
     """
-    modes, distincts = modes or {}, distincts or {}
+    distincts = distincts or {}
     tallied = list(dict.fromkeys([*modes.values(), *distincts.values()]))
-    sets = [list(keys)] + [[*keys, column] for column in tallied]
-    tallies = table.groupingSets(sets, *keys, *tallied).agg(
-        (F.grouping_id() == 2 ** len(tallied) - 1).alias("_whole_group"),
+    tallies = table.groupingSets([[*keys, column] for column in tallied], *keys, *tallied).agg(
+        # Every set holds every row once, so the totals are taken from just one of them.
+        (F.grouping(tallied[0]) == 0).alias("_counts_for_totals"),
         F.count("*").alias("_rows"),
         *[total.alias(name) for name, total in totals.items()],
     )
@@ -38,7 +38,7 @@ def profile_groups(
         return F.min(F.when(F.col(column).isNotNull(), candidate))["value"]
 
     return tallies.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("_whole_group"), F.col(name))).alias(name) for name in totals],
+        *[F.sum(F.when(F.col("_counts_for_totals"), F.col(name))).alias(name) for name in totals],
         *[commonest(column).alias(name) for name, column in modes.items()],
         *[F.count(column).alias(name) for name, column in distincts.items()],
     )

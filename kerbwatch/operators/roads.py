@@ -11,7 +11,7 @@ from kerbwatch.functions.numeric import nan_to_null, rounded, share_of, tenths,
 from kerbwatch.functions.times import is_peak
 from kerbwatch.operators.hotspots import DEFAULT_RULES
 from kerbwatch.operators.ranking import overall
-from kerbwatch.operators.spatial.neighbours import COORDINATES, attach_nearest
+from kerbwatch.operators.spatial.neighbours import COORDINATES, nearest_within, weighted_points
 from kerbwatch.sources.scratch import materialize
 
 # Share of a road's capacity that a parked vehicle takes away, by road class and for any other.
@@ -89,8 +89,8 @@ def nearest_road_attributes(
 ) -> DataFrame:
     """Give each hotspot the cache entry closest to its exact centre, and its ``offset_m``."""
     spots = cache.withColumns(key_coordinates(F.col("geo_key"))).where(is_located())
-    nearest = attach_nearest(hotspots, spots, "geo_key", radius_m)
-    return with_road_attributes(nearest, cache).select(
+    nearest = nearest_within(weighted_points(hotspots), spots, "geo_key", radius_m)
+    return with_road_attributes(hotspots.join(nearest, COORDINATES), cache).select(
         "cluster_id",
         "top_junction",
         "geo_key",

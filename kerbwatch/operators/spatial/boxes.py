@@ -5,6 +5,9 @@ caller's rule settles or discards a pair from those summaries where it can. A pa
 and would take too many comparisons is divided, and its smaller boxes are judged again. Points
 are compared only for the undecided pairs that remain, each within a fixed budget, so a crowded
 place is spread over many join keys and no result is approximated.
+
+Columns are prefixed by what they describe: a left point ``p`` lies in a box ``a``, and a right
+point ``q`` in a box ``b``.
 """
 
 from collections.abc import Callable
@@ -15,123 +18,136 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.spatial import grid, sphere
+from kerbwatch.operators.spatial.sphere import Bounds
 from kerbwatch.sources.scratch import materialize
 
 # The most point-to-point comparisons that one pair of boxes may take before it is divided.
 COMPARISON_BUDGET = 250_000
 
 # Takes pairs of boxes and their level; returns those that still matter, with a ``settled`` flag.
+# Any other column that it adds is inherited by the pairs that a pair is divided into.
 Rule = Callable[[DataFrame, int], DataFrame]
 
-
-def bounds_of(box: str) -> sphere.Bounds:
-    """The tightest edges around the points of the box summary in the named column."""
-    edges = ("south.latitude", "north.latitude", "west.longitude", "east.longitude")
-    return sphere.Bounds(*(F.col(f"{box}.{edge}") for edge in edges))
-
-
-def _same_box(one: str, other: str, field: str = "box") -> Column:
-    return F.expr(f"{one}.cell = {other}.cell AND {one}.{field} = {other}.box")
+# What is stored of each box of a pair.
+_SUMMARY = {
+    "points": "count(*)",
+    "weight": "sum(weight)",
+    "south": "min(latitude)",
+    "north": "max(latitude)",
+    "west": "min(longitude)",
+    "east": "max(longitude)",
+}
+
+# What a rule may also use: a box's first point, and where along each edge a point touches it.
+_DETAILS = {
+    "radius_m": "max(radius_m)",
+    "first": "min(point)",
+    "south_at": "min_by(longitude, latitude)",
+    "north_at": "max_by(longitude, latitude)",
+    "west_at": "min_by(latitude, longitude)",
+    "east_at": "max_by(latitude, longitude)",
+}
 
 
 @dataclass(frozen=True)
 class BoxPairs:
     """Pairs of boxes that together hold each pair of points in reach at most once.
 
-    ``pairs`` has the summaries ``a`` and ``b``, the radius as the chord ``reach``, and
-    ``settled``. ``left`` has the points of the ``a`` boxes as ``p``, and ``right`` those of the
-    ``b`` boxes as ``q``.
+    ``pairs`` has the summaries of ``a`` and ``b``, the radius as the chord ``reach``, and
+    ``settled``. ``left`` and ``right`` have the points under the ids of those boxes.
     """
 
     left: DataFrame
     right: DataFrame
     pairs: DataFrame
 
-    def probes(self, chosen: Column) -> DataFrame:
-        """Each point ``p`` of the chosen pairs with each box ``b`` that it may reach."""
-        gap = sphere.shortest_chord(sphere.Bounds.of_point("p"), bounds_of("b"))
-        probes = self.left.join(self.pairs.where(chosen), _same_box("p", "a"))
-        return probes.where(gap <= F.col("reach"))
+    def probes(self, pairs: DataFrame) -> DataFrame:
+        """Each point ``p`` of the given pairs with each box ``b`` that it may reach."""
+        gap = sphere.shortest_chord(Bounds.of_point("p"), Bounds.of_box("b"))
+        return self.left.join(pairs, ["a_cell", "a_box"]).where(gap <= F.col("reach"))
 
     def matches(self, probes: DataFrame) -> DataFrame:
         """Each probe with every point ``q`` of its box that is truly within reach."""
-        in_reach = sphere.chord("p", "q") <= F.col("reach")
-        return probes.join(self.right, _same_box("q", "b") & in_reach)
+        candidates = probes.join(self.right, ["b_cell", "b_box"])
+        return candidates.where(sphere.chord("p", "q") <= F.col("reach"))
+
+
+def store_points(points: DataFrame, radius_m: float | Column) -> DataFrame:
+    """Store distinct, weighted points with their grid cell, ready for :func:`pair_boxes`.
+
+    They are sorted from south to north, which brings a cell's points into the same few tasks,
+    and given a ``point`` id that rises with latitude, then longitude.
+    """
+    order = [name for name in ("layer", "latitude", "longitude") if name in points.columns]
+    numbered = points.orderBy(order).withColumn("point", F.monotonically_increasing_id())
+    placed = grid.place_on_grid(numbered, radius_m)
+    position = sphere.position(F.col("latitude"), F.col("longitude"))
+    return materialize(placed.withColumns(position), "points")
 
 
 def pair_boxes(
     left: DataFrame, right: DataFrame, rule: Rule, budget: int = COMPARISON_BUDGET
 ) -> BoxPairs:
-    """Pair the boxes of two stored tables of distinct points with a ``weight`` and a grid cell."""
-    crowded = ~F.col("settled") & (F.col("a.points").cast("double") * F.col("b.points") > budget)
-    in_reach = sphere.shortest_chord(bounds_of("a"), bounds_of("b")) <= F.col("reach")
+    """Pair the boxes of two tables from :func:`store_points` that share a radius."""
+    crowded = ~F.col("settled") & (F.col("a_points").cast("double") * F.col("b_points") > budget)
+    in_reach = sphere.shortest_chord(Bounds.of_box("a"), Bounds.of_box("b")) <= F.col("reach")
 
     candidates = _nearby_cells(left, right)
     lefts, rights, finished = [], [], []
     for level in range(grid.DEEPEST_LEVEL + 1):
-        pairs = materialize(rule(candidates.where(in_reach), level), "box-pairs")
-        lefts.append(_packed(left, level, "p"))
-        rights.append(_packed(right, level, "q"))
+        judged = rule(candidates.where(in_reach), level)
+        pairs = materialize(judged.drop(*_of_both_boxes(*_DETAILS)), "box-pairs")
+        lefts.append(_boxed(left, level, "a", "p"))
+        rights.append(_boxed(right, level, "b", "q"))
         to_divide = pairs.where(crowded)
         if level == grid.DEEPEST_LEVEL or to_divide.isEmpty():
             finished.append(pairs)
             break
         finished.append(pairs.where(~crowded))
-        left = _points_under(left, to_divide.select("a.cell", "a.box"), level)
-        right = _points_under(right, to_divide.select("b.cell", "b.box"), level)
+        left = _points_under(left, to_divide.select("a_cell", "a_box"), level)
+        right = _points_under(right, to_divide.select("b_cell", "b_box"), level)
         candidates = _divided(to_divide, left, right, level + 1)
     return BoxPairs(*(reduce(DataFrame.unionByName, part) for part in (lefts, rights, finished)))
 
 
-def _packed(points: DataFrame, level: int, name: str) -> DataFrame:
-    return points.withColumn("box", grid.box_at(level)).select(F.struct("*").alias(name))
-
-
-def _summarise(points: DataFrame, level: int) -> DataFrame:
-    """Per box, its size and its outermost point in each of the four directions."""
-    by_latitude = F.struct("latitude", "longitude", "x", "y", "z")
-    by_longitude = F.struct("longitude", "latitude", "x", "y", "z")
-    return points.groupBy(
-        "cell", grid.box_at(level).alias("box"), grid.box_at(max(level - 1, 0)).alias("parent")
-    ).agg(
-        F.max("radius_m").alias("radius_m"),
-        F.count("*").alias("points"),
-        F.sum("weight").alias("weight"),
-        F.min(by_latitude).alias("south"),
-        F.max(by_latitude).alias("north"),
-        F.min(by_longitude).alias("west"),
-        F.max(by_longitude).alias("east"),
-    )
+def _of_both_boxes(*names: str) -> list[str]:
+    return [f"{box}_{name}" for box in "ab" for name in names]
 
 
-def _nearby_cells(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of whole cells. Every box later cut from a cell inherits the facts added here."""
+def _box_id(box: str, level: int) -> list[Column]:
+    return [F.col("cell").alias(f"{box}_cell"), grid.box_at(level).alias(f"{box}_box")]
 
-    def cells(points: DataFrame, name: str) -> DataFrame:
-        facts = {
-            "cell_weight": F.col("weight"),
-            "cell_first": F.struct("south.latitude", "south.longitude"),
-        }
-        return _summarise(points, 0).withColumns(facts).select(F.struct("*").alias(name))
 
-    seeking = cells(left, "a").select("a", "a.cell", "a.radius_m")
-    return (
-        grid.with_cells_in_reach(seeking, bounds_of("a"))
-        .join(cells(right, "b"), F.col("near_cell") == F.col("b.cell"))
-        .select("a", "b", sphere.chord_of_arc(F.col("radius_m")).alias("reach"))
-    )
+def _boxed(points: DataFrame, level: int, box: str, point: str) -> DataFrame:
+    prefixed = {name: f"{point}_{name}" for name in points.columns}
+    return points.select(*_box_id(box, level), "*").withColumnsRenamed(prefixed)
+
+
+def _summarise(points: DataFrame, level: int, box: str) -> DataFrame:
+    parent = [grid.box_at(level - 1).alias(f"{box}_parent")] if level else []
+    figures = [F.expr(f"{figure} AS {box}_{name}") for name, figure in (_SUMMARY | _DETAILS).items()]
+    return points.where("cell IS NOT NULL").groupBy(*_box_id(box, level), *parent).agg(*figures)
+
+
+def _nearby_cells(left: DataFrame, right: DataFrame) -> DataFrame:
+    cells, radius_m = _summarise(left, 0, "a"), F.col("a_radius_m")
+    seeking = cells.withColumn("reach", sphere.chord_of_arc(radius_m))
+    sought = grid.with_cells_in_reach(seeking, F.col("a_cell"), Bounds.of_box("a"), radius_m, "b_cell")
+    return sought.join(_summarise(right, 0, "b"), "b_cell")
 
 
 def _points_under(points: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
-    under = points.withColumn("box", grid.box_at(level)).join(boxes, ["cell", "box"], "left_semi")
-    return materialize(under.select(*points.columns), "crowded-points")
+    boxed = points.withColumn("box", grid.box_at(level))
+    under = boxed.join(boxes.toDF("cell", "box").distinct(), ["cell", "box"], "left_semi")
+    return materialize(under.select(points.columns), "crowded-points")
 
 
 def _divided(pairs: DataFrame, left: DataFrame, right: DataFrame, level: int) -> DataFrame:
     """Replace both boxes of each pair by their occupied boxes of the next level."""
-    for side, points in (("a", left), ("b", right)):
-        children = _summarise(points, level).select(F.struct("*").alias("child"))
-        child = F.struct("child.*", f"{side}.cell_weight", f"{side}.cell_first")
-        pairs = pairs.join(children, _same_box("child", side, "parent"))
-        pairs = pairs.withColumn(side, child).select("a", "b", "reach")
-    return pairs
+    return (
+        pairs.drop("settled", *_of_both_boxes(*_SUMMARY))
+        .withColumnsRenamed({"a_box": "a_parent", "b_box": "b_parent"})
+        .join(_summarise(left, level, "a"), ["a_cell", "a_parent"])
+        .join(_summarise(right, level, "b"), ["b_cell", "b_parent"])
+        .drop("a_parent", "b_parent")
+    )

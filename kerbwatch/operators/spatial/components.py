@@ -2,7 +2,7 @@
 
 Each pass sorts the edges into slices of bounded size, and a task merges all that is connected
 within its slice. A node that several slices saw ties their results together, and those ties are
-the far smaller graph of the next pass. Neighbouring grid cells have close ids, so a chain of any
+the far smaller graph of the next pass. Neighbouring points have close ids, so a chain of any
 length mostly collapses in the first pass, where spreading labels would take a job per link.
 """
 

@@ -3,143 +3,139 @@
 All points of a grid cell are neighbours. A *dense* cell, one that reaches the minimum weight by
 itself, is therefore all core and acts as a single unit, however many points it holds; two dense
 cells only need one pair of points in reach to be linked. Only the few points of each *sparse*
-cell are units of their own whose neighbours are counted. Clusters are then the connected
-components of a graph of cells, not of points.
+cell are units of their own whose neighbours are counted. A unit goes by the id of its first
+point, and clusters are the connected components of the core units.
 """
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.spatial import grid, sphere
-from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, BoxPairs, pair_boxes
+from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, BoxPairs, pair_boxes, store_points
 from kerbwatch.operators.spatial.components import connected_components
 from kerbwatch.sources.scratch import materialize
 
 CORE, BORDER, NOISE = "core", "border", "noise"
 
-_FACING_EDGES = (("north", "south"), ("south", "north"), ("east", "west"), ("west", "east"))
+_FACING_EDGES = (("north", "south"), ("east", "west"), ("west", "east"))
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The outcome of :func:`dbscan`.
+
+    :param anchors: the ``anchor`` of each cluster.
+    :param labels: one row per dense cell and per sparse point that lies in a cluster.
+    """
+
+    points: DataFrame
+    anchors: DataFrame
+    labels: DataFrame
+    radius_m: float | Column
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``role`` and ``anchor`` to the clustered points, or to any rows that lie at them."""
+        same_place = (F.col("latitude") == F.col("unit_latitude")) & (
+            F.col("longitude") == F.col("unit_longitude")
+        )
+        in_unit = (F.col("cell") == F.col("unit_cell")) & (F.isnull("unit_latitude") | same_place)
+        role = F.when(F.col("core"), CORE).when(~F.col("core"), BORDER).otherwise(NOISE)
+        labelled = grid.place_on_grid(rows, self.radius_m).join(self.labels, in_unit, "left")
+        return labelled.select(*[rows[name] for name in rows.columns], role.alias("role"), "anchor")
+
+    def labelled_points(self) -> DataFrame:
+        """The clustered points with their ``role`` and ``anchor``."""
+        return self.label(self.points)
 
 
 def dbscan(
-    points: DataFrame,
-    radius_m: float | Column,
-    min_weight: int,
-    budget: int = COMPARISON_BUDGET,
-) -> DataFrame:
-    """Add each point's ``role`` and the ``anchor`` that identifies its cluster.
+    points: DataFrame, radius_m: float | Column, min_weight: int, budget: int = COMPARISON_BUDGET
+) -> Clustering:
+    """Find the density clusters among distinct, weighted points.
 
     A point is core if the points within the radius, itself included, weigh at least
-    ``min_weight``. Cores linked by a chain of such neighbours form a cluster, whose anchor is its
-    smallest core by latitude, then longitude. A border point takes the smallest anchor among the
-    cores in its reach, and noise has none. Nothing depends on the order of the rows.
+    ``min_weight``. Cores linked by a chain of such neighbours form a cluster. Its ``anchor`` is a
+    number that sorts like its smallest core, by latitude and then longitude. A border point takes
+    the smallest anchor among the cores in its reach, and noise has none. The clusters and their
+    order do not depend on the order of the rows.
 
-    :param points: distinct ``latitude`` and ``longitude`` with a ``weight``, and optionally a
-        ``layer`` to cluster several point sets apart in one job.
+    :param points: ``latitude``, ``longitude`` and ``weight``, and optionally a ``layer`` to
+        cluster several point sets apart in one job.
     """
-    placed = materialize(grid.place_on_grid(points, radius_m), "points")
-    boxes = pair_boxes(
-        placed, placed, lambda pairs, level: _link_dense_cells(pairs, level, min_weight), budget
-    )
-    units = materialize(_cores_in_reach(_contacts(boxes, min_weight), min_weight), "units")
-    labels = _anchors(units)
-
-    of_cells = labels.where("dense").select("cell", F.col("label").alias("cell_label"))
-    of_points = labels.where(~F.col("dense")).drop("dense")
-    label = F.coalesce("cell_label", "label")
-    return (
-        placed.join(of_cells, "cell", "left")
-        .join(of_points, ["cell", "latitude", "longitude"], "left")
-        .select(
-            *points.columns,
-            F.coalesce(label["role"], F.lit(NOISE)).alias("role"),
-            label["anchor"].alias("anchor"),
-        )
+    stored = store_points(points, radius_m)
+    boxes = pair_boxes(stored, stored, partial(_link_dense_cells, min_weight=min_weight), budget)
+    units = materialize(_neighbourhoods(boxes, min_weight), "units")
+
+    cores = units.where("core")
+    links = cores.select(F.col("unit").alias("one"), F.explode("others").alias("other"))
+    components = connected_components(links.join(cores, F.col("other") == F.col("unit"), "left_semi"))
+
+    reached = F.when(F.col("core"), F.array("unit")).otherwise(F.col("others"))
+    labels = (
+        units.withColumn("node", F.explode(reached))
+        .join(components, "node")
+        .groupBy("unit_cell", "unit_latitude", "unit_longitude", "core")
+        .agg(F.min("component").alias("anchor"))
     )
+    anchors = components.where("node = component").select(F.col("component").alias("anchor"))
+    return Clustering(stored.select(points.columns), anchors, labels, radius_m)
 
 
-def _is_dense(box: str, min_weight: int) -> Column:
-    return F.col(f"{box}.cell_weight") >= min_weight
+def _outermost_point(box: str, edge: str) -> tuple[Column, Column]:
+    """Latitude and longitude of a point that lies on the given edge of a box."""
+    on_edge, along_edge = F.col(f"{box}_{edge}"), F.col(f"{box}_{edge}_at")
+    return (on_edge, along_edge) if edge in ("north", "south") else (along_edge, on_edge)
 
 
 def _link_dense_cells(pairs: DataFrame, level: int, min_weight: int) -> DataFrame:
     """Settle pairs of dense cells whose outermost points already prove a link.
 
     A sparse cell keeps all its pairs. A dense cell keeps only those with dense cells from its own
-    id upward, because its other pairs are seen from the other side.
+    id upward, because its other pairs are seen from the other side. Once any two boxes of a pair
+    of cells are linked, the rest of their boxes need no further look.
     """
-    own, other = F.col("a.cell"), F.col("b.cell")
-    dense = _is_dense("a", min_weight)
-    witnessed = [sphere.chord(f"a.{a}", f"b.{b}") <= F.col("reach") for a, b in _FACING_EDGES]
-    judged = pairs.where(~dense | (_is_dense("b", min_weight) & (own <= other))).withColumn(
-        "settled", dense & reduce(or_, witnessed, own == other)
+    if level == 0:
+        pairs = pairs.withColumns(
+            {f"{b}_unit": F.when(F.col(f"{b}_weight") >= min_weight, F.col(f"{b}_first")) for b in "ab"}
+        )
+    own, other = F.col("a_unit"), F.col("b_unit")
+    witnessed = [
+        sphere.chord_between(*_outermost_point("a", a), *_outermost_point("b", b)) <= F.col("reach")
+        for a, b in _FACING_EDGES
+    ]
+    judged = pairs.where(own.isNull() | (own <= other)).withColumn(
+        "settled", own.isNotNull() & reduce(or_, witnessed, own == other)
     )
     if level == 0:
         return judged
-    linked = F.max("settled").over(Window.partitionBy(own, other))
+    linked = F.max("settled").over(Window.partitionBy("a_cell", "b_cell"))
     return judged.withColumn("linked", linked).where("settled OR NOT linked").drop("linked")
 
 
-def _contacts(boxes: BoxPairs, min_weight: int) -> DataFrame:
-    """Each ``unit`` with every ``other`` unit in its reach, and the ``weight`` it reaches there."""
-
-    def unit(box: str, point: str) -> Column:
-        dense = _is_dense(box, min_weight)
-        place = [
-            F.when(dense, F.col(f"{box}.cell_first.{axis}"))
-            .otherwise(F.col(f"{point}.{axis}"))
-            .alias(axis)
-            for axis in ("latitude", "longitude")
-        ]
-        return F.struct(F.col(f"{box}.cell"), dense.alias("dense"), *place)
-
-    compared = boxes.matches(boxes.probes(~F.col("settled"))).select(
-        unit("a", "p").alias("unit"), unit("b", "q").alias("other"), "q.weight"
-    )
-    proven = boxes.pairs.where("settled").select(
-        unit("a", "a.south").alias("unit"), unit("b", "b.south").alias("other"), "b.weight"
-    )
-    return compared.union(proven).groupBy("unit", "other").agg(F.sum("weight").alias("weight"))
-
-
-def _cores_in_reach(contacts: DataFrame, min_weight: int) -> DataFrame:
-    """Per unit near a core: whether it is ``core`` itself, and the ``core_cells`` it touches.
+def _neighbourhoods(boxes: BoxPairs, min_weight: int) -> DataFrame:
+    """Each ``unit``, whether it is ``core``, and the ``others`` in its reach.
 
-    A dense cell is known to be core by whoever touches it. A core point instead announces itself
-    to the sparse points in its reach, itself among them. The grid bounds the list of cells.
+    The grid bounds that list: some twenty cells, each with fewer units than the minimum weight.
+    A dense unit has no coordinates.
     """
-    reached = F.sum("weight").over(Window.partitionBy("unit"))
-    judged = contacts.withColumn("core", F.col("unit.dense") | (reached >= min_weight))
-    touches = judged.where("core OR other.dense").selectExpr(
-        "if(other.dense, unit, other) AS unit",
-        "if(other.dense, other.cell, unit.cell) AS core_cell",
-        "unit = other AS core",
-    )
-    return (
-        touches.groupBy("unit")
-        .agg(F.max("core").alias("core"), F.collect_set("core_cell").alias("core_cells"))
-        .select("unit.*", "core", "core_cells")
+    compared = boxes.matches(boxes.probes(boxes.pairs.where("NOT settled"))).selectExpr(
+        "coalesce(a_unit, p_point) AS unit",
+        "a_cell AS unit_cell",
+        "if(a_unit IS NULL, p_latitude, NULL) AS unit_latitude",
+        "if(a_unit IS NULL, p_longitude, NULL) AS unit_longitude",
+        "coalesce(b_unit, q_point) AS other",
+        "q_weight AS weight",
     )
-
-
-def _anchors(units: DataFrame) -> DataFrame:
-    """Give each unit the ``label`` made of its role and the smallest anchor that it touches."""
-    touches = units.withColumn("node", F.explode("core_cells"))
-    links = touches.where("core").select(F.col("cell").alias("one"), F.col("node").alias("other"))
-    components = connected_components(links)
-    anchors = (
-        units.where("core")
-        .join(components, F.col("cell") == F.col("node"))
-        .groupBy("component")
-        .agg(F.min(F.struct("latitude", "longitude")).alias("anchor"))
+    proven = boxes.pairs.where("settled").selectExpr(
+        "a_unit AS unit", "a_cell AS unit_cell", "b_unit AS other"
     )
-    role = F.when(F.col("core"), CORE).otherwise(BORDER).alias("role")
+    is_core = F.isnull("unit_latitude") | (F.sum("weight") >= min_weight)
     return (
-        touches.join(components, "node")
-        .join(anchors, "component")
-        .groupBy("cell", "dense", "latitude", "longitude", "core")
-        .agg(F.struct(role, F.min("anchor").alias("anchor")).alias("label"))
-        .drop("core")
+        compared.unionByName(proven, allowMissingColumns=True)
+        .groupBy("unit", "unit_cell", "unit_latitude", "unit_longitude")
+        .agg(is_core.alias("core"), F.collect_set("other").alias("others"))
     )

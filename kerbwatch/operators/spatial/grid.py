@@ -36,18 +36,14 @@ def check_radius(radius_m: float) -> float:
     return float(radius_m)
 
 
-def _band_height() -> Column:
-    return F.col("radius_m") * (_DEGREES_PER_METRE / math.sqrt(2) / _MARGIN)
+def _band_height(radius_m: Column) -> Column:
+    return radius_m * (_DEGREES_PER_METRE / math.sqrt(2) / _MARGIN)
 
 
-def _band_position(latitude: Column) -> Column:
-    return (latitude + 90) / _band_height()
-
-
-def _columns_in_band() -> Column:
-    south = F.col("band") * _band_height() - 90
-    from_equator = F.greatest(south, -(south + _band_height()), F.lit(0.0))
-    return F.greatest(F.ceil(F.cos(F.radians(from_equator)) * 360 / _band_height()), F.lit(1))
+def _columns_in_band(height: Column) -> Column:
+    south = F.col("band") * height - 90
+    from_equator = F.greatest(south, -(south + height), F.lit(0.0))
+    return F.greatest(F.ceil(F.cos(F.radians(from_equator)) * 360 / height), F.lit(1))
 
 
 def _column_position(longitude: Column) -> Column:
@@ -55,37 +51,29 @@ def _column_position(longitude: Column) -> Column:
 
 
 def _cell_id(layer: Column, column: Column) -> Column:
-    band = F.shiftleft(layer.cast("long"), _BAND_BITS) + F.col("band")
-    return F.shiftleft(band, _COLUMN_BITS) + column
-
-
-def layer_of(cell: Column) -> Column:
-    """The layer that a cell belongs to."""
-    return F.shiftright(cell, _BAND_BITS + _COLUMN_BITS).cast("int")
+    return F.shiftleft(F.shiftleft(layer, _BAND_BITS) + F.col("band"), _COLUMN_BITS) + column
 
 
 def place_on_grid(points: DataFrame, radius_m: float | Column) -> DataFrame:
-    """Add the ``cell`` of each located point, its ``spot`` in that cell and its position.
+    """Add the ``radius_m``, the ``cell`` of each located point, and its ``spot`` in that cell.
 
     An optional ``layer`` column, from 0 to 262,143, keeps several point sets apart in one job:
     points of different layers never meet. The radius may then differ from layer to layer.
     """
     radius = radius_m if isinstance(radius_m, Column) else F.lit(check_radius(radius_m))
     layer = F.col("layer") if "layer" in points.columns else F.lit(0)
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    up, across = _band_position(latitude), _column_position(longitude)
+    height = _band_height(radius)
+    up, across = (F.col("latitude") + 90) / height, _column_position(F.col("longitude"))
     column = F.least(F.floor(across), F.col("columns") - 1)
 
     def steps(fraction: Column) -> Column:
         return F.least(F.floor(fraction * 2**_SPOT_BITS), F.lit(2**_SPOT_BITS - 1))
 
     spot = F.shiftleft(steps(up - F.col("band")), _SPOT_BITS) + steps(across - column)
-    placed = {"cell": _cell_id(layer, column), "spot": spot, **sphere.position(latitude, longitude)}
     return (
-        points.withColumn("radius_m", radius.cast("double"))
-        .withColumn("band", F.floor(up))
-        .withColumn("columns", _columns_in_band())
-        .withColumns(placed)
+        points.withColumn("band", F.floor(up))
+        .withColumn("columns", _columns_in_band(height))
+        .withColumns({"radius_m": radius, "cell": _cell_id(layer.cast("long"), column), "spot": spot})
         .drop("band", "columns")
     )
 
@@ -97,11 +85,13 @@ def box_at(level: int) -> Column:
     return corner + (level << 2 * _SPOT_BITS)
 
 
-def with_cells_in_reach(cells: DataFrame, bounds: sphere.Bounds) -> DataFrame:
-    """Repeat each row once for every ``near_cell`` that may lie within its radius of ``bounds``."""
-    arc = F.col("radius_m") * (_DEGREES_PER_METRE * _MARGIN)
-    first_band = F.floor(_band_position(F.greatest(bounds.south - arc, F.lit(-90.0))))
-    last_band = F.floor(_band_position(F.least(bounds.north + arc, F.lit(90.0))))
+def with_cells_in_reach(
+    boxes: DataFrame, cell: Column, bounds: sphere.Bounds, radius_m: Column, name: str
+) -> DataFrame:
+    """Repeat each box, with a new column ``name``, for every cell that may lie in its radius."""
+    height, arc = _band_height(radius_m), radius_m * (_DEGREES_PER_METRE * _MARGIN)
+    first_band = F.floor(F.greatest(bounds.south - arc + 90, F.lit(0.0)) / height)
+    last_band = F.floor(F.least(bounds.north + arc + 90, F.lit(180.0)) / height)
 
     # A circle that holds a pole covers every longitude.
     sine = F.sin(F.radians(arc)) / bounds.narrowest_scale()
@@ -111,11 +101,11 @@ def with_cells_in_reach(cells: DataFrame, bounds: sphere.Bounds) -> DataFrame:
         F.floor(_column_position(bounds.east + F.col("sideways"))),
         first_column + F.col("columns") - 1,
     )
-    near_cell = _cell_id(layer_of(F.col("cell")), F.pmod("column", "columns"))
+    layer = F.shiftright(cell, _BAND_BITS + _COLUMN_BITS)
     return (
-        cells.withColumn("sideways", sideways)
+        boxes.withColumn("sideways", sideways)
         .withColumn("band", F.explode(F.sequence(first_band, last_band)))
-        .withColumn("columns", _columns_in_band())
+        .withColumn("columns", _columns_in_band(height))
         .withColumn("column", F.explode(F.sequence(first_column, last_column)))
-        .select(*cells.columns, near_cell.alias("near_cell"))
+        .select(*boxes.columns, _cell_id(layer, F.pmod("column", "columns")).alias(name))
     )

@@ -1,18 +1,22 @@
 """Exact neighbour counts and nearest-neighbour lookups within a radius."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.spatial import grid, sphere
-from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, bounds_of, pair_boxes
-from kerbwatch.sources.scratch import materialize
+from kerbwatch.concurrency import run_together
+from kerbwatch.operators.spatial import sphere
+from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, pair_boxes, store_points
+from kerbwatch.operators.spatial.sphere import Bounds
 
 COORDINATES = ["latitude", "longitude"]
 
 
-def weighted_points(rows: DataFrame, *further_keys: str) -> DataFrame:
-    """Collapse located rows into distinct points whose ``weight`` is their number of rows."""
-    return rows.groupBy(*further_keys, *COORDINATES).agg(F.count("*").alias("weight"))
+def weighted_points(rows: DataFrame) -> DataFrame:
+    """Collapse located rows into distinct points, per ``layer`` if any, weighted by their rows."""
+    keys = [name for name in ("layer", *COORDINATES) if name in rows.columns]
+    return rows.groupBy(keys).agg(F.count("*").alias("weight"))
 
 
 def neighbour_totals(
@@ -23,57 +27,54 @@ def neighbour_totals(
     A point is its own neighbour. A box that lies wholly inside a point's circle adds its totals
     at once, so single points are compared only in the boxes that the circle cuts through.
     """
+    stored = store_points(points, radius_m)
+    boxes = pair_boxes(stored, stored, _settle_enclosed, budget)
+    probes = boxes.probes(boxes.pairs)
+    span = sphere.longest_chord(Bounds.of_point("p"), Bounds.of_box("b"))
+    enclosed = F.col("settled") | (span <= F.col("reach"))
 
-    def wholly_in_reach(pairs: DataFrame, _level: int) -> DataFrame:
-        span = sphere.longest_chord(bounds_of("a"), bounds_of("b"))
-        return pairs.withColumn("settled", span <= F.col("reach"))
-
-    placed = materialize(grid.place_on_grid(points, radius_m), "points")
-    boxes = pair_boxes(placed, placed, wholly_in_reach, budget)
-    probes = boxes.probes(F.lit(True))
-    span = sphere.longest_chord(sphere.Bounds.of_point("p"), bounds_of("b"))
-    whole = F.col("settled") | (span <= F.col("reach"))
-
-    point = [f"p.{name}" for name in points.columns]
-    from_boxes = probes.where(whole).select(*point, "b.points", F.col("b.weight").alias("reached"))
-    from_points = boxes.matches(probes.where(~whole)).select(*point, F.lit(1), "q.weight")
-    return (
-        from_boxes.union(from_points)
-        .groupBy(points.columns)
-        .agg(F.sum("points").alias("neighbour_points"), F.sum("reached").alias("neighbour_weight"))
-    )
+    point = [f"p_{name}" for name in points.columns]
+    from_boxes = probes.where(enclosed).select(*point, "b_points", "b_weight")
+    from_points = boxes.matches(probes.where(~enclosed)).select(*point, F.lit(1), "q_weight")
+    totals = from_boxes.union(from_points).groupBy(point).sum("b_points", "b_weight")
+    return totals.toDF(*points.columns, "neighbour_points", "neighbour_weight")
 
 
-def attach_nearest(
-    rows: DataFrame,
+def nearest_within(
+    points: DataFrame,
     candidates: DataFrame,
     key: str,
     radius_m: float,
     budget: int = COMPARISON_BUDGET,
 ) -> DataFrame:
-    """Add to each row the ``key`` of the closest candidate in the radius and its ``distance_m``.
+    """Per distinct point, the ``key`` of the closest candidate in the radius and its ``distance_m``.
 
-    Both tables have ``latitude`` and ``longitude``. Equal distances go to the smaller key, and
-    both new columns are null if no candidate is in reach. ``rows`` is read twice.
+    Equal distances go to the smaller key. Both columns are null if no candidate is in reach.
     """
-
-    def may_hold_nearest(pairs: DataFrame, _level: int) -> DataFrame:
-        own, other = bounds_of("a"), bounds_of("b")
-        assured = F.min(sphere.longest_chord(own, other)).over(Window.partitionBy("a.cell", "a.box"))
-        narrowed = pairs.withColumns({"reach": F.least("reach", assured), "settled": F.lit(False)})
-        return narrowed.where(sphere.shortest_chord(own, other) <= F.col("reach"))
-
-    distinct = candidates.groupBy(*COORDINATES).agg(
-        F.min(key).alias(key), F.count("*").alias("weight")
+    spots = candidates.groupBy(COORDINATES).agg(F.min(key).alias(key), F.count("*").alias("weight"))
+    seekers, targets = run_together(
+        points.sparkSession, [partial(store_points, side, radius_m) for side in (points, spots)]
     )
-    seekers = materialize(grid.place_on_grid(weighted_points(rows), radius_m), "points")
-    targets = materialize(grid.place_on_grid(distinct, radius_m), "candidates")
-    boxes = pair_boxes(seekers, targets, may_hold_nearest, budget)
+    boxes = pair_boxes(seekers, targets, _narrow_to_nearest, budget)
 
-    closest = F.min(F.struct(sphere.chord("p", "q").alias("chord"), f"q.{key}"))
+    closest = F.min(F.struct(sphere.chord("p", "q").alias("chord"), F.col(f"q_{key}").alias(key)))
     nearest = (
-        boxes.matches(boxes.probes(F.lit(True)))
-        .groupBy("p.latitude", "p.longitude")
+        boxes.matches(boxes.probes(boxes.pairs))
+        .groupBy(F.col("p_point").alias("point"))
         .agg(closest[key].alias(key), sphere.arc_of_chord(closest["chord"]).alias("distance_m"))
     )
-    return rows.join(nearest, COORDINATES, "left")
+    return seekers.join(nearest, "point", "left").select(*points.columns, key, "distance_m")
+
+
+def _settle_enclosed(pairs: DataFrame, _level: int) -> DataFrame:
+    """Settle the pairs in which every point of one box reaches every point of the other."""
+    span = sphere.longest_chord(Bounds.of_box("a"), Bounds.of_box("b"))
+    return pairs.withColumn("settled", span <= F.col("reach"))
+
+
+def _narrow_to_nearest(pairs: DataFrame, _level: int) -> DataFrame:
+    """Shrink each box's reach to the distance within which all its points surely find a match."""
+    own, other = Bounds.of_box("a"), Bounds.of_box("b")
+    assured = F.min(sphere.longest_chord(own, other)).over(Window.partitionBy("a_cell", "a_box"))
+    narrowed = pairs.withColumns({"reach": F.least("reach", assured), "settled": F.lit(False)})
+    return narrowed.where(sphere.shortest_chord(own, other) <= F.col("reach"))

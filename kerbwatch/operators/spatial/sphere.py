@@ -25,9 +25,14 @@ class Bounds(NamedTuple):
     east: Column
 
     @classmethod
-    def of_point(cls, point: str) -> "Bounds":
-        """The box that is just the point in the named struct column."""
-        latitude, longitude = F.col(f"{point}.latitude"), F.col(f"{point}.longitude")
+    def of_box(cls, prefix: str) -> "Bounds":
+        """The box whose edges are in the columns with this prefix."""
+        return cls(*(F.col(f"{prefix}_{edge}") for edge in cls._fields))
+
+    @classmethod
+    def of_point(cls, prefix: str) -> "Bounds":
+        """The box that is just the point in the columns with this prefix."""
+        latitude, longitude = F.col(f"{prefix}_latitude"), F.col(f"{prefix}_longitude")
         return cls(latitude, latitude, longitude, longitude)
 
     def narrowest_scale(self) -> Column:
@@ -61,8 +66,8 @@ def arc_of_chord(metres: Column) -> Column:
 
 
 def chord(one: str, other: str) -> Column:
-    """The chord between the points in two struct columns with a :func:`position`."""
-    gaps = [f"({one}.{axis} - {other}.{axis})" for axis in "xyz"]
+    """The chord between the points whose :func:`position` is in columns with these prefixes."""
+    gaps = [f"({one}_{axis} - {other}_{axis})" for axis in "xyz"]
     return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
 
 
@@ -71,6 +76,12 @@ def _haversine_chord(north_gap: Column, east_gap: Column, scale: Column) -> Colu
     return F.sqrt(north * north + scale * east * east) * (2 * EARTH_RADIUS_M)
 
 
+def chord_between(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The chord between two points given in degrees, erring on the long side."""
+    scale = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    return _haversine_chord(lat_a - lat_b, lon_a - lon_b, scale) + _SLACK_M
+
+
 def _longitude_gaps(one: Bounds, other: Bounds) -> tuple[Column, Column]:
     """Least and greatest difference in longitude, before taking the shorter way around."""
     least = F.greatest(one.west - other.east, other.west - one.east, F.lit(0.0))

@@ -8,7 +8,7 @@ from kerbwatch.errors import ConfigurationError
 from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET
 from kerbwatch.operators.spatial.components import connected_components
 from kerbwatch.operators.spatial.dbscan import dbscan
-from kerbwatch.operators.spatial.neighbours import attach_nearest, neighbour_totals
+from kerbwatch.operators.spatial.neighbours import nearest_within, neighbour_totals
 from tests import brute_force
 from tests.support import METRES_PER_DEGREE, distances_m, rows, table
 
@@ -48,14 +48,12 @@ def along_meridian(spark, metres_and_weights):
 
 def assert_clusters_like_brute_force(spark, places, weights, radius_m, min_weight, budget):
     roles, numbers = brute_force.dbscan(places, weights, radius_m, min_weight)
-    anchors = {-1: None}
-    for number in range(numbers.max() + 1):
-        anchors[number] = min(map(tuple, places[(numbers == number) & (roles == "core")]))
-    expected = [(*p, role, anchors[n]) for p, role, n in zip(places, roles, numbers, strict=True)]
 
-    found = dbscan(points_table(spark, places, weights), radius_m, min_weight, budget)
+    clustering = dbscan(points_table(spark, places, weights), radius_m, min_weight, budget)
 
-    assert rows(found, "latitude", "longitude", "role", "anchor") == sorted(expected)
+    anchors = {number: row[0] for number, row in enumerate(rows(clustering.anchors))} | {-1: None}
+    expected = [(*p, role, anchors[n]) for p, role, n in zip(places, roles, numbers, strict=True)]
+    assert rows(clustering.labelled_points().drop("weight")) == sorted(expected)
     return roles, numbers
 
 
@@ -92,10 +90,12 @@ def test_dense_slanted_streets_are_linked_only_by_a_pair_in_reach(spark, budget)
 def test_border_point_joins_the_first_cluster_and_links_none(spark):
     line = [(0, 9), (400, 1), (880, 1), (1360, 1), (1760, 9), (9000, 9)]
 
-    found = rows(dbscan(along_meridian(spark, line), 500, 10), "latitude", "role", "anchor.latitude")
+    points = dbscan(along_meridian(spark, line), 500, 10).labelled_points()
 
-    assert [role for _, role, _ in found] == ["core", "core", "border", "core", "core", "noise"]
-    assert [anchor for _, _, anchor in found] == [0, 0, 0, found[3][0], found[3][0], None]
+    _, roles, anchors = zip(*rows(points, "latitude", "role", "anchor"), strict=True)
+    assert roles == ("core", "core", "border", "core", "core", "noise")
+    assert anchors[0] == anchors[1] == anchors[2] < anchors[3] == anchors[4]
+    assert anchors[5] is None
 
 
 def test_a_chain_of_any_length_is_one_cluster_until_its_links_exceed_the_radius(spark):
@@ -103,7 +103,8 @@ def test_a_chain_of_any_length_is_one_cluster_until_its_links_exceed_the_radius(
     apart = along_meridian(spark, [(510 * step, 10) for step in range(40)])
     layers = linked.withColumn("layer", F.lit(0)).union(apart.withColumn("layer", F.lit(262_143)))
 
-    clusters = dbscan(layers, 500, 10).groupBy("layer").agg(F.countDistinct("anchor"))
+    points = dbscan(layers, 500, 10).labelled_points()
+    clusters = points.groupBy("layer").agg(F.countDistinct("anchor"))
 
     assert rows(clusters) == [(0, 1), (262_143, 40)]
 
@@ -130,7 +131,7 @@ def test_nearest_candidate_equals_that_from_all_pairs(spark, budget):
     )
 
     candidates = table(spark, offers, "latitude double, longitude double, key int")
-    found = attach_nearest(points_table(spark, places, weights), candidates, "key", 500, budget)
+    found = nearest_within(points_table(spark, places, weights), candidates, "key", 500, budget)
 
     assert rows(found, "latitude", "longitude", "key", "distance_m") == expected
 
@@ -138,7 +139,7 @@ def test_nearest_candidate_equals_that_from_all_pairs(spark, budget):
 def test_no_points_give_no_rows(spark):
     nothing = table(spark, [], POINTS)
 
-    assert dbscan(nothing, 500, 10).isEmpty()
+    assert dbscan(nothing, 500, 10).labelled_points().isEmpty()
     assert neighbour_totals(nothing, 500).isEmpty()
 
 
