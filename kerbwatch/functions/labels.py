@@ -57,8 +57,9 @@ def canonical_label(label: Column) -> Column:
 def severity_score(labels: Column, weights: Mapping[str, float] = LABEL_SEVERITY) -> Column:
     """Sum of the weights of a ticket's labels; a ticket without labels weighs as one other."""
 
-    def add(total: Column, label: Column) -> Column:
-        return total + weight_of(canonical_label(label), weights, OTHER_LABEL_SEVERITY)
+    def weight(label: Column) -> Column:
+        # Most labels are already canonical, which spares them the costly change of case.
+        return weight_of(label, weights, weight_of(canonical_label(label), weights, OTHER_LABEL_SEVERITY))
 
-    start = F.when(F.size(labels) > 0, 0.0).otherwise(OTHER_LABEL_SEVERITY)
-    return F.aggregate(labels, start, add)
+    several = F.aggregate(labels, F.lit(0.0), lambda total, label: total + weight(label))
+    return F.when(F.size(labels) > 1, several).otherwise(weight(F.get(labels, 0)))

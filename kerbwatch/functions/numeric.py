@@ -39,10 +39,10 @@ def band(value: Column, edges: Sequence[float], labels: Sequence[str | int]) ->
     return label
 
 
-def weight_of(category: Column, weights: Mapping[str, float], default: float) -> Column:
+def weight_of(category: Column, weights: Mapping[str, float], default: Column | float) -> Column:
     """Weight of an exactly matching category; ``default`` for any other, and for null."""
     table = F.map_from_arrays(F.lit(list(weights)), F.lit([float(w) for w in weights.values()]))
-    return F.coalesce(F.try_element_at(table, category), F.lit(float(default)))
+    return F.coalesce(F.try_element_at(table, category), F.lit(default))
 
 
 def officers_for(load: Column, per_officer: float, most: int, fewest: int = 0) -> Column:

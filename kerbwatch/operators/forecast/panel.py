@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.ranking import overall
+from kerbwatch.partitioning import spread
 
 SLOT = ["junction_name", "date", "hour"]
 
@@ -31,17 +32,24 @@ def latest_date(table: DataFrame) -> Column:
 
 
 def hours_after(rows: DataFrame, last_date: Column, days: int = 7) -> DataFrame:
-    """Repeat each row for every ``date`` and ``hour`` of the days that follow ``last_date``."""
+    """Repeat each junction's row for every ``date`` and ``hour`` of the days after a date."""
     slot = F.col("slot")
     date = F.date_add(last_date, (slot / 24).cast("int") + 1)
     return (
-        rows.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(days * 24 - 1))))
+        spread(rows, "junction_name")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(days * 24 - 1))))
         .withColumns({"date": date, "hour": slot % 24})
         .withColumn("day_num", F.weekday("date"))
         .drop("slot")
     )
 
 
+def totals_by(part: str, values: int) -> Column:
+    """Aggregate panel rows to an array of their violations per hour or per weekday number."""
+    sums = (f"sum(if({part} = {value}, violations, 0))" for value in range(values))
+    return F.array(*map(F.expr, sums))
+
+
 def daily_lags(panel: DataFrame) -> DataFrame:
     """Per junction and date with violations, its mean total over the preceding such dates."""
     days = panel.groupBy("junction_name", "date").agg(F.sum("violations").alias("total"))
@@ -57,27 +65,28 @@ def zero_filled(panel: DataFrame) -> DataFrame:
     the far larger hourly table is never shuffled.
     """
     period = F.sequence(overall(panel, F.min("date")), latest_date(panel))
+    panel = spread(panel, "junction_name")
     calendar = panel.select("junction_name").distinct().withColumn("period", period)
-    counts = F.map_from_entries(F.collect_list(F.struct("hour", "violations")))
     days = calendar.select("junction_name", F.explode("period").alias("date")).join(
-        panel.groupBy("junction_name", "date").agg(counts.alias("counts")),
+        panel.groupBy("junction_name", "date").agg(totals_by("hour", 24).alias("counts")),
         ["junction_name", "date"],
         "left",
     )
-    day = F.coalesce("counts", F.create_map().cast("map<int, long>"))
+    day = F.coalesce("counts", F.array_repeat(F.lit(0), 24))
     by_date = Window.partitionBy("junction_name").orderBy("date")
-    series = {
-        "violations": day,
-        "same_hour_yesterday": F.lag(day, 1).over(by_date),
-        "same_hour_last_week": F.lag(day, 7).over(by_date),
-    }
-
-    def at_hour(name: str) -> Column:
-        count = F.coalesce(F.try_element_at(name, "hour"), F.lit(0))
-        return F.when(F.col(name).isNotNull(), count).alias(name)
-
-    hours = days.withColumns(series).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return hours.select(*SLOT, *map(at_hour, series))
+    series = days.select(
+        "junction_name",
+        "date",
+        day.alias("today"),
+        F.lag(day, 1).over(by_date).alias("yesterday"),
+        F.lag(day, 7).over(by_date).alias("last_week"),
+    )
+    return series.select("*", F.posexplode("today").alias("hour", "violations")).select(
+        *SLOT,
+        "violations",
+        F.get("yesterday", "hour").alias("same_hour_yesterday"),
+        F.get("last_week", "hour").alias("same_hour_last_week"),
+    )
 
 
 def compare_panels(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbwatch.errors import MissingInputError
 from kerbwatch.functions import times
 from kerbwatch.functions.numeric import clamp
-from kerbwatch.operators.forecast.panel import SLOT, hours_after, latest_date, zero_filled
+from kerbwatch.operators.forecast.panel import SLOT, hours_after, latest_date, totals_by, zero_filled
 from kerbwatch.operators.ranking import overall
 from kerbwatch.sources import files
 from kerbwatch.sources.scratch import materialize
@@ -23,6 +23,9 @@ from kerbwatch.sources.scratch import materialize
 # With under eight days of data nothing can be learned, and both patterns count at face value.
 _UNTRAINED = {"hour_pattern": 1.0, "weekday_pattern": 1.0}
 
+# Log ratios are kept in steps of this size, which is below their own noise at most junctions.
+_FEATURE_STEP = 0.25
+
 # Keeps the exponential finite and above zero whatever the fit.
 _LARGEST_LOG_FACTOR = 30.0
 
@@ -56,15 +59,12 @@ def _weekly_slots(panel: DataFrame, weeks_back: range, settings: RateSettings) -
         .withColumn("origin", F.date_sub(latest_date(panel), F.col("weeks_back") * 7))
         .where(F.col("date") <= F.col("origin"))
     )
-
-    def total_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
+    is_recent = F.datediff("origin", "date") < settings.recent_days
     histories = known.groupBy("junction_name", "origin").agg(
         F.sum(count).alias("total"),
-        total_if(F.datediff("origin", "date") < settings.recent_days).alias("recent"),
-        F.array(*[total_if(F.col("hour") == hour) for hour in range(24)]).alias("by_hour"),
-        F.array(*[total_if(F.col("day_num") == day) for day in range(7)]).alias("by_day"),
+        F.sum(F.when(is_recent, count).otherwise(0)).alias("recent"),
+        totals_by("hour", 24).alias("by_hour"),
+        totals_by("day_num", 7).alias("by_day"),
     )
     days = F.datediff("origin", overall(panel, F.min("date"))) + 1
     rated = histories.withColumn("days", days).withColumn("history_rate", F.expr("total / days / 24"))
@@ -72,10 +72,12 @@ def _weekly_slots(panel: DataFrame, weeks_back: range, settings: RateSettings) -
 
 
 def _features(settings: RateSettings) -> dict[str, Column]:
+    """A slot's features. They are coarse on purpose, so that many slots share the same ones."""
     total, added = F.col("total"), settings.smoothing
 
     def log_ratio(count: Column, even_share: Column | float) -> Column:
-        return F.log((count / even_share + added) / (total + added))
+        exact = F.log((count / even_share + added) / (total + added))
+        return F.rint(exact / _FEATURE_STEP) * _FEATURE_STEP
 
     hour_sin, hour_cos = times.on_circle(F.col("hour"), 24)
     return {
@@ -98,16 +100,19 @@ class RateModel:
 
     @classmethod
     def fit(cls, panel: DataFrame, settings: RateSettings) -> "RateModel":
-        """Learn one model for all junctions of a stored panel."""
+        """Learn one model for all junctions of a stored panel.
+
+        Poisson counts add up, so slots with equal features are summed into one example without
+        changing the fit. The iterations then run on a table that hardly grows with the data.
+        """
         features = _features(settings)
         slots = _weekly_slots(panel, range(1, settings.training_weeks + 1), settings)
         counts = zero_filled(panel).where(
             F.datediff(latest_date(panel), "date") < 7 * settings.training_weeks
         )
-        examples = slots.join(counts, SLOT).select(
-            F.col("violations").alias("label"),
-            F.log("history_rate").alias("offset"),
-            *[feature.alias(name) for name, feature in features.items()],
+        described = slots.join(counts, SLOT).withColumns(features)
+        examples = described.groupBy(*features).agg(
+            F.sum("violations").alias("label"), F.log(F.sum("history_rate")).alias("offset")
         )
         examples = materialize(examples, "rate-examples")
         if examples.isEmpty():
@@ -151,6 +156,8 @@ class RateModel:
         slots = materialize(slots, "rate-estimates")
 
         level = F.sum("estimate") / F.sum(rate)
-        pools = slots.groupBy("pool").agg((clamp(level, *self.settings.level_band) / level).alias("rein"))
+        rein = clamp(level, *self.settings.level_band) / level
+        # There are at most 1 / major_share pools, and one more for the rest.
+        pools = F.broadcast(slots.groupBy("pool").agg(rein.alias("rein")))
         expected = (F.col("estimate") * F.col("rein")).alias("expected_violations")
         return slots.join(pools, "pool").select(*SLOT, rate, expected)

@@ -196,7 +196,7 @@ def patrol_zones(hotspots: DataFrame, radius_m: float = DEFAULT_RULES.radius_m)
         F.count("*").alias("zone_hotspots"),
         F.sum("violation_count").alias("zone_violations"),
     )
-    return zoned.join(zones, "anchor").drop("anchor", *COORDINATES)
+    return zoned.join(materialize(zones, "zone-totals"), "anchor").drop("anchor", *COORDINATES)
 
 
 def monthly_ranks(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> DataFrame:

@@ -12,13 +12,15 @@ point ``q`` in a box ``b``.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.concurrency import run_together
 from kerbwatch.operators.spatial import grid, sphere
 from kerbwatch.operators.spatial.sphere import Bounds
+from kerbwatch.partitioning import spread
 from kerbwatch.sources.scratch import materialize
 
 # The most point-to-point comparisons that one pair of boxes may take before it is divided.
@@ -104,8 +106,10 @@ def pair_boxes(
             finished.append(pairs)
             break
         finished.append(pairs.where(~crowded))
-        left = _points_under(left, to_divide.select("a_cell", "a_box"), level)
-        right = _points_under(right, to_divide.select("b_cell", "b_box"), level)
+        sides = ((left, "a"), (right, "b"))
+        left, right = run_together(
+            pairs.sparkSession, [partial(_points_under, *side, to_divide, level) for side in sides]
+        )
         candidates = _divided(to_divide, left, right, level + 1)
     return BoxPairs(*(reduce(DataFrame.unionByName, part) for part in (lefts, rights, finished)))
 
@@ -136,18 +140,21 @@ def _nearby_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     return sought.join(_summarise(right, 0, "b"), "b_cell")
 
 
-def _points_under(points: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
-    boxed = points.withColumn("box", grid.box_at(level))
-    under = boxed.join(boxes.toDF("cell", "box").distinct(), ["cell", "box"], "left_semi")
+def _points_under(points: DataFrame, box: str, pairs: DataFrame, level: int) -> DataFrame:
+    boxes = pairs.select(f"{box}_cell", f"{box}_box").toDF("cell", "box")
+    # Stored, the list is broadcast if it is short, and else lets Spark split a hot box.
+    wanted = materialize(boxes.distinct(), "crowded-boxes")
+    under = points.withColumn("box", grid.box_at(level)).join(wanted, ["cell", "box"], "left_semi")
     return materialize(under.select(points.columns), "crowded-points")
 
 
 def _divided(pairs: DataFrame, left: DataFrame, right: DataFrame, level: int) -> DataFrame:
     """Replace both boxes of each pair by their occupied boxes of the next level."""
+    parents = pairs.drop("settled", *_of_both_boxes(*_SUMMARY))
+    parents = parents.withColumnsRenamed({"a_box": "a_parent", "b_box": "b_parent"})
+    halfway = parents.join(_summarise(left, level, "a"), ["a_cell", "a_parent"])
     return (
-        pairs.drop("settled", *_of_both_boxes(*_SUMMARY))
-        .withColumnsRenamed({"a_box": "a_parent", "b_box": "b_parent"})
-        .join(_summarise(left, level, "a"), ["a_cell", "a_parent"])
+        spread(halfway, "b_cell", "b_parent")
         .join(_summarise(right, level, "b"), ["b_cell", "b_parent"])
         .drop("a_parent", "b_parent")
     )

@@ -33,11 +33,14 @@ def neighbour_totals(
     span = sphere.longest_chord(Bounds.of_point("p"), Bounds.of_box("b"))
     enclosed = F.col("settled") | (span <= F.col("reach"))
 
-    point = [f"p_{name}" for name in points.columns]
-    from_boxes = probes.where(enclosed).select(*point, "b_points", "b_weight")
-    from_points = boxes.matches(probes.where(~enclosed)).select(*point, F.lit(1), "q_weight")
-    totals = from_boxes.union(from_points).groupBy(point).sum("b_points", "b_weight")
-    return totals.toDF(*points.columns, "neighbour_points", "neighbour_weight")
+    # Each part is summed before the union, so that the sum is compiled into the comparing loop.
+    point = F.col("p_point").alias("point")
+    from_boxes = probes.where(enclosed).groupBy(point).sum("b_points", "b_weight")
+    from_points = boxes.matches(probes.where(~enclosed)).groupBy(point)
+    parts = from_boxes.union(from_points.agg(F.count("*"), F.sum("q_weight")))
+    names = ["neighbour_points", "neighbour_weight"]
+    totals = parts.toDF("point", *names).groupBy("point").agg(*[F.sum(n).alias(n) for n in names])
+    return stored.join(totals, "point").select(*points.columns, *names)
 
 
 def nearest_within(

@@ -39,10 +39,12 @@ def pending_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
     A repeated or stale delivery gives no row, so merging is idempotent and free of order.
     """
+    # Grouping by the bare id would tie the join to one task per id, however many rows it has.
     held = (
         stored.join(winners, "id", "left_semi")
-        .groupBy("id")
+        .groupBy(F.struct("id").alias("key"))
         .agg(newest_version().alias("held"), F.max("merge_action").alias("earlier_action"))
+        .select("key.id", "held", "earlier_action")
     )
     is_newer = F.col("held").isNull() | (F.struct("exported_at", "update_id") > F.col("held"))
     action = F.when(F.col("earlier_action").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)

@@ -43,7 +43,9 @@ def failing_rows(raw: DataFrame) -> DataFrame:
     )
     broken = F.array_compact(F.array(*[F.when(broke, rule) for rule, broke in _rules().items()]))
     checked = parsed.withColumn("broken_rules", broken).drop("_copies", "_created", "_closed")
-    return checked.where(F.size("broken_rules") > 0)
+    # A filter would be pushed below the rules and have them evaluated twice; a generator is not.
+    if_any = F.when(F.size("broken_rules") > 0, F.array("broken_rules"))
+    return checked.withColumn("broken_rules", F.explode(if_any))
 
 
 def failures_per_rule(failing: DataFrame, raw: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def parse_exports(lines: DataFrame, empty: DataFrame | None = None) -> Exports:
         found != F.col("width"), F.format_string("%d fields, but the header has %d", found, "width")
     )
     body = records.join(layouts.where(accepted), "source_file").where("line > header_line")
-    values = [_value(index, field) for index, field in enumerate(schemas.RAW_VIOLATIONS)]
+    well_formed = body.where(fault.isNull()).withColumn("texts", F.transform("positions", _text_at))
+    values = [_typed(F.col("texts")[i], column) for i, column in enumerate(schemas.RAW_VIOLATIONS)]
     malformed = body.where(fault.isNotNull()).select(
         "source_file",
         "file_id",
@@ -69,16 +70,17 @@ def parse_exports(lines: DataFrame, empty: DataFrame | None = None) -> Exports:
     )
     return Exports(
         files=layouts.select("source_file", "file_id", accepted.alias("accepted")),
-        records=body.where(fault.isNull()).select("source_file", "file_id", *values),
+        records=well_formed.select("source_file", "file_id", *values),
         quarantine=malformed.union(_rejections(layouts.where(~accepted))),
     )
 
 
 def _layouts(records: DataFrame, empty: DataFrame | None) -> DataFrame:
     """Per file, where its header puts each raw column, or the reason for its ``rejection``."""
+    filled_line = F.when(F.col("fields").isNotNull(), F.col("line"))
     headers = records.groupBy("source_file").agg(
-        F.min("line").alias("header_line"),
-        F.transform(F.min_by("fields", "line"), unquote).alias("names"),
+        F.min(filled_line).alias("header_line"),
+        F.transform(F.min_by("fields", filled_line), unquote).alias("names"),
     )
     if empty is not None:
         headers = headers.unionByName(empty, allowMissingColumns=True)
@@ -101,8 +103,11 @@ def _layouts(records: DataFrame, empty: DataFrame | None) -> DataFrame:
     )
 
 
-def _value(index: int, column: StructField) -> Column:
-    text = unquote(F.get("fields", F.get("positions", index)))
+def _text_at(position: Column) -> Column:
+    return unquote(F.get("fields", position))
+
+
+def _typed(text: Column, column: StructField) -> Column:
     if column.dataType == DoubleType():
         return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")).alias(column.name)
     return F.when(~text.isin(*MISSING_VALUES), text).alias(column.name)

@@ -30,8 +30,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """Each non-blank record's first ``line``, its ``fields`` as written, and if it is ``cut_off``.
+    """Each record's first ``line``, its ``fields`` as written, and whether it is ``cut_off``.
 
+    Blank lines are skipped, but a blank first line stays, without fields, so that no file is lost.
     ``lines`` must come straight from :func:`read_lines`, so that each block is still in order.
     """
     placed = _place_lines(lines)
@@ -47,10 +48,13 @@ def split_records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     fields = F.regexp_extract_all(F.concat(without_return, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return (
-        one_line.union(joined)
-        .where(~text.isin("", "\r"))
-        .select("source_file", "line", fields.alias("fields"), F.col("unfinished").alias("cut_off"))
+    is_filled = ~text.isin("", "\r")
+    records = one_line.union(joined).where(is_filled | (F.col("line") == 1))
+    return records.select(
+        "source_file",
+        "line",
+        F.when(is_filled, fields).alias("fields"),
+        F.col("unfinished").alias("cut_off"),
     )
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbwatch.partitioning import shuffle_tasks
 from kerbwatch.sources import files
 from kerbwatch.sources.tables import empty_table, require_input
 
@@ -40,7 +41,7 @@ class DatedTable:
             nothing.write.mode("overwrite").parquet(files.join(self.folder, f"date={date}"))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.spark)
         laid_out = rows.select(self.schema.names).repartitionByRange(tasks, "date", self.sort_key)
         writer = laid_out.sortWithinPartitions("date", self.sort_key).write.partitionBy("date")
         writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.folder)

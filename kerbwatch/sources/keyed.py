@@ -20,6 +20,10 @@ from kerbwatch.sources.tables import empty_table
 _FULL, _CHANGES = "full", "changes"
 
 
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which a row written later replaces all earlier rows with the same ``keys``.
@@ -45,9 +49,12 @@ class KeyedTable:
             base = self._read_version(versions.pop(0))
         if not versions:
             return base
-        changes = self._latest_changes(versions)
+        tagged = [self._read_version(v).withColumn("_version", F.lit(_number(v))) for v in versions]
+        changes = reduce(DataFrame.union, tagged)
+        # Joining the changes as stored, not their aggregate, lets Spark split a hot key.
         unchanged = base.join(changes, list(self.keys), "left_anti")
-        return changes.unionByName(unchanged)
+        latest = self._latest_per_key(changes) if len(versions) > 1 else changes
+        return latest.select(self.schema.names).unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Their keys may be null or repeat."""
@@ -69,23 +76,15 @@ class KeyedTable:
                     break
         return live
 
-    def _latest_changes(self, versions: list[str]) -> DataFrame:
-        if len(versions) == 1:
-            return self._read_version(versions[0])
-        tagged = [
-            self._read_version(version).withColumn("_version", F.lit(position))
-            for position, version in enumerate(versions)
-        ]
+    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        latest = [F.max_by(name, "_version").alias(name) for name in values]
-        changes = reduce(DataFrame.union, tagged).groupBy(*self.keys).agg(*latest)
-        return changes.select(self.schema.names)
+        return changes.groupBy(*self.keys).agg(*[F.max_by(n, "_version").alias(n) for n in values])
 
     def _read_version(self, version: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.join(self.folder, version))
 
     def _write_version(self, rows: DataFrame, kind: str) -> None:
         taken = files.list_names(self.spark, self.folder)
-        number = int(taken[-1].partition("-")[0]) + 1 if taken else 1
+        number = _number(taken[-1]) + 1 if taken else 1
         writer = rows.select(self.schema.names).write.options(**files.MARK_SUCCESS)
         writer.parquet(files.join(self.folder, f"{number:010d}-{kind}"))

@@ -1,7 +1,13 @@
-"""Slow but obviously right versions of the spatial operators."""
+"""Slow but obviously right versions of the operators that SQL cannot state."""
+
+import csv
+import io
+import re
 
 import numpy as np
+from pyspark.sql.types import DoubleType, StructField
 
+from kerbwatch import schemas
 from tests.support import distances_m
 
 
@@ -28,3 +34,23 @@ def components(edges: list[tuple[int, int]]) -> dict[int, int]:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def read_export(content: bytes) -> tuple[list[dict], int] | None:
+    """A CSV export's typed records and its number of malformed ones; None if it is rejected."""
+    csv.field_size_limit(len(content) + 10)
+    # The appended line comes back as a record of its own unless the file ends inside quotes.
+    parsed = csv.reader(io.StringIO(content.decode("latin-1") + "\nEND", newline=""))
+    *lines, last = [fields for fields in parsed if fields]
+    if not lines or not set(schemas.REQUIRED_COLUMNS) <= set(lines[0]):
+        return None
+    header, *body = lines
+    whole = [dict(zip(header, fields, strict=True)) for fields in body if len(fields) == len(header)]
+    records = [{c.name: _typed(r.get(c.name, ""), c) for c in schemas.RAW_VIOLATIONS} for r in whole]
+    return records, len(body) - len(whole) + (last != ["END"])
+
+
+def _typed(text: str, column: StructField) -> str | float | None:
+    if column.dataType == DoubleType():
+        return float(text) if re.fullmatch(r"-?\d+(\.\d+)?", text) else None
+    return None if text in ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None") else text

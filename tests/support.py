@@ -1,5 +1,8 @@
 """Building small tables and comparing results. All tickets built here are made up."""
 
+import datetime
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +15,8 @@ from kerbwatch.operators.cleaning import clean_violations
 
 METRES_PER_DEGREE = 6_371_000 * np.pi / 180
 
+EXPORT_HEADER = ",".join(["id", *schemas.REQUIRED_COLUMNS, "location"])
+
 _PLAIN_TICKET = {
     "id": "T1",
     "latitude": -17.0,
@@ -31,6 +36,25 @@ def ticket(**fields) -> dict:
     return _PLAIN_TICKET | fields
 
 
+def update(update_id: int, minute: int, **fields) -> dict:
+    """A later version of a :func:`ticket`, exported at the given minute of one hour."""
+    return ticket(update_id=update_id, exported_at=instant(minute), **fields)
+
+
+def lookup(lookup_id: int, minute: int, latitude: float | None, road_class: str | None) -> tuple:
+    """A map lookup at longitude 2, which failed if it has no road class."""
+    return lookup_id, instant(minute), latitude, 2.0, road_class and {"road_class": road_class}
+
+
+def export_line(key: str, location: str = "High Street", latitude: str = "-17.5") -> str:
+    """An approved ticket as a record under ``EXPORT_HEADER``."""
+    return f'{key},{latitude},66,CAR,"[""NO PARKING""]",{at(6)},approved,Mill,North,OF1,{location}'
+
+
+def instant(minute: int) -> datetime.datetime:
+    return datetime.datetime(2025, 2, 1, 12, minute, tzinfo=datetime.UTC)
+
+
 def at(day: int, hour: int = 12) -> str:
     """A time in January 2025 as the exports write it."""
     return f"2025-01-{day:02d} {hour:02d}:00:00+00"
@@ -57,6 +81,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+def file_times(folder: Path, pattern: str) -> dict[Path, int]:
+    """When each matching file was last written; there must be at least one."""
+    times = {path: path.stat().st_mtime_ns for path in folder.glob(pattern)}
+    assert times
+    return times
+
+
 def distances_m(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Great-circle distance from each (latitude, longitude) of one array to each of the other."""
     a, b = np.radians(one)[:, None, :], np.radians(other)[None, :, :]
