@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.numeric import band
-from kerbwatch.operators.junctions import hour_profile, median_counts
+from kerbwatch.operators.junctions import hour_profile, count_thresholds
 from kerbwatch.operators.staffing import PREDICTION_COLUMNS, officers_for_hour
 from kerbwatch.sources.scratch import materialize
 
@@ -17,9 +17,9 @@ def historical_thresholds(clean: DataFrame) -> DataFrame:
     """Each junction's median, over the hours of the day, of its violations on all dates.
 
     This sums the whole history, so it rises as history grows and only a drastic forecast passes
-    it. For a threshold on the scale of one hour, take ``median_counts`` of the hourly panel.
+    it. For a threshold on the scale of one hour, take ``count_thresholds`` of the hourly panel.
     """
-    return median_counts(hour_profile(clean))
+    return count_thresholds(hour_profile(clean))
 
 
 def by_urgency() -> list[Column]:

@@ -67,12 +67,13 @@ def busiest_hour_profiles(clean: DataFrame, k: int = 10) -> DataFrame:
     return hour_profile(at_busiest_junctions(clean, clean, k))
 
 
-def median_counts(counts: DataFrame) -> DataFrame:
-    """Each junction's median ``violations`` as its ``alert_threshold``.
+def count_thresholds(counts: DataFrame, quantile: float = 0.5) -> DataFrame:
+    """An interpolated quantile of each junction's ``violations`` as its ``alert_threshold``.
 
     The rows are counts per hour, so the calendar bounds how many one junction can have.
     """
-    return counts.groupBy("junction_name").agg(F.median("violations").alias("alert_threshold"))
+    threshold = F.percentile("violations", quantile).alias("alert_threshold")
+    return counts.groupBy("junction_name").agg(threshold)
 
 
 def _mean_weight(weight: Column) -> Column:
@@ -142,7 +143,7 @@ def scorecard(clean: DataFrame) -> DataFrame:
             *regularity_figures(),
         )
     )
-    return figures.join(median_counts(hour_profile(clean)), "junction_name", "left").select(
+    return figures.join(count_thresholds(hour_profile(clean)), "junction_name", "left").select(
         "junction_name",
         "violations",
         "peak_pct",

@@ -1,12 +1,12 @@
 """What enforcement may gain at a hotspot. These are relative scores, not measurements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.numeric import officers_for, rounded, share_of
 from kerbwatch.operators.junctions import hour_profile
 from kerbwatch.operators.priority import VIOLATIONS_PER_OFFICER
-from kerbwatch.operators.ranking import overall, rank_rows
+from kerbwatch.operators.ranking import overall, rank_rows, top_rows
 
 # The relief credited to the most promising hotspot, and the most officers one is given.
 BEST_RELIEF_PCT, MOST_OFFICERS = 45, 10
@@ -42,6 +42,27 @@ def relief_scores(congestion: DataFrame) -> DataFrame:
     return ranked.select("cluster_id", "rank", *scored.columns[1:])
 
 
+def allocate_officers(relief: DataFrame, officers: int = 25) -> DataFrame:
+    """Spend a limited number of officers where each buys the most relief.
+
+    A hotspot that gets only part of its officers is credited that part of its relief, so filling
+    the best buys first is optimal. Each takes an officer, so no more hotspots than that can matter.
+    """
+    required = F.col("officers_required")
+    per_officer = F.col("expected_relief_pct") / required
+    best = top_rows(relief.drop("rank"), [per_officer.desc(), "cluster_id"], officers)
+    left_over = officers - (F.sum(required).over(Window.orderBy("rank")) - required)
+    assigned = best.withColumn("officers_assigned", F.least(required, left_over).cast("int"))
+    return assigned.where(F.col("officers_assigned") > 0).select(
+        "rank",
+        "cluster_id",
+        "junction_name",
+        required,
+        "officers_assigned",
+        rounded(per_officer * F.col("officers_assigned"), 1).alias("relief_pct"),
+    )
+
+
 def peak_speed_scores(
     clean: DataFrame, congestion: DataFrame, hotspots: DataFrame, k: int = 10
 ) -> DataFrame:

@@ -1,11 +1,27 @@
 """Control over parallelism where adaptive execution misjudges it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session wants a full-sized shuffle to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Set that number for the length of a block. A stream started in it keeps the number."""
+    usual = shuffle_tasks(spark)
+    spark.conf.set(_SHUFFLE_WIDTH, tasks)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_WIDTH, usual)
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that load received files: CSV exports of violations and JSON caches of road attributes."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from kerbwatch.concurrency import run_together
 from kerbwatch.functions.times import UTC
 from kerbwatch.operators.cleaning import clean_violations
 from kerbwatch.plans.run import Table
-from kerbwatch.sources.csv_exports import Exports, read_exports
+from kerbwatch.sources.csv_exports import read_exports
 from kerbwatch.sources.geo_json import read_cache_files
+from kerbwatch.sources.listing import file_number, file_scan, listed_files
 from kerbwatch.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -19,41 +21,43 @@ RAW_TABLE, QUARANTINE_TABLE, LEDGER_TABLE = "raw_violations", "export_quarantine
 CACHE_ENTRIES_TABLE, CACHE_PROBLEMS_TABLE = "geo_cache_entries", "geo_cache_problems"
 
 
-def _store_parts(exports: Exports, store: TableStore) -> list[DataFrame]:
-    return run_together(
-        store.spark,
-        [
-            lambda: store.write(RAW_TABLE, exports.records),
-            lambda: store.write(QUARANTINE_TABLE, exports.quarantine),
-        ],
-    )
+def _store_parts(input_path: str, store: TableStore) -> list[DataFrame]:
+    exports = read_exports(store.spark, input_path)
+    parts = {RAW_TABLE: exports.records, QUARANTINE_TABLE: exports.quarantine}
+    return run_together(store.spark, [partial(store.write, *part) for part in parts.items()])
 
 
 def ingest_exports(input_path: str, store: TableStore) -> DataFrame:
     """Store the records of CSV exports as the typed raw table, and quarantine the rest."""
-    raw, _ = _store_parts(read_exports(store.spark, input_path), store)
+    raw, _ = _store_parts(input_path, store)
     return raw
 
 
 def clean_exports(input_path: str, store: TableStore, zone: str = UTC) -> DataFrame:
     """Go from CSV exports to the stored clean table, and return a ledger with a row per file."""
-    exports = read_exports(store.spark, input_path)
-    raw, quarantine = _store_parts(exports, store)
+    raw, quarantine = _store_parts(input_path, store)
     clean = store.write(Table.CLEAN, clean_violations(raw, zone))
 
     read = raw.groupBy("source_file").agg(F.count("*").alias("raw_rows"))
-    malformed = quarantine.groupBy("source_file").agg(F.count("line").alias("malformed_rows"))
+    faults = quarantine.groupBy("source_file").agg(
+        F.every(F.col("record_no").isNotNull()).alias("accepted"),
+        F.count("record_no").alias("malformed_rows"),
+    )
     kept = clean.groupBy("source_file").agg(
         F.count("*").alias("clean_rows"),
         F.count_if("unactioned_violation").alias("unactioned_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    counts = ["raw_rows", "malformed_rows", "clean_rows", "unactioned_rows"]
     ledger = (
-        exports.files.join(read, "source_file", "left")
-        .join(malformed, "source_file", "left")
+        listed_files(file_scan(store.spark, input_path))
+        .withColumn("file_id", file_number())
+        .join(read, "source_file", "left")
+        .join(faults, "source_file", "left")
         .join(kept, "source_file", "left")
-        .fillna(0, ["raw_rows", "malformed_rows", "clean_rows", "unactioned_rows"])
+        .fillna({"accepted": True, **dict.fromkeys(counts, 0)})
+        .select("source_file", "file_id", "accepted", *counts, "first_date", "last_date")
     )
     return store.write(LEDGER_TABLE, ledger)
 

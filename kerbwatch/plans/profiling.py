@@ -14,6 +14,7 @@ from kerbwatch.operators import cleaning, hotspots, junctions, roads, stations
 from kerbwatch.operators.ranking import overall
 from kerbwatch.plans.exports import ingest_exports
 from kerbwatch.plans.run import Run, Table
+from kerbwatch.plans.upkeep import cache_table, violation_table
 from kerbwatch.sources.geo_json import read_cache_files
 from kerbwatch.sources.tables import read_geo_cache, read_parquet
 
@@ -22,18 +23,23 @@ log = logging.getLogger(__name__)
 
 def read_raw(run: Run) -> DataFrame:
     """The run's raw tickets. CSV exports are ingested first, which sets their bad parts aside."""
-    if run.inputs.violations is None:
+    path = run.inputs.violations
+    if path is None:
         raise MissingInputError("The clean stage needs the path of the raw violations")
     if run.inputs.csv:
-        return ingest_exports(run.inputs.violations, run.store)
-    return read_parquet(run.spark, run.inputs.violations)
+        return ingest_exports(path, run.store)
+    if (merged := violation_table(run.spark, path)).exists():
+        return merged.read().select(schemas.RAW_VIOLATIONS.names)
+    return read_parquet(run.spark, path)
 
 
 def read_road_cache(run: Run) -> DataFrame:
-    """The run's road attributes, from either format of the cache."""
+    """The run's road attributes, from any form of the cache."""
     path = run.inputs.geo_cache
     if path and path.endswith(".json"):
-        return read_cache_files(run.spark, path).entries.select(schemas.GEO_CACHE.names)
+        return read_cache_files(run.spark, path).entries
+    if path and (growing := cache_table(run.spark, path)).exists():
+        return growing.read()
     return read_geo_cache(run.spark, path)
 
 

@@ -46,8 +46,10 @@ class Table(StrEnum):
 class Inputs:
     """Where a run finds its data.
 
-    :param violations: raw tickets, as a Parquet table or, with ``csv``, as export files.
-    :param geo_cache: road attributes, as a Parquet table or one ``.json`` file; may be absent.
+    :param violations: raw tickets: a Parquet table, the table that updates are merged into, or,
+        with ``csv``, export files.
+    :param geo_cache: road attributes: a Parquet table, the cache that lookups are merged into, or
+        one ``.json`` file. It may be absent.
     """
 
     violations: str | None = None

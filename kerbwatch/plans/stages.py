@@ -25,6 +25,7 @@ class Stage:
 
     :param needs: the stages whose stored results it reads.
     :param source: the field of the run's inputs that it reads, if any.
+    :param tuned_by: the fields of the run's settings that its results depend on.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Stage:
     tables: tuple[Table, ...] = ()
     needs: tuple[str, ...] = ()
     source: str | None = None
+    tuned_by: tuple[str, ...] = ()
     documents: tuple[str, ...] = ()
 
 
@@ -47,8 +49,9 @@ def side_by_side(*steps: Step) -> Step:
 
 def _forecast(run: Run) -> None:
     training = forecasting.train(run)
+    predict = partial(forecasting.store_predictions, training=training)
     side_by_side(
-        in_turn(partial(forecasting.store_predictions, training=training), forecasting.store_schedule),
+        in_turn(predict, forecasting.store_schedule),
         partial(forecasting.store_metrics, training=training),
         partial(forecasting.store_baselines, training=training),
         partial(forecasting.store_importance, training=training),
@@ -66,12 +69,19 @@ def _decide(run: Run) -> None:
 
 
 STAGES = (
-    Stage("clean", profiling.clean_and_report, (Table.CLEAN,), source="violations"),
+    Stage(
+        "clean",
+        profiling.clean_and_report,
+        (Table.CLEAN,),
+        source="violations",
+        tuned_by=("zone", "closed_column", "clean_columns"),
+    ),
     Stage(
         "hotspots",
         in_turn(profiling.store_hotspots, profiling.store_coverage),
         (Table.HOTSPOTS, Table.COVERAGE),
         needs=("clean",),
+        tuned_by=("hotspots", "cluster_sample"),
     ),
     Stage("geo", profiling.store_enriched, (Table.ENRICHED,), ("hotspots",), source="geo_cache"),
     Stage(
@@ -85,6 +95,7 @@ STAGES = (
         _forecast,
         (Table.METRICS, Table.BASELINES, Table.IMPORTANCE, Table.PREDICTIONS, Table.SCHEDULE),
         needs=("clean",),
+        tuned_by=("forecast_junctions", "as_of", "boosting"),
         documents=(MODEL_FOLDER, METRICS_DOCUMENT),
     ),
     Stage(
@@ -99,6 +110,7 @@ STAGES = (
             Table.SENSITIVITY,
         ),
         needs=("clean", "hotspots", "geo", "forecast"),
+        tuned_by=("congestion",),
     ),
     Stage("mode", deciding.store_modes, (Table.MODES,), needs=("clean", "decisions")),
     Stage(
@@ -147,7 +159,7 @@ def _run_stage(run: Run, stage: Stage, resume: bool) -> str:
     source = getattr(run.inputs, stage.source) if stage.source else None
     basis = {
         "input": source and files.fingerprint(run.spark, source),
-        "settings": repr(run.settings),
+        "settings": {name: repr(getattr(run.settings, name)) for name in stage.tuned_by},
         "upstream": {name: _record(run, name).get("result_id") for name in stage.needs},
     }
     record = _record(run, stage.name)

@@ -2,7 +2,7 @@
 
 import datetime
 import math
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def track_history(
     """
     first, last = clean.agg(F.min("date"), F.max("date")).first()
     if last is None:
-        first = last = datetime.date.today()
+        first = last = datetime.date(1970, 1, 1)
     days_per_run = math.ceil(((last - first).days + 1) / runs)
     runs_ago = F.floor(F.datediff(F.lit(last), "date") / days_per_run)
     periods = clean.dropna(subset="date").withColumn("layer", runs_ago)
@@ -54,11 +54,11 @@ def track_history(
 
     oldest_first = range((last - first).days // days_per_run, -1, -1)
     detected = run_together(clean.sparkSession, [partial(detect, ago) for ago in oldest_first])
-    history = None
-    for ago, (hotspots, own) in zip(oldest_first, detected, strict=True):
-        events = track_run(hotspots, own, folder, last - datetime.timedelta(ago * days_per_run))
-        history = events if history is None else history.union(events)
-    return history
+    events = [
+        track_run(*found, folder, last - datetime.timedelta(ago * days_per_run))
+        for ago, found in zip(oldest_first, detected, strict=True)
+    ]
+    return reduce(DataFrame.union, events)
 
 
 def _registry_before(spark: SparkSession, folder: str, run_date: datetime.date) -> Registry:

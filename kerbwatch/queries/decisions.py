@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.operators import congestion, hotspots, roads
+from kerbwatch.operators import alerts, congestion, hotspots, junctions, relief, roads
+from kerbwatch.operators.forecast import panel, seasonal
 from kerbwatch.plans import deciding, forecasting, profiling
 from kerbwatch.plans.run import Run, Table
 from kerbwatch.plans.stages import Step, in_turn, side_by_side
@@ -13,6 +14,7 @@ from kerbwatch.queries.common import (
     run_after,
     stored_tickets,
 )
+from kerbwatch.sources.scratch import materialize
 
 
 def _after_congestion(spark: SparkSession, data_dir: str, output_dir: str | None, *meanwhile: Step) -> Run:
@@ -63,6 +65,11 @@ def relief_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return deciding.store_relief(_after_congestion(spark, data_dir, output_dir))
 
 
+def officer_allocation(spark: SparkSession, data_dir: str, officers: int = 25) -> DataFrame:
+    """Where a limited number of officers relieves the most congestion."""
+    return relief.allocate_officers(relief_scores(spark, data_dir), officers)
+
+
 def peak_speed_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated peak speed before and after enforcement at the ten most congesting hotspots."""
     return deciding.store_speeds(_after_congestion(spark, data_dir, output_dir))
@@ -85,6 +92,14 @@ def seasonal_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deciding.store_alerts(run)
 
 
+def unusual_hour_alerts(spark: SparkSession, data_dir: str, quantile: float = 0.9) -> DataFrame:
+    """Next week's hours that are forecast to top nine in ten of their junction's past hours."""
+    clean = stored_tickets(spark, data_dir, SERIES_COLUMNS)
+    counts = materialize(panel.hourly_panel(clean), "panel")
+    forecast = seasonal.seasonal_forecast(counts, panel.latest_date(clean))
+    return alerts.forecast_alerts(forecast, junctions.count_thresholds(counts, quantile))
+
+
 def decisions_with_missing_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both indices as they come out when neither road attributes nor a forecast are stored."""
     run = run_after(spark, data_dir, output_dir, SCORING_COLUMNS, profiling.store_hotspots)

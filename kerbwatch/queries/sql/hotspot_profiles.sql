@@ -12,9 +12,9 @@ WITH traits AS (
     SELECT place, map_from_entries(list((trait, value))) AS usual FROM commonest GROUP BY place
 ), totals AS (
     SELECT place, count(*) AS violation_count, avg(center_count) AS policing,
-        -- Summed as whole numbers, or the order of the rows would decide rounding ties.
-        sum((latitude * 2 ** 48)::BIGINT) / 2 ** 48 / count(*) AS latitude,
-        sum((longitude * 2 ** 48)::BIGINT) / 2 ** 48 / count(*) AS longitude
+        -- Summed exactly and rounded to a double once, or row order would decide rounding ties.
+        sum((latitude * 2 ** 48)::BIGINT)::VARCHAR::DOUBLE / 2 ** 48 / count(*) AS latitude,
+        sum((longitude * 2 ** 48)::BIGINT)::VARCHAR::DOUBLE / 2 ** 48 / count(*) AS longitude
     FROM hotspot_tickets
     GROUP BY place
     HAVING count(*) >= 10

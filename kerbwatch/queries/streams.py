@@ -1,5 +1,6 @@
 """The streaming jobs, each fed a whole stored table in several deliveries with stops between."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,17 @@ from pyspark.sql import functions as F
 
 from kerbwatch import schemas
 from kerbwatch.operators.forecast.panel import hourly_panel
-from kerbwatch.operators.junctions import median_counts
+from kerbwatch.operators.junctions import count_thresholds
 from kerbwatch.queries.common import clean_tickets, open_store, raw_tickets, seeded_cache
 from kerbwatch.sources.scratch import scratch_folder
 from kerbwatch.sources.tables import read_input
 from kerbwatch.streaming import jobs
-from kerbwatch.streaming.feeds import replay_exports, replay_table
+from kerbwatch.streaming.feeds import LiveTable, replay_exports, replay_table
 
 _TIMED = ("validation_status", "created_datetime")
 
 
-def _replay_violations(spark: SparkSession, data_dir: str, job, columns: tuple[str, ...]) -> DataFrame:
+def _replay_violations(spark: SparkSession, data_dir: str, job: Callable[..., LiveTable], columns: tuple[str, ...]) -> DataFrame:
     """Replay the columns that a job uses; the feed's declared schema reads the others as null."""
     tickets = schemas.conform_violations(raw_tickets(spark, data_dir)).select(*columns)
     return replay_table(tickets, partial(job, folder=scratch_folder(spark, "output")))
@@ -25,7 +26,7 @@ def _replay_violations(spark: SparkSession, data_dir: str, job, columns: tuple[s
 
 def stream_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table as continuous cleaning leaves it."""
-    columns = tuple(set(schemas.RAW_VIOLATIONS.names) & set(schemas.CLEAN_VIOLATIONS.names))
+    columns = tuple(c for c in schemas.RAW_VIOLATIONS.names if c in schemas.CLEAN_VIOLATIONS.names)
     return _replay_violations(spark, data_dir, jobs.follow_violations, columns)
 
 
@@ -60,7 +61,7 @@ def stream_station_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each hour in which a junction passes the median of its hourly counts."""
-    usual = median_counts(hourly_panel(clean_tickets(spark, data_dir)))
+    usual = count_thresholds(hourly_panel(clean_tickets(spark, data_dir)))
     job = partial(jobs.follow_surges, thresholds=open_store(spark, None).write("thresholds", usual))
     return _replay_violations(spark, data_dir, job, (*_TIMED, "junction_name"))
 

@@ -1,5 +1,6 @@
 """Raw violation exports: Latin-1 CSV files, each read by its own header."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from kerbwatch import schemas
-from kerbwatch.sources.csv_records import read_lines, split_records, unquote
-from kerbwatch.sources.listing import empty_files, file_number
-from kerbwatch.sources.scratch import materialize
+from kerbwatch.sources.csv_records import is_blank, is_cut_off, read_chunks, split_fields, unquote
+from kerbwatch.sources.listing import empty_files, file_number, source_file
+from kerbwatch.sources.scratch import Materializer, materialize
 from kerbwatch.sources.tables import require_input
 
 ENCODING = "ISO-8859-1"
@@ -24,14 +25,13 @@ _DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 @dataclass(frozen=True)
 class Exports:
-    """The outcome of reading export files. All three tables have ``source_file`` and ``file_id``.
+    """The outcome of reading export files. Both tables have ``source_file`` and ``file_id``.
 
-    :param files: every file, and whether it was ``accepted``.
     :param records: the well-formed records of accepted files, in the raw violations layout.
-    :param quarantine: each malformed record and each rejected file, with the ``reason``.
+    :param quarantine: the ``reason`` for each malformed ``record``, with its ``record_no`` in the
+        file, and for each rejected file, without one.
     """
 
-    files: DataFrame
     records: DataFrame
     quarantine: DataFrame
 
@@ -39,51 +39,59 @@ class Exports:
 def read_exports(spark: SparkSession, path: str) -> Exports:
     """Read one export file, or all of them under a folder."""
     require_input(spark, path)
-    return parse_exports(read_lines(spark.read, path, ENCODING), empty_files(spark, path))
+    exports = _parse(read_chunks(spark, path, ENCODING, F.lit(True), materialize))
+    return Exports(exports.records, exports.quarantine.union(empty_exports(spark, path)))
 
 
-def empty_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine rows for the files without a single byte, which a stream never delivers."""
-    verdict = {"file_id": file_number(), "rejection": F.lit(EMPTY_FILE)}
-    return _rejections(empty_files(spark, folder).withColumns(verdict))
+def read_some_exports(
+    spark: SparkSession, folder: str, source_files: Sequence[str], keep: Materializer
+) -> Exports:
+    """Read only the named files of a folder, such as those that a stream has just found."""
+    return _parse(read_chunks(spark, folder, ENCODING, source_file().isin(*source_files), keep))
 
 
-def parse_exports(lines: DataFrame, empty: DataFrame | None = None) -> Exports:
-    """Turn the lines of export files into records; ``empty`` names the files without lines."""
-    records = materialize(split_records(lines), "csv-records")
-    layouts = materialize(_layouts(records, empty), "csv-layouts")
-    accepted = F.col("rejection").isNull()
+def empty_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine rows for the files without a single byte, which no scan or stream delivers."""
+    return empty_files(spark, path).select(
+        "source_file",
+        file_number().alias("file_id"),
+        F.lit(None).cast("long").alias("record_no"),
+        F.lit(EMPTY_FILE).alias("reason"),
+        F.lit(None).cast("string").alias("record"),
+    )
 
-    found = F.size("fields")
-    fault = F.when(F.col("cut_off"), "file ends inside quotes").when(
-        found != F.col("width"), F.format_string("%d fields, but the header has %d", found, "width")
+
+def _parse(chunks: DataFrame) -> Exports:
+    rejection, record = F.col("rejection"), F.col("record")
+    # A rejected file goes on as one row without a record, so that a single pass finds all faults.
+    to_check = F.when(rejection.isNull(), F.col("records")).when(
+        F.col("first_no") == 1, F.array(F.lit(None))
     )
-    body = records.join(layouts.where(accepted), "source_file").where("line > header_line")
-    well_formed = body.where(fault.isNull()).withColumn("texts", F.transform("positions", _text_at))
-    values = [_typed(F.col("texts")[i], column) for i, column in enumerate(schemas.RAW_VIOLATIONS)]
-    malformed = body.where(fault.isNotNull()).select(
-        "source_file",
-        "file_id",
-        "line",
-        fault.alias("reason"),
-        F.array_join("fields", ",").alias("record"),
+    body = (
+        _with_layout(chunks)
+        .select("*", F.posexplode(to_check).alias("index", "record"))
+        .withColumn("record_no", F.when(record.isNotNull(), F.col("first_no") + F.col("index")))
+        .where(record.isNull() | ((F.col("record_no") > F.col("header_no")) & ~is_blank(record)))
+        .withColumn("fields", split_fields(record))
     )
+    found = F.size("fields")
+    miscount = F.format_string("%d fields, but the header has %d", found, "width")
+    fault = F.when(is_cut_off(record), "file ends inside quotes").when(found != F.col("width"), miscount)
+    judged = body.withColumn("reason", F.coalesce(rejection, fault))
+
+    texts = F.transform("positions", lambda position: unquote(F.get("fields", position)))
+    # A filter would be pushed down and have the fields split twice; a generator is not.
+    if_sound = F.explode(F.when(F.col("reason").isNull(), F.array(texts)))
+    values = [_typed(F.col("texts")[i], column) for i, column in enumerate(schemas.RAW_VIOLATIONS)]
+    faulty = judged.dropna(subset="reason")
     return Exports(
-        files=layouts.select("source_file", "file_id", accepted.alias("accepted")),
-        records=well_formed.select("source_file", "file_id", *values),
-        quarantine=malformed.union(_rejections(layouts.where(~accepted))),
+        records=judged.withColumn("texts", if_sound).select("source_file", "file_id", *values),
+        quarantine=faulty.select("source_file", "file_id", "record_no", "reason", "record"),
     )
 
 
-def _layouts(records: DataFrame, empty: DataFrame | None) -> DataFrame:
-    """Per file, where its header puts each raw column, or the reason for its ``rejection``."""
-    filled_line = F.when(F.col("fields").isNotNull(), F.col("line"))
-    headers = records.groupBy("source_file").agg(
-        F.min(filled_line).alias("header_line"),
-        F.transform(F.min_by("fields", filled_line), unquote).alias("names"),
-    )
-    if empty is not None:
-        headers = headers.unionByName(empty, allowMissingColumns=True)
+def _with_layout(chunks: DataFrame) -> DataFrame:
+    """Add where the file's header puts each raw column, or the reason for its ``rejection``."""
     names = F.col("names")
     absent = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), names)
     rejection = F.when(names.isNull(), EMPTY_FILE).when(
@@ -93,31 +101,19 @@ def _layouts(records: DataFrame, empty: DataFrame | None) -> DataFrame:
         F.lit(schemas.RAW_VIOLATIONS.names),
         lambda name: F.array_position(names, name).cast("int") - 1,
     )
-    return headers.select(
-        "source_file",
-        file_number().alias("file_id"),
-        "header_line",
-        F.size(names).alias("width"),
-        positions.alias("positions"),
-        rejection.alias("rejection"),
+    named = chunks.withColumn("names", F.transform(split_fields(F.col("header.text")), unquote))
+    return named.withColumns(
+        {
+            "file_id": file_number(),
+            "header_no": F.col("header.no"),
+            "width": F.size(names),
+            "positions": positions,
+            "rejection": rejection,
+        }
     )
 
 
-def _text_at(position: Column) -> Column:
-    return unquote(F.get("fields", position))
-
-
 def _typed(text: Column, column: StructField) -> Column:
     if column.dataType == DoubleType():
         return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")).alias(column.name)
     return F.when(~text.isin(*MISSING_VALUES), text).alias(column.name)
-
-
-def _rejections(files: DataFrame) -> DataFrame:
-    return files.select(
-        "source_file",
-        "file_id",
-        F.lit(None).cast("long").alias("line"),
-        F.col("rejection").alias("reason"),
-        F.lit(None).cast("string").alias("record"),
-    )

@@ -2,60 +2,68 @@
 
 Spark's CSV reader cannot serve exports as they come: it applies one layout to all files, accepts
 a file that ends inside quotes, and gives a whole file to one task once fields may span lines. So
-files are read as plain lines, which split into blocks anywhere. Each line is summarised by
-whether it ends inside quotes, both if it began outside them and if it began inside. Running those
-summaries through each block, and then through the blocks of a file, tells where records end.
+files are read as text. A small file is one chunk and needs no shuffle.
+
+A large file is read as lines, which split into blocks anywhere, and regrouped into chunks of
+whole records. Each line is summarised by whether it ends inside quotes, both if it began outside
+them and if it began inside. Running those summaries through each block, and then through the
+blocks of the file, tells where records end.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from kerbwatch.sources.listing import source_file
+from kerbwatch.sources.listing import file_scan, source_file
+from kerbwatch.sources.scratch import Materializer
+
+LARGEST_WHOLE_FILE = 32 << 20
+RECORDS_PER_CHUNK = 2_000
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'^(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+[^,\n]*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\n?"
 _FIELD_AND_COMMA = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
 
 _BLOCK = ["source_file", "block"]
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding: str) -> DataFrame:
-    """The ``text`` of each line under a folder, with its ``source_file`` and ``block``."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        source_file(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
-    )
+def read_chunks(
+    spark: SparkSession, path: str, encoding: str, wanted: Column, keep: Materializer
+) -> DataFrame:
+    """Runs of whole ``records`` from the ``wanted`` files under a path.
 
+    Each row also has its ``source_file``, the number of its first record as ``first_no``, and the
+    ``header``: the ``no`` and ``text`` of the file's first record that is not blank, if any.
+    """
+    text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
+    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted)
+    chunks = _as_records(files.where(~is_large).select(source_file(), text), F.lit(1))
+    if file_scan(spark, path).where(wanted & is_large).isEmpty():
+        return chunks
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Each record's first ``line``, its ``fields`` as written, and whether it is ``cut_off``.
+    large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & is_large)
+    lines = large.select(source_file(), F.col("_metadata.file_block_start").alias("block"), text)
+    parts = keep(_regroup(lines), "csv-chunks")
+    headers = keep(parts.groupBy("source_file").agg(F.min("header").alias("header")), "csv-headers")
+    return chunks.unionByName(parts.drop("header").join(headers, "source_file"))
 
-    Blank lines are skipped, but a blank first line stays, without fields, so that no file is lost.
-    ``lines`` must come straight from :func:`read_lines`, so that each block is still in order.
-    """
-    placed = _place_lines(lines)
-    is_whole = ~F.col("continues") & ~F.col("unfinished")
-    one_line = placed.where(is_whole).select("source_file", "line", "text", "unfinished")
-    pieces = F.sort_array(F.collect_list(F.struct("line", "text")))
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("source_file", "record")
-        .agg(F.min("line"), F.array_join(pieces["text"], "\n"), F.bool_and("unfinished"))
-        .drop("record")
-    )
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    fields = F.regexp_extract_all(F.concat(without_return, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    is_filled = ~text.isin("", "\r")
-    records = one_line.union(joined).where(is_filled | (F.col("line") == 1))
-    return records.select(
-        "source_file",
-        "line",
-        F.when(is_filled, fields).alias("fields"),
-        F.col("unfinished").alias("cut_off"),
-    )
+
+def is_blank(record: Column) -> Column:
+    """Whether a record is just an empty line."""
+    return record.isin("", "\r")
+
+
+def is_cut_off(record: Column) -> Column:
+    """Whether a record ends inside a quoted field."""
+    return record.rlike(_ENDS_IN_QUOTES)
+
+
+def split_fields(record: Column) -> Column:
+    """A record's fields as written. A quote is special only at the start of a field."""
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return F.regexp_extract_all(F.concat(bare, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 
 def unquote(field: Column) -> Column:
@@ -64,12 +72,32 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _carry_quotes(pieces: DataFrame, so_far: Window) -> DataFrame:
+def _as_records(texts: DataFrame, first_no: Column) -> DataFrame:
+    records = F.regexp_extract_all("text", F.lit(_RECORD)).alias("records")
+    chunks = texts.select("source_file", first_no.cast("long").alias("first_no"), records)
+    index = F.array_position(F.transform("records", is_blank), False).cast("int") - 1
+    header = F.struct((F.col("first_no") + index).alias("no"), F.get("records", index).alias("text"))
+    return chunks.withColumn("header", F.when(index >= 0, header))
+
+
+def _regroup(lines: DataFrame) -> DataFrame:
+    """Join the lines of large files into chunks that begin and end with a record."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "order", "text")))
+    texts = (
+        _with_record_numbers(lines)
+        .groupBy("source_file", F.floor(F.col("record") / RECORDS_PER_CHUNK).alias("chunk"))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    return _as_records(texts, F.col("chunk") * RECORDS_PER_CHUNK + 1)
+
+
+def _carry_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Extend ``from_outside`` and ``from_inside`` from each piece to all pieces up to it.
 
     A piece passes the state on, flips it, or fixes it whatever it was. So the state is the last
     fixed one, or else the initial one, flipped as often as it has been since.
     """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     flipped, fixed = F.col("flipped"), F.col("fixed")
     fixed_here = F.when(from_outside == from_inside, from_outside != flipped)
@@ -82,48 +110,31 @@ def _carry_quotes(pieces: DataFrame, so_far: Window) -> DataFrame:
     )
 
 
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Number each ``line`` and its ``record``; mark if it ``continues`` or is ``unfinished``."""
-    text = F.col("text")
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Give each line, fresh from its scan, its ``order`` in the block and its ``record`` from 0."""
     in_block = Window.partitionBy(_BLOCK).orderBy("order")
     in_file = Window.partitionBy("source_file").orderBy("block")
-    lines_so_far, blocks_so_far = (
-        window.rowsBetween(Window.unboundedPreceding, 0) for window in (in_block, in_file)
-    )
     summaries = {
         "order": F.monotonically_increasing_id(),
-        "from_outside": text.rlike(_ENDS_IN_QUOTES),
-        "from_inside": F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
+        "from_outside": is_cut_off(F.col("text")),
+        "from_inside": is_cut_off(F.concat(F.lit('"'), "text")),
     }
-    carried = _carry_quotes(lines.withColumns(summaries), lines_so_far)
+    carried = _carry_quotes(lines.withColumns(summaries), in_block)
 
-    def as_begun(inside: Column, outside: Column) -> Column:
-        return F.when(F.col("begins_inside"), inside).otherwise(outside)
+    def earlier(count: Column, in_order: WindowSpec) -> Column:
+        return F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - count
 
     blocks = carried.groupBy(_BLOCK).agg(
-        F.count("*").alias("lines"),
         F.count_if(~F.col("from_inside")).alias("ends_from_inside"),
         F.count_if(~F.col("from_outside")).alias("ends_from_outside"),
         *[F.max_by(state, "order").alias(state) for state in ("from_outside", "from_inside")],
     )
-    ends = as_begun(F.col("ends_from_inside"), F.col("ends_from_outside"))
+    ends = F.expr("if(begins_inside, ends_from_inside, ends_from_outside)")
     beginnings = (
-        _carry_quotes(blocks, blocks_so_far)
+        _carry_quotes(blocks, in_file)
         .withColumn("begins_inside", F.lag("from_outside", 1, False).over(in_file))
-        .select(
-            *_BLOCK,
-            "begins_inside",
-            (F.sum("lines").over(blocks_so_far) - F.col("lines")).alias("earlier_lines"),
-            (F.sum(ends).over(blocks_so_far) - ends).alias("earlier_records"),
-        )
-    )
-    unfinished = as_begun(F.col("from_inside"), F.col("from_outside"))
-    ended_before = F.count_if(~unfinished).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    return carried.join(beginnings, _BLOCK).select(
-        "source_file",
-        text,
-        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line"),
-        (F.col("earlier_records") + ended_before).alias("record"),
-        F.coalesce(F.lag(unfinished).over(in_block), "begins_inside").alias("continues"),
-        unfinished.alias("unfinished"),
+        .select(*_BLOCK, "begins_inside", earlier(ends, in_file).alias("first_record"))
     )
+    ends_here = F.expr("int(NOT if(begins_inside, from_inside, from_outside))")
+    record = F.col("first_record") + earlier(ends_here, in_block)
+    return carried.join(beginnings, _BLOCK).withColumn("record", record)

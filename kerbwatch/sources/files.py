@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # Writer options that leave the marker of a finished write even where a cluster turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Matches every name but those of hidden files and markers.
+_VISIBLE = "[!_.]*"
+
 
 class Excerpt(NamedTuple):
     """A file's bytes from ``start`` to its end."""
@@ -45,20 +48,26 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in a folder, without hidden files and markers; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def _listing(spark: SparkSession, folder: str, pattern: str) -> list[Any]:
+    system, location = _locate(spark, join(folder, pattern))
+    return list(system.globStatus(location) or [])
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> list[str]:
+    """Sorted names in a folder that match a glob pattern; none if the folder is absent."""
+    return sorted(status.getPath().getName() for status in _listing(spark, folder, pattern))
 
 
 def filled_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the data files in a folder that hold at least one byte."""
-    system, _ = _locate(spark, folder)
-    paths = (join(folder, name) for name in list_names(spark, folder))
-    return [path for path in paths if system.getFileStatus(_locate(spark, path)[1]).getLen()]
+    filled = (status for status in _listing(spark, folder, _VISIBLE) if status.getLen())
+    return [status.getPath().toString() for status in filled]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -86,6 +95,13 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def release_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from :func:`make_transient_folder` early. Any other path is left alone."""
+    system, location = _locate(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     system, location = _locate(spark, source)

@@ -16,9 +16,19 @@ def file_number() -> Column:
     return number.try_cast("long")
 
 
+def file_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A row per file with content under a path. No file is opened unless ``content`` is used."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Each ``source_file`` that Spark listed for a scan, also the empty ones that it skips."""
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(uris).select(source_file("uri"))
+
+
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``source_file`` without a single byte. Spark lists these, but no scan returns them."""
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    """Each ``source_file`` under a path that has not a single byte."""
+    scan = file_scan(spark, path)
     filled = scan.where(F.col("length") > 0).select(source_file())
-    return listed.select(source_file("uri")).join(filled, "source_file", "left_anti")
+    return listed_files(scan).join(filled, "source_file", "left_anti")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from kerbwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Materializer = Callable[[DataFrame, str], DataFrame]
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names, which Spark's own checkpoints then use too.
@@ -40,7 +45,20 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Later steps also gain
     column pruning, and Spark sees the table's true size when it chooses how to join it.
     """
-    spark = table.sparkSession
-    path = files.join(scratch_folder(spark, purpose), "rows")
+    return _store_in(scratch_folder(table.sparkSession, purpose), table, "rows")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A stand-in for :func:`materialize` whose tables go when the block ends, for endless jobs."""
+    folder = scratch_folder(spark, "batch")
+    try:
+        yield partial(_store_in, folder)
+    finally:
+        files.release_transient_folder(spark, folder)
+
+
+def _store_in(folder: str, table: DataFrame, name: str) -> DataFrame:
+    path = files.join(folder, name)
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -5,16 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbwatch.partitioning import shuffle_tasks, shuffle_width
 from kerbwatch.sources import files
 from kerbwatch.sources.landing import unpack_exports
+from kerbwatch.sources.listing import source_file
 from kerbwatch.sources.scratch import scratch_folder
 from kerbwatch.sources.tables import require_input
 
 DELIVERIES = 3
 
+_BYTES_PER_STATE_PARTITION = 1 << 20
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,6 +29,8 @@ class Feed:
     :param files_per_batch: the most files to take at once; by default all that are waiting.
     :param interval: how often to look for files, such as ``"1 minute"``. Without it the job works
         off what is there and ends, which suits a scheduled catch-up.
+    :param state_partitions: how many parts the job's state has, each of which commits in every
+        batch. The first start fixes it for good; by default it is the session's shuffle width.
     """
 
     spark: SparkSession
@@ -31,22 +38,29 @@ class Feed:
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
-
-    def reader(self) -> DataStreamReader:
-        """A stream reader that keeps to the feed's batch size."""
-        require_input(self.spark, self.folder)
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        # A file is never too old to be loaded, as it would be after a week by default.
-        return self.spark.readStream.options(maxFileAge="36500d", **limit)
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
-        """The feed's Parquet files as a stream."""
-        return self.reader().schema(schema).parquet(self.folder, recursiveFileLookup=True)
+        """The rows of the feed's Parquet files, as a stream."""
+        return self._stream("parquet", schema)
+
+    def arrivals(self) -> DataFrame:
+        """The ``source_file`` of each file that lands, as a stream; none of them is opened."""
+        return self._stream("binaryFile", _FILE_SCHEMA).select(source_file())
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this feed, or resume it where its checkpoint says it stopped."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+        with shuffle_width(self.spark, self.state_partitions or shuffle_tasks(self.spark)):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+
+    def _stream(self, file_format: str, schema: StructType | str) -> DataFrame:
+        require_input(self.spark, self.folder)
+        # A file is never too old to be loaded, as it would be after a week by default.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return self.spark.readStream.load(self.folder, file_format, schema, **options)
 
 
 @dataclass(frozen=True)
@@ -81,13 +95,13 @@ def replay_exports(export_files: DataFrame, job: Job, deliveries: int = DELIVERI
 
 def _deliver(spark: SparkSession, staged: str, job: Job) -> DataFrame:
     """Land each staged folder in turn; the job stops after each and resumes from its checkpoint."""
-    feed = Feed(spark, scratch_folder(spark, "landing"), scratch_folder(spark, "stream"))
-    live = None
-    for delivery in files.list_names(spark, staged):
-        files.move(spark, files.join(staged, delivery), files.join(feed.folder, delivery))
-        live = job(feed)
-        live.query.awaitTermination()
-    if live is None:
+    parts = min(files.size(spark, staged) // _BYTES_PER_STATE_PARTITION + 1, shuffle_tasks(spark))
+    landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+    feed = Feed(spark, landing, checkpoint, state_partitions=parts)
+    # With nothing to deliver the job still runs once, to leave its empty table.
+    for delivery in files.list_names(spark, staged) or [None]:
+        if delivery:
+            files.move(spark, files.join(staged, delivery), files.join(landing, delivery))
         live = job(feed)
         live.query.awaitTermination()
     return live.read()

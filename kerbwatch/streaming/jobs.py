@@ -5,11 +5,14 @@ doubles a row, and no table depends on the order of arrival or on where batches
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatch import schemas
+from kerbwatch.concurrency import run_together
 from kerbwatch.functions.times import date_in, hour_in
 from kerbwatch.operators import alerts, roads
 from kerbwatch.operators.cleaning import clean_violations
@@ -17,8 +20,8 @@ from kerbwatch.operators.forecast.panel import SLOT
 from kerbwatch.operators.hotspots import with_risk_score
 from kerbwatch.plans.upkeep import cache_table
 from kerbwatch.sources import csv_exports, files
-from kerbwatch.sources.csv_records import read_lines
 from kerbwatch.sources.keyed import KeyedTable
+from kerbwatch.sources.scratch import short_lived_tables
 from kerbwatch.sources.tables import empty_table
 from kerbwatch.streaming import aggregates
 from kerbwatch.streaming.feeds import Feed, LiveTable
@@ -28,7 +31,7 @@ def _clean_tickets(feed: Feed) -> DataFrame:
     return clean_violations(feed.read(schemas.RAW_VIOLATIONS))
 
 
-def _on_changes(feed: Feed, totals: DataFrame, action: Callable[[DataFrame], None]):
+def _on_changes(feed: Feed, totals: DataFrame, action: Callable[[DataFrame], None]) -> StreamingQuery:
     """Start a query that hands each batch's changed totals to ``action``."""
     writer = totals.writeStream.outputMode("update")
     return feed.start(writer.foreachBatch(lambda changed, _batch_id: action(changed)))
@@ -54,16 +57,21 @@ def follow_exports(feed: Feed, folder: str) -> LiveTable:
     def store(rows: DataFrame, table_folder: str, batch: int) -> None:
         rows.write.mode("overwrite").parquet(files.join(table_folder, f"batch={batch}"))
 
-    def load(lines: DataFrame, batch: int) -> None:
-        exports = csv_exports.parse_exports(lines)
-        store(clean_violations(exports.records), clean_folder, batch)
-        store(exports.quarantine, quarantine_folder, batch)
+    def load(arrivals: DataFrame, batch: int) -> None:
+        # These are the names of one batch, which the stream's own log holds as well.
+        names = [row.source_file for row in arrivals.collect()]
+        with short_lived_tables(spark) as keep:
+            exports = csv_exports.read_some_exports(spark, feed.folder, names, keep)
+            writes = [
+                partial(store, clean_violations(exports.records), clean_folder, batch),
+                partial(store, exports.quarantine, quarantine_folder, batch),
+            ]
+            run_together(spark, writes)
 
-    lines = read_lines(feed.reader(), feed.folder, csv_exports.ENCODING)
     files.make_folder(spark, clean_folder)
     # Files without a byte are in no batch, so they are listed anew at every start.
     store(csv_exports.empty_exports(spark, feed.folder), quarantine_folder, batch=-1)
-    query = feed.start(lines.writeStream.foreachBatch(load))
+    query = feed.start(feed.arrivals().writeStream.foreachBatch(load))
     return LiveTable(query, lambda: spark.read.schema(schemas.CLEAN_EXPORTS).parquet(clean_folder))
 
 

@@ -11,7 +11,7 @@ from kerbwatch.errors import MissingInputError
 from kerbwatch.plans import exports
 from kerbwatch.plans.run import Table
 from kerbwatch.queries import loading, streams
-from kerbwatch.sources import csv_tables
+from kerbwatch.sources import csv_records, csv_tables
 from kerbwatch.sources.csv_exports import read_exports
 from kerbwatch.sources.tables import TableStore
 from tests import brute_force
@@ -25,6 +25,13 @@ def land(folder, contents: dict[str, str]) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["as small files", "as large files"])
+def either_size(request, monkeypatch):
+    if request.param == "as large files":
+        monkeypatch.setattr(csv_records, "LARGEST_WHOLE_FILE", 0)
+        monkeypatch.setattr(csv_records, "RECORDS_PER_CHUNK", 2)
+
+
 @pytest.fixture(scope="module")
 def received(duck):
     """Each given export as the standard library reads it."""
@@ -66,6 +73,7 @@ def test_streamed_exports_total_like_the_cleaned_records(spark, data_dir, receiv
     assert rows(streams.stream_csv_exports(spark, data_dir)) == rows(expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_fields_keep_their_text(spark, tmp_path):
     written_and_read = [
         ('"1, Café ""B""\r\n\r\nrear"', '1, Café "B"\r\n\r\nrear'),
@@ -79,7 +87,7 @@ def test_fields_keep_their_text(spark, tmp_path):
         ('"' + 'long ""\n' * 30_000 + '"', 'long "\n' * 30_000),
     ]
     body = [export_line(str(n), written) for n, (written, _) in enumerate(written_and_read)]
-    folder = land(tmp_path, {"a b%.csv": "\r\n".join(["", EXPORT_HEADER, "", *body])})
+    folder = land(tmp_path, {"a b%.csv": "\r\n".join(["", "", "", EXPORT_HEADER, "", *body])})
 
     found = rows(read_exports(spark, folder).records, "id", "location")
 
@@ -95,6 +103,7 @@ def test_numbers_are_null_unless_decimal(spark, tmp_path):
     assert [value for _, value in rows(records, "id", "latitude")] == [-17.5, 12.0, *[None] * 6]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_bad_records_and_files_are_quarantined_and_a_rerun_changes_nothing(spark, tmp_path):
     damaged = [EXPORT_HEADER, export_line("ok"), export_line("long") + ",x", "short", export_line("cut", '"14, Old')]
     folder = land(
@@ -112,7 +121,7 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_changes_nothing(spark
     for _ in range(2):
         ledger = exports.clean_exports(folder, store)
 
-    assert rows(store.read(exports.QUARANTINE_TABLE), "file_id", "line", "reason", "record") == [
+    assert rows(store.read(exports.QUARANTINE_TABLE), "file_id", "record_no", "reason", "record") == [
         (1, 3, "12 fields, but the header has 11", damaged[2]),
         (1, 4, "1 fields, but the header has 11", damaged[3]),
         (1, 5, "file ends inside quotes", damaged[4]),
@@ -128,6 +137,7 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_changes_nothing(spark
     assert rows(store.read(Table.CLEAN), "file_id", "id") == [(1, "ok")]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_file_split_into_many_blocks_gives_the_same_records(spark, spark_conf, tmp_path):
     choose = random.Random(1)
     pieces = ["\n", "\r\n", '""', ",", "lane ", '"",""\n', "x" * 300 + "\n"]

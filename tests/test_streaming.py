@@ -129,4 +129,4 @@ def test_each_export_is_loaded_once_and_its_damage_quarantined(spark, harness):
 
     assert rows(clean, "file_id", "location") == [(1, "two\nlines"), (3, "two\nlines")]
     quarantine = spark.read.parquet(str(harness.output / "quarantine"))
-    assert rows(quarantine, "file_id", "line") == [(1, 4), (2, None), (3, 4)]
+    assert rows(quarantine, "file_id", "record_no") == [(1, 3), (2, None), (3, 3)]
