@@ -58,8 +58,9 @@ def severity_score(labels: Column, weights: Mapping[str, float] = LABEL_SEVERITY
     """Sum of the weights of a ticket's labels; a ticket without labels weighs as one other."""
 
     def weight(label: Column) -> Column:
-        # Most labels are already canonical, which spares them the costly change of case.
-        return weight_of(label, weights, weight_of(canonical_label(label), weights, OTHER_LABEL_SEVERITY))
+        respelt = weight_of(canonical_label(label), weights, OTHER_LABEL_SEVERITY)
+        # Most labels match as written, which spares them the costly change of case.
+        return weight_of(label, weights, respelt)
 
     several = F.aggregate(labels, F.lit(0.0), lambda total, label: total + weight(label))
     return F.when(F.size(labels) > 1, several).otherwise(weight(F.get(labels, 0)))

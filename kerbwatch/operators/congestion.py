@@ -80,7 +80,9 @@ def congestion_impact(
         "road_capacity_loss_factor": F.lit(OTHER_CAPACITY_LOSS),
         "choke_proximity_score": F.lit(0.0),
     }
-    absent = [value.alias(name) for name, value in neutral_road.items() if name not in hotspots.columns]
+    absent = [
+        value.alias(name) for name, value in neutral_road.items() if name not in hotspots.columns
+    ]
     pressure = clean.groupBy("junction_name").agg(*junctions.pressure_figures(clean))
     no_pressure = {
         "peak_hour_concentration": 0.0,

@@ -139,7 +139,8 @@ class History:
         """Each panel row of a profiled junction, with its count and its features."""
         slots = self.panel.join(daily_lags(self.panel), ["junction_name", "date"])
         labelled = [name for name in self.panel.columns if name not in FEATURES]
-        return _with_features(slots.join(self.profiles, "junction_name")).select(*labelled, *FEATURES)
+        described = _with_features(slots.join(self.profiles, "junction_name"))
+        return described.select(*labelled, *FEATURES)
 
     def future_features(self, last_date: Column, days: int = 7) -> DataFrame:
         """Features of every hour of the days after ``last_date``.

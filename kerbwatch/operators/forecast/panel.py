@@ -92,10 +92,10 @@ def zero_filled(panel: DataFrame) -> DataFrame:
 def compare_panels(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each slot of either panel with both counts, and its ``change_type`` if they differ."""
     before, after = F.col("old_violations"), F.col("new_violations")
-    change = F.when(before == 0, "added").when(after == 0, "removed").when(before != after, "changed")
+    kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
     return (
         old.select(*SLOT, F.col("violations").alias("old_violations"))
         .join(new.select(*SLOT, F.col("violations").alias("new_violations")), SLOT, "full")
         .fillna(0, ["old_violations", "new_violations"])
-        .withColumn("change_type", change)
+        .withColumn("change_type", F.when(before != after, kind))
     )

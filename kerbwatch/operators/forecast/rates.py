@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from kerbwatch.errors import MissingInputError
 from kerbwatch.functions import times
 from kerbwatch.functions.numeric import clamp
-from kerbwatch.operators.forecast.panel import SLOT, hours_after, latest_date, totals_by, zero_filled
+from kerbwatch.operators.forecast.panel import (
+    SLOT,
+    hours_after,
+    latest_date,
+    totals_by,
+    zero_filled,
+)
 from kerbwatch.operators.ranking import overall
 from kerbwatch.sources import files
 from kerbwatch.sources.scratch import materialize
@@ -67,7 +73,7 @@ def _weekly_slots(panel: DataFrame, weeks_back: range, settings: RateSettings) -
         totals_by("day_num", 7).alias("by_day"),
     )
     days = F.datediff("origin", overall(panel, F.min("date"))) + 1
-    rated = histories.withColumn("days", days).withColumn("history_rate", F.expr("total / days / 24"))
+    rated = histories.withColumns({"days": days, "history_rate": F.col("total") / (days * 24)})
     return hours_after(rated, F.col("origin"))
 
 
@@ -79,11 +85,12 @@ def _features(settings: RateSettings) -> dict[str, Column]:
         exact = F.log((count / even_share + added) / (total + added))
         return F.rint(exact / _FEATURE_STEP) * _FEATURE_STEP
 
+    recent_share = F.least(settings.recent_days / F.col("days"), F.lit(1.0))
     hour_sin, hour_cos = times.on_circle(F.col("hour"), 24)
     return {
         "hour_pattern": log_ratio(F.get("by_hour", "hour"), 1 / 24),
         "weekday_pattern": log_ratio(F.get("by_day", "day_num"), 1 / 7),
-        "trend": log_ratio(F.col("recent"), F.least(settings.recent_days / F.col("days"), F.lit(1))),
+        "trend": log_ratio(F.col("recent"), recent_share),
         "hour_sin": hour_sin,
         "hour_cos": hour_cos,
         "is_peak_hour": times.is_peak(F.col("hour")).cast("double"),

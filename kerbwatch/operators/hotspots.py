@@ -134,9 +134,9 @@ def detect_hotspots(
     name = F.when(F.col("anchor").isNull(), F.col("junction_name")).otherwise(
         F.concat(F.lit(CLUSTER_PREFIX), "top_police_station")
     )
-    profiles = _profile(tickets, ["junction_name", "anchor"], rules).withColumn("top_junction", name)
+    profiles = _profile(tickets, ["junction_name", "anchor"], rules)
     numbered = number_rows(
-        profiles.select(*PROFILE_COLUMNS, *COORDINATES, "anchor"),
+        profiles.withColumn("top_junction", name).select(*PROFILE_COLUMNS, *COORDINATES, "anchor"),
         [F.asc_nulls_first("anchor"), "top_junction"],
         "cluster_id",
         start=0,

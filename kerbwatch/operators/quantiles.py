@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbwatch.sources.scratch import materialize
@@ -30,7 +30,7 @@ def exact_quantiles(
     def covers(position: Column) -> Column:
         return (F.col("before") <= position) & (position < F.col("before") + F.col("rows"))
 
-    def earlier_rows(window: Window) -> Column:
+    def earlier_rows(window: WindowSpec) -> Column:
         return F.sum("rows").over(window) - F.col("rows")
 
     group = Window.partitionBy(key)
@@ -47,8 +47,11 @@ def exact_quantiles(
         "before", F.col("before") + earlier_rows(in_range)
     )
 
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(covers(position), F.col(value)))
+
     def interpolated(position: Column) -> Column:
-        low, high = (F.max(F.when(covers(end(position)), F.col(value))) for end in (F.floor, F.ceil))
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * F.max(position - F.floor(position))
 
     return placed.groupBy(key).agg(*[interpolated(at).alias(n) for n, at in positions.items()])

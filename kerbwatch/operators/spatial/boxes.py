@@ -129,14 +129,18 @@ def _boxed(points: DataFrame, level: int, box: str, point: str) -> DataFrame:
 
 def _summarise(points: DataFrame, level: int, box: str) -> DataFrame:
     parent = [grid.box_at(level - 1).alias(f"{box}_parent")] if level else []
-    figures = [F.expr(f"{figure} AS {box}_{name}") for name, figure in (_SUMMARY | _DETAILS).items()]
+    figures = [
+        F.expr(f"{figure} AS {box}_{name}") for name, figure in (_SUMMARY | _DETAILS).items()
+    ]
     return points.where("cell IS NOT NULL").groupBy(*_box_id(box, level), *parent).agg(*figures)
 
 
 def _nearby_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     cells, radius_m = _summarise(left, 0, "a"), F.col("a_radius_m")
     seeking = cells.withColumn("reach", sphere.chord_of_arc(radius_m))
-    sought = grid.with_cells_in_reach(seeking, F.col("a_cell"), Bounds.of_box("a"), radius_m, "b_cell")
+    sought = grid.with_cells_in_reach(
+        seeking, F.col("a_cell"), Bounds.of_box("a"), radius_m, "b_cell"
+    )
     return sought.join(_summarise(right, 0, "b"), "b_cell")
 
 

@@ -21,6 +21,7 @@ from kerbwatch.sources.scratch import materialize
 
 CORE, BORDER, NOISE = "core", "border", "noise"
 
+# Edges of a cell and of a later one, which never begins further south, that may face each other.
 _FACING_EDGES = (("north", "south"), ("east", "west"), ("west", "east"))
 
 
@@ -71,8 +72,9 @@ def dbscan(
     units = materialize(_neighbourhoods(boxes, min_weight), "units")
 
     cores = units.where("core")
-    links = cores.select(F.col("unit").alias("one"), F.explode("others").alias("other"))
-    components = connected_components(links.join(cores, F.col("other") == F.col("unit"), "left_semi"))
+    contacts = cores.select(F.col("unit").alias("one"), F.explode("others").alias("other"))
+    links = contacts.join(cores, F.col("other") == F.col("unit"), "left_semi")
+    components = connected_components(links)
 
     reached = F.when(F.col("core"), F.array("unit")).otherwise(F.col("others"))
     labels = (
@@ -99,9 +101,9 @@ def _link_dense_cells(pairs: DataFrame, level: int, min_weight: int) -> DataFram
     of cells are linked, the rest of their boxes need no further look.
     """
     if level == 0:
-        pairs = pairs.withColumns(
-            {f"{b}_unit": F.when(F.col(f"{b}_weight") >= min_weight, F.col(f"{b}_first")) for b in "ab"}
-        )
+        for box in "ab":
+            is_dense = F.col(f"{box}_weight") >= min_weight
+            pairs = pairs.withColumn(f"{box}_unit", F.when(is_dense, F.col(f"{box}_first")))
     own, other = F.col("a_unit"), F.col("b_unit")
     witnessed = [
         sphere.chord_between(*_outermost_point("a", a), *_outermost_point("b", b)) <= F.col("reach")

@@ -61,7 +61,7 @@ def place_on_grid(points: DataFrame, radius_m: float | Column) -> DataFrame:
     points of different layers never meet. The radius may then differ from layer to layer.
     """
     radius = radius_m if isinstance(radius_m, Column) else F.lit(check_radius(radius_m))
-    layer = F.col("layer") if "layer" in points.columns else F.lit(0)
+    layer = (F.col("layer") if "layer" in points.columns else F.lit(0)).cast("long")
     height = _band_height(radius)
     up, across = (F.col("latitude") + 90) / height, _column_position(F.col("longitude"))
     column = F.least(F.floor(across), F.col("columns") - 1)
@@ -73,7 +73,7 @@ def place_on_grid(points: DataFrame, radius_m: float | Column) -> DataFrame:
     return (
         points.withColumn("band", F.floor(up))
         .withColumn("columns", _columns_in_band(height))
-        .withColumns({"radius_m": radius, "cell": _cell_id(layer.cast("long"), column), "spot": spot})
+        .withColumns({"radius_m": radius, "cell": _cell_id(layer, column), "spot": spot})
         .drop("band", "columns")
     )
 

@@ -50,7 +50,7 @@ def nearest_within(
     radius_m: float,
     budget: int = COMPARISON_BUDGET,
 ) -> DataFrame:
-    """Per distinct point, the ``key`` of the closest candidate in the radius and its ``distance_m``.
+    """Per distinct point, the ``key`` and ``distance_m`` of the closest candidate in the radius.
 
     Equal distances go to the smaller key. Both columns are null if no candidate is in reach.
     """

@@ -54,8 +54,10 @@ def footprints(hotspots: DataFrame, members: DataFrame) -> DataFrame:
         map_cell(F.col("longitude"), GROUND_CELLS_PER_DEGREE).alias("lon_cell"),
     ).agg(F.count("*").alias("rows"))
     clusters = cells.join(hotspots, "anchor").select("cluster_id", *_PLACE, "rows")
-    named = hotspots.where(F.col("anchor").isNull())
-    return clusters.union(named.select("cluster_id", "top_junction", F.lit(0), F.lit(0), "violation_count"))
+    junctions = hotspots.where(F.col("anchor").isNull()).select(
+        "cluster_id", "top_junction", F.lit(0), F.lit(0), "violation_count"
+    )
+    return clusters.union(junctions)
 
 
 def carry_identities(hotspots: DataFrame, covered: DataFrame, earlier: Registry) -> Registry:
@@ -76,30 +78,18 @@ def carry_identities(hotspots: DataFrame, covered: DataFrame, earlier: Registry)
     current = _assign_ids(hotspots, overlaps, earlier)
     owners = current.select("cluster_id", F.col("hotspot_id").alias("owner"))
 
-    absorbers = overlaps.groupBy("hotspot_id").agg(_with_most_rows("cluster_id"))
-    before = earlier.identities.select(
-        "hotspot_id", F.col("top_junction").alias("earlier_name"), F.col("rank").alias("previous_rank")
-    ).join(absorbers.join(owners, "cluster_id").drop("cluster_id"), "hotspot_id", "left")
-    identities = (
-        current.join(before, "hotspot_id", "full")
-        .withColumn("event", _event())
-        .select(
-            "hotspot_id",
-            "event",
-            F.when(F.col("event") == MERGED, F.col("owner")).otherwise(F.col("parent")).alias("related_id"),
-            "cluster_id",
-            F.coalesce("top_junction", "earlier_name").alias("top_junction"),
-            "centroid_lat",
-            "centroid_lon",
-            "violation_count",
-            "rank",
-            "previous_rank",
-        )
-    )
+    def main_owner(shares: DataFrame, keys: list[str]) -> DataFrame:
+        largest = shares.groupBy(keys).agg(_with_most_rows("cluster_id"))
+        return largest.join(owners, "cluster_id").drop("cluster_id")
 
-    taken = covered.groupBy(_PLACE).agg(_with_most_rows("cluster_id")).join(owners, "cluster_id")
-    owner = F.coalesce("owner", "hotspot_id").alias("hotspot_id")
-    return Registry(identities, taken.join(earlier.ground, _PLACE, "full").select(*_PLACE, owner))
+    predecessors = earlier.identities.join(
+        main_owner(overlaps, ["hotspot_id"]), "hotspot_id", "left"
+    )
+    ground = main_owner(covered, _PLACE).join(earlier.ground, _PLACE, "full")
+    return Registry(
+        identities=_with_events(current, predecessors),
+        ground=ground.select(*_PLACE, F.coalesce("owner", "hotspot_id").alias("hotspot_id")),
+    )
 
 
 def _with_most_rows(column: str) -> Column:
@@ -108,8 +98,10 @@ def _with_most_rows(column: str) -> Column:
 
 
 def _assign_ids(hotspots: DataFrame, overlaps: DataFrame, earlier: Registry) -> DataFrame:
-    """Ranked hotspots with their inherited or fresh ``hotspot_id``, and the ``parent`` they left."""
-    claims = overlaps.groupBy("cluster_id").agg(_with_most_rows("hotspot_id"), F.max("rows").alias("rows"))
+    """Ranked hotspots with an inherited or fresh ``hotspot_id``, and any ``parent`` they left."""
+    claims = overlaps.groupBy("cluster_id").agg(
+        _with_most_rows("hotspot_id"), F.max("rows").alias("rows")
+    )
     heirs = claims.groupBy("hotspot_id").agg(_with_most_rows("cluster_id").alias("heir"))
     ranked = rank_rows(hotspots, [F.desc("violation_count"), "cluster_id"])
     claiming = ranked.join(claims.join(heirs, "hotspot_id"), "cluster_id", "left")
@@ -125,9 +117,13 @@ def _assign_ids(hotspots: DataFrame, overlaps: DataFrame, earlier: Registry) ->
     return materialize(fresh_first.withColumns(assigned), "identities")
 
 
-def _event() -> Column:
+def _with_events(current: DataFrame, predecessors: DataFrame) -> DataFrame:
+    """All ids, old and new, with their event; ``owner`` is the id that took an old one's ground."""
+    before = predecessors.selectExpr(
+        "hotspot_id", "owner", "top_junction AS earlier_name", "rank AS previous_rank"
+    )
     is_here, was_here = F.col("cluster_id").isNotNull(), F.col("previous_rank").isNotNull()
-    return (
+    event = (
         F.when(is_here & was_here, CONTINUED)
         .when(is_here & F.col("earlier_name").isNotNull(), RETURNED)
         .when(is_here & F.col("parent").isNotNull(), SPLIT)
@@ -135,3 +131,16 @@ def _event() -> Column:
         .when(was_here & F.col("owner").isNotNull(), MERGED)
         .when(was_here, FADED)
     )
+    related = F.when(event == MERGED, F.col("owner")).otherwise(F.col("parent"))
+    return current.join(before, "hotspot_id", "full").select(
+        "hotspot_id",
+        event.alias("event"),
+        related.alias("related_id"),
+        "cluster_id",
+        F.coalesce("top_junction", "earlier_name").alias("top_junction"),
+        "centroid_lat",
+        "centroid_lon",
+        "violation_count",
+        "rank",
+        "previous_rank",
+    )

@@ -96,7 +96,9 @@ def store_schedule(run: Run) -> DataFrame:
     return run.store.write(Table.SCHEDULE, staffing.deployment_schedule(predictions, clean))
 
 
-def score_held_out_week(clean: DataFrame, store: TableStore, settings: BoostingSettings) -> DataFrame:
+def score_held_out_week(
+    clean: DataFrame, store: TableStore, settings: BoostingSettings
+) -> DataFrame:
     """Fit on all junctions up to the last week, score that week, and report the honest errors."""
     rows = materialize(features.leak_free_features(clean), "features")
     model = Forecaster.fit(rows.where(F.col("split") == features.TRAIN), settings)
@@ -111,7 +113,8 @@ def score_held_out_week(clean: DataFrame, store: TableStore, settings: BoostingS
     scored = store.write("holdout_scores", scored)
 
     methods = {name: F.col(name) for name in ("prediction", "junction_avg", "jh_avg")}
-    errors = {row.method: row.asDict() for row in evaluation.compare_methods(scored, methods).collect()}
+    compared = evaluation.compare_methods(scored, methods).collect()
+    errors = {row.method: row.asDict() for row in compared}
     log.info("Errors on the held-out week: %s", errors)
     store.write_document("holdout_errors.json", errors)
     return scored

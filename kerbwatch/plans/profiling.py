@@ -71,8 +71,9 @@ def store_hotspots(run: Run) -> DataFrame:
     if run.settings.cluster_sample:
         sample = hotspots.sample_unnamed(clean, run.settings.cluster_sample)
         tickets = run.store.write("unnamed_sample", sample)
-    found = hotspots.detect_hotspots(clean, rules, hotspots.cluster_members(tickets, rules))
-    return run.store.write(Table.HOTSPOTS, found.select(hotspots.HOTSPOT_COLUMNS), hotspots.by_risk())
+    members = hotspots.cluster_members(tickets, rules)
+    found = hotspots.detect_hotspots(clean, rules, members).select(hotspots.HOTSPOT_COLUMNS)
+    return run.store.write(Table.HOTSPOTS, found, hotspots.by_risk())
 
 
 def store_coverage(run: Run) -> DataFrame:

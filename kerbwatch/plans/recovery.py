@@ -35,7 +35,9 @@ class StoppingStore(TableStore):
         super().__init__(spark, folder)
         self.stop_at = stop_at
 
-    def write(self, name: str, table: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
+    def write(
+        self, name: str, table: DataFrame, order_by: Sequence[Column | str] = ()
+    ) -> DataFrame:
         if name != self.stop_at:
             return super().write(name, table, order_by)
         unmarked = dict.fromkeys(files.MARK_SUCCESS, "false")
@@ -43,8 +45,10 @@ class StoppingStore(TableStore):
         raise RunStoppedError(f"Stopped while writing {name}")
 
 
-def stop_and_resume(run: Run, stop_at: Table, stages: Sequence[Stage] = DRILL_STAGES) -> dict[str, str]:
-    """Stop a run while it writes a table, start it again, and return the second start's outcomes."""
+def stop_and_resume(
+    run: Run, stop_at: Table, stages: Sequence[Stage] = DRILL_STAGES
+) -> dict[str, str]:
+    """Stop a run while it writes a table, resume it, and return what each stage then did."""
     with suppress(RunStoppedError):
         run_stages(replace(run, store=StoppingStore(run.spark, run.store.folder, stop_at)), stages)
     return run_stages(run, stages, resume=True)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def write_dashboard(run: Run) -> str:
 def dashboard_sections(store: TableStore) -> dict[str, Section]:
     """The document's 18 sections. One whose table is missing is empty, with a warning."""
     tables = {name: store.read_optional(name, "the report goes without it") for name in Table}
+    hotspots, schedule, modes = tables[Table.HOTSPOTS], tables[Table.SCHEDULE], tables[Table.MODES]
 
     def section(name: Table, build: Callable[[DataFrame], Section], absent=_NO_LIST) -> Section:
         return absent if tables[name] is None else build(tables[name])
@@ -50,14 +52,14 @@ def dashboard_sections(store: TableStore) -> dict[str, Section]:
         return section(name, lambda table: _in_dashboard_names(table, *order))
 
     return {
-        "meta": section(Table.CLEAN, lambda t: _meta(t, tables[Table.HOTSPOTS]), _NO_OBJECT),
+        "meta": section(Table.CLEAN, partial(_meta, hotspots=hotspots), _NO_OBJECT),
         "hotspots": section(Table.ENRICHED, _hotspots),
         "enforcement_priority": section(Table.STATIONS, _stations),
         "hourly_pattern": listed(Table.JUNCTION_HOURS, "junction_name", "hour"),
-        "predictions": section(Table.PREDICTIONS, lambda t: _predictions(t, tables[Table.SCHEDULE])),
+        "predictions": section(Table.PREDICTIONS, partial(_predictions, schedule=schedule)),
         "vehicle_breakdown": section(Table.CLEAN, _vehicles, _NO_OBJECT),
         "daily_trend": section(Table.CLEAN, _trend),
-        "cii_scores": section(Table.CONGESTION, lambda t: _congestion(t, tables[Table.MODES])),
+        "cii_scores": section(Table.CONGESTION, partial(_congestion, modes=modes)),
         "epi_rankings": renamed(Table.PRIORITY, "rank"),
         "roi_simulation": renamed(Table.RELIEF, "rank"),
         "before_after_simulation": renamed(Table.SPEEDS, "current_speed_kmh", "cluster_id"),
@@ -95,11 +97,15 @@ def _predictions(predictions: DataFrame, schedule: DataFrame | None) -> Section:
     if schedule is None:
         return _NO_LIST
     scheduled = predictions.join(schedule, "junction_name", "left_semi")
-    return Section.listing(scheduled, ["junction_name", "date", "hour"], staffing.PREDICTION_COLUMNS)
+    return Section.listing(
+        scheduled, ["junction_name", "date", "hour"], staffing.PREDICTION_COLUMNS
+    )
 
 
 def _vehicles(clean: DataFrame) -> Section:
-    return Section.mapping(overview.vehicle_breakdown(clean), ["rank"], "vehicle_type", "violations")
+    return Section.mapping(
+        overview.vehicle_breakdown(clean), ["rank"], "vehicle_type", "violations"
+    )
 
 
 def _trend(clean: DataFrame) -> Section:
@@ -129,6 +135,8 @@ def _deployments(schedule: DataFrame) -> Section:
 def _metrics(store: TableStore) -> Section:
     document = store.read_document(METRICS_DOCUMENT)
     if document is None:
-        log.warning("%s is missing from %s; the report goes without it", METRICS_DOCUMENT, store.folder)
+        log.warning(
+            "%s is missing from %s; the report goes without it", METRICS_DOCUMENT, store.folder
+        )
         return _NO_OBJECT
     return Section.literal(store.spark, document)

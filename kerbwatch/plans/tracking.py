@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.concurrency import run_together
-from kerbwatch.operators.hotspots import DEFAULT_RULES, HotspotRules, cluster_members, detect_hotspots
+from kerbwatch.operators.hotspots import (
+    DEFAULT_RULES,
+    HotspotRules,
+    cluster_members,
+    detect_hotspots,
+)
 from kerbwatch.operators.tracking import Registry, carry_identities, footprints
 from kerbwatch.sources import files
 from kerbwatch.sources.scratch import materialize
@@ -17,7 +22,9 @@ from kerbwatch.sources.tables import TableStore
 _TABLES = ("identities", "ground")
 
 
-def track_run(hotspots: DataFrame, members: DataFrame, folder: str, run_date: datetime.date) -> DataFrame:
+def track_run(
+    hotspots: DataFrame, members: DataFrame, folder: str, run_date: datetime.date
+) -> DataFrame:
     """Record one run's hotspots under their lasting ids, and return that run's events.
 
     Each run keeps its registry in a folder of its own and builds on the latest complete one of an

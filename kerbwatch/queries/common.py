@@ -61,7 +61,11 @@ def open_run(
 
 
 def run_after(
-    spark: SparkSession, data_dir: str, output_dir: str | None, columns: tuple[str, ...], *steps: Step
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    columns: tuple[str, ...],
+    *steps: Step,
 ) -> Run:
     """A run that has stored the given columns of the clean table and then taken the given steps."""
     run = open_run(spark, data_dir, output_dir, columns)

@@ -17,12 +17,18 @@ from kerbwatch.queries.common import (
 from kerbwatch.sources.scratch import materialize
 
 
-def _after_congestion(spark: SparkSession, data_dir: str, output_dir: str | None, *meanwhile: Step) -> Run:
+def _after_congestion(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *meanwhile: Step
+) -> Run:
     scoring = in_turn(profiling.store_hotspots, profiling.store_enriched, deciding.store_congestion)
-    return run_after(spark, data_dir, output_dir, SCORING_COLUMNS, side_by_side(scoring, *meanwhile))
+    return run_after(
+        spark, data_dir, output_dir, SCORING_COLUMNS, side_by_side(scoring, *meanwhile)
+    )
 
 
-def congestion_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def congestion_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every hotspot's Congestion Impact Index, with its six factors and its band."""
     return _after_congestion(spark, data_dir, output_dir).store.read(Table.CONGESTION)
 
@@ -47,13 +53,17 @@ def priority_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deciding.store_priority(run)
 
 
-def seasonal_priority_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def seasonal_priority_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The priority ranking with the seasonal forecast, which covers every named hotspot."""
     run = _after_congestion(spark, data_dir, output_dir, forecasting.store_seasonal_predictions)
     return deciding.store_priority(run)
 
 
-def weight_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weight_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many of the ten first priorities stay when each weight moves by a fifth."""
     run = _after_congestion(spark, data_dir, output_dir, forecasting.store_seasonal_predictions)
     deciding.store_priority(run)
@@ -61,7 +71,7 @@ def weight_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def relief_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hotspots ranked by the relative relief that enforcement promises, with its cost in officers."""
+    """Hotspots ranked by the relative relief that enforcement promises, and its cost."""
     return deciding.store_relief(_after_congestion(spark, data_dir, output_dir))
 
 
@@ -70,17 +80,23 @@ def officer_allocation(spark: SparkSession, data_dir: str, officers: int = 25) -
     return relief.allocate_officers(relief_scores(spark, data_dir), officers)
 
 
-def peak_speed_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def peak_speed_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated peak speed before and after enforcement at the ten most congesting hotspots."""
     return deciding.store_speeds(_after_congestion(spark, data_dir, output_dir))
 
 
-def enforcement_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enforcement_mode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each hotspot as a site for a camera, a patrol or mere monitoring, with the reason."""
     return deciding.store_modes(_after_congestion(spark, data_dir, output_dir))
 
 
-def predictive_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predictive_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Graded alerts for the hours in which the model expects a junction to pass its threshold."""
     run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.train_and_predict)
     return deciding.store_alerts(run)
@@ -88,7 +104,9 @@ def predictive_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def seasonal_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Next week's graded alerts for all junctions, from the seasonal forecast."""
-    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.store_seasonal_predictions)
+    run = run_after(
+        spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.store_seasonal_predictions
+    )
     return deciding.store_alerts(run)
 
 
@@ -100,7 +118,9 @@ def unusual_hour_alerts(spark: SparkSession, data_dir: str, quantile: float = 0.
     return alerts.forecast_alerts(forecast, junctions.count_thresholds(counts, quantile))
 
 
-def decisions_with_missing_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decisions_with_missing_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Both indices as they come out when neither road attributes nor a forecast are stored."""
     run = run_after(spark, data_dir, output_dir, SCORING_COLUMNS, profiling.store_hotspots)
     scores = deciding.store_congestion(run)

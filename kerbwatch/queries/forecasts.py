@@ -32,7 +32,9 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(panel.hourly_panel(clean_tickets(spark, data_dir)), "panel")
 
 
-def _trained(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Run, forecasting.Training]:
+def _trained(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[Run, forecasting.Training]:
     run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS)
     return run, forecasting.train(run)
 
@@ -42,7 +44,9 @@ def hourly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _stored_panel(spark, data_dir, output_dir).read()
 
 
-def refresh_hourly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_hourly_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hourly counts that change when late and corrected tickets reach the stored panel."""
     table = _stored_panel(spark, data_dir, output_dir)
     deliveries = read_input(spark, data_dir, "violation_updates")
@@ -59,7 +63,9 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.History.of(clean_tickets(spark, data_dir)).past_features()
 
 
-def features_all_junctions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def features_all_junctions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hourly training table of every junction, with its 23 features."""
     table = features.History.of(clean_tickets(spark, data_dir), junctions=None).past_features()
     return open_store(spark, output_dir).write("features_all_junctions", table)
@@ -78,52 +84,70 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*panel.SLOT, "violations", "split", *features.PROFILE_FEATURES, *lags)
 
 
-def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_forecaster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save the boosted-tree model, and return its raw score for every hourly row."""
     _, training = _trained(spark, data_dir, output_dir)
     return training.scored.select(*panel.SLOT, "violations", "split", "prediction")
 
 
-def forecast_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The model's errors on its train and test rows, also published as a JSON document."""
     return forecasting.store_metrics(*_trained(spark, data_dir, output_dir))
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def baseline_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The model's test error beside those of two simple averages."""
     return forecasting.store_baselines(*_trained(spark, data_dir, output_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 23 features, ranked by how much the model's trees rely on them."""
     return forecasting.store_importance(*_trained(spark, data_dir, output_dir))
 
 
-def forecast_next_week(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_next_week(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The model's predicted violations for each hour of next week at the busiest junctions."""
     predictions = forecasting.store_predictions(*_trained(spark, data_dir, output_dir))
     return predictions.select(*panel.SLOT, "day_name", "jh_avg", "predicted_violations")
 
 
-def deployment_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deployment_schedule(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Officers for each hour of next week at the five busiest junctions."""
     run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.train_and_predict)
     return forecasting.store_schedule(run)
 
 
-def holdout_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def holdout_forecaster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The last week of every junction, scored by a model that has seen nothing of it."""
     clean, store = clean_tickets(spark, data_dir), open_store(spark, output_dir)
     return forecasting.score_held_out_week(clean, store, QUICK_BOOSTING)
 
 
-def forecast_all_junctions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_all_junctions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Next week's expected violations per hour at every junction, empty hours counted in."""
     clean, store = clean_tickets(spark, data_dir), open_store(spark, output_dir)
     return forecasting.store_expected_rates(clean, store, RateSettings())
 
 
-def seasonal_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def seasonal_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Next week's hourly violations at every junction, from its hour and weekday averages."""
     run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS)
     return forecasting.store_seasonal_predictions(run)
@@ -134,7 +158,9 @@ def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.backtest(_panel(spark, data_dir))
 
 
-def station_staffing_week(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def station_staffing_week(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each station's roster for next week: officers per hour over all its named hotspots."""
     clean = stored_tickets(spark, data_dir, PLACE_COLUMNS)
     forecast = seasonal.seasonal_forecast(panel.hourly_panel(clean), panel.latest_date(clean))

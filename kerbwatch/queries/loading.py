@@ -18,36 +18,49 @@ def _landed_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The well-formed records of all CSV exports as one typed table; the rest is quarantined."""
     raw = exports.ingest_exports(_landed_exports(spark, data_dir), open_store(spark, output_dir))
     return raw.drop("source_file")
 
 
-def clean_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean all CSV exports into the stored clean table, and account for every file."""
     ledger = exports.clean_exports(_landed_exports(spark, data_dir), open_store(spark, output_dir))
     return ledger.drop("source_file")
 
 
-def clean_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approved tickets with their times, calendar parts, enforcement lag, labels and severity."""
     return profiling.clean_and_report(open_run(spark, data_dir, output_dir))
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hand the clean table over as CSV, and return what a later stage reads back from it."""
     folder = open_store(spark, output_dir).path("clean_violations_csv")
-    csv_tables.write_csv(clean_tickets(spark, data_dir).select(schemas.CLEAN_VIOLATIONS.names), folder)
+    clean = clean_tickets(spark, data_dir).select(schemas.CLEAN_VIOLATIONS.names)
+    csv_tables.write_csv(clean, folder)
     return csv_tables.read_csv(spark, folder, schemas.CLEAN_VIOLATIONS)
 
 
-def validate_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many raw rows break each quality rule; the rows themselves are quarantined."""
     return upkeep.validate(raw_tickets(spark, data_dir), open_store(spark, output_dir))
 
 
-def merge_violation_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_violation_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored raw table after later decisions, closures and corrections are merged into it."""
     table = upkeep.violation_table(spark, open_store(spark, output_dir).path("violations"))
     if not table.exists():
@@ -56,14 +69,18 @@ def merge_violation_updates(spark: SparkSession, data_dir: str, output_dir: str
     return table.read().drop("exported_at")
 
 
-def read_geo_cache_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_geo_cache_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The entries of the JSON caches that other offices saved, as one typed table."""
     folder = scratch_folder(spark, "landing")
     landing.unpack_geo_caches(read_input(spark, data_dir, "geo_cache_files"), folder)
     return exports.load_cache_files(folder, open_store(spark, output_dir))
 
 
-def upsert_geo_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_geo_cache(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The road-attribute cache after new lookups are added to it; it is also saved as JSON."""
     store = open_store(spark, output_dir)
     cache = seeded_cache(store, data_dir)

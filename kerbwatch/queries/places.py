@@ -26,7 +26,8 @@ def _hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unnamed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotspots.sample_unnamed(approved_tickets(spark, data_dir).drop("description", "location"))
+    without_free_text = approved_tickets(spark, data_dir).drop("description", "location")
+    return hotspots.sample_unnamed(without_free_text)
 
 
 def named_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,9 @@ def sampled_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.detect_hotspots(clean, members=members).select(hotspots.HOTSPOT_COLUMNS)
 
 
-def coverage_divergence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coverage_divergence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Which hotspots are policed more, or less, than their load would suggest."""
     return profiling.store_coverage(_after_hotspots(spark, data_dir, output_dir))
 
@@ -73,7 +76,9 @@ def nearest_named_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.nearest_named_hotspot(clean_tickets(spark, data_dir))
 
 
-def track_hotspot_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def track_hotspot_identity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hotspots of three successive runs under lasting ids, with rank and what befell each."""
     clean = stored_tickets(spark, data_dir, PLACE_COLUMNS)
     return tracking.track_history(clean, open_store(spark, output_dir).path("hotspot_registry"))

@@ -26,7 +26,9 @@ _STATION_COLUMNS = (
 )
 
 
-def station_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def station_priority(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every police station measured, scored, ranked and staffed."""
     return profiling.store_stations(run_after(spark, data_dir, output_dir, _STATION_COLUMNS))
 
@@ -51,14 +53,18 @@ def violation_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.label_mix(clean_tickets(spark, data_dir))
 
 
-def approx_station_distincts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_station_distincts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct officers, junctions and vehicles, from stored daily summaries alone."""
     sketches = stations.daily_sketches(clean_tickets(spark, data_dir))
     stored = open_store(spark, output_dir).write("station_day_sketches", sketches)
     return stations.estimate_distincts(stored)
 
 
-def top_junction_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_junction_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hour-of-day pattern of the ten busiest junctions."""
     patterns = junctions.busiest_hour_profiles(clean_tickets(spark, data_dir))
     return open_store(spark, output_dir).write(Table.JUNCTION_HOURS, patterns)

@@ -45,14 +45,18 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return tables.select("table_name", "stage", size.alias("row_count"))
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_stopped_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stop a run in the middle of its geo stage, resume it, and list what each stage then did."""
     run = open_run(spark, data_dir, output_dir)
     outcomes = recovery.stop_and_resume(run, stop_at=Table.ENRICHED)
     return _stored_tables(run, recovery.DRILL_STAGES, outcomes).drop("table_name")
 
 
-def dashboard_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the dashboard document and list its sections with the sizes the data alone decides."""
     run = open_run(spark, data_dir, output_dir)
     run_stages(run)

@@ -8,7 +8,8 @@ WITH texts AS (
 SELECT violation_type, [
     CASE left(written, 1)
         WHEN '"' THEN written::JSON ->> '$'
-        WHEN '''' THEN ('"' || regexp_replace(written[2:-2], '\\?"', '\\"', 'g') || '"')::JSON ->> '$'
+        WHEN ''''
+            THEN ('"' || regexp_replace(written[2:-2], '\\?"', '\\"', 'g') || '"')::JSON ->> '$'
         ELSE written
     END
     FOR written IN regexp_extract_all(body, item)

@@ -2,7 +2,8 @@
 WITH tickets AS (
     SELECT police_station, count(*) OVER (PARTITION BY police_station) AS station_rows,
         if(len(violation_list) = 0, ['UNKNOWN'],
-            [upper(regexp_replace(item, '^\s+|\s+$', '', 'g')) FOR item IN violation_list]) AS labels
+            [upper(regexp_replace(item, '^\s+|\s+$', '', 'g')) FOR item IN violation_list])
+            AS labels
     FROM clean_violations
     WHERE police_station IS NOT NULL
 )

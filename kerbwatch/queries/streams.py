@@ -18,7 +18,9 @@ from kerbwatch.streaming.feeds import LiveTable, replay_exports, replay_table
 _TIMED = ("validation_status", "created_datetime")
 
 
-def _replay_violations(spark: SparkSession, data_dir: str, job: Callable[..., LiveTable], columns: tuple[str, ...]) -> DataFrame:
+def _replay_violations(
+    spark: SparkSession, data_dir: str, job: Callable[..., LiveTable], columns: tuple[str, ...]
+) -> DataFrame:
     """Replay the columns that a job uses; the feed's declared schema reads the others as null."""
     tickets = schemas.conform_violations(raw_tickets(spark, data_dir)).select(*columns)
     return replay_table(tickets, partial(job, folder=scratch_folder(spark, "output")))

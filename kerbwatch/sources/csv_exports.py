@@ -76,8 +76,12 @@ def _parse(chunks: DataFrame) -> Exports:
     )
     found = F.size("fields")
     miscount = F.format_string("%d fields, but the header has %d", found, "width")
-    fault = F.when(is_cut_off(record), "file ends inside quotes").when(found != F.col("width"), miscount)
-    judged = body.withColumn("reason", F.coalesce(rejection, fault))
+    reason = (
+        F.when(rejection.isNotNull(), rejection)
+        .when(is_cut_off(record), "file ends inside quotes")
+        .when(found != F.col("width"), miscount)
+    )
+    judged = body.withColumn("reason", reason)
 
     texts = F.transform("positions", lambda position: unquote(F.get("fields", position)))
     # A filter would be pushed down and have the fields split twice; a generator is not.

@@ -76,8 +76,9 @@ def _as_records(texts: DataFrame, first_no: Column) -> DataFrame:
     records = F.regexp_extract_all("text", F.lit(_RECORD)).alias("records")
     chunks = texts.select("source_file", first_no.cast("long").alias("first_no"), records)
     index = F.array_position(F.transform("records", is_blank), False).cast("int") - 1
-    header = F.struct((F.col("first_no") + index).alias("no"), F.get("records", index).alias("text"))
-    return chunks.withColumn("header", F.when(index >= 0, header))
+    number, text = F.col("first_no") + index, F.get("records", index)
+    header = F.when(index >= 0, F.struct(number.alias("no"), text.alias("text")))
+    return chunks.withColumn("header", header)
 
 
 def _regroup(lines: DataFrame) -> DataFrame:

@@ -25,14 +25,14 @@ _DIALECT = {
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    return [f for f in schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write a folder of CSV files in place of the earlier ones. Nested columns become JSON."""
     as_json = {field.name: F.to_json(field.name) for field in _nested_fields(table.schema)}
-    writer = table.withColumns(as_json).write.options(quoteAll=True, **_DIALECT, **files.MARK_SUCCESS)
-    writer.mode("overwrite").csv(folder)
+    writer = table.withColumns(as_json).write.mode("overwrite")
+    writer.options(quoteAll=True, **_DIALECT, **files.MARK_SUCCESS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

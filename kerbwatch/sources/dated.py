@@ -44,4 +44,5 @@ class DatedTable:
         tasks = shuffle_tasks(self.spark)
         laid_out = rows.select(self.schema.names).repartitionByRange(tasks, "date", self.sort_key)
         writer = laid_out.sortWithinPartitions("date", self.sort_key).write.partitionBy("date")
-        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.folder)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.folder)

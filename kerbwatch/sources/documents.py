@@ -17,6 +17,8 @@ from kerbwatch.sources import files
 from kerbwatch.sources.scratch import scratch_folder
 from kerbwatch.sources.tables import require_input
 
+Columns = Sequence[Column | str]
+
 _KEEP_NULLS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
@@ -28,14 +30,12 @@ class Section:
     brackets: str = "[]"
 
     @classmethod
-    def listing(
-        cls, table: DataFrame, order: Sequence[Column | str], fields: Sequence[Column | str] = ("*",)
-    ) -> "Section":
+    def listing(cls, table: DataFrame, order: Columns, fields: Columns = ("*",)) -> "Section":
         """An array with one object per row."""
         return cls(table.orderBy(*order).select(F.to_json(F.struct(*fields), _KEEP_NULLS)))
 
     @classmethod
-    def mapping(cls, table: DataFrame, order: Sequence[Column | str], key: str, value: str) -> "Section":
+    def mapping(cls, table: DataFrame, order: Columns, key: str, value: str) -> "Section":
         """An object with one member per row."""
         pair = F.to_json(F.create_map(key, value))
         return cls(table.orderBy(*order).select(F.substring(pair, 2, F.length(pair) - 2)), "{}")

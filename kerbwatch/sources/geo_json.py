@@ -75,7 +75,8 @@ def write_cache_files(cache: DataFrame, folder: str, per_file: int = ENTRIES_PER
     shards = max(math.ceil(cache.count() / per_file), 1)
     entries = F.collect_list(F.struct("geo_key", F.struct(*schemas.ROAD_ATTRIBUTES.names)))
     document = F.to_json(F.map_from_entries(F.sort_array(entries)), {"ignoreNullFields": "false"})
-    objects = cache.groupBy(F.pmod(F.xxhash64("geo_key"), F.lit(shards))).agg(document.alias("json"))
+    shard = F.pmod(F.xxhash64("geo_key"), F.lit(shards))
+    objects = cache.groupBy(shard).agg(document.alias("json"))
     objects.select("json").write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
 
 

@@ -38,8 +38,8 @@ def unpack(table: DataFrame, name: Column, content: Column, folder: str) -> int:
                 system.move(partial, target)
             yield batch.select(["name"])
 
-    bytes_or_nothing = F.coalesce(content.cast("binary"), F.lit(b""))
-    return table.select(name.alias("name"), bytes_or_nothing).mapInArrow(write, "name string").count()
+    parcels = table.select(name.alias("name"), F.coalesce(content.cast("binary"), F.lit(b"")))
+    return parcels.mapInArrow(write, "name string").count()
 
 
 def unpack_exports(export_files: DataFrame, folder: str, subfolder: Column | str = "") -> int:
@@ -50,4 +50,5 @@ def unpack_exports(export_files: DataFrame, folder: str, subfolder: Column | str
 
 def unpack_geo_caches(cache_files: DataFrame, folder: str) -> int:
     """Land the JSON caches that other offices saved."""
-    return unpack(cache_files, F.format_string("cache_%d.json", "cache_file_id"), F.col("body"), folder)
+    name = F.format_string("cache_%d.json", "cache_file_id")
+    return unpack(cache_files, name, F.col("body"), folder)

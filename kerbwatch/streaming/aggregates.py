@@ -18,9 +18,7 @@ from kerbwatch.operators.updates import newest_version
 WEEKLY_HEAT_CELLS_PER_DEGREE = 100
 
 
-def _in_windows(
-    clean: DataFrame, length: str, step: str, max_lateness: str | None
-) -> DataFrame:
+def _in_windows(clean: DataFrame, length: str, step: str, max_lateness: str | None) -> DataFrame:
     """Each timed ticket once per ``window`` that it falls in. Windows align with UTC midnight."""
     timed = clean.withWatermark("created_datetime", max_lateness) if max_lateness else clean
     return timed.withColumn("window", F.window("created_datetime", length, step))
@@ -88,7 +86,9 @@ def station_load(clean: DataFrame, max_lateness: str | None = None) -> DataFrame
     )
 
 
-def junction_totals(clean: DataFrame, rules: hotspots.HotspotRules = hotspots.DEFAULT_RULES) -> DataFrame:
+def junction_totals(
+    clean: DataFrame, rules: hotspots.HotspotRules = hotspots.DEFAULT_RULES
+) -> DataFrame:
     """Count, centroid and busiest hour of every named junction that has become a hotspot."""
     per_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(24)])
     totals = hotspots.coordinate_totals() | {"per_hour": per_hour}
@@ -105,14 +105,14 @@ def junction_totals(clean: DataFrame, rules: hotspots.HotspotRules = hotspots.DE
 
 def violation_states(deliveries: DataFrame) -> DataFrame:
     """The newest version of each updated ticket, and how many distinct versions it has had."""
-    newest = newest_version("validation_status", "junction_name", "closed_date")
+    status = ["validation_status", "junction_name", "closed_date"]
     actioned = F.col("action_taken_timestamp")
     return (
         deliveries.dropna(subset="id")
-        .select("update_id", "exported_at", "id", "validation_status", "junction_name", "closed_date")
+        .select("update_id", "exported_at", "id", *status)
         .dropDuplicates(["update_id"])
         .groupBy("id")
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
+        .agg(newest_version(*status).alias("newest"), F.count("*").alias("versions"))
         .select("id", "newest.*", "versions")
         .withColumn("action_taken_timestamp", parse_timestamp(F.col("closed_date")))
         .select(

@@ -31,7 +31,9 @@ def _clean_tickets(feed: Feed) -> DataFrame:
     return clean_violations(feed.read(schemas.RAW_VIOLATIONS))
 
 
-def _on_changes(feed: Feed, totals: DataFrame, action: Callable[[DataFrame], None]) -> StreamingQuery:
+def _on_changes(
+    feed: Feed, totals: DataFrame, action: Callable[[DataFrame], None]
+) -> StreamingQuery:
     """Start a query that hands each batch's changed totals to ``action``."""
     writer = totals.writeStream.outputMode("update")
     return feed.start(writer.foreachBatch(lambda changed, _batch_id: action(changed)))

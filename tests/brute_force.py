@@ -45,8 +45,12 @@ def read_export(content: bytes) -> tuple[list[dict], int] | None:
     if not lines or not set(schemas.REQUIRED_COLUMNS) <= set(lines[0]):
         return None
     header, *body = lines
-    whole = [dict(zip(header, fields, strict=True)) for fields in body if len(fields) == len(header)]
-    records = [{c.name: _typed(r.get(c.name, ""), c) for c in schemas.RAW_VIOLATIONS} for r in whole]
+    whole = [
+        dict(zip(header, fields, strict=True)) for fields in body if len(fields) == len(header)
+    ]
+    records = [
+        {c.name: _typed(r.get(c.name, ""), c) for c in schemas.RAW_VIOLATIONS} for r in whole
+    ]
     return records, len(body) - len(whole) + (last != ["END"])
 
 

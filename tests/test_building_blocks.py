@@ -83,7 +83,9 @@ def test_a_sample_is_exact_fair_to_copies_and_free_of_row_order(spark):
 
 
 def test_a_table_within_the_sample_size_is_returned_whole(spark):
-    small = table(spark, [("x", None), (None, "x"), (None, "x"), (None, None)], "a string, b string")
+    small = table(
+        spark, [("x", None), (None, "x"), (None, "x"), (None, None)], "a string, b string"
+    )
 
     assert rows(sample_rows(small, 4, seed=42)) == rows(small)
     assert sample_rows(small.limit(0), 4, seed=42).isEmpty()

@@ -48,7 +48,8 @@ def test_optional_columns_may_be_absent_and_further_ones_pass_through(spark):
 
     assert clean.columns == [*schemas.CLEAN_VIOLATIONS.names, "device.model"]
     assert clean.first().unactioned_violation
-    assert clean_violations(raw, closed_column="closed_datetime").first().enforcement_lag_hours == 24
+    by_other_column = clean_violations(raw, closed_column="closed_datetime")
+    assert by_other_column.first().enforcement_lag_hours == 24
 
 
 def test_missing_and_mistyped_columns_are_all_named(spark):

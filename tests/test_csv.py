@@ -98,19 +98,26 @@ def test_numbers_are_null_unless_decimal(spark, tmp_path):
     written = ["-17.5", '"12"', "17.5 S", '"-17,5"', "NaN", "Infinity", "1d", "0x10"]
     body = [export_line(str(n), latitude=latitude) for n, latitude in enumerate(written)]
 
-    records = read_exports(spark, land(tmp_path, {"a.csv": "\n".join([EXPORT_HEADER, *body])})).records
+    folder = land(tmp_path, {"a.csv": "\n".join([EXPORT_HEADER, *body])})
+    records = read_exports(spark, folder).records
 
     assert [value for _, value in rows(records, "id", "latitude")] == [-17.5, 12.0, *[None] * 6]
 
 
 @pytest.mark.usefixtures("either_size")
 def test_bad_records_and_files_are_quarantined_and_a_rerun_changes_nothing(spark, tmp_path):
-    damaged = [EXPORT_HEADER, export_line("ok"), export_line("long") + ",x", "short", export_line("cut", '"14, Old')]
+    damaged = [
+        EXPORT_HEADER,
+        export_line("ok"),
+        export_line("long") + ",x",
+        "short",
+        export_line("cut", '"14, Old'),
+    ]
     folder = land(
         tmp_path / "in",
         {
             "export_1.csv": "\n".join(damaged),
-            "export_2.csv": EXPORT_HEADER.replace("longitude", "Longitude") + "\n" + export_line("lost"),
+            "export_2.csv": "\n".join(damaged).replace("longitude", "Longitude"),
             "export_3.csv": "",
             "export_4.csv": "\r\n\n",
             "export_5.csv": EXPORT_HEADER + "\n",
@@ -121,7 +128,8 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_changes_nothing(spark
     for _ in range(2):
         ledger = exports.clean_exports(folder, store)
 
-    assert rows(store.read(exports.QUARANTINE_TABLE), "file_id", "record_no", "reason", "record") == [
+    quarantine = store.read(exports.QUARANTINE_TABLE)
+    assert rows(quarantine, "file_id", "record_no", "reason", "record") == [
         (1, 3, "12 fields, but the header has 11", damaged[2]),
         (1, 4, "1 fields, but the header has 11", damaged[3]),
         (1, 5, "file ends inside quotes", damaged[4]),
@@ -145,14 +153,18 @@ def test_a_file_split_into_many_blocks_gives_the_same_records(spark, spark_conf,
         choose.choice(['5" kerb', "plain", '"' + "".join(choose.choices(pieces, k=9)) + '"'])
         for _ in range(200)
     ]
-    content = "\n".join([EXPORT_HEADER, *(export_line(str(n), text) for n, text in enumerate(locations))])
+    content = "\n".join(
+        [EXPORT_HEADER, *(export_line(str(n), text) for n, text in enumerate(locations))]
+    )
     expected, _ = brute_force.read_export(content.encode("latin-1"))
     spark_conf({"spark.sql.files.maxPartitionBytes": "450", "spark.sql.files.openCostInBytes": "1"})
 
     found = read_exports(spark, land(tmp_path, {"one.csv": content}))
 
     assert len(expected) == 200
-    assert rows(found.records, "id", "location") == sorted((r["id"], r["location"]) for r in expected)
+    assert rows(found.records, "id", "location") == sorted(
+        (r["id"], r["location"]) for r in expected
+    )
 
 
 def test_missing_folders_stop_the_readers(spark, tmp_path):

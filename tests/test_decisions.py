@@ -24,6 +24,7 @@ _HOTSPOT = {
     "top_violation": ("string", "NO PARKING"),
 }
 SCORE_COLUMNS = ("junction_name", "density_score")
+RELIEF = "cluster_id long, junction_name string, expected_relief_pct double, officers_required int"
 THRESHOLDS = "junction_name string, alert_threshold double"
 
 
@@ -92,7 +93,9 @@ def test_moved_weights_still_sum_to_one():
 
 
 def test_sensitivity_notices_a_change_of_leader_and_always_has_six_rows(spark):
-    layout = "cluster_id long, rank int, " + ", ".join(f"{c} double" for c in priority.FACTORS.values())
+    layout = "cluster_id long, rank int, " + ", ".join(
+        f"{c} double" for c in priority.FACTORS.values()
+    )
     ranking = table(spark, [(0, 1, 70.0, 0.0, 0.0), (1, 2, 0.0, 99.0, 0.0)], layout)
 
     outcomes = priority.weight_sensitivity(ranking, k=1)
@@ -112,6 +115,20 @@ def test_relief_grows_with_the_logarithm_of_volume(spark):
     assert rows(scores, "rank", "cluster_id", "expected_relief_pct") == [(1, 1, 45), (2, 0, 22.5)]
 
 
+def test_scarce_officers_go_to_the_best_relief_per_officer_first(spark):
+    scores = [
+        (0, "large", 45.0, 9), (1, "cheap", 12.0, 1), (2, "pair", 20.0, 2), (3, "poor", 1.0, 1)
+    ]
+
+    plan = relief.allocate_officers(table(spark, scores, RELIEF), officers=5)
+
+    assert rows(plan, "rank", "junction_name", "officers_assigned", "relief_pct") == [
+        (1, "cheap", 1, 12.0),
+        (2, "pair", 2, 20.0),
+        (3, "large", 2, 10.0),
+    ]
+
+
 def test_peak_speeds_from_an_empty_road_to_a_crawl(spark):
     parked = {"empty": 0, "busy": 100, "jammed": 10_000}
     tickets = [ticket(junction_name=name) for name, count in parked.items() for _ in range(count)]
@@ -131,7 +148,8 @@ def test_alerts_are_the_hours_strictly_above_the_threshold(spark):
 
     raised = alerts.forecast_alerts(predictions, table(spark, [("a", 10.0)], THRESHOLDS))
 
-    assert rows(raised, "predicted_violations", "recommended_officers", "severity", "is_fallback") == [
+    shown = "predicted_violations", "recommended_officers", "severity", "is_fallback"
+    assert rows(raised, *shown) == [
         (1, 1, "Watch", False),
         (50, 3, "Watch", False),
         (51, 3, "Warning", False),
@@ -174,7 +192,9 @@ def test_a_camera_needs_most_days_and_close_hours(spark):
 
     classed = modes.enforcement_modes(clean_table(spark, tickets), found)
 
-    _, chosen, reasons = zip(*rows(classed, "cii", "enforcement_mode", "reason_string"), strict=True)
+    _, chosen, reasons = zip(
+        *rows(classed, "cii", "enforcement_mode", "reason_string"), strict=True
+    )
     assert chosen == (modes.CAMERA, modes.MONITOR, modes.MONITOR, modes.PATROL)
     assert "(80% days), highly clustered times (std 1.3h)" in reasons[0]
     assert "(CII 20.0), low chronicity (60% days)" in reasons[1]

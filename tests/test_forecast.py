@@ -72,7 +72,9 @@ def test_error_figures_by_hand(spark):
     scored = table(spark, [(0, 1.0), (2, 1.0), (4, 5.0)], "violations long, guess double")
 
     found = evaluation.compare_methods(scored, {"guess": F.col("guess")})
-    only_zero = evaluation.compare_methods(scored.where("violations = 0"), {"guess": F.col("guess")})
+    only_zero = evaluation.compare_methods(
+        scored.where("violations = 0"), {"guess": F.col("guess")}
+    )
 
     assert rows(found) == [("guess", 3, 1.0, 1.0, 0.625, 37.5)]
     assert rows(only_zero, "r2", "mape") == [(None, 0.0)]
@@ -112,7 +114,9 @@ def test_metrics_baselines_and_their_document_agree_with_the_scores(trained):
 
 
 def test_importances_are_ranked_shares(trained):
-    ranks, shares = zip(*rows(forecasting.store_importance(*trained), "rank", "importance"), strict=True)
+    ranks, shares = zip(
+        *rows(forecasting.store_importance(*trained), "rank", "importance"), strict=True
+    )
 
     assert ranks == tuple(range(1, 24))
     assert list(shares) == sorted(shares, reverse=True)
@@ -162,7 +166,9 @@ def test_the_model_holds_up_on_a_week_it_never_saw(spark, largest_dir, tmp_path)
     assert reported["prediction"]["mae"] == pytest.approx(model)
 
 
-def test_the_rate_model_beats_flat_rates_and_last_week_on_a_held_out_week(spark, largest_dir, tmp_path):
+def test_the_rate_model_beats_flat_rates_and_last_week_on_a_held_out_week(
+    spark, largest_dir, tmp_path
+):
     counts = materialize(panel.hourly_panel(common.clean_tickets(spark, largest_dir)), "panel")
     earlier = materialize(counts.where(F.datediff(panel.latest_date(counts), "date") >= 7), "panel")
 
@@ -171,7 +177,9 @@ def test_the_rate_model_beats_flat_rates_and_last_week_on_a_held_out_week(spark,
 
     names = "expected_violations", "history_rate", "same_hour_last_week"
     week = forecast.join(panel.zero_filled(counts), panel.SLOT)
-    rmse = dict(rows(evaluation.compare_methods(week, {n: F.col(n) for n in names}), "method", "rmse"))
+    rmse = dict(
+        rows(evaluation.compare_methods(week, {n: F.col(n) for n in names}), "method", "rmse")
+    )
     assert min(rmse, key=rmse.get) == "expected_violations"
 
 
@@ -191,7 +199,9 @@ def test_expected_violations_cover_every_junction_at_its_level(spark, data_dir):
 @pytest.mark.parametrize("days", [[0], [*range(30), 400]], ids=["one day", "a stray late date"])
 def test_the_rate_model_keeps_its_level_on_odd_histories(spark, days):
     dates = [datetime.date(2025, 1, 1) + datetime.timedelta(day) for day in days]
-    counts = table(spark, [("a", d, 9, d.weekday(), d.month, 50) for d in dates], schemas.HOURLY_PANEL)
+    counts = table(
+        spark, [("a", d, 9, d.weekday(), d.month, 50) for d in dates], schemas.HOURLY_PANEL
+    )
 
     forecast = RateModel.fit(counts, RateSettings()).forecast(counts)
 

@@ -76,7 +76,9 @@ def test_a_cluster_that_loses_its_border_to_another_can_be_too_small(spark):
     town = [*unnamed(0, 9), *unnamed(420, 1), *unnamed(900, 5), *unnamed(1380, 1)]
     clean = clean_table(spark, [*town, *unnamed(1800, 4), *unnamed(9000, 10)])
 
-    assert rows(clusters.monthly_clusters(clean), "cluster_no", "violation_count") == [(0, 15), (2, 10)]
+    assert rows(clusters.monthly_clusters(clean), "cluster_no", "violation_count") == [
+        (0, 15), (2, 10)
+    ]
 
 
 def test_clusters_from_a_sample_leave_named_hotspots_whole(spark):
@@ -93,10 +95,14 @@ def test_divergence_is_judged_against_the_busiest_and_the_most_policed(spark):
     layout = "cluster_id long, top_junction string, violation_count long, center_count_mean double"
     found = [(0, "a", 100, 5.0), (1, "a", 20, 0.0), (2, "b", 50, 10.0)]
 
-    statuses = rows(hotspots.coverage_divergence(table(spark, found, layout)), "cluster_id", "status")
+    statuses = rows(
+        hotspots.coverage_divergence(table(spark, found, layout)), "cluster_id", "status"
+    )
     unpoliced = hotspots.coverage_divergence(table(spark, found[1:2], layout))
 
-    assert statuses == [(0, "Under-policed Hotspot"), (1, "Balanced"), (2, "Over-policed Easy Spot")]
+    assert statuses == [
+        (0, "Under-policed Hotspot"), (1, "Balanced"), (2, "Over-policed Easy Spot")
+    ]
     assert rows(unpoliced, "center_norm") == [(0.0,)]
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from kerbwatch import schemas
 from kerbwatch.cli import main
-from kerbwatch.plans import upkeep
 from kerbwatch.plans.run import DASHBOARD_DOCUMENT, Table
 from kerbwatch.queries import reports, sql
 from kerbwatch.sources.tables import TableStore
@@ -74,7 +73,9 @@ def test_one_model_feeds_the_schedule_the_ranking_and_the_alerts(spark, duck, wh
     totals = dict(rows(predictions.groupBy("junction_name").sum("predicted_violations")))
     scorecard = duck.sql(sql.statement("junction_scorecard"))
     thresholds = dict(scorecard.select("junction_name, alert_threshold").fetchall())
-    busiest = {row[0] for row in scorecard.order("violations DESC, junction_name").limit(5).fetchall()}
+    busiest = {
+        row[0] for row in scorecard.order("violations DESC, junction_name").limit(5).fetchall()
+    }
     slots = rows(predictions, *slot)
 
     above = [row for row in slots if row[-1] > thresholds[row[0]]]
@@ -93,15 +94,20 @@ def test_the_dashboard_has_all_sections_in_their_order(whole_run):
     uncounted = {"predictive_alerts": None, "deployment_schedule": None}
     assert entries == counted | {"meta": 1, "model_metrics": 1} | uncounted
     assert len(entries) == 18
-    assert [entries[n] for n in ("hotspots", "enforcement_priority", "predictions")] == [50, 20, 840]
-    assert entries["cii_scores"] == entries["center_validation"] == document["meta"]["total_hotspots"]
+    assert [entries[n] for n in ("hotspots", "enforcement_priority", "predictions")] == [
+        50, 20, 840
+    ]
+    for name in ("cii_scores", "epi_rankings", "roi_simulation", "center_validation"):
+        assert entries[name] == document["meta"]["total_hotspots"]
     assert 0 < counted["predictive_alerts"] <= 20
     for name in ("epi_rankings", "roi_simulation", "feature_importance"):
         assert [entry["rank"] for entry in document[name]] == list(range(1, entries[name] + 1))
     dates = [entry["date"] for entry in document["daily_trend"]]
     assert dates == sorted(dates)
     assert document["meta"]["date_range"] == {"start": dates[0], "end": dates[-1]}
-    shifts = [(s["date"], s["hour"], -s["officers_needed"]) for s in document["deployment_schedule"]]
+    shifts = [
+        (s["date"], s["hour"], -s["officers_needed"]) for s in document["deployment_schedule"]
+    ]
     assert shifts == sorted(shifts)
     assert all(officers for _, _, officers in shifts)
     assert all(entry["enforcement_reason"] for entry in document["cii_scores"])
@@ -133,12 +139,13 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, duck, data_dir, tmp_path)
 def test_resuming_reuses_only_stages_that_are_whole_and_up_to_date(spark, cli, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
     raw_table(spark, [ticket()]).write.parquet(str(raw))
-    command = "run", "--violations", raw, "--output", out, "--resume", "--stages", "stations", "clean"
+    stages = "--stages", "stations", "clean"
+    command = "run", "--violations", raw, "--output", out, "--resume", *stages
     all_computed = ["clean: computed", "stations: computed"]
 
     assert cli(*command) == all_computed
     written = file_times(out, "*/*.parquet")
-    assert cli(*command) == ["clean: reused", "stations: reused"]
+    assert cli(*command, "--trees", 5) == ["clean: reused", "stations: reused"]
     assert file_times(out, "*/*.parquet") == written
 
     (out / Table.STATIONS / "_SUCCESS").unlink()
@@ -172,8 +179,9 @@ def test_from_a_csv_file_and_a_json_cache_to_csv_results_without_a_forecast(cli,
     export.write_text("\n".join([EXPORT_HEADER, *[export_line("T1")] * 10]))
     cache.write_text(json.dumps({"-17.5_66.0": {"road_class": "arterial"}}))
     inputs = "--violations", export, "--csv", "--geo-cache", cache, "--cluster-sample", 5
+    stages = "--stages", "clean", "hotspots", "geo", "decisions", "report"
 
-    cli("run", *inputs, "--output", out, "--stages", "clean", "hotspots", "geo", "decisions", "report")
+    cli("run", *inputs, "--output", out, *stages)
     cli("export-csv", "--input", out, "--output", tmp_path, "--tables", Table.PRIORITY)
     tracked = cli("track", "--input", out, "--output", tmp_path / "ids", "--run-date", "2025-01-06")
 
@@ -190,15 +198,19 @@ def test_from_a_csv_file_and_a_json_cache_to_csv_results_without_a_forecast(cli,
 def test_the_smaller_commands(spark, cli, tmp_path):
     raw, later = tmp_path / "violations.parquet", tmp_path / "updates"
     raw_table(spark, [ticket()]).write.parquet(str(raw))
-    table(spark, [update(1, 0)], schemas.VIOLATION_UPDATES).write.parquet(str(later))
+    correction = update(1, 0, location="moved")
+    table(spark, [correction], schemas.VIOLATION_UPDATES).write.parquet(str(later))
     merged, streamed = tmp_path / "merged", tmp_path / "streamed"
 
     checked = cli("validate", "--input", raw, "--output", tmp_path)
     queried = cli("query", "daily_trend", "--input", tmp_path, "--output", tmp_path)
     cli("merge-updates", "--input", later, "--start-from", raw, "--output", merged)
-    cli("follow", "violations", "--input", raw, "--output", streamed, "--checkpoint", tmp_path / "c")
+    cli("run", "--violations", merged, "--output", tmp_path, "--stages", "clean")
+    cli(
+        "follow", "violations", "--input", raw, "--output", streamed, "--checkpoint", tmp_path / "c"
+    )
 
     assert any("id_missing" in line for line in checked)
     assert any("2025-01-06" in line for line in queried)
-    assert upkeep.violation_table(spark, str(merged)).read().first().merge_action == "updated"
+    assert rows(TableStore(spark, tmp_path).read(Table.CLEAN), "location") == [("moved",)]
     assert spark.read.parquet(str(streamed)).count() == 1

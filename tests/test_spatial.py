@@ -115,7 +115,9 @@ def test_neighbour_totals_equal_those_from_all_pairs(spark, budget):
     near = distances_m(places, places) <= 500
     expected = zip(*places.T, weights, near.sum(axis=1), near @ weights, strict=True)
 
-    assert rows(neighbour_totals(points_table(spark, places, weights), 500, budget)) == sorted(expected)
+    found = neighbour_totals(points_table(spark, places, weights), 500, budget)
+
+    assert rows(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("budget", BUDGETS)

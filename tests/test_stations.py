@@ -87,5 +87,7 @@ def test_summaries_count_empty_text_but_not_null_and_always_give_an_overall_row(
     tickets = [ticket(created_by_id="", created_datetime=at(day)) for day in (6, 7)]
     sketches = stations.daily_sketches(clean_table(spark, tickets))
 
-    assert rows(stations.estimate_distincts(sketches)) == [(None, 2, 1, 1, 0), ("North", 2, 1, 1, 0)]
+    assert rows(stations.estimate_distincts(sketches)) == [
+        (None, 2, 1, 1, 0), ("North", 2, 1, 1, 0)
+    ]
     assert rows(stations.estimate_distincts(sketches.where("date IS NULL"))) == [(None, 0, 0, 0, 0)]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.errors import ConfigurationError, MissingInputError
+from kerbwatch.sources import files
 from kerbwatch.sources.documents import Section, count_entries, write_document
 from kerbwatch.sources.keyed import KeyedTable
-from kerbwatch.sources.scratch import checkpoint_folder, materialize
+from kerbwatch.sources.scratch import checkpoint_folder, materialize, short_lived_tables
 from kerbwatch.sources.tables import TableStore
 from tests.support import rows, table
 
@@ -35,6 +36,16 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_short_lived_tables_go_but_no_other_folder_can_be_released(spark, tmp_path):
+    with short_lived_tables(spark) as keep:
+        part = keep(spark.range(3), "numbers").inputFiles()[0]
+        assert files.exists(spark, part)
+    files.release_transient_folder(spark, str(tmp_path))
+
+    assert not files.exists(spark, part)
+    assert tmp_path.exists()
+
+
 def test_only_a_local_session_may_leave_the_checkpoint_folder_unset():
     shared = {"spark.checkpoint.dir": "hdfs:///shared"}
 

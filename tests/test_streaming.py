@@ -52,7 +52,9 @@ def test_a_repeated_batch_adds_no_copy_to_the_clean_table(harness):
 
 
 @pytest.mark.parametrize(("max_lateness", "first_hour"), [(None, 2), ("7 days", 1)])
-def test_a_late_ticket_corrects_its_hour_unless_lateness_is_limited(harness, max_lateness, first_hour):
+def test_a_late_ticket_corrects_its_hour_unless_lateness_is_limited(
+    harness, max_lateness, first_hour
+):
     for days in ([1, 30], [30], [1]):
         harness.deliver([ticket(created_datetime=at(day)) for day in days])
         counts = harness.catch_up(jobs.follow_hourly_counts, max_lateness=max_lateness)

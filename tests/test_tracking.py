@@ -16,7 +16,7 @@ MEMBERS = "anchor long, junction_name string, latitude double, longitude double"
 
 
 def record(spark, folder, day: int, *found: str | list[int]):
-    """Track a run that found the given junction names, and clusters with a ticket per listed cell."""
+    """Track a run that found these junction names, and clusters with a ticket per listed cell."""
     hotspots, members = [], []
     for cluster_id, place in enumerate(found):
         if isinstance(place, str):

@@ -39,7 +39,9 @@ def test_a_refresh_rewrites_only_changed_dates_and_drops_emptied_ones(spark, tmp
         update(3, 0, id="T5", created_datetime=at(5), validation_status="rejected"),
         update(4, 0, id="late", created_datetime=at(5, 7)),
     ]
-    raw, deliveries = raw_table(spark, tickets), table(spark, corrections, schemas.VIOLATION_UPDATES)
+    raw, deliveries = raw_table(spark, tickets), table(
+        spark, corrections, schemas.VIOLATION_UPDATES
+    )
     stored = upkeep.panel_table(spark, str(tmp_path / "panel"))
     stored.replace(hourly_panel(clean_table(spark, tickets)))
     unaffected = file_times(tmp_path, "panel/date=2025-01-0[12]/*")
