@@ -1,11 +1,13 @@
 """Control over parallelism where adaptive execution misjudges it."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_WIDTH_LOCK = threading.Lock()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -14,14 +16,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffle_width(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """Set that number for the length of a block. A stream started in it keeps the number."""
-    usual = shuffle_tasks(spark)
-    spark.conf.set(_SHUFFLE_WIDTH, tasks)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_WIDTH, usual)
+def shuffle_width(spark: SparkSession, tasks: int | None) -> Iterator[None]:
+    """Set that number, if given, for the length of a block. A stream started in it keeps it."""
+    with _WIDTH_LOCK:
+        usual = shuffle_tasks(spark)
+        spark.conf.set(_SHUFFLE_WIDTH, tasks or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_WIDTH, usual)
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:

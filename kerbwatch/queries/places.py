@@ -22,7 +22,7 @@ def _after_hotspots(spark: SparkSession, data_dir: str, output_dir: str | None)
 
 
 def _hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotspots.detect_hotspots(stored_tickets(spark, data_dir, PLACE_COLUMNS))
+    return hotspots.detect_hotspots(clean_tickets(spark, data_dir))
 
 
 def _unnamed_sample(spark: SparkSession, data_dir: str) -> DataFrame:

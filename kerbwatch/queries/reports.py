@@ -11,13 +11,7 @@ from kerbwatch.plans import recovery
 from kerbwatch.plans.run import DASHBOARD_DOCUMENT, Run, Table
 from kerbwatch.plans.stages import STAGES, Stage, run_stages
 from kerbwatch.queries import places
-from kerbwatch.queries.common import (
-    PLACE_COLUMNS,
-    approved_tickets,
-    clean_tickets,
-    open_run,
-    stored_tickets,
-)
+from kerbwatch.queries.common import approved_tickets, clean_tickets, open_run
 from kerbwatch.sources.documents import count_entries
 
 
@@ -67,7 +61,7 @@ def dashboard_report(
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: violations, their dates, hotspots, stations and junctions."""
-    clean = stored_tickets(spark, data_dir, PLACE_COLUMNS)
+    clean = clean_tickets(spark, data_dir)
     return overview.dataset_summary(clean, hotspots.detect_hotspots(clean))
 
 

@@ -76,9 +76,11 @@ def _parse(chunks: DataFrame) -> Exports:
     )
     found = F.size("fields")
     miscount = F.format_string("%d fields, but the header has %d", found, "width")
+    # Splitting a chunk always leaves one blank record after its last real one.
+    is_last = F.col("index") == F.col("chunk_size") - 2
     reason = (
         F.when(rejection.isNotNull(), rejection)
-        .when(is_cut_off(record), "file ends inside quotes")
+        .when(is_last & is_cut_off(record), "file ends inside quotes")
         .when(found != F.col("width"), miscount)
     )
     judged = body.withColumn("reason", reason)
@@ -109,6 +111,7 @@ def _with_layout(chunks: DataFrame) -> DataFrame:
     return named.withColumns(
         {
             "file_id": file_number(),
+            "chunk_size": F.size("records"),
             "header_no": F.col("header.no"),
             "width": F.size(names),
             "positions": positions,

@@ -51,7 +51,7 @@ class Feed:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this feed, or resume it where its checkpoint says it stopped."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with shuffle_width(self.spark, self.state_partitions or shuffle_tasks(self.spark)):
+        with shuffle_width(self.spark, self.state_partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
     def _stream(self, file_format: str, schema: StructType | str) -> DataFrame:
