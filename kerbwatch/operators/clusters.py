@@ -13,7 +13,7 @@ from kerbwatch.operators.hotspots import (
     coordinate_totals,
     mean_coordinates,
 )
-from kerbwatch.operators.ranking import number_rows, number_within
+from kerbwatch.operators.ranking import number_per_month, number_rows
 from kerbwatch.operators.spatial.dbscan import BORDER, CORE, NOISE, dbscan
 from kerbwatch.operators.spatial.grid import check_radius
 from kerbwatch.operators.spatial.neighbours import COORDINATES, neighbour_totals, weighted_points
@@ -86,7 +86,7 @@ def monthly_clusters(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> D
     )
     centre = mean_coordinates()
     return (
-        number_within(clusters, "month_start", ["anchor"], "cluster_no", start=0)
+        number_per_month(clusters, ["anchor"], "cluster_no", start=0)
         .where(F.col("violation_count") >= rules.min_violations)
         .select(
             "month_start",

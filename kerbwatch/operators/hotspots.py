@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.numeric import percent_of, rounded, share_of, summable_parts
 from kerbwatch.operators.cleaning import at_named_junctions, at_unnamed_places
 from kerbwatch.operators.profiles import profile_groups
-from kerbwatch.operators.ranking import number_rows, number_within, overall
+from kerbwatch.operators.ranking import number_per_month, number_rows, overall
 from kerbwatch.operators.sampling import sample_rows
 from kerbwatch.operators.spatial.dbscan import dbscan
 from kerbwatch.operators.spatial.neighbours import COORDINATES, nearest_within, weighted_points
@@ -208,7 +208,7 @@ def monthly_ranks(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> Data
         .where(F.col("violation_count") >= rules.min_violations)
     )
     order = [F.desc("violation_count"), "junction_name"]
-    ranked = number_within(counts, "month_start", order, "rank")
+    ranked = number_per_month(counts, order, "rank")
     ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     busiest = ranked.groupBy("month_start").agg(F.max("violation_count").alias("busiest"))
     month_before = ranked.select(
@@ -219,7 +219,7 @@ def monthly_ranks(clean: DataFrame, rules: HotspotRules = DEFAULT_RULES) -> Data
     )
     risk = percent_of(F.col("violation_count"), F.col("busiest")).alias("risk_score")
     return (
-        ranked.join(busiest, "month_start")
+        ranked.join(F.broadcast(busiest), "month_start")
         .select("month_start", "junction_name", "violation_count", risk, "rank")
         .join(month_before, ["month_start", "junction_name"], "left")
     )

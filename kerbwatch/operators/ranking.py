@@ -59,11 +59,12 @@ def rank_rows(table: DataFrame, order: Ordering, name: str = "rank") -> DataFram
     return number_rows(table, order, name).withColumn(name, F.col(name).cast("int"))
 
 
-def number_within(
-    table: DataFrame, group: str, order: Ordering, name: str, start: int = 1
-) -> DataFrame:
-    """Number the rows of each non-null ``group`` apart, however large a group is."""
-    numbered = number_rows(table, [group, *order], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+def number_per_month(table: DataFrame, order: Ordering, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of each ``month_start`` apart, however many a month has.
+
+    The calendar bounds the one row per month that is broadcast.
+    """
+    numbered = number_rows(table, ["month_start", *order], name)
+    firsts = F.broadcast(numbered.groupBy("month_start").agg(F.min(name).alias("_first")))
     restarted = F.col(name) - F.col("_first") + start
-    return numbered.join(firsts, group).withColumn(name, restarted).drop("_first")
+    return numbered.join(firsts, "month_start").withColumn(name, restarted).drop("_first")

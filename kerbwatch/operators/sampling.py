@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.ranking import overall
@@ -29,10 +29,14 @@ def sample_rows(table: DataFrame, size: int, seed: int) -> DataFrame:
 
     # Lots above this bar are spared the sort. The odds that too few pass it are below 1e-20.
     bar = F.try_divide(F.lit(size + 10 * math.sqrt(size) + 100), overall(table, F.count("*")))
-    lot = F.xxhash64("content", "copy", F.lit(seed)) / 2.0**64 + 0.5
+
+    def lot(copy: Column) -> Column:
+        return F.xxhash64("content", copy.cast("long"), F.lit(seed)) / 2.0**64 + 0.5
+
+    counts = hashed.groupBy("content").count()
     winners = (
-        _numbered_copies(hashed.groupBy("content").count())
-        .select("content", lot.alias("lot"))
+        _numbered_copies(counts.where((F.col("count") > 1) | (lot(F.lit(0)) <= bar)))
+        .select("content", lot(F.col("copy")).alias("lot"))
         .where(F.col("lot") <= bar)
         .orderBy("lot", "content")
         .limit(size)

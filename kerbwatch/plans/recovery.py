@@ -11,7 +11,7 @@ from kerbwatch.plans import deciding, profiling
 from kerbwatch.plans.run import Run, Table
 from kerbwatch.plans.stages import Stage, run_stages
 from kerbwatch.sources import files
-from kerbwatch.sources.tables import TableStore
+from kerbwatch.sources.tables import TableStore, replacing_writer
 
 # The stages that need no model, cut down to their main table and strictly one after the other.
 DRILL_STAGES = (
@@ -41,7 +41,7 @@ class StoppingStore(TableStore):
         if name != self.stop_at:
             return super().write(name, table, order_by)
         unmarked = dict.fromkeys(files.MARK_SUCCESS, "false")
-        table.write.options(**unmarked).mode("overwrite").parquet(self.path(name))
+        replacing_writer(table, self.path(name)).format("parquet").save(**unmarked)
         raise RunStoppedError(f"Stopped while writing {name}")
 
 

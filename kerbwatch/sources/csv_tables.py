@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from kerbwatch.errors import MissingInputError
 from kerbwatch.sources import files
+from kerbwatch.sources.tables import replacing_writer
 
 _DIALECT = {
     "header": True,
@@ -31,8 +32,8 @@ def _nested_fields(schema: StructType) -> list[StructField]:
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write a folder of CSV files in place of the earlier ones. Nested columns become JSON."""
     as_json = {field.name: F.to_json(field.name) for field in _nested_fields(table.schema)}
-    writer = table.withColumns(as_json).write.mode("overwrite")
-    writer.options(quoteAll=True, **_DIALECT, **files.MARK_SUCCESS).csv(folder)
+    writer = replacing_writer(table.withColumns(as_json), folder)
+    writer.format("csv").options(quoteAll=True, **_DIALECT).save()
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbwatch.partitioning import shuffle_tasks
 from kerbwatch.sources import files
-from kerbwatch.sources.tables import empty_table, require_input
+from kerbwatch.sources.tables import empty_table, replacing_writer, require_input
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,11 @@ class DatedTable:
         self._write(rows, "dynamic")
         nothing = empty_table(self.spark, self.schema).drop("date")
         for date in emptied:
-            nothing.write.mode("overwrite").parquet(files.join(self.folder, f"date={date}"))
+            partition = files.join(self.folder, f"date={date.isoformat()}")
+            replacing_writer(nothing, partition).format("parquet").save()
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         tasks = shuffle_tasks(self.spark)
         laid_out = rows.select(self.schema.names).repartitionByRange(tasks, "date", self.sort_key)
-        writer = laid_out.sortWithinPartitions("date", self.sort_key).write.partitionBy("date")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.folder)
+        writer = replacing_writer(laid_out.sortWithinPartitions("date", self.sort_key), self.folder)
+        writer.format("parquet").partitionBy("date").save(partitionOverwriteMode=overwrite_mode)

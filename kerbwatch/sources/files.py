@@ -1,7 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from typing import Any, NamedTuple
 
@@ -48,9 +48,9 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def _listing(spark: SparkSession, folder: str, pattern: str) -> list[Any]:
+def _listing(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     system, location = _locate(spark, join(folder, pattern))
-    return list(system.globStatus(location) or [])
+    return system.globStatus(location) or []
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> list[str]:
@@ -58,6 +58,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> lis
     return sorted(status.getPath().getName() for status in _listing(spark, folder, pattern))
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a path is free, or is a folder in which every visible name matches a pattern."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and not system.getFileStatus(location).isDirectory():
+        return False
+    return len(_listing(spark, path, _VISIBLE)) == len(_listing(spark, path, pattern))
+
+
 def filled_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the data files in a folder that hold at least one byte."""
     filled = (status for status in _listing(spark, folder, _VISIBLE) if status.getLen())

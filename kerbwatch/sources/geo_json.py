@@ -14,6 +14,7 @@ from kerbwatch.functions.text import strip
 from kerbwatch.sources import files
 from kerbwatch.sources.listing import empty_files, file_number, source_file
 from kerbwatch.sources.scratch import materialize
+from kerbwatch.sources.tables import replacing_writer
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ def write_cache_files(cache: DataFrame, folder: str, per_file: int = ENTRIES_PER
     document = F.to_json(F.map_from_entries(F.sort_array(entries)), {"ignoreNullFields": "false"})
     shard = F.pmod(F.xxhash64("geo_key"), F.lit(shards))
     objects = cache.groupBy(shard).agg(document.alias("json"))
-    objects.select("json").write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
+    replacing_writer(objects.select("json"), folder).format("text").save(maxRecordsPerFile=1)
 
 
 def _bodies(spark: SparkSession, path: str) -> DataFrame:

@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch import schemas
-from kerbwatch.errors import MissingInputError
+from kerbwatch.errors import ConfigurationError, MissingInputError
 from kerbwatch.sources import files
 
 log = logging.getLogger(__name__)
 
+# The names that Spark gives to the files and date folders of a table.
+_TABLE_FILES = "{part-*,date=*}"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
@@ -26,6 +29,13 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
+def replacing_writer(table: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the earlier table in a folder, but never anything else."""
+    if not files.holds_only(table.sparkSession, folder, _TABLE_FILES):
+        raise ConfigurationError(f"{folder} holds something other than a table; it is not replaced")
+    return table.write.mode("overwrite").options(path=folder, **files.MARK_SUCCESS)
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named input table."""
     return files.join(data_dir, f"{name}.parquet")
@@ -75,7 +85,7 @@ class TableStore:
     ) -> DataFrame:
         """Store a table in place of the earlier one of that name, and return it as stored."""
         ordered = table.orderBy(*order_by) if order_by else table
-        ordered.write.options(**files.MARK_SUCCESS).mode("overwrite").parquet(self.path(name))
+        replacing_writer(ordered, self.path(name)).format("parquet").save()
         self._written[name] = table.schema
         return self.read(name)
 

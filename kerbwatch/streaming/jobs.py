@@ -22,7 +22,7 @@ from kerbwatch.plans.upkeep import cache_table
 from kerbwatch.sources import csv_exports, files
 from kerbwatch.sources.keyed import KeyedTable
 from kerbwatch.sources.scratch import short_lived_tables
-from kerbwatch.sources.tables import empty_table
+from kerbwatch.sources.tables import empty_table, replacing_writer
 from kerbwatch.streaming import aggregates
 from kerbwatch.streaming.feeds import Feed, LiveTable
 
@@ -57,7 +57,7 @@ def follow_exports(feed: Feed, folder: str) -> LiveTable:
     clean_folder, quarantine_folder = files.join(folder, "clean"), files.join(folder, "quarantine")
 
     def store(rows: DataFrame, table_folder: str, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(files.join(table_folder, f"batch={batch}"))
+        replacing_writer(rows, files.join(table_folder, f"batch={batch}")).format("parquet").save()
 
     def load(arrivals: DataFrame, batch: int) -> None:
         # These are the names of one batch, which the stream's own log holds as well.

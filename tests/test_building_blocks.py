@@ -25,10 +25,10 @@ def test_rows_are_numbered_without_gaps(spark, size):
     assert rows(numbered) == [(n, size - 1 - n) for n in range(size)]
 
 
-def test_numbers_restart_in_each_group_even_if_one_spans_many_partitions(spark):
-    grouped = spark.range(1000).withColumn("group", F.least("id", F.lit(2)))
+def test_numbers_restart_in_each_month_even_if_one_spans_many_partitions(spark):
+    dated = spark.range(1000).selectExpr("id", "make_date(2025, least(id + 1, 3), 1) month_start")
 
-    numbered = ranking.number_within(grouped, "group", ["id"], "number")
+    numbered = ranking.number_per_month(dated, ["id"], "number")
 
     assert rows(numbered, "id", "number") == [(0, 1), (1, 1), *[(n, n - 1) for n in range(2, 1000)]]
 

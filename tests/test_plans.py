@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatch.operators import hotspots, updates, validation
+from kerbwatch.operators import hotspots, priority, updates, validation
 from kerbwatch.plans import upkeep
 from kerbwatch.queries import common, reports
 from kerbwatch.sources.scratch import materialize
@@ -54,6 +54,15 @@ def test_a_query_reads_only_its_columns_and_filters_in_the_scan(spark, spark_con
     assert "ReadSchema: struct<created_datetime:string,validation_status:string>" in plan
 
 
+def test_each_partition_keeps_only_its_best_rows_per_scenario(spark):
+    columns = ["cluster_id", "rank", *priority.FACTORS.values()]
+    ranking = spark.range(100).withColumns(dict.fromkeys(columns, F.col("id")))
+
+    plan = plan_after_running(priority.weight_sensitivity(ranking))
+
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
 def test_a_hot_spot_is_split_when_tickets_get_their_cluster(skewed, as_on_a_cluster):
     assert "skew=true" in plan_after_running(hotspots.cluster_members(skewed))
 

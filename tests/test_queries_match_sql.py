@@ -1,5 +1,6 @@
 """Every query whose result plain SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -22,9 +23,19 @@ STREAMED = {
 RELATIONS = {name: name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()} | STREAMED
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started side by side: one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", RELATIONS)
-def test_query_equals_its_sql(spark, duck, data_dir, name):
+def test_query_equals_its_sql(results, duck, name):
     expected = duck.sql(sql.statement(RELATIONS[name])).to_arrow_table()
 
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+    assert_same_table(results[name].result(), expected)

@@ -66,6 +66,17 @@ def test_a_table_whose_write_never_committed_counts_as_missing(spark, tmp_path,
         store.read("numbers")
 
 
+def test_a_write_never_replaces_anything_but_a_table(spark, tmp_path):
+    letter = tmp_path / "letters" / "to_the_council.txt"
+    letter.parent.mkdir()
+    letter.write_text("keep me")
+
+    for name in ("letters", "letters/to_the_council.txt"):
+        with pytest.raises(ConfigurationError, match="not replaced"):
+            TableStore(spark, tmp_path).write(name, spark.range(3))
+    assert letter.read_text() == "keep me"
+
+
 def test_upserts_replace_every_row_of_their_key_before_and_after_compaction(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], compact_after=3)
     assert keyed.read().isEmpty()
