@@ -114,9 +114,7 @@ class RateModel:
         """
         features = _features(settings)
         slots = _weekly_slots(panel, range(1, settings.training_weeks + 1), settings)
-        counts = zero_filled(panel).where(
-            F.datediff(latest_date(panel), "date") < 7 * settings.training_weeks
-        )
+        counts = zero_filled(panel, last_days=7 * settings.training_weeks)
         described = slots.join(counts, SLOT).withColumns(features)
         examples = described.groupBy(*features).agg(
             F.sum("violations").alias("label"), F.log(F.sum("history_rate")).alias("offset")

@@ -3,19 +3,10 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from kerbwatch.session import build_session
-
-INPUT_TABLES = (
-    "violations",
-    "violation_updates",
-    "export_files",
-    "geo_cache",
-    "geo_lookups",
-    "geo_cache_files",
-)
+from tests.support import connect_to_tables
 
 
 def pytest_addoption(parser):
@@ -47,9 +38,7 @@ def data_dir(data_root, pytestconfig) -> str:
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    with connect_to_tables(data_dir) as connection:
         yield connection
 
 

@@ -3,6 +3,7 @@
 import datetime
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,6 +82,14 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+def connect_to_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view on each table of a data folder."""
+    connection = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    return connection
+
+
 def file_times(folder: Path, pattern: str) -> dict[Path, int]:
     """When each matching file was last written; there must be at least one."""
     times = {path: path.stat().st_mtime_ns for path in folder.glob(pattern)}

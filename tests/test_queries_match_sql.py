@@ -7,7 +7,8 @@ import pytest
 
 from kerbwatch.queries import sql
 from kerbwatch.queries.catalog import QUERIES
-from tests.support import assert_same_table
+from tests import awkward_tables
+from tests.support import assert_same_table, connect_to_tables
 
 # The relation that each streaming job must end with. Other queries go by their own name.
 STREAMED = {
@@ -23,19 +24,29 @@ STREAMED = {
 RELATIONS = {name: name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()} | STREAMED
 
 
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def folder(request, data_dir, tmp_path_factory) -> str:
+    if request.param == "given":
+        return data_dir
+    made_up = tmp_path_factory.mktemp("awkward")
+    awkward_tables.write_tables(made_up)
+    return str(made_up)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, folder):
     """The selected queries, started side by side: one alone leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["name"] for item in selected]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    yield {name: pool.submit(QUERIES[name], spark, folder) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", RELATIONS)
-def test_query_equals_its_sql(results, duck, name):
-    expected = duck.sql(sql.statement(RELATIONS[name])).to_arrow_table()
+def test_query_equals_its_sql(results, folder, name):
+    with connect_to_tables(folder) as duck:
+        expected = duck.sql(sql.statement(RELATIONS[name])).to_arrow_table()
 
     assert expected.num_rows > 0
     assert_same_table(results[name].result(), expected)
