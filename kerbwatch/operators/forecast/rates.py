@@ -52,7 +52,7 @@ class RateSettings:
     recent_days: int = 28
     smoothing: float = 12.0
     ridge: float = 1e-4
-    iterations: int = 8
+    iterations: int = 50
     level_band: tuple[float, float] = (0.6, 1.8)
     major_share: float = 0.05
 
@@ -111,20 +111,22 @@ class RateModel:
 
         Poisson counts add up, so slots with equal features are summed into one example without
         changing the fit. The iterations then run on a table that hardly grows with the data.
+        Fitting weighted ratios, not counts with an offset, makes them converge at any scale.
         """
         features = _features(settings)
         slots = _weekly_slots(panel, range(1, settings.training_weeks + 1), settings)
         counts = zero_filled(panel, last_days=7 * settings.training_weeks)
         described = slots.join(counts, SLOT).withColumns(features)
+        exposure = F.sum("history_rate")
         examples = described.groupBy(*features).agg(
-            F.sum("violations").alias("label"), F.log(F.sum("history_rate")).alias("offset")
+            (F.sum("violations") / exposure).alias("label"), exposure.alias("exposure")
         )
         examples = materialize(examples, "rate-examples")
         if examples.isEmpty():
             return cls(0.0, _UNTRAINED, settings)
         regression = GeneralizedLinearRegression(
             family="poisson",
-            offsetCol="offset",
+            weightCol="exposure",
             regParam=settings.ridge,
             maxIter=settings.iterations,
             tol=1e-2,

@@ -61,21 +61,23 @@ def refresh_panel(
     so a repeated run finds nothing to do. Only dates on which a count differs are rewritten. The
     lists of dates that are collected are bound by the calendar.
     """
+    # Dates travel as text, because date literals fail on a mistyped year of the distant past.
+    day = F.col("date").cast("string")
     winners = materialize(updates.winning_updates(deliveries), "winning-updates")
     touched = clean_violations(updates.touched_by_updates(raw, winners), zone)
-    on_touched_date = F.col("date").isin(touched.agg(F.collect_set("date")).first()[0])
+    on_touched_date = day.isin(touched.agg(F.collect_set(day)).first()[0])
 
     current = clean_violations(updates.with_updates_applied(raw, winners), zone)
     old, new = table.read().where(on_touched_date), hourly_panel(current).where(on_touched_date)
     slots = materialize(compare_panels(old, new), "panel-changes")
 
-    per_date = slots.groupBy("date").agg(
+    per_date = slots.groupBy(day.alias("day")).agg(
         F.count("change_type").alias("changes"), F.sum("new_violations").alias("remaining")
     )
     changed = per_date.where(F.col("changes") > 0).collect()
     if changed:
-        rewritten = slots.where(F.col("date").isin([row.date for row in changed]))
+        rewritten = slots.where(day.isin([row.day for row in changed]))
         counts = rewritten.withColumnRenamed("new_violations", "violations").where("violations > 0")
-        table.replace_dates(as_panel(counts), [row.date for row in changed if not row.remaining])
+        table.replace_dates(as_panel(counts), [row.day for row in changed if not row.remaining])
     log.info("Rewrote %d dates of the hourly panel", len(changed))
     return slots.dropna(subset="change_type")

@@ -1,6 +1,5 @@
 """A Parquet table with a folder per date, which can be read and replaced date by date."""
 
-import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,12 +32,12 @@ class DatedTable:
         """Make these rows the whole table."""
         self._write(rows, "static")
 
-    def replace_dates(self, rows: DataFrame, emptied: Iterable[datetime.date] = ()) -> None:
-        """Replace the dates that occur in ``rows``, and leave the ``emptied`` ones without rows."""
+    def replace_dates(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Replace the dates that occur in ``rows``, and clear the ``emptied`` ISO dates."""
         self._write(rows, "dynamic")
         nothing = empty_table(self.spark, self.schema).drop("date")
         for date in emptied:
-            partition = files.join(self.folder, f"date={date.isoformat()}")
+            partition = files.join(self.folder, f"date={date}")
             replacing_writer(nothing, partition).format("parquet").save()
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:

@@ -183,6 +183,16 @@ def test_the_rate_model_beats_flat_rates_and_last_week_on_a_held_out_week(
     assert min(rmse, key=rmse.get) == "expected_violations"
 
 
+def test_the_rate_model_is_the_same_for_counts_a_thousand_times_larger(spark, data_dir):
+    counts = materialize(panel.hourly_panel(common.clean_tickets(spark, data_dir)), "panel")
+    inflated, usual = counts.withColumn("violations", F.col("violations") * 1000), RateSettings()
+
+    small = RateModel.fit(counts, usual)
+    large = RateModel.fit(inflated, replace(usual, smoothing=usual.smoothing * 1000))
+
+    assert large.coefficients == pytest.approx(small.coefficients, abs=1e-3)
+
+
 def test_expected_violations_cover_every_junction_at_its_level(spark, data_dir):
     complete = forecasts.zero_filled_panel(spark, data_dir)
     rates = dict(rows(complete.groupBy("junction_name").avg("violations")))

@@ -38,6 +38,7 @@ def test_a_refresh_rewrites_only_changed_dates_and_drops_emptied_ones(spark, tmp
         update(2, 0, id="T3", created_datetime=at(4)),
         update(3, 0, id="T5", created_datetime=at(5), validation_status="rejected"),
         update(4, 0, id="late", created_datetime=at(5, 7)),
+        update(5, 0, id="mistyped year", created_datetime="0025-01-31 08:00:00"),
     ]
     raw, deliveries = raw_table(spark, tickets), table(
         spark, corrections, schemas.VIOLATION_UPDATES
@@ -50,6 +51,7 @@ def test_a_refresh_rewrites_only_changed_dates_and_drops_emptied_ones(spark, tmp
     repeated = upkeep.refresh_panel(stored, raw, deliveries)
 
     assert [(date.day, *rest) for _, date, *rest in rows(changes)] == [
+        (31, 8, 0, 1, "added"),
         (3, 12, 1, 0, "removed"),
         (4, 12, 1, 2, "changed"),
         (5, 7, 0, 1, "added"),
@@ -58,6 +60,7 @@ def test_a_refresh_rewrites_only_changed_dates_and_drops_emptied_ones(spark, tmp
     assert repeated.isEmpty()
     remaining = rows(stored.read(), "date", "hour", "violations")
     assert [(date.day, *rest) for date, *rest in remaining] == [
+        (31, 8, 1),
         (1, 12, 1),
         (2, 12, 1),
         (4, 12, 2),
