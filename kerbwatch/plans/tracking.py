@@ -69,7 +69,7 @@ def track_history(
 
 
 def _registry_before(spark: SparkSession, folder: str, run_date: datetime.date) -> Registry:
-    for name in reversed(files.list_names(spark, folder)):
+    for name in files.last_names_first(spark, folder):
         store = TableStore(spark, files.join(folder, name))
         if name < run_date.isoformat() and all(map(store.has, _TABLES)):
             return Registry(*map(store.read, _TABLES))

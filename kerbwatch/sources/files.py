@@ -1,7 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import Any, NamedTuple
 
@@ -53,9 +53,14 @@ def _listing(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     return system.globStatus(location) or []
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> list[str]:
-    """Sorted names in a folder that match a glob pattern; none if the folder is absent."""
-    return sorted(status.getPath().getName() for status in _listing(spark, folder, pattern))
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted visible names in a folder; none if it is absent."""
+    return sorted(last_names_first(spark, folder))
+
+
+def last_names_first(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> Iterator[str]:
+    """The names that match a glob pattern, in descending order, fetched only as they are needed."""
+    return (status.getPath().getName() for status in reversed(_listing(spark, folder, pattern)))
 
 
 def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:

@@ -70,7 +70,7 @@ class KeyedTable:
     def _live_versions(self) -> list[str]:
         """The committed folders from the last full one on, oldest first."""
         live = []
-        for version in reversed(files.list_names(self.spark, self.folder, _ANY_VERSION)):
+        for version in files.last_names_first(self.spark, self.folder, _ANY_VERSION):
             if files.is_committed(self.spark, files.join(self.folder, version)):
                 live.insert(0, version)
                 if version.endswith(_FULL):
@@ -85,7 +85,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(files.join(self.folder, version))
 
     def _write_version(self, rows: DataFrame, kind: str) -> None:
-        taken = files.list_names(self.spark, self.folder, _ANY_VERSION)
-        number = _number(taken[-1]) + 1 if taken else 1
+        last = next(files.last_names_first(self.spark, self.folder, _ANY_VERSION), None)
+        number = _number(last) + 1 if last else 1
         writer = rows.select(self.schema.names).write.options(**files.MARK_SUCCESS)
         writer.parquet(files.join(self.folder, f"{number:010d}-{kind}"))

@@ -1,5 +1,7 @@
 """Streaming jobs on made-up feeds with late rows, stops and crashes."""
 
+from dataclasses import replace
+
 import pytest
 
 from kerbwatch import schemas
@@ -74,6 +76,20 @@ def test_an_officer_counts_once_across_batches_and_a_crash(harness, max_lateness
     assert rows(load.drop("date")) == [("North", 4, 2, 2, 2.0, 3.0)]
 
 
+def test_a_running_job_takes_up_files_as_they_land(harness):
+    feed = replace(harness.feed, interval="100 milliseconds", files_per_batch=1)
+    live = jobs.follow_weekly_heat(feed, str(harness.output))
+    try:
+        for day in (6, 12):
+            harness.deliver([ticket(created_datetime=at(day))])
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+
+    counts = [count for _, count in rows(live.read(), "window_start", "violations")]
+    assert counts == [1] * 6 + [2] + [1] * 6
+
+
 def test_risk_is_rescaled_for_junctions_that_a_batch_did_not_touch(harness):
     harness.deliver([ticket(junction_name="a")] * 10 + [ticket(junction_name="b")] * 9)
     first = rows(harness.catch_up(jobs.follow_named_hotspots), "top_junction", "risk_score")
