@@ -24,7 +24,7 @@ from kerbwatch.partitioning import spread
 from kerbwatch.sources.scratch import materialize
 
 # The most point-to-point comparisons that one pair of boxes may take before it is divided.
-COMPARISON_BUDGET = 250_000
+COMPARISON_BUDGET = 1_000_000
 
 # Takes pairs of boxes and their level; returns those that still matter, with a ``settled`` flag.
 # Any other column that it adds is inherited by the pairs that a pair is divided into.

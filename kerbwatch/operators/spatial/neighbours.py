@@ -12,6 +12,9 @@ from kerbwatch.operators.spatial.sphere import Bounds
 
 COORDINATES = ["latitude", "longitude"]
 
+# A count must work through every box that a circle cuts, so it pays to divide them sooner.
+COUNT_BUDGET = COMPARISON_BUDGET // 4
+
 
 def weighted_points(rows: DataFrame) -> DataFrame:
     """Collapse located rows into distinct points, per ``layer`` if any, weighted by their rows."""
@@ -19,9 +22,7 @@ def weighted_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy(keys).agg(F.count("*").alias("weight"))
 
 
-def neighbour_totals(
-    points: DataFrame, radius_m: float, budget: int = COMPARISON_BUDGET
-) -> DataFrame:
+def neighbour_totals(points: DataFrame, radius_m: float, budget: int = COUNT_BUDGET) -> DataFrame:
     """Per distinct point, the ``neighbour_points`` in the radius and their ``neighbour_weight``.
 
     A point is its own neighbour. A box that lies wholly inside a point's circle adds its totals

@@ -19,6 +19,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
