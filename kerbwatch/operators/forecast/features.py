@@ -20,18 +20,8 @@ from kerbwatch.operators.junctions import at_busiest_junctions
 from kerbwatch.operators.ranking import number_rows
 from kerbwatch.sources.scratch import materialize
 
-# Statistics of a junction's counts: overall, at the slot's hour (jh) and on its weekday (jd).
-PROFILE_FEATURES = (
-    "junction_avg",
-    "junction_std",
-    "junction_median",
-    "junction_max",
-    "jh_avg",
-    "jh_std",
-    "jd_avg",
-)
-
-# The model's inputs, in the order of its feature vector.
+# The model's inputs, in the order of its feature vector. The statistics of a junction's counts
+# are taken overall, at the slot's hour (jh) and on its weekday (jd).
 FEATURES = (
     "hour",
     "day_num",
@@ -44,7 +34,13 @@ FEATURES = (
     "hour_cos",
     "day_sin",
     "day_cos",
-    *PROFILE_FEATURES,
+    "junction_avg",
+    "junction_std",
+    "junction_median",
+    "junction_max",
+    "jh_avg",
+    "jh_std",
+    "jd_avg",
     "rolling_3d_avg",
     "rolling_7d_avg",
     "lag_1d",

@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def read_best_hotspots(run: Run) -> DataFrame:
-    """The hotspots with road attributes if those are stored, else the plain ones."""
+    """The hotspots with road attributes if those are stored, else the plain ones.
+
+    All steps take them from here, so that a ``cluster_id`` means the same in all their tables.
+    """
     enriched = run.store.read_optional(Table.ENRICHED, "using hotspots without road attributes")
     return run.store.read(Table.HOTSPOTS) if enriched is None else enriched
 
@@ -32,7 +35,7 @@ def store_congestion(run: Run) -> DataFrame:
 def store_priority(run: Run) -> DataFrame:
     """Store the hotspots in order of their Enforcement Priority Index."""
     predictions = run.store.read_optional(Table.PREDICTIONS, "using a neutral forecast factor")
-    scores, hotspots = run.store.read(Table.CONGESTION), run.store.read(Table.HOTSPOTS)
+    scores, hotspots = run.store.read(Table.CONGESTION), read_best_hotspots(run)
     ranking = priority.priority_index(scores, hotspots, predictions)
     return run.store.write(Table.PRIORITY, ranking, ["rank"])
 
@@ -51,8 +54,9 @@ def store_relief(run: Run) -> DataFrame:
 
 def store_speeds(run: Run) -> DataFrame:
     """Store the estimated peak speeds at the most congesting hotspots."""
-    tables = map(run.store.read, (Table.CLEAN, Table.CONGESTION, Table.HOTSPOTS))
-    return run.store.write(Table.SPEEDS, relief.peak_speed_scores(*tables))
+    clean, scores = run.store.read(Table.CLEAN), run.store.read(Table.CONGESTION)
+    speeds = relief.peak_speed_scores(clean, scores, read_best_hotspots(run))
+    return run.store.write(Table.SPEEDS, speeds)
 
 
 def store_alerts(run: Run) -> DataFrame:

@@ -40,7 +40,8 @@ def write_dashboard(run: Run) -> str:
 def dashboard_sections(store: TableStore) -> dict[str, Section]:
     """The document's 18 sections. One whose table is missing is empty, with a warning."""
     tables = {name: store.read_optional(name, "the report goes without it") for name in Table}
-    hotspots, schedule, modes = tables[Table.HOTSPOTS], tables[Table.SCHEDULE], tables[Table.MODES]
+    hotspots, scores = tables[Table.HOTSPOTS], tables[Table.CONGESTION]
+    schedule, modes = tables[Table.SCHEDULE], tables[Table.MODES]
 
     def section(name: Table, build: Callable[[DataFrame], Section], absent=_NO_LIST) -> Section:
         return absent if tables[name] is None else build(tables[name])
@@ -62,7 +63,7 @@ def dashboard_sections(store: TableStore) -> dict[str, Section]:
         "cii_scores": section(Table.CONGESTION, partial(_congestion, modes=modes)),
         "epi_rankings": renamed(Table.PRIORITY, "rank"),
         "roi_simulation": renamed(Table.RELIEF, "rank"),
-        "before_after_simulation": renamed(Table.SPEEDS, "current_speed_kmh", "cluster_id"),
+        "before_after_simulation": section(Table.SPEEDS, partial(_speeds, scores=scores)),
         "predictive_alerts": section(Table.ALERTS, _alerts),
         "deployment_schedule": section(Table.SCHEDULE, _deployments),
         "model_metrics": _metrics(store),
@@ -122,6 +123,13 @@ def _congestion(scores: DataFrame, modes: DataFrame | None) -> Section:
     return _in_dashboard_names(scores, F.desc("density_score"), "cluster_id")
 
 
+def _speeds(speeds: DataFrame, scores: DataFrame | None) -> Section:
+    if scores is None:
+        return _in_dashboard_names(speeds, "cluster_id")
+    scored = speeds.join(scores.select("cluster_id", "cii"), "cluster_id", "left")
+    return _in_dashboard_names(scored, F.desc("cii"), "cluster_id")
+
+
 def _alerts(raised: DataFrame) -> Section:
     shown = raised.orderBy(*alerts.by_urgency()).limit(ALERTS_SHOWN)
     return _in_dashboard_names(shown, *alerts.by_urgency())

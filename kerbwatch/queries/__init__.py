@@ -1,8 +1,8 @@
 """Ready-made jobs over a data folder, each a function of ``(spark, data_dir)``.
 
 The folder holds the input tables as ``<name>.parquet``. Each query runs the stages it depends on
-and returns its result. Those that store tables take an ``output_dir`` to keep them in; without
-one they work in shared scratch space that lasts until the Spark application ends.
+and returns its result. Batch jobs that store tables take an ``output_dir`` to keep them in; all
+else goes to shared scratch space that lasts until the Spark application ends.
 
 The ``sql`` folder states the exact results once more, in plain SQL, for the tests to compare.
 """

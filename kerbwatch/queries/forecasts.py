@@ -80,8 +80,9 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts split by time, with history features that never saw the test week."""
     table = features.leak_free_features(clean_tickets(spark, data_dir))
-    lags = ["lag_1d", "rolling_3d_avg", "rolling_7d_avg"]
-    return table.select(*panel.SLOT, "violations", "split", *features.PROFILE_FEATURES, *lags)
+    overall = ["junction_avg", "junction_std", "junction_median", "junction_max"]
+    by_time = ["jh_avg", "jh_std", "jd_avg", "lag_1d", "rolling_3d_avg", "rolling_7d_avg"]
+    return table.select(*panel.SLOT, "violations", "split", *overall, *by_time)
 
 
 def train_forecaster(

@@ -84,12 +84,15 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the data at a path is rewritten, added to or taken away."""
+    """A text that changes with the number or size of a path's files, and when it is rewritten."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return f"{path}: absent"
     content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
+    # Object stores keep no time for a folder, so that of its marker stands in.
+    is_file = system.getFileStatus(location).isFile()
+    stamped = [system.getFileStatus(location)] if is_file else _listing(spark, path, "_SUCCESS")
+    modified = [status.getModificationTime() for status in stamped]
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
 
 

@@ -102,6 +102,8 @@ def test_the_dashboard_has_all_sections_in_their_order(whole_run):
     assert 0 < counted["predictive_alerts"] <= 20
     for name in ("epi_rankings", "roi_simulation", "feature_importance"):
         assert [entry["rank"] for entry in document[name]] == list(range(1, entries[name] + 1))
+    indices = [entry["CII"] for entry in document["before_after_simulation"]]
+    assert indices == sorted((entry["CII"] for entry in document["cii_scores"]), reverse=True)[:10]
     dates = [entry["date"] for entry in document["daily_trend"]]
     assert dates == sorted(dates)
     assert document["meta"]["date_range"] == {"start": dates[0], "end": dates[-1]}
