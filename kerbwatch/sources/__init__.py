@@ -1 +1 @@
-"""Readers and writers. Every path may be on any file system that Hadoop can reach."""
+"""Readers and writers. Paths are Hadoop paths, so they may name a shared file system."""

@@ -20,8 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def unpack(table: DataFrame, name: Column, content: Column, folder: str) -> int:
     """Write each row's content, byte for byte, as a file of its own; return how many there are.
 
-    The executors do the writing. Each file gets its name only once it is complete, so neither a
-    watching stream nor a retried task ever meets half a file.
+    The executors do the writing, so PyArrow must be able to reach the folder from them. Each file
+    gets its name only once it is complete, so neither a watching stream nor a retried task ever
+    meets half a file.
     """
     spark = table.sparkSession
     files.make_folder(spark, folder)

@@ -167,6 +167,23 @@ def test_a_file_split_into_many_blocks_gives_the_same_records(spark, spark_conf,
     )
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_file_cut_off_at_any_byte_is_read_like_the_standard_library_does(spark, tmp_path):
+    body = [export_line("a", '"é ""B"",\r\n\r\nrear"'), "", export_line("b", '""'), ""]
+    content = "\r\n".join([EXPORT_HEADER, *body])
+    lengths = range(len(content) + 1)
+    expected = []
+    for length in lengths:
+        outcome = brute_force.read_export(content[:length].encode("latin-1"))
+        records, malformed = outcome or ([], 0)
+        expected.append((length, outcome is not None, len(records), malformed))
+    folder = land(tmp_path / "in", {f"export_{n}.csv": content[:n] for n in lengths})
+
+    ledger = exports.clean_exports(folder, TableStore(spark, tmp_path / "out"))
+
+    assert rows(ledger, "file_id", "accepted", "raw_rows", "malformed_rows") == expected
+
+
 def test_missing_folders_stop_the_readers(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_exports(spark, str(tmp_path / "nowhere"))
