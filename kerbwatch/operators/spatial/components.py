@@ -53,17 +53,25 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components within one slice: hook each root to its lowest neighbour until all ends agree."""
+    """Components within one slice."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not ends:
         return
     nodes, indices = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    links = indices.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = lowest_connected(len(nodes), indices.reshape(2, -1))
+    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+
+
+def lowest_connected(nodes: int, links: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``nodes`` - 1 of a graph in memory, the lowest node each can reach.
+
+    Each root is hooked to its lowest neighbour until the two ends of all ``links`` agree.
+    """
+    root = np.arange(nodes)
     while links.size:
         np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(root[root], root):
             root = root[root]
         links = root[links]
         links = links[:, links[0] != links[1]]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+    return root

@@ -5,6 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MOST_BROADCAST_ROWS = 2_000_000
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _WIDTH_LOCK = threading.Lock()
@@ -33,3 +36,8 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, so it would leave that step to very few.
     """
     return table.repartition(shuffle_tasks(table.sparkSession), *keys)
+
+
+def broadcast_if_few(table: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of fixed-width rows, and hint at a broadcast only if it is that small."""
+    return F.broadcast(table) if table.count() <= most_rows else table

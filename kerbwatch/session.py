@@ -4,7 +4,8 @@ No result depends on these settings, so the library runs equally in a session of
 adaptive execution on there: it is what splits the joins on a hot key across tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the user has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Materializer = Callable[[DataFrame, str], DataFrame]
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names, which Spark's own checkpoints then use too.
@@ -45,7 +48,20 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Later steps also gain
     column pruning, and Spark sees the table's true size when it chooses how to join it.
     """
-    return _store_in(scratch_folder(table.sparkSession, purpose), table, "rows")
+    folder = scratch_folder(table.sparkSession, purpose)
+    stored = _store_in(folder, table, "rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from :func:`materialize` once all that reads them is stored.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files.release_transient_folder(table.sparkSession, folder)
 
 
 @contextmanager
