@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MOST_BROADCAST_ROWS = 2_000_000
+MOST_BROADCAST_BYTES = 64 << 20
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _WIDTH_LOCK = threading.Lock()
@@ -38,6 +38,10 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_tasks(table.sparkSession), *keys)
 
 
-def broadcast_if_few(table: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of fixed-width rows, and hint at a broadcast only if it is that small."""
-    return F.broadcast(table) if table.count() <= most_rows else table
+def broadcast_if_small(table: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and hint at a broadcast only if it fits; else it is shuffled.
+
+    Rows are measured as JSON, which is about their size in memory. Files can be far smaller.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= most_bytes else table
