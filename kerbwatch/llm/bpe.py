@@ -11,6 +11,8 @@ were, which proves that nothing outside it can change. One such join serves two
   So one unchanged token at each end settles all others.
 
 Equal subtrees are encoded once in a task. Documents are independent, so nothing is shuffled.
+Letters and digits are those of the ``regex`` package's Unicode version, so a tokenizer built on an
+older version splits the newest characters differently.
 """
 
 import base64

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.partitioning import broadcast_if_few
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.session import default_settings
 from kerbwatch.sources.scratch import Materializer, short_lived_tables
 
@@ -87,4 +87,4 @@ def later_occurrences(occurrences: DataFrame, store: Materializer) -> DataFrame:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` gives a ``quality`` of 1."""
     trusted = labels.where(F.col("quality") == 1).select("doc_id")
-    return docs.join(broadcast_if_few(trusted), "doc_id", "left_semi")
+    return docs.join(broadcast_if_small(trusted), "doc_id", "left_semi")

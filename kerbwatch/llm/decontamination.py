@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import corpus
 from kerbwatch.llm import expressions as E
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-MOST_BROADCAST_BYTES = 256 << 20
+MOST_BROADCAST_BYTES = 512 << 20
 
 # Listed one by one, these characters are matched from a table, much faster than as ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _BLOCK_WORDS = 256
-_BYTES_PER_ELEMENT = 24
 
 
 def find_contamination(
@@ -109,17 +109,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, most_bytes: in
         raise ValueError("window must be at least 1")
     with corpus.workspace(docs.sparkSession) as store:
         wanted = store(_benchmark_windows(benchmark, window), "windows")
-        row_bytes = F.octet_length("phrase") + _BYTES_PER_ELEMENT * (F.size("item_ids") + 3)
-        widths, size = wanted.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-        if (size or 0) <= most_bytes:
-            wanted = F.broadcast(wanted)
+        widths = wanted.agg(F.collect_set("width")).first()[0]
 
         # Checked inside the aggregate, a window's words are gathered only once its hash has hit.
         verified = _phrase(F.col("words")) == F.col("phrase")
         hit = F.struct(F.col("start"), (F.col("start") + F.col("width")).alias("end"), "item_ids")
         hits = (
             _document_windows(docs, sorted(widths) or [window])
-            .join(wanted, "digest")
+            .join(broadcast_if_small(wanted, most_bytes), "digest")
             .groupBy("key")
             .agg(F.collect_set(F.when(verified, hit)).alias("hits"))
             .where(F.size("hits") > 0)
@@ -128,7 +125,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, most_bytes: in
         items = F.sort_array(F.array_distinct(F.flatten("hits.item_ids")))
         spans = E.runs(F.array_distinct(marked))
         found = hits.select("key", spans.alias("hit_words"), items.alias("item_ids"))
-        return materialize(found, "contamination")
+        return broadcast_if_small(materialize(found, "contamination"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -25,7 +25,7 @@ from kerbwatch.llm import batches, corpus, shingles
 from kerbwatch.llm.counters import count_slots
 from kerbwatch.llm.shingles import Similarity
 from kerbwatch.operators.spatial.components import connected_components
-from kerbwatch.partitioning import spread
+from kerbwatch.partitioning import broadcast_if_small, spread
 from kerbwatch.sources.scratch import Materializer, materialize
 
 SHINGLE_WORDS = 5
@@ -69,15 +69,24 @@ def drop_near_duplicates(
     """
     joined = _join(docs, _similarity(shingle_words, threshold), BLOCK_SETS)
     key, turn = corpus.free_name(docs, "key"), corpus.free_name(docs, "turn")
-    later = joined.where(~F.col("earliest")).select(F.col("key").alias(key))
-    tie_break = F.xxhash64(F.struct("*").cast("string"))
-    return (
-        docs.withColumns({key: corpus.document_key(), turn: tie_break})
-        .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(turn)))
+    doubtful = (
+        joined.groupBy(F.col("key").alias(key), "earliest")
+        .count()
+        .where(~F.col("earliest") | (F.col("count") > 1))
+    )
+    doubtful = materialize(doubtful, "near-duplicates")
+    keyed = docs.withColumn(key, corpus.document_key())
+    kept = keyed.join(broadcast_if_small(doubtful.select(key)), key, "left_anti")
+    repeated = doubtful.where("earliest").select(key)
+    if repeated.isEmpty():
+        return kept.drop(key)
+    one_of_each = (
+        keyed.join(broadcast_if_small(repeated), key, "left_semi")
+        .withColumn(turn, F.xxhash64(F.struct("*").cast("string")))
+        .withColumn(turn, F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(turn)))
         .where(F.col(turn) == 1)
-        .join(later, key, "left_anti")
-        .drop(key, turn)
     )
+    return kept.drop(key).union(one_of_each.drop(key, turn))
 
 
 def _similarity(shingle_words: int, threshold: float) -> Similarity:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import corpus
 from kerbwatch.llm import expressions as E
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import Materializer, materialize
 
 MIN_LINES = 3
@@ -68,7 +69,7 @@ def _findings(docs: DataFrame, min_lines: int) -> DataFrame:
         per_document = repeats.groupBy("key").agg(F.collect_set("lines").alias("windows"))
         numbers = F.flatten(F.transform("windows", lambda one: E.positions(one.end, one.start)))
         found = per_document.select("key", F.array_distinct(numbers).alias("numbers"))
-        return materialize(found, "repeated-lines")
+        return broadcast_if_small(materialize(found, "repeated-lines"))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:

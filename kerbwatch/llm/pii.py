@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import batches, corpus, entities
-from kerbwatch.partitioning import MOST_BROADCAST_ROWS
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import Materializer, materialize
 
 _PLACE = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
@@ -52,9 +52,7 @@ def replace_with_surrogates(docs: DataFrame, secret_key: bytes | None = None) ->
             .groupBy("key")
             .agg(F.collect_set(F.struct("start", "draw")).alias("draws"))
         )
-        redrawn = materialize(redrawn, "redrawn-surrogates")
-    if (redrawn.agg(F.sum(F.size("draws"))).first()[0] or 0) <= MOST_BROADCAST_ROWS:
-        redrawn = F.broadcast(redrawn)
+        redrawn = broadcast_if_small(materialize(redrawn, "redrawn-surrogates"))
 
     def rewrite(texts: pa.Array, draws: pa.Array) -> pa.Array:
         rows = [

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import corpus
 from kerbwatch.llm import expressions as E
-from kerbwatch.partitioning import MOST_BROADCAST_ROWS
 from kerbwatch.sources.scratch import Materializer, materialize
 
 TEXT_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+# One weight for each bucket is broadcast.
+_MOST_BUCKETS = 1 << 22
 # Weights are multiples of this, so that their sum is exact and the same in any order.
 _WEIGHT_STEP = 2.0**-20
 
@@ -41,8 +42,8 @@ class QualityRules:
     smoothing: float = 4.0
 
     def __post_init__(self):
-        if not 0 < self.buckets <= MOST_BROADCAST_ROWS:
-            raise ValueError(f"buckets must lie between 1 and {MOST_BROADCAST_ROWS}")
+        if not 0 < self.buckets <= _MOST_BUCKETS:
+            raise ValueError(f"buckets must lie between 1 and {_MOST_BUCKETS}")
         if self.smoothing <= 0:
             raise ValueError("smoothing must be positive")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import corpus
 from kerbwatch.llm import expressions as E
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import materialize
 
 
@@ -57,7 +58,8 @@ def remove_repeated_passages(
             F.sort_array(F.collect_set(F.struct("position", "words"))).alias("repeats")
         )
         found = per_document.select("key", _passages(F.col("repeats"), min_words).alias("passages"))
-        findings = materialize(found.where(F.size("passages") > 0), "repeated-passages")
+        found = found.where(F.size("passages") > 0)
+        findings = broadcast_if_small(materialize(found, "repeated-passages"))
 
     cut = corpus.free_name(docs, "cut")
     marked = corpus.with_findings(
