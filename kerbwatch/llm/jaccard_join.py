@@ -197,7 +197,7 @@ def _with_texts(screened: DataFrame, texts: DataFrame, store: Materializer) -> D
     """Add each set's ``text``, and the ``earlier`` leaders that it has in the same band."""
     places = F.sort_array(F.collect_set(F.struct("band", "leader"))).alias("places")
     needed = store(screened.groupBy("set_id", "key").agg(places), "needed")
-    fetched = texts.join(needed, "key").select("set_id", "places", "text")
+    fetched = texts.join(broadcast_if_small(needed), "key").select("set_id", "places", "text")
 
     def is_earlier(place: Column) -> Column:
         return (place.band == F.col("band")) & (place.leader < F.col("leader"))
