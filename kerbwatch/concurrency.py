@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,11 @@ _MOST_JOBS_AT_ONCE = 6
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Run all actions under the caller's job group and return their results in order.
+    """Run all actions under the caller's job group and context, and list their results.
 
     If any fails, the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

@@ -11,6 +11,7 @@ from kerbwatch.errors import ConfigurationError
 from kerbwatch.plans import deciding, forecasting, profiling, report
 from kerbwatch.plans.run import DASHBOARD_DOCUMENT, METRICS_DOCUMENT, MODEL_FOLDER, Run, Table
 from kerbwatch.sources import files
+from kerbwatch.sources.scratch import releasing_tables
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +170,8 @@ def _run_stage(run: Run, stage: Stage, resume: bool) -> str:
 
     log.info("Running stage %s", stage.name)
     run.store.write_document(_record_name(stage.name), {"complete": False})
-    stage.compute(run)
+    with releasing_tables():
+        stage.compute(run)
     finished = {"complete": True, "result_id": uuid.uuid4().hex, "basis": basis}
     run.store.write_document(_record_name(stage.name), finished)
     return COMPUTED

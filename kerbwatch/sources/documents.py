@@ -54,7 +54,7 @@ class Section:
 def write_document(spark: SparkSession, path: str, sections: Mapping[str, Section]) -> None:
     """Write the sections as one UTF-8 JSON object, in place of the earlier document.
 
-    All sections are computed before the file is opened, so a failing one leaves it as it was.
+    The earlier document stays readable until the new one is complete.
     """
     scratch = scratch_folder(spark, "document")
 
@@ -77,6 +77,7 @@ def write_document(spark: SparkSession, path: str, sections: Mapping[str, Sectio
         yield b"\n}\n"
 
     files.concatenate(spark, pieces(), path)
+    files.release_transient_folder(spark, scratch)
 
 
 def _part_number(path: str) -> tuple[int, str]:

@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import Any, NamedTuple
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # Writer options that leave the marker of a finished write even where a cluster turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_NOTHING = dict.fromkeys(MARK_SUCCESS, "false")
 
 # Matches every name but those of hidden files and markers.
 _VISIBLE = "[!_.]*"
@@ -77,6 +79,13 @@ def filled_files(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().toString() for status in filled]
 
 
+def count_flat_files(spark: SparkSession, path: str) -> int:
+    """The data files directly in a folder; 0 for a file, or for a folder with folders in it."""
+    system, location = _locate(spark, path)
+    is_flat = system.getContentSummary(location).getDirectoryCount() == 1
+    return len(_listing(spark, path, _VISIBLE)) if is_flat else 0
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
@@ -118,6 +127,26 @@ def release_transient_folder(spark: SparkSession, folder: str) -> None:
         system.delete(location, True)
 
 
+class OwnFolder:
+    """A folder that this process has newly made, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        if exists(spark, path):
+            raise FileExistsError(path)
+        make_folder(spark, path)
+
+    def commit(self) -> None:
+        """Mark the table in it as complete."""
+        system, marker = _locate(self.spark, join(self.path, "_SUCCESS"))
+        system.create(marker, True).close()
+
+    def remove(self) -> None:
+        """Remove it with all that was written to it."""
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     system, location = _locate(spark, source)
@@ -126,17 +155,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def concatenate(spark: SparkSession, pieces: Iterable[bytes | Excerpt], target: str) -> None:
-    """Write one file from given bytes and from other files, which are copied a buffer at a time."""
+    """Write one file from given bytes and from other files, which are copied a buffer at a time.
+
+    It is written beside the target and then renamed, so a stop leaves the earlier file whole.
+    """
     system, location = _locate(spark, target)
-    with closing(system.create(location, True)) as output:
-        for piece in pieces:
-            if isinstance(piece, bytes):
-                output.write(piece)
-                continue
-            source_system, source_location = _locate(spark, piece.path)
-            with closing(source_system.open(source_location)) as source:
-                source.seek(piece.start)
-                source.transferTo(output)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    try:
+        with closing(system.create(draft, False)) as output:
+            for piece in pieces:
+                _append(spark, piece, output)
+    except BaseException:
+        system.delete(draft, False)
+        raise
+    if not system.exists(location) and system.rename(draft, location):
+        return
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(draft), system.makeQualified(location), replacing)
+
+
+def _append(spark: SparkSession, piece: bytes | Excerpt, output: Any) -> None:
+    if isinstance(piece, bytes):
+        output.write(piece)
+        return
+    system, location = _locate(spark, piece.path)
+    with closing(system.open(location)) as source:
+        source.seek(piece.start)
+        source.transferTo(output)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

@@ -2,12 +2,15 @@
 
 Every write goes to a new numbered folder, holding either all rows or only changed ones, and
 counts once it has committed. Reading takes the last full folder and lays the later changes over
-it, so an upsert costs what it changes. There must be one writer at a time. Superseded folders
-stay for readers that are still at work; any folder before the last full one may be expired.
+it, so an upsert costs what it changes. There must be one writer at a time.
+
+Superseded folders stay a while for readers that are still at work. A writer then removes those that
+it wrote itself, so a job that runs without end keeps a bounded number.
 """
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +20,9 @@ from pyspark.sql.types import StructType
 from kerbwatch.sources import files
 from kerbwatch.sources.tables import empty_table
 
-_FULL, _CHANGES = "full", "changes"
-_ANY_VERSION = f"[0-9]*-{{{_FULL},{_CHANGES}}}"
+# A folder holds all rows, the changes of one upsert, or all changes since the last full folder.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+_ANY_VERSION = f"[0-9]*-{{{_FULL},{_CHANGES},{_FOLDED}}}"
 
 
 def _number(version: str) -> int:
@@ -29,7 +33,10 @@ def _number(version: str) -> int:
 class KeyedTable:
     """A table in which a row written later replaces all earlier rows with the same ``keys``.
 
-    :param compact_after: how many upserts may pile up before they are folded into a full copy.
+    :param compact_after: how many upserts may pile up before they are folded into one.
+    :param rewrite_share: how large the changes must then be, against the last full copy, for a new
+        full copy to be written instead.
+    :param retention_seconds: how long a superseded folder stays.
     """
 
     spark: SparkSession
@@ -37,55 +44,87 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_after: int = 24
+    rewrite_share: float = 0.5
+    retention_seconds: float = 3600
+    _written: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, compare=False)
+    _superseded_at: dict[str, float] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._live_versions())
+        return any(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing is stored. Later writes do not affect the result."""
-        versions = self._live_versions()
-        base = empty_table(self.spark, self.schema)
-        if versions and versions[0].endswith(_FULL):
-            base = self._read_version(versions.pop(0))
-        if not versions:
+        full, later = self._live_versions()
+        base = self._read_version(full) if full else empty_table(self.spark, self.schema)
+        if not later:
             return base
-        tagged = [self._read_version(v).withColumn("_version", F.lit(_number(v))) for v in versions]
-        changes = reduce(DataFrame.union, tagged)
         # Joining the changes as stored, not their aggregate, lets Spark split a hot key.
-        unchanged = base.join(changes, list(self.keys), "left_anti")
-        latest = self._latest_per_key(changes) if len(versions) > 1 else changes
-        return latest.select(self.schema.names).unionByName(unchanged)
+        unchanged = base.join(self._read_changes(later), list(self.keys), "left_anti")
+        return self._latest_per_key(later).unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Their keys may be null or repeat."""
         self._write_version(rows, _FULL)
+        self._expire()
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, given one per key. Writing the same rows again changes nothing."""
         self._write_version(rows, _CHANGES)
-        if len(self._live_versions()) > self.compact_after:
-            self.replace(self.read())
-
-    def _live_versions(self) -> list[str]:
-        """The committed folders from the last full one on, oldest first."""
-        live = []
+        full, later = self._live_versions()
+        if len(later) >= self.compact_after:
+            if full and sum(map(self._size, later)) < self.rewrite_share * self._size(full):
+                self._write_version(self._latest_per_key(later), _FOLDED)
+            else:
+                self._write_version(self.read(), _FULL)
+            self._expire()
+
+    def _live_versions(self) -> tuple[str | None, list[str]]:
+        """The last committed full folder, if any, and the committed changes that lie over it."""
+        later: list[str] = []
         for version in files.last_names_first(self.spark, self.folder, _ANY_VERSION):
-            if files.is_committed(self.spark, files.join(self.folder, version)):
-                live.insert(0, version)
-                if version.endswith(_FULL):
-                    break
-        return live
+            is_folded_in = later and later[-1].endswith(_FOLDED) and not version.endswith(_FULL)
+            if is_folded_in or not files.is_committed(self.spark, files.join(self.folder, version)):
+                continue
+            if version.endswith(_FULL):
+                return version, later
+            later.append(version)
+        return None, later
 
-    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*[F.max_by(n, "_version").alias(n) for n in values])
+    def _size(self, version: str) -> int:
+        return files.size(self.spark, files.join(self.folder, version))
 
     def _read_version(self, version: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.join(self.folder, version))
 
+    def _read_changes(self, versions: list[str]) -> DataFrame:
+        tagged = [self._read_version(v).withColumn("_version", F.lit(_number(v))) for v in versions]
+        return reduce(DataFrame.union, tagged)
+
+    def _latest_per_key(self, versions: list[str]) -> DataFrame:
+        changes = self._read_changes(versions)
+        if len(versions) > 1:
+            values = [name for name in self.schema.names if name not in self.keys]
+            latest = [F.max_by(name, "_version").alias(name) for name in values]
+            changes = changes.groupBy(*self.keys).agg(*latest)
+        return changes.select(self.schema.names)
+
     def _write_version(self, rows: DataFrame, kind: str) -> None:
+        """Write and commit a new folder, unless it is one of changes and has no rows."""
         last = next(files.last_names_first(self.spark, self.folder, _ANY_VERSION), None)
-        number = _number(last) + 1 if last else 1
-        writer = rows.select(self.schema.names).write.options(**files.MARK_SUCCESS)
-        writer.parquet(files.join(self.folder, f"{number:010d}-{kind}"))
+        version = f"{_number(last) + 1 if last else 1:010d}-{kind}"
+        target = files.OwnFolder(self.spark, files.join(self.folder, version))
+        writer = rows.select(self.schema.names).write.options(**files.MARK_NOTHING)
+        writer.mode("append").parquet(target.path)
+        if kind == _CHANGES and self._read_version(version).isEmpty():
+            target.remove()
+        else:
+            target.commit()
+            self._written[version] = target
+
+    def _expire(self) -> None:
+        (full, later), now = self._live_versions(), time.monotonic()
+        for version in self._written.keys() - {full, *later}:
+            if now - self._superseded_at.setdefault(version, now) >= self.retention_seconds:
+                self._written.pop(version).remove()
+                del self._superseded_at[version]

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Materializer = Callable[[DataFrame, str], DataFrame]
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TO_RELEASE: ContextVar[set[DataFrame]] = ContextVar("tables to release")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -51,6 +53,7 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(table.sparkSession, purpose)
     stored = _store_in(folder, table, "rows")
     _FOLDERS[stored] = folder
+    _TO_RELEASE.get(set()).add(stored)
     return stored
 
 
@@ -64,6 +67,21 @@ def release(*tables: DataFrame) -> None:
             files.release_transient_folder(table.sparkSession, folder)
 
 
+@contextmanager
+def releasing_tables() -> Iterator[set[DataFrame]]:
+    """Free all that a block materializes when it ends, for work that stores its result elsewhere.
+
+    A table that is taken out of the yielded set outlives the block.
+    """
+    tables: set[DataFrame] = set()
+    token = _TO_RELEASE.set(tables)
+    try:
+        yield tables
+    finally:
+        _TO_RELEASE.reset(token)
+        release(*tables)
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Materializer]:
     """A stand-in for :func:`materialize` whose tables go when the block ends, for endless jobs."""

@@ -1,6 +1,7 @@
 """Stored tables and documents, and what remains of them when a write stops."""
 
 import json
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbwatch.concurrency import run_together
 from kerbwatch.errors import ConfigurationError, MissingInputError
 from kerbwatch.sources import files
 from kerbwatch.sources.documents import Section, count_entries, write_document
 from kerbwatch.sources.keyed import KeyedTable
-from kerbwatch.sources.scratch import checkpoint_folder, materialize, short_lived_tables
+from kerbwatch.sources.scratch import (
+    checkpoint_folder,
+    materialize,
+    release,
+    releasing_tables,
+    short_lived_tables,
+)
 from kerbwatch.sources.tables import TableStore
 from tests.support import rows, table
 
@@ -136,3 +144,57 @@ def test_a_document_from_many_partitions_is_one_ordered_json_object(spark, spark
     }
     counts = dict(rows(count_entries(spark, str(path))))
     assert counts == {"many": 500, "none": 0, "absent": 0, "by_key": 2, "one": 1, "given": 1}
+
+
+def test_a_write_that_stops_midway_leaves_the_earlier_document_whole(spark, tmp_path):
+    path = str(tmp_path / "document.json")
+    files.write_json(spark, path, {"edition": 1})
+
+    def pieces():
+        yield b'{"edition": '
+        raise OSError("disk full")
+
+    with pytest.raises(OSError, match="disk full"):
+        files.concatenate(spark, pieces(), path)
+
+    assert files.read_json(spark, path) == {"edition": 1}
+    files.write_json(spark, path, {"edition": 22})
+    assert files.read_json(spark, path) == {"edition": 22}
+    assert not list(tmp_path.glob("*draft*"))
+
+
+def test_small_changes_are_folded_together_without_rewriting_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], compact_after=2)
+    keyed.replace(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+
+    for changes in ([("a", 1)], [], [("a", 2), ("b", 2)], [("b", 3)]):
+        keyed.upsert(table(spark, changes, PAIRS))
+
+    assert rows(keyed.read().where("value > 0")) == [("a", 2), ("b", 3)]
+    kinds = [name.partition("-")[2] for name in files.list_names(spark, str(tmp_path))]
+    assert kinds == ["full", "changes", "changes", "folded", "changes", "folded"]
+
+
+def test_a_writer_expires_its_own_superseded_versions_and_no_others(spark, tmp_path):
+    earlier = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"])
+    earlier.replace(table(spark, [("a", 0)], PAIRS))
+    keyed = replace(earlier, retention_seconds=0)
+
+    for value in (1, 2, 3):
+        keyed.replace(table(spark, [("a", value)], PAIRS))
+
+    assert files.list_names(spark, str(tmp_path)) == ["0000000001-full", "0000000004-full"]
+    assert rows(earlier.read()) == [("a", 3)]
+
+
+def test_a_block_frees_the_tables_made_in_it_and_only_those(spark, tmp_path):
+    outside = materialize(spark.range(1), "numbers")
+    foreign = TableStore(spark, tmp_path).write("numbers", spark.range(1))
+
+    with releasing_tables() as made:
+        freed, kept = run_together(spark, [lambda: materialize(spark.range(1), "numbers")] * 2)
+        made.remove(kept)
+        release(foreign)
+
+    present = [files.exists(spark, t.inputFiles()[0]) for t in (freed, kept, outside, foreign)]
+    assert present == [False, True, True, True]
