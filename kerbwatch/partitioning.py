@@ -1,9 +1,10 @@
 """Control over parallelism where adaptive execution misjudges it."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +46,18 @@ def broadcast_if_small(table: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES)
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(table) if (size or 0) <= most_bytes else table
+
+
+def thin_out(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a hot key needs this one.
+    """
+
+    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return table.mapInArrow(first_per_key, table.schema)

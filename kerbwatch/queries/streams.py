@@ -11,9 +11,9 @@ from kerbwatch.operators.forecast.panel import hourly_panel
 from kerbwatch.operators.junctions import count_thresholds
 from kerbwatch.queries.common import clean_tickets, open_store, raw_tickets, seeded_cache
 from kerbwatch.sources.scratch import scratch_folder
-from kerbwatch.sources.tables import read_input
+from kerbwatch.sources.tables import input_path, read_input
 from kerbwatch.streaming import jobs
-from kerbwatch.streaming.feeds import LiveTable, replay_exports, replay_table
+from kerbwatch.streaming.feeds import Job, LiveTable, replay_exports, replay_input
 
 _TIMED = ("validation_status", "created_datetime")
 
@@ -23,7 +23,12 @@ def _replay_violations(
 ) -> DataFrame:
     """Replay the columns that a job uses; the feed's declared schema reads the others as null."""
     tickets = schemas.conform_violations(raw_tickets(spark, data_dir)).select(*columns)
-    return replay_table(tickets, partial(job, folder=scratch_folder(spark, "output")))
+    into_scratch = partial(job, folder=scratch_folder(spark, "output"))
+    return replay_input(input_path(data_dir, "violations"), tickets, into_scratch)
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str, job: Job) -> DataFrame:
+    return replay_input(input_path(data_dir, name), read_input(spark, data_dir, name), job)
 
 
 def stream_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +82,11 @@ def stream_weekly_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_violation_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every updated violation, whatever the order of its versions."""
     job = partial(jobs.follow_violation_states, folder=scratch_folder(spark, "output"))
-    return replay_table(read_input(spark, data_dir, "violation_updates"), job)
+    return _replay(spark, data_dir, "violation_updates", job)
 
 
 def stream_geo_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road-attribute cache as the feed of map lookups leaves it."""
     cache = seeded_cache(open_store(spark, None), data_dir)
     job = partial(jobs.follow_lookups, folder=cache.folder)
-    return replay_table(read_input(spark, data_dir, "geo_lookups"), job)
+    return _replay(spark, data_dir, "geo_lookups", job)

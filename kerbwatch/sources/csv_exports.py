@@ -1,6 +1,7 @@
 """Raw violation exports: Latin-1 CSV files, each read by its own header."""
 
-from collections.abc import Sequence
+import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from kerbwatch import schemas
-from kerbwatch.sources.csv_records import is_blank, is_cut_off, read_chunks, split_fields, unquote
+from kerbwatch.sources import csv_records
+from kerbwatch.sources.csv_records import is_blank, is_cut_off, split_fields, unquote
 from kerbwatch.sources.listing import empty_files, file_number, source_file
 from kerbwatch.sources.scratch import Materializer, materialize
 from kerbwatch.sources.tables import require_input
@@ -21,6 +23,7 @@ MISSING_VALUES = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None")
 EMPTY_FILE = "empty file"
 
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+_COMPRESSED = r"\.(?:gz|bz2|zst|lz4|snappy|deflate)\z"
 
 
 @dataclass(frozen=True)
@@ -39,15 +42,31 @@ class Exports:
 def read_exports(spark: SparkSession, path: str) -> Exports:
     """Read one export file, or all of them under a folder."""
     require_input(spark, path)
-    exports = _parse(read_chunks(spark, path, ENCODING, F.lit(True), materialize))
+    exports = _parse(csv_records.read_chunks(spark, path, ENCODING, materialize))
     return Exports(exports.records, exports.quarantine.union(empty_exports(spark, path)))
 
 
-def read_some_exports(
-    spark: SparkSession, folder: str, source_files: Sequence[str], keep: Materializer
-) -> Exports:
-    """Read only the named files of a folder, such as those that a stream has just found."""
-    return _parse(read_chunks(spark, folder, ENCODING, source_file().isin(*source_files), keep))
+def as_arrivals(binary_files: DataFrame) -> DataFrame:
+    """From a stream of files, the ``content`` of small ones and only the ``path`` of the others.
+
+    Both parts filter in the scan, so a large file is never opened here.
+    """
+    is_plain = csv_records.fits_one_task(F.col("length")) & ~F.col("path").rlike(_COMPRESSED)
+    small = binary_files.where(is_plain).select(source_file(), "content")
+    return small.unionByName(binary_files.where(~is_plain).select("path"), allowMissingColumns=True)
+
+
+def read_arrivals(arrivals: DataFrame, keep: Materializer) -> Exports:
+    """Read one batch of :func:`as_arrivals`, without looking at any other file of its folder."""
+    arrivals = keep(arrivals, "arrivals")
+    chunks = csv_records.whole_file_chunks(arrivals.dropna(subset="content"), ENCODING)
+    # Spark's reader takes its paths from the submitting process, and reads them as glob patterns.
+    unopened = arrivals.select("path").dropna().collect()
+    if paths := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in unopened]:
+        spark = arrivals.sparkSession
+        large = csv_records.split_file_chunks(spark, paths, F.lit(True), ENCODING, keep)
+        chunks = chunks.unionByName(large)
+    return _parse(chunks)
 
 
 def empty_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -122,5 +141,7 @@ def _with_layout(chunks: DataFrame) -> DataFrame:
 
 def _typed(text: Column, column: StructField) -> Column:
     if column.dataType == DoubleType():
-        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")).alias(column.name)
+        number = text.try_cast("double")
+        is_finite = text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf)
+        return F.when(is_finite, number).alias(column.name)
     return F.when(~text.isin(*MISSING_VALUES), text).alias(column.name)

@@ -10,6 +10,8 @@ them and if it began inside. Running those summaries through each block, and the
 blocks of the file, tells where records end.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,28 +28,56 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\n?"
 _FIELD_AND_COMMA = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
 
 _BLOCK = ["source_file", "block"]
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def read_chunks(
-    spark: SparkSession, path: str, encoding: str, wanted: Column, keep: Materializer
-) -> DataFrame:
-    """Runs of whole ``records`` from the ``wanted`` files under a path.
+def read_chunks(spark: SparkSession, path: str, encoding: str, keep: Materializer) -> DataFrame:
+    """Runs of whole ``records`` from the files under a path, in a single-byte encoding.
 
     Each row also has its ``source_file``, the number of its first record as ``first_no``, and the
     ``header``: the ``no`` and ``text`` of the file's first record that is not blank, if any.
     """
-    text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
-    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted)
-    chunks = _as_records(files.where(~is_large).select(source_file(), text), F.lit(1))
-    if file_scan(spark, path).where(wanted & is_large).isEmpty():
+    is_small = fits_one_task(F.col("_metadata.file_size"))
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    contents = small.select(source_file(), F.col("value").alias("content"))
+    chunks = whole_file_chunks(contents, encoding)
+    if file_scan(spark, path).where(~is_small).isEmpty():
         return chunks
+    return chunks.unionByName(split_file_chunks(spark, [path], ~is_small, encoding, keep))
+
+
+def fits_one_task(file_size: Column) -> Column:
+    """Whether a file of this size is read whole. Its records are the same either way."""
+    return file_size <= LARGEST_WHOLE_FILE
+
 
-    large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & is_large)
-    lines = large.select(source_file(), F.col("_metadata.file_block_start").alias("block"), text)
+def whole_file_chunks(contents: DataFrame, encoding: str) -> DataFrame:
+    """One chunk for the ``content`` of each ``source_file``."""
+    text = F.decode(F.col("content").cast("binary"), encoding).alias("text")
+    return _as_records(contents.select("source_file", text), F.lit(1)).drop("length")
+
+
+def split_file_chunks(
+    spark: SparkSession, paths: Sequence[str], wanted: Column, encoding: str, keep: Materializer
+) -> DataFrame:
+    """The chunks of the ``wanted`` files under some paths, each read by many tasks."""
+    scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(wanted)
+    lines = scan.select(
+        source_file(),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
+    )
     parts = keep(_regroup(lines), "csv-chunks")
-    headers = keep(parts.groupBy("source_file").agg(F.min("header").alias("header")), "csv-headers")
-    return chunks.unionByName(parts.drop("header").join(headers, "source_file"))
+
+    # The line reader swallows a byte-order mark, which then shows only as missing bytes.
+    missing = F.max("file_size") - F.sum(F.col("length") + 1)
+    mark = F.decode(F.lit(_BYTE_ORDER_MARK), encoding)
+    first_record = F.concat(mark, F.min_by(F.get("records", 0), "first_no"))
+    marked = F.struct(F.lit(1).cast("long").alias("no"), first_record.alias("text"))
+    header = F.when(missing.between(2, 3), marked).otherwise(F.min("header")).alias("header")
+    headers = keep(parts.groupBy("source_file").agg(header), "csv-headers")
+    return parts.drop("header", "length", "file_size").join(headers, "source_file")
 
 
 def is_blank(record: Column) -> Column:
@@ -73,8 +103,13 @@ def unquote(field: Column) -> Column:
 
 
 def _as_records(texts: DataFrame, first_no: Column) -> DataFrame:
-    records = F.regexp_extract_all("text", F.lit(_RECORD)).alias("records")
-    chunks = texts.select("source_file", first_no.cast("long").alias("first_no"), records)
+    chunks = texts.withColumns(
+        {
+            "first_no": first_no.cast("long"),
+            "records": F.regexp_extract_all("text", F.lit(_RECORD)),
+            "length": F.length("text"),
+        }
+    ).drop("text", "chunk")
     index = F.array_position(F.transform("records", is_blank), False).cast("int") - 1
     number, text = F.col("first_no") + index, F.get("records", index)
     header = F.when(index >= 0, F.struct(number.alias("no"), text.alias("text")))
@@ -87,7 +122,10 @@ def _regroup(lines: DataFrame) -> DataFrame:
     texts = (
         _with_record_numbers(lines)
         .groupBy("source_file", F.floor(F.col("record") / RECORDS_PER_CHUNK).alias("chunk"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .agg(
+            F.array_join(in_order["text"], "\n").alias("text"),
+            F.max("file_size").alias("file_size"),
+        )
     )
     return _as_records(texts, F.col("chunk") * RECORDS_PER_CHUNK + 1)
 

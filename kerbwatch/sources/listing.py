@@ -1,6 +1,5 @@
 """Which files a scan covers, and which of them a row came from."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,15 @@ def file_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """Each ``source_file`` that Spark listed for a scan, also the empty ones that it skips."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(source_file("uri"))
+    """Each ``source_file`` that Spark listed for a scan, also the empty ones that it skips.
+
+    The table is made from Spark's own index of the files, without the names leaving the JVM.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(source_file("value"))
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from kerbwatch.functions.times import date_in, parse_timestamp
 from kerbwatch.operators import hotspots
 from kerbwatch.operators.cleaning import at_named_junctions, is_approved
 from kerbwatch.operators.updates import newest_version
+from kerbwatch.partitioning import thin_out
 
 WEEKLY_HEAT_CELLS_PER_DEGREE = 100
 
@@ -62,11 +63,16 @@ def station_load(clean: DataFrame, max_lateness: str | None = None) -> DataFrame
     """Each station's violations, exact number of officers and mean lag per day.
 
     A stream cannot count distinct values, and a set of officers per day could grow large. So an
-    officer's first ticket of a day yields one marker row, and the markers are counted.
+    officer's first ticket of a day yields one marker row, and the markers are counted. Each task
+    drops its own repeats before they meet the stored markers.
     """
-    tickets = _in_windows(clean.dropna(subset="police_station"), "1 day", "1 day", max_lateness)
-    day = ["police_station", "window"]
-    markers = tickets.select(*day, "created_by_id").dropDuplicates()
+    clean = clean.dropna(subset="police_station")
+    day, officer = ["police_station", "window"], ["police_station", "created_by_id"]
+    created = F.col("created_datetime")
+    dated = clean.select(*officer, created, date_in(created).alias("on"))
+    on_duty = thin_out(dated.dropna(subset="created_by_id"), [*officer, "on"])
+    tickets, on_duty = (_in_windows(t, "1 day", "1 day", max_lateness) for t in (clean, on_duty))
+    markers = on_duty.select(*day, "created_by_id").dropDuplicates()
     facts = tickets.select(*day, "unactioned_violation", "enforcement_lag_hours")
 
     lag = F.col("enforcement_lag_hours")
@@ -107,9 +113,9 @@ def violation_states(deliveries: DataFrame) -> DataFrame:
     """The newest version of each updated ticket, and how many distinct versions it has had."""
     status = ["validation_status", "junction_name", "closed_date"]
     actioned = F.col("action_taken_timestamp")
+    versions = deliveries.dropna(subset="id").select("update_id", "exported_at", "id", *status)
     return (
-        deliveries.dropna(subset="id")
-        .select("update_id", "exported_at", "id", *status)
+        thin_out(versions, ["update_id"])
         .dropDuplicates(["update_id"])
         .groupBy("id")
         .agg(newest_version(*status).alias("newest"), F.count("*").alias("versions"))

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbwatch.partitioning import shuffle_tasks, shuffle_width
+from kerbwatch.session import STATE_DEFAULTS, default_settings
 from kerbwatch.sources import files
 from kerbwatch.sources.landing import unpack_exports
-from kerbwatch.sources.listing import source_file
 from kerbwatch.sources.scratch import scratch_folder
 from kerbwatch.sources.tables import require_input
 
@@ -44,14 +44,20 @@ class Feed:
         """The rows of the feed's Parquet files, as a stream."""
         return self._stream("parquet", schema)
 
-    def arrivals(self) -> DataFrame:
-        """The ``source_file`` of each file that lands, as a stream; none of them is opened."""
-        return self._stream("binaryFile", _FILE_SCHEMA).select(source_file())
+    def binary_files(self) -> DataFrame:
+        """Each file that lands, as a stream. It is opened only if its ``content`` is used."""
+        return self._stream("binaryFile", _FILE_SCHEMA)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query on this feed, or resume it where its checkpoint says it stopped."""
+        """Start a query on this feed, or resume it where its checkpoint says it stopped.
+
+        Its state is kept in RocksDB, off the heap, unless the session names another store.
+        """
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with shuffle_width(self.spark, self.state_partitions):
+        with (
+            shuffle_width(self.spark, self.state_partitions),
+            default_settings(self.spark, STATE_DEFAULTS),
+        ):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
     def _stream(self, file_format: str, schema: StructType | str) -> DataFrame:
@@ -74,6 +80,23 @@ class LiveTable:
 Job = Callable[[Feed], LiveTable]
 
 
+def replay_input(path: str, table: DataFrame, job: Job, deliveries: int = DELIVERIES) -> DataFrame:
+    """Send a stored table through a job in several batches, and read what the job kept.
+
+    A folder of enough files is streamed where it lies. Any other table is first dealt out.
+
+    :param table: the columns of the table at ``path`` that the job needs, in the job's types.
+    """
+    spark = table.sparkSession
+    count = files.count_flat_files(spark, path)
+    if count < deliveries or not set(table.dtypes) <= set(spark.read.parquet(path).dtypes):
+        return replay_table(table, job, deliveries)
+    checkpoint, parts = scratch_folder(spark, "stream"), _state_partitions(spark, path)
+    live = job(Feed(spark, path, checkpoint, count // deliveries, state_partitions=parts))
+    live.query.awaitTermination()
+    return live.read()
+
+
 def replay_table(table: DataFrame, job: Job, deliveries: int = DELIVERIES) -> DataFrame:
     """Send all rows of a table through a job in several deliveries, and read what it kept.
 
@@ -93,11 +116,14 @@ def replay_exports(export_files: DataFrame, job: Job, deliveries: int = DELIVERI
     return _deliver(export_files.sparkSession, staged, job)
 
 
+def _state_partitions(spark: SparkSession, path: str) -> int:
+    return min(files.size(spark, path) // _BYTES_PER_STATE_PARTITION + 1, shuffle_tasks(spark))
+
+
 def _deliver(spark: SparkSession, staged: str, job: Job) -> DataFrame:
     """Land each staged folder in turn; the job stops after each and resumes from its checkpoint."""
-    parts = min(files.size(spark, staged) // _BYTES_PER_STATE_PARTITION + 1, shuffle_tasks(spark))
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    feed = Feed(spark, landing, checkpoint, state_partitions=parts)
+    feed = Feed(spark, landing, checkpoint, state_partitions=_state_partitions(spark, staged))
     # With nothing to deliver the job still runs once, to leave its empty table.
     for delivery in files.list_names(spark, staged) or [None]:
         if delivery:

@@ -60,10 +60,8 @@ def follow_exports(feed: Feed, folder: str) -> LiveTable:
         replacing_writer(rows, files.join(table_folder, f"batch={batch}")).format("parquet").save()
 
     def load(arrivals: DataFrame, batch: int) -> None:
-        # These are the names of one batch, which the stream's own log holds as well.
-        names = [row.source_file for row in arrivals.collect()]
         with short_lived_tables(spark) as keep:
-            exports = csv_exports.read_some_exports(spark, feed.folder, names, keep)
+            exports = csv_exports.read_arrivals(arrivals, keep)
             writes = [
                 partial(store, clean_violations(exports.records), clean_folder, batch),
                 partial(store, exports.quarantine, quarantine_folder, batch),
@@ -73,7 +71,7 @@ def follow_exports(feed: Feed, folder: str) -> LiveTable:
     files.make_folder(spark, clean_folder)
     # Files without a byte are in no batch, so they are listed anew at every start.
     store(csv_exports.empty_exports(spark, feed.folder), quarantine_folder, batch=-1)
-    query = feed.start(feed.arrivals().writeStream.foreachBatch(load))
+    query = feed.start(csv_exports.as_arrivals(feed.binary_files()).writeStream.foreachBatch(load))
     return LiveTable(query, lambda: spark.read.schema(schemas.CLEAN_EXPORTS).parquet(clean_folder))
 
 

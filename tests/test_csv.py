@@ -212,3 +212,19 @@ def test_the_clean_table_survives_csv_exactly(spark, tmp_path):
     found = csv_tables.read_csv(spark, str(tmp_path / "csv"), schemas.CLEAN_VIOLATIONS)
     assert_same_table(found, clean.toArrow())
     assert found.exceptAll(clean).isEmpty()
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_byte_order_mark_is_part_of_the_first_name_and_infinity_is_no_number(spark, tmp_path):
+    mark, record = "\xef\xbb\xbf", export_line("T1")
+    contents = {
+        "export_1.csv": f"{mark}{EXPORT_HEADER}\n{record}\n\n{record}\n",
+        "export_2.csv": f"{mark}{EXPORT_HEADER.removeprefix('id,')}\r\n{record[3:]}",
+        "export_3.csv": f"{EXPORT_HEADER}\n{export_line('T3', latitude='1e999')}\n",
+    }
+
+    found = read_exports(spark, land(tmp_path, contents))
+
+    expected = [(1, None, -17.5), (1, None, -17.5), (3, "T3", None)]
+    assert rows(found.records, "file_id", "id", "latitude") == expected
+    assert rows(found.quarantine, "file_id", "reason") == [(2, "missing columns: latitude")]

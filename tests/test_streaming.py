@@ -1,14 +1,17 @@
 """Streaming jobs on made-up feeds with late rows, stops and crashes."""
 
+import gzip
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from kerbwatch import schemas
 from kerbwatch.operators import roads
 from kerbwatch.plans.upkeep import cache_table
+from kerbwatch.sources import csv_records
 from kerbwatch.streaming import jobs
-from kerbwatch.streaming.feeds import Feed
+from kerbwatch.streaming.feeds import Feed, replay_input
 from tests.support import EXPORT_HEADER, at, export_line, lookup, rows, table, ticket, update
 
 
@@ -28,6 +31,7 @@ class Harness:
     def catch_up(self, job, **options):
         live = job(self.feed, str(self.output), **options)
         live.query.awaitTermination()
+        self.query = live.query
         return live.read()
 
     def crash(self):
@@ -148,3 +152,53 @@ def test_each_export_is_loaded_once_and_its_damage_quarantined(spark, harness):
     assert rows(clean, "file_id", "location") == [(1, "two\nlines"), (3, "two\nlines")]
     quarantine = spark.read.parquet(str(harness.output / "quarantine"))
     assert rows(quarantine, "file_id", "record_no") == [(1, 3), (2, None), (3, 3)]
+
+
+def test_large_and_compressed_exports_are_opened_by_their_own_paths(harness, monkeypatch):
+    small = "\n".join([EXPORT_HEADER, export_line("a")])
+    monkeypatch.setattr(csv_records, "LARGEST_WHOLE_FILE", len(small))
+    (harness.landing / "export_1.csv").write_text(small)
+    (harness.landing / "sent [again] 100%_2.csv").write_text(f"{small}\n{export_line('b')}")
+    (harness.landing / "export_3.csv.gz").write_bytes(gzip.compress(small.encode()))
+
+    clean = harness.catch_up(jobs.follow_exports)
+
+    assert rows(clean, "file_id", "id") == [(1, "a"), (2, "a"), (2, "b"), (3, "a")]
+
+
+@pytest.mark.parametrize(
+    ("job", "record", "schema"),
+    [
+        (jobs.follow_station_load, ticket(), schemas.RAW_VIOLATIONS),
+        (jobs.follow_violation_states, update(1, 0), schemas.VIOLATION_UPDATES),
+    ],
+    ids=["station load", "violation states"],
+)
+def test_copies_are_dropped_before_the_shuffle_and_state_is_off_the_heap(
+    harness, job, record, schema
+):
+    harness.deliver([record] * 5000, schema)
+
+    harness.catch_up(job)
+
+    node = harness.query._jsq.streamingQuery().lastExecution().executedPlan()
+    while not node.nodeName().startswith("StreamingDeduplicate"):
+        node = node.children().last()
+    assert node.child().metrics().apply("shuffleRecordsWritten").value() == 1
+    assert "RocksDBStateStoreProvider" in (harness.commits.parent / "offsets" / "0").read_text()
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, harness):
+    for day in (1, 2, 1):
+        harness.deliver([ticket(created_datetime=at(day))])
+    feeds = []
+
+    def job(feed, folder):
+        feeds.append((feed.folder, feed.files_per_batch))
+        return jobs.follow_hourly_counts(feed, folder)
+
+    path = str(harness.landing)
+    counts = replay_input(path, spark.read.parquet(path), partial(job, folder=str(harness.output)))
+
+    assert feeds == [(path, 1)]
+    assert rows(counts, "violations") == [(1,), (2,)]
