@@ -16,8 +16,8 @@ def profile_groups(
     """Summarise each group of ``keys``.
 
     Spark's ``mode`` holds every distinct value of a group in one buffer. Here each value is a row
-    of its own grouping set instead: counted before the shuffle, spread over tasks by value, and
-    only then reduced to one winner. A hot group therefore costs no more than any other.
+    of its own instead: counted before the shuffle, spread over tasks by value, and only then
+    reduced to one winner. A hot group therefore costs no more than any other.
 
     :param totals: output name to a count or sum over the group's rows.
     :param modes: output name to the column whose most frequent non-null value it takes. The
@@ -26,19 +26,25 @@ def profile_groups(
     """
     distincts = distincts or {}
     tallied = list(dict.fromkeys([*modes.values(), *distincts.values()]))
-    tallies = table.groupingSets([[*keys, column] for column in tallied], *keys, *tallied).agg(
-        # Every set holds every row once, so the totals are taken from just one of them.
-        (F.grouping(tallied[0]) == 0).alias("_counts_for_totals"),
-        F.count("*").alias("_rows"),
-        *[total.alias(name) for name, total in totals.items()],
+    turn, value_of = F.col("_turn"), {column: f"_value_{at}" for at, column in enumerate(tallied)}
+    # A row takes one turn for each tallied column. Only the first carries values for the totals.
+    turns = table.withColumn("_turn", F.explode(F.lit(list(range(len(tallied)))))).select(
+        *keys,
+        turn,
+        *[F.when(turn == at, F.col(name)).alias(value_of[name]) for at, name in enumerate(tallied)],
+        *[F.when(turn == 0, F.col(name)).alias(name) for name in table.columns if name not in keys],
+    )
+    tallies = turns.groupBy(*keys, turn, *value_of.values()).agg(
+        F.count("*").alias("_rows"), *[total.alias(name) for name, total in totals.items()]
     )
 
     def commonest(column: str) -> Column:
-        candidate = F.struct(-F.col("_rows"), F.col(column).alias("value"))
-        return F.min(F.when(F.col(column).isNotNull(), candidate))["value"]
+        value = F.col(value_of[column])
+        candidate = F.struct(-F.col("_rows"), value.alias("value"))
+        return F.min(F.when(value.isNotNull(), candidate))["value"]
 
     return tallies.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("_counts_for_totals"), F.col(name))).alias(name) for name in totals],
+        *[F.sum(F.when(turn == 0, F.col(name))).alias(name) for name in totals],
         *[commonest(column).alias(name) for name, column in modes.items()],
-        *[F.count(column).alias(name) for name, column in distincts.items()],
+        *[F.count(value_of[column]).alias(name) for name, column in distincts.items()],
     )

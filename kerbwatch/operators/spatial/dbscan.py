@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbwatch.operators.spatial import grid, sphere
 from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, BoxPairs, pair_boxes, store_points
 from kerbwatch.operators.spatial.components import connected_components
-from kerbwatch.sources.scratch import materialize
+from kerbwatch.sources.scratch import materialize, release
 
 CORE, BORDER, NOISE = "core", "border", "noise"
 
@@ -74,7 +74,9 @@ def dbscan(
     cores = units.where("core")
     contacts = cores.select(F.col("unit").alias("one"), F.explode("others").alias("other"))
     links = contacts.join(cores, F.col("other") == F.col("unit"), "left_semi")
+    links = materialize(links, "links")
     components = connected_components(links)
+    release(links)
 
     reached = F.when(F.col("core"), F.array("unit")).otherwise(F.col("others"))
     labels = (

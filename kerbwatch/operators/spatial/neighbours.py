@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.concurrency import run_together
-from kerbwatch.operators.spatial import sphere
+from kerbwatch.operators.spatial import blocks, sphere
 from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET, pair_boxes, store_points
 from kerbwatch.operators.spatial.sphere import Bounds
 
 COORDINATES = ["latitude", "longitude"]
 
-# A count must work through every box that a circle cuts, so it pays to divide them sooner.
-COUNT_BUDGET = COMPARISON_BUDGET // 4
+# A task halves a pair of boxes further by itself, so counts take far larger pairs than comparisons.
+COUNT_BUDGET = blocks.POINTS_PER_BLOCK**2
+
+_BOX_A, _BOX_B = ["a_cell", "a_box"], ["b_cell", "b_box"]
 
 
 def weighted_points(rows: DataFrame) -> DataFrame:
@@ -25,20 +27,14 @@ def weighted_points(rows: DataFrame) -> DataFrame:
 def neighbour_totals(points: DataFrame, radius_m: float, budget: int = COUNT_BUDGET) -> DataFrame:
     """Per distinct point, the ``neighbour_points`` in the radius and their ``neighbour_weight``.
 
-    A point is its own neighbour. A box that lies wholly inside a point's circle adds its totals
-    at once, so single points are compared only in the boxes that the circle cuts through.
+    A point is its own neighbour. Boxes that a whole box reaches are summed once for that box.
+    The other pairs are counted block against block, so no row ever stands for a pair of points.
     """
     stored = store_points(points, radius_m)
     boxes = pair_boxes(stored, stored, _settle_enclosed, budget)
-    probes = boxes.probes(boxes.pairs)
-    span = sphere.longest_chord(Bounds.of_point("p"), Bounds.of_box("b"))
-    enclosed = F.col("settled") | (span <= F.col("reach"))
-
-    # Each part is summed before the union, so that the sum is compiled into the comparing loop.
-    point = F.col("p_point").alias("point")
-    from_boxes = probes.where(enclosed).groupBy(point).sum("b_points", "b_weight")
-    from_points = boxes.matches(probes.where(~enclosed)).groupBy(point)
-    parts = from_boxes.union(from_points.agg(F.count("*"), F.sum("q_weight")))
+    enclosed = boxes.pairs.where("settled").groupBy(_BOX_A).sum("b_points", "b_weight")
+    from_boxes = boxes.left.join(enclosed, _BOX_A).select("p_point", *enclosed.columns[2:])
+    parts = from_boxes.union(blocks.totals_in_reach(boxes, boxes.pairs.where("NOT settled")))
     names = ["neighbour_points", "neighbour_weight"]
     totals = parts.toDF("point", *names).groupBy("point").agg(*[F.sum(n).alias(n) for n in names])
     return stored.join(totals, "point").select(*points.columns, *names)
@@ -55,10 +51,7 @@ def nearest_within(
 
     Equal distances go to the smaller key. Both columns are null if no candidate is in reach.
     """
-    spots = candidates.groupBy(COORDINATES).agg(F.min(key).alias(key), F.count("*").alias("weight"))
-    seekers, targets = run_together(
-        points.sparkSession, [partial(store_points, side, radius_m) for side in (points, spots)]
-    )
+    seekers, targets = _store_both(points, candidates, key, radius_m)
     boxes = pair_boxes(seekers, targets, _narrow_to_nearest, budget)
 
     closest = F.min(F.struct(sphere.chord("p", "q").alias("chord"), F.col(f"q_{key}").alias(key)))
@@ -70,6 +63,33 @@ def nearest_within(
     return seekers.join(nearest, "point", "left").select(*points.columns, key, "distance_m")
 
 
+def least_within(points: DataFrame, candidates: DataFrame, key: str, radius_m: float) -> DataFrame:
+    """Per distinct point, the smallest ``key`` of all candidates in the radius, or null."""
+    seekers, targets = _store_both(points, candidates, key, radius_m)
+    boxes = pair_boxes(seekers, targets, _settle_enclosed)
+    offered, least = F.col(f"q_{key}").alias(key), F.min(key).alias(key)
+    per_box = boxes.right.select(*_BOX_B, offered).groupBy(_BOX_B).agg(least)
+    enclosed = boxes.pairs.where("settled").join(per_box, _BOX_B).groupBy(_BOX_A).agg(least)
+    compared = boxes.matches(boxes.probes(boxes.pairs.where("NOT settled")))
+    found = (
+        boxes.left.join(enclosed, _BOX_A)
+        .select("p_point", key)
+        .union(compared.select("p_point", offered).groupBy("p_point").agg(least))
+        .groupBy(F.col("p_point").alias("point"))
+        .agg(least)
+    )
+    return seekers.join(found, "point", "left").select(*points.columns, key)
+
+
+def _store_both(
+    points: DataFrame, candidates: DataFrame, key: str, radius_m: float
+) -> list[DataFrame]:
+    spots = candidates.groupBy(COORDINATES).agg(F.min(key).alias(key), F.count("*").alias("weight"))
+    return run_together(
+        points.sparkSession, [partial(store_points, side, radius_m) for side in (points, spots)]
+    )
+
+
 def _settle_enclosed(pairs: DataFrame, _level: int) -> DataFrame:
     """Settle the pairs in which every point of one box reaches every point of the other."""
     span = sphere.longest_chord(Bounds.of_box("a"), Bounds.of_box("b"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 # Bounds on boxes are widened by this many metres, far more than any floating-point error.
-_SLACK_M = 1e-6
+SLACK_M = 1e-6
 
 
 class Bounds(NamedTuple):
@@ -79,7 +79,7 @@ def _haversine_chord(north_gap: Column, east_gap: Column, scale: Column) -> Colu
 def chord_between(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The chord between two points given in degrees, erring on the long side."""
     scale = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    return _haversine_chord(lat_a - lat_b, lon_a - lon_b, scale) + _SLACK_M
+    return _haversine_chord(lat_a - lat_b, lon_a - lon_b, scale) + SLACK_M
 
 
 def _longitude_gaps(one: Bounds, other: Bounds) -> tuple[Column, Column]:
@@ -93,7 +93,7 @@ def shortest_chord(one: Bounds, other: Bounds) -> Column:
     least, greatest = _longitude_gaps(one, other)
     north_gap = F.greatest(one.south - other.north, other.south - one.north, F.lit(0.0))
     scale = one.narrowest_scale() * other.narrowest_scale()
-    return _haversine_chord(north_gap, F.least(least, 360 - greatest), scale) - _SLACK_M
+    return _haversine_chord(north_gap, F.least(least, 360 - greatest), scale) - SLACK_M
 
 
 def longest_chord(one: Bounds, other: Bounds) -> Column:
@@ -102,4 +102,4 @@ def longest_chord(one: Bounds, other: Bounds) -> Column:
     north_gap = F.greatest(one.north - other.south, other.north - one.south)
     east_gap = F.least(greatest, 360 - least, F.lit(180.0))
     scale = one.widest_scale() * other.widest_scale()
-    return _haversine_chord(north_gap, east_gap, scale) + _SLACK_M
+    return _haversine_chord(north_gap, east_gap, scale) + SLACK_M

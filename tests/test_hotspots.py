@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kerbwatch.operators import clusters, hotspots, maps
-from kerbwatch.queries import places, sql
+from kerbwatch.operators import cleaning, clusters, hotspots, maps
+from kerbwatch.queries import common, places, sql
 from tests import brute_force
 from tests.support import (
     METRES_PER_DEGREE,
@@ -163,3 +163,25 @@ def test_local_density_holds_at_the_edges_of_the_map(spark):
     tickets = raw_table(spark, [ticket(latitude=north, longitude=east) for north, east in spots])
 
     assert_density_within_its_bounds(maps.local_density(tickets), np.array(spots))
+
+
+def test_a_true_sample_has_its_size_and_station_shares_in_any_row_order(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    tickets = common.raw_tickets(spark, folder)
+    tickets.repartition(5).write.parquet(str(tmp_path / "violations.parquet"))
+    eligible = cleaning.at_unnamed_places(cleaning.approved(tickets)).select("police_station")
+
+    sample, reordered = (places.sample_unnamed_rows(spark, f) for f in (folder, str(tmp_path)))
+    found, found_again = (places.sampled_hotspots(spark, f) for f in (folder, str(tmp_path)))
+
+    assert eligible.count() > 3 * sample.count() == 45_000
+    assert rows(sample) == rows(reordered)
+    drawn, overall = (
+        table.toPandas().police_station.value_counts(normalize=True, dropna=False)
+        for table in (sample, eligible)
+    )
+    assert drawn.sub(overall, fill_value=0).abs().max() < 0.02
+    assert rows(found) == rows(found_again)
+    sizes = rows(found.where("top_junction LIKE 'Cluster near %'"), "violation_count")
+    assert min(sizes)[0] >= 10
+    assert sum(size for (size,) in sizes) <= 15_000

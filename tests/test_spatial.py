@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.errors import ConfigurationError
+from kerbwatch.operators.spatial import blocks
 from kerbwatch.operators.spatial.boxes import COMPARISON_BUDGET
 from kerbwatch.operators.spatial.components import connected_components
 from kerbwatch.operators.spatial.dbscan import dbscan
-from kerbwatch.operators.spatial.neighbours import nearest_within, neighbour_totals
+from kerbwatch.operators.spatial.neighbours import least_within, nearest_within, neighbour_totals
 from tests import brute_force
 from tests.support import METRES_PER_DEGREE, distances_m, rows, table
 
 POINTS = "latitude double, longitude double, weight long"
+OFFERS = "latitude double, longitude double, key int"
 
 # The small budget forces boxes to be divided several times over.
 BUDGETS = [COMPARISON_BUDGET, 30]
@@ -120,6 +122,30 @@ def test_neighbour_totals_equal_those_from_all_pairs(spark, budget):
     assert rows(found) == sorted(expected)
 
 
+def test_neighbour_totals_in_a_crowded_patch_that_tasks_must_halve(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "POINTS_PER_BLOCK", 700)
+    random = np.random.default_rng(9)
+    places = (-17.2, 66.5) + random.uniform(-300, 300, (3000, 2)) / METRES_PER_DEGREE
+    weights = random.integers(1, 5, len(places))
+    near = distances_m(places, places) <= 500
+
+    found = neighbour_totals(points_table(spark, places, weights), 500)
+
+    expected = zip(*places.T, weights, near.sum(axis=1), near @ weights, strict=True)
+    assert rows(found) == sorted(expected)
+
+
+def test_the_least_key_in_reach_equals_that_from_all_pairs(spark):
+    (places, weights), spots = scattered(6), scattered(7)[0]
+    offers = table(spark, [(*spot, key) for key, spot in enumerate(spots.tolist())], OFFERS)
+    near = distances_m(places, spots) <= 500
+
+    found = least_within(points_table(spark, places, weights), offers, "key", 500)
+
+    least = [row.argmax() if row.any() else None for row in near]
+    assert rows(found, "latitude", "longitude", "key") == sorted(zip(*places.T, least, strict=True))
+
+
 @pytest.mark.parametrize("budget", BUDGETS)
 def test_nearest_candidate_equals_that_from_all_pairs(spark, budget):
     places, weights = scattered(6)
