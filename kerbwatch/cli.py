@@ -12,14 +12,14 @@ from pyspark.sql import SparkSession
 from kerbwatch.errors import ConfigurationError, KerbwatchError
 from kerbwatch.operators import hotspots, updates
 from kerbwatch.operators.forecast.boosting import BoostingSettings
-from kerbwatch.plans import exports, tracking, upkeep
+from kerbwatch.plans import exports, profiling, refreshing, tracking, upkeep
 from kerbwatch.plans.run import Inputs, Run, Settings, Table
 from kerbwatch.plans.stages import STAGES, run_stages, select_stages
 from kerbwatch.queries.catalog import QUERIES
 from kerbwatch.session import build_session
 from kerbwatch.sources import files
 from kerbwatch.sources.csv_tables import write_csv
-from kerbwatch.sources.tables import TableStore, read_parquet
+from kerbwatch.sources.tables import TableStore, read_geo_cache, read_parquet
 from kerbwatch.streaming import jobs
 from kerbwatch.streaming.feeds import Feed
 
@@ -72,11 +72,20 @@ def merge_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.merge_updates(table, read_parquet(spark, args.input))
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take new exports, updates and lookups into a stored run, and renew its decisions."""
+    if args.start_from:
+        raw, cache = read_parquet(spark, args.start_from), read_geo_cache(spark, args.geo_cache)
+        refreshing.start_run(raw, cache, args.output)
+    tables = [read_parquet(spark, path) if path else None for path in (args.updates, args.lookups)]
+    deliveries = refreshing.Deliveries(args.exports, *tables)
+    refreshing.refresh_run(spark, args.output, deliveries).groupBy("event").count().show()
+
+
 def track(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the hotspots of a run's clean table under ids that last from run to run."""
-    clean = TableStore(spark, args.input).read(Table.CLEAN)
-    members = hotspots.cluster_members(clean)
-    found = hotspots.detect_hotspots(clean, members=members)
+    stored_run = profiling.with_stored_rules(TableStore(spark, args.input))
+    found, members = profiling.find_hotspots(stored_run)
     tracking.track_run(found, members, args.output, args.run_date).groupBy("event").count().show()
 
 
@@ -125,6 +134,13 @@ def build_parser() -> argparse.ArgumentParser:
     merging = command(merge_updates, "updates as Parquet", "folder of the stored raw table")
     merging.add_argument("--start-from", help="raw violations to begin a new table with")
 
+    renewing = command(refresh, None, "folder of the run's editions")
+    renewing.add_argument("--start-from", help="raw violations to begin a new run with")
+    renewing.add_argument("--geo-cache", help="road attributes to begin it with, as Parquet")
+    renewing.add_argument("--exports", help="folder of CSV exports")
+    renewing.add_argument("--updates", help="later versions of tickets, as Parquet")
+    renewing.add_argument("--lookups", help="answers of the map service, as Parquet")
+
     tracker = command(track, "output folder of a run", "folder of the hotspot registry")
     tracker.add_argument("--run-date", required=True, type=datetime.date.fromisoformat)
 

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.numeric import band
-from kerbwatch.operators.junctions import hour_profile, count_thresholds
+from kerbwatch.functions.times import day_name
+from kerbwatch.operators.forecast.panel import SLOT, latest_date
+from kerbwatch.operators.junctions import count_thresholds, hour_profile
+from kerbwatch.operators.ranking import overall
 from kerbwatch.operators.staffing import PREDICTION_COLUMNS, officers_for_hour
 from kerbwatch.sources.scratch import materialize
 
@@ -54,6 +57,45 @@ def forecast_alerts(predictions: DataFrame, thresholds: DataFrame, fallback: int
     return alerts.withColumns({**_response(predicted), "is_fallback": F.lit(is_fallback)})
 
 
+def unusual_hours(panel: DataFrame, quantile: float = 0.9, min_share: float = 0.3) -> DataFrame:
+    """The hours of the week after a stored panel that will likely be high for their junction.
+
+    Empty hours count throughout. The ``alert_threshold`` is a quantile of all of a junction's past
+    hours. An hour is judged by that same hour of the week in the past: its mean, which is the
+    ``expected_violations``, must be above the threshold, and it must have passed the threshold at
+    least twice and in ``min_share`` of the weeks. So one large drive raises no alert, and a quiet
+    week has none at all.
+    """
+    count, days = F.col("violations"), F.col("days")
+    span = overall(panel, F.datediff(F.max("date"), F.min("date")) + 1)
+    panel = panel.withColumns({"days": span, "last_date": latest_date(panel)})
+    empty_hours = panel.groupBy("junction_name").agg(F.lit(0), F.max(days) * 24 - F.count("*"))
+    hours = panel.select("junction_name", count, F.lit(1).alias("hours")).union(empty_hours)
+    threshold = F.percentile(count, quantile, F.col("hours")).alias("alert_threshold")
+    thresholds = hours.groupBy("junction_name").agg(threshold)
+
+    days_back = F.datediff("last_date", "date") % 7
+    coming = {
+        "date": F.date_add("last_date", 7 - days_back),
+        "weeks": F.ceil((days - days_back) / 7),
+    }
+    expected, share = F.col("expected_violations"), F.col("pass_share")
+    return (
+        panel.join(thresholds, "junction_name")
+        .withColumns(coming)
+        .groupBy(*SLOT, "alert_threshold", "weeks")
+        .agg(
+            (F.sum(count) / F.col("weeks")).alias("expected_violations"),
+            F.count_if(count > F.col("alert_threshold")).alias("passes"),
+        )
+        .withColumn("pass_share", F.col("passes") / F.col("weeks"))
+        .where((expected > F.col("alert_threshold")) & (F.col("passes") > 1) & (share >= min_share))
+        .withColumn("day_name", day_name(F.col("date")))
+        .select(*SLOT, "day_name", expected, "alert_threshold", share)
+        .withColumns(_response(expected))
+    )
+
+
 def surge_alerts(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The observed hours whose ``violations`` are above their junction's ``alert_threshold``."""
     observed = F.col("violations")

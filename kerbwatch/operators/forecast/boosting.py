@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.errors import MissingInputError
@@ -13,7 +13,7 @@ from kerbwatch.operators.forecast.features import FEATURES
 from kerbwatch.operators.forecast.panel import SLOT
 from kerbwatch.operators.ranking import top_rows
 from kerbwatch.sources import files
-from kerbwatch.sources.scratch import checkpoint_folder
+from kerbwatch.sources.scratch import checkpoint_folder, scratch_folder
 
 _ROWS_PER_TASK = 100_000
 _MOST_TASKS = 4_000
@@ -23,9 +23,11 @@ _MOST_TASKS = 4_000
 class BoostingSettings:
     """How the trees are grown. The settings are saved with every model.
 
-    :param start_from: the feature that serves as the first estimate, which the trees then
-        correct; None starts from zero. Trees see a feature only through its quantile bins, which
-        cannot tell a few very busy junctions from the rest, so their level is supplied this way.
+    :param trees: the most trees to grow.
+    :param validation_share: the part of the training rows that is held back to tell when more
+        trees no longer help. With 0, all rows are fitted and all trees are grown.
+    :param min_improvement: growth stops at the first tree that lowers the squared error on those
+        rows by less than this share.
     """
 
     trees: int = 800
@@ -36,15 +38,8 @@ class BoostingSettings:
     min_rows_per_leaf: int = 5
     bins: int = 64
     seed: int = 42
-    start_from: str | None = "jh_avg"
-
-    def first_estimate(self) -> Column:
-        """The prediction before any tree."""
-        return F.col(self.start_from) if self.start_from else F.lit(0.0)
-
-
-# Each level of each tree is a Spark job, so interactive runs grow a small ensemble.
-QUICK_BOOSTING = BoostingSettings(trees=10, depth=5)
+    validation_share: float = 0.15
+    min_improvement: float = 1e-4
 
 
 def _vectorised(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -53,24 +48,38 @@ def _vectorised(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Fitted trees with their settings and feature order. There are no trees without data."""
+    """Fitted trees with their settings and feature order. There are no trees without data.
+
+    :param folder: where the model was loaded from, if it was.
+    """
 
     trees: GBTRegressionModel | None
     settings: BoostingSettings
     features: tuple[str, ...] = FEATURES
+    folder: str | None = None
+
+    @property
+    def trees_grown(self) -> int:
+        """How many trees the model has, which early stopping may leave below the most allowed."""
+        return 0 if self.trees is None else self.trees.getNumTrees
 
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings) -> "Forecaster":
         """Minimise the squared error on ``violations`` over stored training rows."""
-        size = train.count()
+        lot = F.xxhash64(F.lit("validation"), *SLOT, F.lit(settings.seed)) / 2.0**64 + 0.5
+        rows = train.withColumn("held_back", lot < settings.validation_share)
+        size, held_back = rows.agg(F.count("*"), F.count_if("held_back")).first()
         if size == 0:
             return cls(None, settings)
+        if settings.validation_share and held_back in (0, size):
+            # Too few rows to spare any, so each serves both purposes.
+            rows = rows.withColumn("held_back", F.explode(F.lit([False, True])))
         # MLlib samples per partition, so rows are laid out by their key for a repeatable model.
         tasks = min(math.ceil(size / _ROWS_PER_TASK), _MOST_TASKS)
-        rows = train.repartition(tasks, *SLOT).sortWithinPartitions(*SLOT)
-        rows = rows.withColumn("label", F.col("violations") - settings.first_estimate())
+        rows = rows.repartition(tasks, *SLOT).sortWithinPartitions(*SLOT)
         checkpoint_folder(train.sparkSession)
         regressor = GBTRegressor(
+            labelCol="violations",
             lossType="squared",
             maxIter=settings.trees,
             maxDepth=settings.depth,
@@ -80,7 +89,10 @@ class Forecaster:
             minInstancesPerNode=settings.min_rows_per_leaf,
             maxBins=settings.bins,
             seed=settings.seed,
+            validationTol=settings.min_improvement,
         )
+        if settings.validation_share:
+            regressor.setValidationIndicatorCol("held_back")
         return cls(regressor.fit(_vectorised(rows, FEATURES)), settings)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -88,7 +100,7 @@ class Forecaster:
         if self.trees is not None:
             self.trees.write().overwrite().save(files.join(folder, "trees"))
         description = {
-            "fitted": self.trees is not None,
+            "trees_grown": self.trees_grown,
             "features": self.features,
             "settings": asdict(self.settings),
         }
@@ -100,16 +112,16 @@ class Forecaster:
         saved = files.read_json(spark, files.join(folder, "model.json"))
         if saved is None:
             raise MissingInputError(f"No forecast model is saved in {folder}; train one first")
-        trees = GBTRegressionModel.load(files.join(folder, "trees")) if saved["fitted"] else None
-        return cls(trees, BoostingSettings(**saved["settings"]), tuple(saved["features"]))
+        trees_folder = files.join(folder, "trees")
+        trees = GBTRegressionModel.load(trees_folder) if saved["trees_grown"] else None
+        return cls(trees, BoostingSettings(**saved["settings"]), tuple(saved["features"]), folder)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the raw ``prediction``, which may be negative, and is null without trees."""
         if self.trees is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        corrected = self.trees.transform(_vectorised(rows, self.features))
-        prediction = self.settings.first_estimate() + F.col("prediction")
-        return corrected.select(*rows.columns, prediction.alias("prediction"))
+        scored = self.trees.transform(_vectorised(rows, self.features))
+        return scored.select(*rows.columns, "prediction")
 
     def predict_counts(self, slots: DataFrame) -> DataFrame:
         """Add whole, non-negative ``predicted_violations``; the hour's mean without trees."""
@@ -118,9 +130,30 @@ class Forecaster:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the error reduction won by the splits, ranked."""
-        shares = [0.0] * len(self.features)
-        if self.trees is not None:
-            shares = self.trees.featureImportances.toArray().tolist()
+        won = self.error_reductions(spark).groupBy("feature").sum("reduction").collect()
+        by_feature, total = dict(won), math.fsum(reduction for _, reduction in won)
+        shares = [by_feature.get(name, 0.0) / (total or 1.0) for name in self.features]
         pairs = F.map_from_arrays(F.lit(list(self.features)), F.lit(shares))
         table = spark.range(1).select(F.explode(pairs).alias("feature", "importance"))
         return top_rows(table, [F.desc("importance"), "feature"], len(self.features))
+
+    def error_reductions(self, spark: SparkSession) -> DataFrame:
+        """For each split, its ``tree``, its ``feature`` and its ``reduction`` of the squared error.
+
+        MLlib's own importances treat all trees alike. But the first tree counts in full, while a
+        later one is fitted to twice the residuals and scaled by the rate r, so that it realises
+        only r(1 - r) of its gain.
+        """
+        if self.trees is None:
+            return spark.createDataFrame([], "tree int, feature string, reduction double")
+        folder = self.folder
+        if folder is None:
+            self.save(spark, folder := scratch_folder(spark, "model"))
+        nodes = spark.read.parquet(files.join(folder, "trees", "data"))
+        node, rate = F.col("nodeData"), self.settings.learning_rate
+        realised = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (1 - rate))
+        return nodes.where(node["leftChild"] >= 0).select(
+            F.col("treeID").alias("tree"),
+            F.lit(list(self.features))[node["split"]["featureIndex"]].alias("feature"),
+            (node["gain"] * node["rawCount"] * realised).alias("reduction"),
+        )

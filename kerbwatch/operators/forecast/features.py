@@ -11,12 +11,12 @@ from kerbwatch.functions.numeric import band, sample_std
 from kerbwatch.operators.forecast.panel import (
     LAG_DAYS,
     SLOT,
+    as_panel,
     daily_lags,
     hourly_panel,
     hours_after,
     latest_date,
 )
-from kerbwatch.operators.junctions import at_busiest_junctions
 from kerbwatch.operators.ranking import number_rows
 from kerbwatch.sources.scratch import materialize
 
@@ -119,17 +119,30 @@ def _with_features(slots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """A stored hourly panel with the stored, numbered profiles of its junctions."""
+    """An hourly panel with the stored, numbered profiles of its junctions.
+
+    :param counts: the stored counts of all tickets that the panel is a part of, in which those
+        without a junction or a time have null keys.
+    """
 
     panel: DataFrame
     profiles: DataFrame
+    counts: DataFrame
 
     @classmethod
     def of(cls, clean: DataFrame, junctions: int | None = 20) -> "History":
-        """History of the given number of busiest junctions, or of all of them with None."""
-        tickets = clean if junctions is None else at_busiest_junctions(clean, clean, junctions)
-        panel = materialize(hourly_panel(tickets), "panel")
-        return cls(panel, _numbered_profiles(panel))
+        """History of the given number of busiest junctions, or of all of them with None.
+
+        The tickets are scanned once.
+        """
+        counts = materialize(clean.groupBy(SLOT).agg(F.count("*").alias("violations")), "counts")
+        panel = as_panel(counts.dropna())
+        if junctions is not None:
+            named = counts.dropna(subset="junction_name")
+            totals = named.groupBy("junction_name").sum("violations")
+            busiest = totals.orderBy(F.desc("sum(violations)"), "junction_name").take(junctions)
+            panel = panel.where(F.col("junction_name").isin([name for name, _ in busiest]))
+        return cls(panel, _numbered_profiles(panel), counts)
 
     def past_features(self) -> DataFrame:
         """Each panel row of a profiled junction, with its count and its features."""
@@ -138,13 +151,17 @@ class History:
         described = _with_features(slots.join(self.profiles, "junction_name"))
         return described.select(*labelled, *FEATURES)
 
-    def future_features(self, last_date: Column, days: int = 7) -> DataFrame:
+    def future_features(
+        self, last_date: Column, days: int = 7, past: DataFrame | None = None
+    ) -> DataFrame:
         """Features of every hour of the days after ``last_date``.
 
         The lags stay those of the junction's latest day, so no forecast feeds on another.
+
+        :param past: the :meth:`past_features`, if they are stored, to take those lags from.
         """
         latest_lags = (
-            daily_lags(self.panel)
+            (daily_lags(self.panel) if past is None else past)
             .groupBy("junction_name")
             .agg(*[F.max_by(name, "date").alias(name) for name in LAG_DAYS])
         )
@@ -175,4 +192,5 @@ def leak_free_features(clean: DataFrame, test_days: int = 7) -> DataFrame:
     panel = materialize(hourly_panel(clean), "panel")
     is_test = F.datediff(latest_date(panel), "date") < test_days
     panel = panel.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
-    return History(panel, _numbered_profiles(panel.where(F.col("split") == TRAIN))).past_features()
+    profiles = _numbered_profiles(panel.where(F.col("split") == TRAIN))
+    return History(panel, profiles, panel).past_features()

@@ -58,18 +58,13 @@ def daily_lags(panel: DataFrame) -> DataFrame:
     return days.withColumns(means).drop("total")
 
 
-def zero_filled(panel: DataFrame, last_days: int | None = None) -> DataFrame:
+def zero_filled(panel: DataFrame) -> DataFrame:
     """Every hour of a stored panel's whole period for every junction, with true calendar lags.
 
     The series is completed and lagged a day to a row, and spread into hours only at the end, so
     the far larger hourly table is never shuffled.
-
-    :param last_days: complete only the end of the period; lags then look no further back either.
     """
-    first, last = F.min("date"), F.max("date")
-    if last_days:
-        first = F.greatest(first, F.date_sub(last, last_days - 1))
-    period = overall(panel, F.sequence(first, last))
+    period = overall(panel, F.sequence(F.min("date"), F.max("date")))
     panel = spread(panel, "junction_name")
     calendar = panel.select("junction_name").distinct().withColumn("period", period)
     days = calendar.select("junction_name", F.explode("period").alias("date")).join(

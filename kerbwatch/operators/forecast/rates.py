@@ -3,26 +3,25 @@
 A model trained only on hours with violations overrates the quiet ones. This Poisson regression
 sees every hour. It starts from a junction's long-run rate and learns how far to trust its hourly
 pattern, weekday pattern and recent trend, each measured strictly before the week to predict.
+
+Every week of the history supplies labels. A week's exposure is what the whole feed delivered in it,
+and trends are measured against the whole feed too. So an outage or a stray date, which empties all
+junctions at once, teaches the model nothing false.
 """
 
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.errors import MissingInputError
 from kerbwatch.functions import times
 from kerbwatch.functions.numeric import clamp
-from kerbwatch.operators.forecast.panel import (
-    SLOT,
-    hours_after,
-    latest_date,
-    totals_by,
-    zero_filled,
-)
+from kerbwatch.operators.forecast.panel import SLOT, hours_after, latest_date, totals_by
 from kerbwatch.operators.ranking import overall
+from kerbwatch.partitioning import spread
 from kerbwatch.sources import files
 from kerbwatch.sources.scratch import materialize
 
@@ -35,62 +34,84 @@ _FEATURE_STEP = 0.25
 # Keeps the exponential finite and above zero whatever the fit.
 _LARGEST_LOG_FACTOR = 30.0
 
+# Weeks are numbered up to 0, which ends on the latest date, so this is the one to forecast.
+_NEXT_WEEK = 1
+_WEEK_HOURS = 7 * 24
+
 
 @dataclass(frozen=True)
 class RateSettings:
-    """How the rate model is fitted and reined in.
-
-    :param training_weeks: the latest weeks, each predicted from all days before it.
-    :param recent_days: the span that the trend sets against the whole history.
-    :param smoothing: evenly spread tickets added to every pattern, to steady the thin ones.
-    :param level_band: how far a week's total may stray from the long-run rate, so that a gap in
-        the feed cannot empty the roster. It holds for each junction with ``major_share`` of all
-        violations, and for the other junctions together.
+    """How the rate model is fitted.
+
+    :param recent_weeks: the span that the trend sets against the whole history.
+    :param smoothing: tickets added to every pattern and trend, to steady the thin ones.
     """
 
-    training_weeks: int = 2
-    recent_days: int = 28
+    recent_weeks: int = 4
     smoothing: float = 12.0
     ridge: float = 1e-4
     iterations: int = 50
-    level_band: tuple[float, float] = (0.6, 1.8)
-    major_share: float = 0.05
 
 
-def _weekly_slots(panel: DataFrame, weeks_back: range, settings: RateSettings) -> DataFrame:
-    """All hours of the given weeks, 0 being next week, with their junction's counts until then."""
-    count = F.col("violations")
-    known = (
-        panel.withColumn("weeks_back", F.explode(F.lit(list(weeks_back))))
-        .withColumn("origin", F.date_sub(latest_date(panel), F.col("weeks_back") * 7))
-        .where(F.col("date") <= F.col("origin"))
-    )
-    is_recent = F.datediff("origin", "date") < settings.recent_days
-    histories = known.groupBy("junction_name", "origin").agg(
-        F.sum(count).alias("total"),
-        F.sum(F.when(is_recent, count).otherwise(0)).alias("recent"),
+def _weekly_histories(panel: DataFrame, settings: RateSettings) -> DataFrame:
+    """Each junction in each week after its first, with the ``counts`` of that week's hours.
+
+    The other figures are running sums over all earlier weeks. The calendar bounds both the rows
+    of a junction's window and the feed's weekly totals, which every junction is given.
+    """
+    week = -F.floor(F.datediff(latest_date(panel), "date") / 7)
+    weeks = panel.withColumn("week", week).groupBy("junction_name", "week")
+    weeks = weeks.agg(
+        F.sum("violations").alias("total"),
         totals_by("hour", 24).alias("by_hour"),
         totals_by("day_num", 7).alias("by_day"),
+        F.map_from_entries(F.collect_list(F.struct(_hour_of_week(), "violations"))).alias("counts"),
     )
-    days = F.datediff("origin", overall(panel, F.min("date"))) + 1
-    rated = histories.withColumns({"days": days, "history_rate": F.col("total") / (days * 24)})
-    return hours_after(rated, F.col("origin"))
+    weeks = materialize(weeks, "weeks")
+    feed = weeks.groupBy("week").agg(F.sum("total").alias("feed"))
+    feed = feed.union(panel.sparkSession.range(1).select(F.lit(_NEXT_WEEK), F.lit(0)))
+    calendar = (
+        weeks.select("junction_name")
+        .distinct()
+        .withColumn("weeks", overall(feed, F.collect_list(F.struct("week", "feed"))))
+        .select("junction_name", F.inline("weeks"))
+    )
+    in_order = Window.partitionBy("junction_name").orderBy("week")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    lately = in_order.rangeBetween(-settings.recent_weeks, -1)
+
+    def summed(name: str, length: int) -> Column:
+        return F.array(*[F.sum(F.col(name)[at]).over(earlier) for at in range(length)])
+
+    histories = calendar.join(weeks, ["junction_name", "week"], "left").withColumns(
+        {
+            "total": F.sum("total").over(earlier),
+            "recent": F.coalesce(F.sum("total").over(lately), F.lit(0)),
+            "feed_total": F.sum("feed").over(earlier),
+            "feed_recent": F.coalesce(F.sum("feed").over(lately), F.lit(0)),
+            "by_hour": summed("by_hour", 24),
+            "by_day": summed("by_day", 7),
+        }
+    )
+    return histories.where(F.col("total") > 0)
+
+
+def _hour_of_week() -> Column:
+    return F.col("day_num") * 24 + F.col("hour")
 
 
 def _features(settings: RateSettings) -> dict[str, Column]:
     """A slot's features. They are coarse on purpose, so that many slots share the same ones."""
     total, added = F.col("total"), settings.smoothing
 
-    def log_ratio(count: Column, even_share: Column | float) -> Column:
-        exact = F.log((count / even_share + added) / (total + added))
-        return F.rint(exact / _FEATURE_STEP) * _FEATURE_STEP
+    def log_ratio(seen: Column, usual: Column) -> Column:
+        return F.rint(F.log((seen + added) / (usual + added)) / _FEATURE_STEP) * _FEATURE_STEP
 
-    recent_share = F.least(settings.recent_days / F.col("days"), F.lit(1.0))
     hour_sin, hour_cos = times.on_circle(F.col("hour"), 24)
     return {
-        "hour_pattern": log_ratio(F.get("by_hour", "hour"), 1 / 24),
-        "weekday_pattern": log_ratio(F.get("by_day", "day_num"), 1 / 7),
-        "trend": log_ratio(F.col("recent"), recent_share),
+        "hour_pattern": log_ratio(F.get("by_hour", "hour") * 24, total),
+        "weekday_pattern": log_ratio(F.get("by_day", "day_num") * 7, total),
+        "trend": log_ratio(F.col("recent"), total / F.col("feed_total") * F.col("feed_recent")),
         "hour_sin": hour_sin,
         "hour_cos": hour_cos,
         "is_peak_hour": times.is_peak(F.col("hour")).cast("double"),
@@ -107,19 +128,24 @@ class RateModel:
 
     @classmethod
     def fit(cls, panel: DataFrame, settings: RateSettings) -> "RateModel":
-        """Learn one model for all junctions of a stored panel.
+        """Learn one model from all junctions and weeks of a stored panel.
 
         Poisson counts add up, so slots with equal features are summed into one example without
         changing the fit. The iterations then run on a table that hardly grows with the data.
         Fitting weighted ratios, not counts with an offset, makes them converge at any scale.
         """
         features = _features(settings)
-        slots = _weekly_slots(panel, range(1, settings.training_weeks + 1), settings)
-        counts = zero_filled(panel, last_days=7 * settings.training_weeks)
-        described = slots.join(counts, SLOT).withColumns(features)
-        exposure = F.sum("history_rate")
-        examples = described.groupBy(*features).agg(
-            (F.sum("violations") / exposure).alias("label"), exposure.alias("exposure")
+        count = F.coalesce(F.try_element_at("counts", _hour_of_week()), F.lit(0))
+        exposure = F.sum(F.col("total") / F.col("feed_total") * F.col("feed") / _WEEK_HOURS)
+        examples = (
+            _weekly_histories(panel, settings)
+            .where(F.col("week") < _NEXT_WEEK)
+            .transform(spread, "junction_name")
+            .withColumn("day_num", F.explode(F.lit(list(range(7)))))
+            .withColumn("hour", F.explode(F.lit(list(range(24)))))
+            .withColumns(features)
+            .groupBy(*features)
+            .agg((F.sum(count) / exposure).alias("label"), exposure.alias("exposure"))
         )
         examples = materialize(examples, "rate-examples")
         if examples.isEmpty():
@@ -146,25 +172,22 @@ class RateModel:
         saved = files.read_json(spark, path)
         if saved is None:
             raise MissingInputError(f"No rate model is saved at {path}; train one first")
-        settings = saved["settings"] | {"level_band": tuple(saved["settings"]["level_band"])}
-        return cls(saved["intercept"], saved["coefficients"], RateSettings(**settings))
+        return cls(saved["intercept"], saved["coefficients"], RateSettings(**saved["settings"]))
 
     def forecast(self, panel: DataFrame) -> DataFrame:
-        """``expected_violations`` for every junction and hour of the week after a stored panel."""
-        features, rate = _features(self.settings), F.col("history_rate")
+        """``expected_violations`` for every junction and hour of the week after a stored panel.
+
+        Beside it stands the ``history_rate``: the junction's mean over all hours of the panel.
+        """
+        features = _features(self.settings)
         terms = (features[name] * weight for name, weight in self.coefficients.items())
         log_factor = sum(terms, F.lit(self.intercept))
         factor = F.exp(clamp(log_factor, -_LARGEST_LOG_FACTOR, _LARGEST_LOG_FACTOR))
-        share = F.col("total") / overall(panel, F.sum("violations"))
-        pool = F.struct(F.when(share >= self.settings.major_share, F.col("junction_name")))
-        slots = _weekly_slots(panel, range(1), self.settings).select(
-            *SLOT, rate, (rate * factor).alias("estimate"), pool.alias("pool")
+        days = overall(panel, F.datediff(F.max("date"), F.min("date")) + 1)
+        histories = (
+            _weekly_histories(panel, self.settings)
+            .where(F.col("week") == _NEXT_WEEK)
+            .withColumn("history_rate", F.col("total") / (days * 24))
         )
-        slots = materialize(slots, "rate-estimates")
-
-        level = F.sum("estimate") / F.sum(rate)
-        rein = clamp(level, *self.settings.level_band) / level
-        # There are at most 1 / major_share pools, and one more for the rest.
-        pools = F.broadcast(slots.groupBy("pool").agg(rein.alias("rein")))
-        expected = (F.col("estimate") * F.col("rein")).alias("expected_violations")
-        return slots.join(pools, "pool").select(*SLOT, rate, expected)
+        expected = (F.col("history_rate") * factor).alias("expected_violations")
+        return hours_after(histories, latest_date(panel)).select(*SLOT, "history_rate", expected)

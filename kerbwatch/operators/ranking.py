@@ -12,6 +12,7 @@ Ordering = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
+_RANKS_PER_BLOCK = 100_000
 
 
 def overall(table: DataFrame, aggregate: Column) -> Column:
@@ -59,6 +60,19 @@ def rank_rows(table: DataFrame, order: Ordering, name: str = "rank") -> DataFram
     return number_rows(table, order, name).withColumn(name, F.col(name).cast("int"))
 
 
+def running_total(table: DataFrame, rank: str, value: str, name: str) -> DataFrame:
+    """Sum ``value`` over a stored table from its first ``rank`` through each row's own.
+
+    Blocks of ranks are summed apart, and only one total per block passes through a single task.
+    """
+    blocked = table.withColumn("_block", F.floor(F.col(rank) / _RANKS_PER_BLOCK))
+    before = F.sum(F.sum(value)).over(Window.orderBy("_block")) - F.sum(value)
+    offsets = blocked.groupBy("_block").agg(before.alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(rank))
+    summed = blocked.join(offsets, "_block").withColumn(name, F.col("_before") + within)
+    return summed.drop("_block", "_before")
+
+
 def number_per_month(table: DataFrame, order: Ordering, name: str, start: int = 1) -> DataFrame:
     """Number the rows of each ``month_start`` apart, however many a month has.
 

@@ -60,7 +60,9 @@ def footprints(hotspots: DataFrame, members: DataFrame) -> DataFrame:
     return clusters.union(junctions)
 
 
-def carry_identities(hotspots: DataFrame, covered: DataFrame, earlier: Registry) -> Registry:
+def carry_identities(
+    hotspots: DataFrame, covered: DataFrame, earlier: Registry, first_id: int = 1
+) -> Registry:
     """Give this run's hotspots their lasting ids, and say what became of the last run's.
 
     A hotspot has ``continued`` or ``returned`` if it inherits an id. With a fresh id it is
@@ -68,6 +70,7 @@ def carry_identities(hotspots: DataFrame, covered: DataFrame, earlier: Registry)
     has ``merged`` into its ``related_id``, or has ``faded``. Ids that stay away have no event.
 
     :param covered: the hotspots' :func:`footprints`.
+    :param first_id: where an empty registry starts numbering, in the order of ``cluster_id``.
     """
     covered = materialize(covered.join(earlier.ground, _PLACE, "left"), "footprints")
     overlaps = (
@@ -75,7 +78,7 @@ def carry_identities(hotspots: DataFrame, covered: DataFrame, earlier: Registry)
         .groupBy("cluster_id", "hotspot_id")
         .agg(F.sum("rows").alias("rows"))
     )
-    current = _assign_ids(hotspots, overlaps, earlier)
+    current = _assign_ids(hotspots, overlaps, earlier, first_id)
     owners = current.select("cluster_id", F.col("hotspot_id").alias("owner"))
 
     def main_owner(shares: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,7 +100,9 @@ def _with_most_rows(column: str) -> Column:
     return F.min(F.struct(-F.col("rows"), column))[column].alias(column)
 
 
-def _assign_ids(hotspots: DataFrame, overlaps: DataFrame, earlier: Registry) -> DataFrame:
+def _assign_ids(
+    hotspots: DataFrame, overlaps: DataFrame, earlier: Registry, first_id: int
+) -> DataFrame:
     """Ranked hotspots with an inherited or fresh ``hotspot_id``, and any ``parent`` they left."""
     claims = overlaps.groupBy("cluster_id").agg(
         _with_most_rows("hotspot_id"), F.max("rows").alias("rows")
@@ -108,7 +113,7 @@ def _assign_ids(hotspots: DataFrame, overlaps: DataFrame, earlier: Registry) ->
 
     inherits = F.col("cluster_id").eqNullSafe(F.col("heir"))
     fresh_first = number_rows(claiming, [inherits, "cluster_id"], "serial")
-    last_id = overall(earlier.identities, F.coalesce(F.max("hotspot_id"), F.lit(0)))
+    last_id = overall(earlier.identities, F.coalesce(F.max("hotspot_id"), F.lit(first_id - 1)))
     claimed = F.col("hotspot_id")
     assigned = {
         "hotspot_id": F.when(inherits, claimed).otherwise(last_id + F.col("serial")),

@@ -21,13 +21,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Training:
-    """A model as loaded back from storage, the history it learned from, and all rows scored."""
+    """A model as loaded back from storage, with the history and feature rows it learned from."""
 
     model: Forecaster
     history: features.History
-    scored: DataFrame
+    rows: DataFrame
     seconds: float
 
+    @property
+    def scored(self) -> DataFrame:
+        """The rows of both splits with the model's raw ``prediction``."""
+        return self.model.score(self.rows)
+
 
 def train(run: Run) -> Training:
     """Fit the forecaster on a random four fifths of the hourly rows, and save it."""
@@ -38,7 +43,8 @@ def train(run: Run) -> Training:
     train_rows = rows.where(F.col("split") == features.TRAIN)
     Forecaster.fit(train_rows, run.settings.boosting).save(run.spark, folder)
     model = Forecaster.load(run.spark, folder)
-    return Training(model, history, model.score(rows), time.monotonic() - started)
+    log.info("Grew %d of at most %d trees", model.trees_grown, model.settings.trees)
+    return Training(model, history, rows, time.monotonic() - started)
 
 
 def store_metrics(run: Run, training: Training) -> DataFrame:
@@ -51,6 +57,7 @@ def store_metrics(run: Run, training: Training) -> DataFrame:
         "n_features": scores.pop("n_features"),
         "features": training.model.features,
         "settings": asdict(training.model.settings),
+        "trees_grown": training.model.trees_grown,
         "rows": sizes,
         "scores": scores,
         "training_seconds": round(training.seconds, 1),
@@ -72,8 +79,8 @@ def store_importance(run: Run, training: Training) -> DataFrame:
 
 def store_predictions(run: Run, training: Training) -> DataFrame:
     """Store next week's hourly predictions with the features they were made from."""
-    last_date = run.settings.last_known_date(run.store.read(Table.CLEAN))
-    slots = training.history.future_features(last_date)
+    last_date = run.settings.last_known_date(training.history.counts)
+    slots = training.history.future_features(last_date, past=training.rows)
     return run.store.write(Table.PREDICTIONS, training.model.predict_counts(slots))
 
 

@@ -4,6 +4,7 @@ Each step reads stored tables, stores one table, and returns it as stored.
 """
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from kerbwatch.errors import MissingInputError
 from kerbwatch.operators import cleaning, hotspots, junctions, roads, stations
 from kerbwatch.operators.ranking import overall
 from kerbwatch.plans.exports import ingest_exports
-from kerbwatch.plans.run import Run, Table
+from kerbwatch.plans.run import Run, Settings, Table
 from kerbwatch.plans.upkeep import cache_table, violation_table
 from kerbwatch.sources.geo_json import read_cache_files
-from kerbwatch.sources.tables import read_geo_cache, read_parquet
+from kerbwatch.sources.tables import TableStore, read_geo_cache, read_parquet
 
 log = logging.getLogger(__name__)
 
+_RULES_DOCUMENT = "hotspot_rules.json"
+
 
 def read_raw(run: Run) -> DataFrame:
     """The run's raw tickets. CSV exports are ingested first, which sets their bad parts aside."""
@@ -64,16 +67,31 @@ def clean_and_report(run: Run) -> DataFrame:
     return clean
 
 
-def store_hotspots(run: Run) -> DataFrame:
-    """Store named junctions and density clusters, riskiest first."""
+def find_hotspots(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The hotspots of the stored clean table by the run's rules, and their clusters' tickets."""
     clean, rules = run.store.read(Table.CLEAN), run.settings.hotspots
     tickets = clean
     if run.settings.cluster_sample:
         sample = hotspots.sample_unnamed(clean, run.settings.cluster_sample)
         tickets = run.store.write("unnamed_sample", sample)
     members = hotspots.cluster_members(tickets, rules)
-    found = hotspots.detect_hotspots(clean, rules, members).select(hotspots.HOTSPOT_COLUMNS)
-    return run.store.write(Table.HOTSPOTS, found, hotspots.by_risk())
+    return hotspots.detect_hotspots(clean, rules, members), members
+
+
+def store_hotspots(run: Run, found: DataFrame | None = None) -> DataFrame:
+    """Store named junctions and density clusters, riskiest first, and the rules that made them."""
+    found = find_hotspots(run)[0] if found is None else found
+    rules = {"rules": asdict(run.settings.hotspots), "sample": run.settings.cluster_sample}
+    run.store.write_document(_RULES_DOCUMENT, rules)
+    shown = found.select(hotspots.HOTSPOT_COLUMNS)
+    return run.store.write(Table.HOTSPOTS, shown, hotspots.by_risk())
+
+
+def with_stored_rules(store: TableStore) -> Run:
+    """A run over a store, set to find the very hotspots that were last stored there."""
+    saved = store.read_document(_RULES_DOCUMENT) or {"rules": {}, "sample": None}
+    rules = hotspots.HotspotRules(**saved["rules"])
+    return Run(store, settings=Settings(hotspots=rules, cluster_sample=saved["sample"]))
 
 
 def store_coverage(run: Run) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import cleaning, roads
-from kerbwatch.operators.forecast.boosting import QUICK_BOOSTING
+from kerbwatch.operators.forecast.boosting import BoostingSettings
 from kerbwatch.plans import profiling, upkeep
 from kerbwatch.plans.run import Inputs, Run, Settings
 from kerbwatch.plans.stages import Step
 from kerbwatch.sources.keyed import KeyedTable
-from kerbwatch.sources.scratch import materialize, scratch_folder
+from kerbwatch.sources.landing import unpack_exports
+from kerbwatch.sources.scratch import materialize, releasing_tables, scratch_folder
 from kerbwatch.sources.tables import TableStore, input_path, read_geo_cache, read_input
 
 # The columns of the clean table that the time series need, and those that the hotspots need.
@@ -46,17 +47,28 @@ def stored_tickets(spark: SparkSession, data_dir: str, columns: tuple[str, ...])
     return materialize(clean_tickets(spark, data_dir).select(*columns), "clean")
 
 
+def landed_exports(spark: SparkSession, data_dir: str) -> str:
+    """A new landing folder with the folder's received exports as CSV files."""
+    folder = scratch_folder(spark, "landing")
+    unpack_exports(read_input(spark, data_dir, "export_files"), folder)
+    return folder
+
+
 def open_store(spark: SparkSession, output_dir: str | None) -> TableStore:
     """The given output folder, or a new one in scratch space."""
     return TableStore(spark, output_dir or scratch_folder(spark, "output"))
 
 
 def open_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None, columns: tuple[str, ...] = ("*",)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    columns: tuple[str, ...] = ("*",),
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> Run:
-    """A run over a data folder, with the quick model, that has stored nothing yet."""
+    """A run over a data folder that has stored nothing yet."""
     inputs = Inputs(input_path(data_dir, "violations"), input_path(data_dir, "geo_cache"))
-    settings = Settings(clean_columns=columns, boosting=QUICK_BOOSTING)
+    settings = Settings(clean_columns=columns, boosting=boosting)
     return Run(open_store(spark, output_dir), inputs, settings)
 
 
@@ -66,12 +78,14 @@ def run_after(
     output_dir: str | None,
     columns: tuple[str, ...],
     *steps: Step,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> Run:
     """A run that has stored the given columns of the clean table and then taken the given steps."""
-    run = open_run(spark, data_dir, output_dir, columns)
-    profiling.store_clean(run, profiling.read_raw(run))
-    for step in steps:
-        step(run)
+    run = open_run(spark, data_dir, output_dir, columns, boosting)
+    with releasing_tables():
+        profiling.store_clean(run, profiling.read_raw(run))
+        for step in steps:
+            step(run)
     return run
 
 

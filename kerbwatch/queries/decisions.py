@@ -2,28 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.operators import alerts, congestion, hotspots, junctions, relief, roads
-from kerbwatch.operators.forecast import panel, seasonal
-from kerbwatch.plans import deciding, forecasting, profiling
+from kerbwatch.operators import alerts, backtests, congestion, hotspots, relief, roads
+from kerbwatch.operators.forecast import panel
+from kerbwatch.operators.forecast.boosting import BoostingSettings
+from kerbwatch.plans import deciding, forecasting, profiling, refreshing
 from kerbwatch.plans.run import Run, Table
 from kerbwatch.plans.stages import Step, in_turn, side_by_side
 from kerbwatch.queries.common import (
     SCORING_COLUMNS,
     SERIES_COLUMNS,
+    clean_tickets,
+    landed_exports,
+    open_store,
+    raw_tickets,
     road_cache,
     run_after,
     stored_tickets,
 )
 from kerbwatch.sources.scratch import materialize
+from kerbwatch.sources.tables import read_input
 
 
 def _after_congestion(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *meanwhile: Step
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    *meanwhile: Step,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> Run:
     scoring = in_turn(profiling.store_hotspots, profiling.store_enriched, deciding.store_congestion)
-    return run_after(
-        spark, data_dir, output_dir, SCORING_COLUMNS, side_by_side(scoring, *meanwhile)
-    )
+    steps = side_by_side(scoring, *meanwhile)
+    return run_after(spark, data_dir, output_dir, SCORING_COLUMNS, steps, boosting=boosting)
 
 
 def congestion_impact(
@@ -47,9 +56,15 @@ def cluster_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.cluster_member_scores(clean, members, enriched)
 
 
-def priority_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def priority_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
     """Hotspots ranked on density, congestion and the model's forecast, each with an action."""
-    run = _after_congestion(spark, data_dir, output_dir, forecasting.train_and_predict)
+    predict = forecasting.train_and_predict
+    run = _after_congestion(spark, data_dir, output_dir, predict, boosting=boosting)
     return deciding.store_priority(run)
 
 
@@ -95,10 +110,14 @@ def enforcement_mode(
 
 
 def predictive_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Graded alerts for the hours in which the model expects a junction to pass its threshold."""
-    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.train_and_predict)
+    predict = forecasting.train_and_predict
+    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, predict, boosting=boosting)
     return deciding.store_alerts(run)
 
 
@@ -111,11 +130,9 @@ def seasonal_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def unusual_hour_alerts(spark: SparkSession, data_dir: str, quantile: float = 0.9) -> DataFrame:
-    """Next week's hours that are forecast to top nine in ten of their junction's past hours."""
-    clean = stored_tickets(spark, data_dir, SERIES_COLUMNS)
-    counts = materialize(panel.hourly_panel(clean), "panel")
-    forecast = seasonal.seasonal_forecast(counts, panel.latest_date(clean))
-    return alerts.forecast_alerts(forecast, junctions.count_thresholds(counts, quantile))
+    """Next week's hours that, week after week, top nine in ten of their junction's past hours."""
+    counts = materialize(panel.hourly_panel(clean_tickets(spark, data_dir)), "panel")
+    return alerts.unusual_hours(counts, quantile)
 
 
 def decisions_with_missing_inputs(
@@ -138,3 +155,28 @@ def decisions_with_missing_inputs(
         "epi",
         "rank",
     )
+
+
+def refresh_decisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What new exports, ticket updates and map lookups change at each hotspot of a stored run."""
+    folder = open_store(spark, output_dir).path("editions")
+    refreshing.start_run(raw_tickets(spark, data_dir), road_cache(spark, data_dir), folder)
+    deliveries = refreshing.Deliveries(
+        exports=landed_exports(spark, data_dir),
+        updates=read_input(spark, data_dir, "violation_updates"),
+        lookups=read_input(spark, data_dir, "geo_lookups"),
+    )
+    return refreshing.refresh_run(spark, folder, deliveries)
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a held-out week the leading priorities cover, against ranking by volume."""
+    clean = stored_tickets(spark, data_dir, SCORING_COLUMNS)
+    return backtests.ranking_backtest(clean, road_cache(spark, data_dir))
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last week's alerts against what happened: hits, misses and officers sent in vain."""
+    return backtests.alert_outcomes(stored_tickets(spark, data_dir, SERIES_COLUMNS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import hotspots, staffing
 from kerbwatch.operators.forecast import features, panel, seasonal
-from kerbwatch.operators.forecast.boosting import QUICK_BOOSTING
+from kerbwatch.operators.forecast.boosting import BoostingSettings
 from kerbwatch.operators.forecast.rates import RateSettings
 from kerbwatch.plans import forecasting, upkeep
 from kerbwatch.plans.run import Run
@@ -33,9 +33,9 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(
-    spark: SparkSession, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, boosting: BoostingSettings
 ) -> tuple[Run, forecasting.Training]:
-    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS)
+    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, boosting=boosting)
     return run, forecasting.train(run)
 
 
@@ -73,8 +73,8 @@ def features_all_junctions(
 
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's hours at the twenty busiest junctions, with the features to score them by."""
-    clean = stored_tickets(spark, data_dir, SERIES_COLUMNS)
-    return features.History.of(clean).future_features(panel.latest_date(clean))
+    history = features.History.of(clean_tickets(spark, data_dir))
+    return history.future_features(panel.latest_date(history.counts))
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,56 +86,78 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forecaster(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit and save the boosted-tree model, and return its raw score for every hourly row."""
-    _, training = _trained(spark, data_dir, output_dir)
+    _, training = _trained(spark, data_dir, output_dir, boosting)
     return training.scored.select(*panel.SLOT, "violations", "split", "prediction")
 
 
 def forecast_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The model's errors on its train and test rows, also published as a JSON document."""
-    return forecasting.store_metrics(*_trained(spark, data_dir, output_dir))
+    return forecasting.store_metrics(*_trained(spark, data_dir, output_dir, boosting))
 
 
 def baseline_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The model's test error beside those of two simple averages."""
-    return forecasting.store_baselines(*_trained(spark, data_dir, output_dir))
+    return forecasting.store_baselines(*_trained(spark, data_dir, output_dir, boosting))
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The 23 features, ranked by how much the model's trees rely on them."""
-    return forecasting.store_importance(*_trained(spark, data_dir, output_dir))
+    return forecasting.store_importance(*_trained(spark, data_dir, output_dir, boosting))
 
 
 def forecast_next_week(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The model's predicted violations for each hour of next week at the busiest junctions."""
-    predictions = forecasting.store_predictions(*_trained(spark, data_dir, output_dir))
+    predictions = forecasting.store_predictions(*_trained(spark, data_dir, output_dir, boosting))
     return predictions.select(*panel.SLOT, "day_name", "jh_avg", "predicted_violations")
 
 
 def deployment_schedule(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Officers for each hour of next week at the five busiest junctions."""
-    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, forecasting.train_and_predict)
+    predict = forecasting.train_and_predict
+    run = run_after(spark, data_dir, output_dir, SERIES_COLUMNS, predict, boosting=boosting)
     return forecasting.store_schedule(run)
 
 
 def holdout_forecaster(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The last week of every junction, scored by a model that has seen nothing of it."""
     clean, store = clean_tickets(spark, data_dir), open_store(spark, output_dir)
-    return forecasting.score_held_out_week(clean, store, QUICK_BOOSTING)
+    return forecasting.score_held_out_week(clean, store, boosting)
 
 
 def forecast_all_junctions(

@@ -5,24 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch import schemas
 from kerbwatch.operators import updates
 from kerbwatch.plans import exports, profiling, upkeep
-from kerbwatch.queries.common import clean_tickets, open_run, open_store, raw_tickets, seeded_cache
+from kerbwatch.queries.common import (
+    clean_tickets,
+    landed_exports,
+    open_run,
+    open_store,
+    raw_tickets,
+    seeded_cache,
+)
 from kerbwatch.sources import csv_tables, landing
 from kerbwatch.sources.geo_json import write_cache_files
 from kerbwatch.sources.scratch import scratch_folder
 from kerbwatch.sources.tables import read_input
 
 
-def _landed_exports(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "landing")
-    landing.unpack_exports(read_input(spark, data_dir, "export_files"), folder)
-    return folder
-
-
 def ingest_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The well-formed records of all CSV exports as one typed table; the rest is quarantined."""
-    raw = exports.ingest_exports(_landed_exports(spark, data_dir), open_store(spark, output_dir))
+    raw = exports.ingest_exports(landed_exports(spark, data_dir), open_store(spark, output_dir))
     return raw.drop("source_file")
 
 
@@ -30,7 +31,7 @@ def clean_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean all CSV exports into the stored clean table, and account for every file."""
-    ledger = exports.clean_exports(_landed_exports(spark, data_dir), open_store(spark, output_dir))
+    ledger = exports.clean_exports(landed_exports(spark, data_dir), open_store(spark, output_dir))
     return ledger.drop("source_file")
 
 

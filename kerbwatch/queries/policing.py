@@ -1,11 +1,14 @@
 """How stations perform and how junctions behave."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.operators import junctions, stations
+from kerbwatch.operators import hotspots, junctions, patrols, stations
 from kerbwatch.plans import profiling
 from kerbwatch.plans.run import Table
 from kerbwatch.queries.common import (
+    PLACE_COLUMNS,
     SERIES_COLUMNS,
     approved_tickets,
     clean_tickets,
@@ -84,3 +87,18 @@ def junction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_time_peaks(spark: SparkSession, data_dir: str, zone: str = "+05:30") -> DataFrame:
     """Each junction's peak times on the local clock, beside those in UTC."""
     return junctions.local_time_peaks(clean_tickets(spark, data_dir), zone)
+
+
+def patrol_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    longest_pause: datetime.timedelta = patrols.LONGEST_PAUSE,
+) -> DataFrame:
+    """Each hotspot's patrol visits, rebuilt from tickets, and the violations found per visit."""
+    clean = stored_tickets(spark, data_dir, (*PLACE_COLUMNS, "created_by_id", "created_datetime"))
+    members = hotspots.cluster_members(clean)
+    found = hotspots.detect_hotspots(clean, members=members)
+    visits = patrols.patrol_visits(patrols.hotspot_tickets(clean, members, found), longest_pause)
+    stored = open_store(spark, output_dir).write("patrol_visits", visits)
+    return patrols.patrol_coverage(found, stored)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import hotspots, overview
+from kerbwatch.operators.forecast.boosting import BoostingSettings
 from kerbwatch.plans import recovery
 from kerbwatch.plans.run import DASHBOARD_DOCUMENT, Run, Table
 from kerbwatch.plans.stages import STAGES, Stage, run_stages
@@ -31,9 +32,14 @@ def _stored_tables(run: Run, stages: Sequence[Stage], outcomes: dict[str, str])
     return reduce(DataFrame.union, counts)
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
     """Run every stage and list the stored tables with the sizes that the data alone decides."""
-    run = open_run(spark, data_dir, output_dir)
+    run = open_run(spark, data_dir, output_dir, boosting=boosting)
     size = F.when(F.col("table_name") != Table.ALERTS.value, F.col("row_count"))
     tables = _stored_tables(run, STAGES, run_stages(run))
     return tables.select("table_name", "stage", size.alias("row_count"))
@@ -49,10 +55,13 @@ def resume_stopped_run(
 
 
 def dashboard_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Write the dashboard document and list its sections with the sizes the data alone decides."""
-    run = open_run(spark, data_dir, output_dir)
+    run = open_run(spark, data_dir, output_dir, boosting=boosting)
     run_stages(run)
     sections = count_entries(spark, run.store.path(DASHBOARD_DOCUMENT))
     follows_model = F.col("section").isin("predictive_alerts", "deployment_schedule")

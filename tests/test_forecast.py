@@ -5,12 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
 from kerbwatch.errors import MissingInputError
+from kerbwatch.operators import alerts
 from kerbwatch.operators.forecast import evaluation, features, panel
-from kerbwatch.operators.forecast.boosting import QUICK_BOOSTING, Forecaster
+from kerbwatch.operators.forecast.boosting import BoostingSettings, Forecaster
 from kerbwatch.operators.forecast.rates import RateModel, RateSettings
 from kerbwatch.plans import forecasting
 from kerbwatch.plans.run import METRICS_DOCUMENT
@@ -36,6 +38,18 @@ def series(totals: dict[int, int], **fields) -> list[dict]:
     return [ticket(created_datetime=at(d), **fields) for d, n in totals.items() for _ in range(n)]
 
 
+def counts_on(spark, totals: dict[datetime.date, int]):
+    slots = [("a", day, 9, day.weekday(), day.month, count) for day, count in totals.items()]
+    return table(spark, slots, schemas.HOURLY_PANEL)
+
+
+def keeps_its_level(forecast) -> bool:
+    """Whether the whole and each major junction lie between half and twice their past rate."""
+    sums = forecast.groupby("junction_name")[["expected_violations", "history_rate"]].sum()
+    major = sums[sums.history_rate >= 0.05 * sums.history_rate.sum()]
+    return all(0.5 < expected / past < 2 for expected, past in [*major.values, sums.sum()])
+
+
 def mean_errors(scored, *columns):
     return scored.agg(*[F.avg(F.abs(F.col("violations") - F.col(c))) for c in columns]).first()
 
@@ -80,13 +94,14 @@ def test_error_figures_by_hand(spark):
     assert rows(only_zero, "r2", "mape") == [(None, 0.0)]
 
 
-def test_the_model_beats_the_junction_mean_in_both_splits(trained):
+def test_the_model_beats_the_junction_mean_and_the_hourly_mean_in_both_splits(trained):
     _, training = trained
 
     for split in (features.TRAIN, features.TEST):
         own = training.scored.where(F.col("split") == split)
-        model, baseline = mean_errors(own, "prediction", "junction_avg")
-        assert model < 0.75 * baseline
+        model, junction_mean, hour_mean = mean_errors(own, "prediction", "junction_avg", "jh_avg")
+        assert model < 0.75 * junction_mean
+        assert model < 0.96 * hour_mean
 
 
 def test_metrics_baselines_and_their_document_agree_with_the_scores(trained):
@@ -109,7 +124,8 @@ def test_metrics_baselines_and_their_document_agree_with_the_scores(trained):
     assert [baselines[name] for name in evaluation.METHODS] == pytest.approx(unrounded, abs=0.0051)
     document = run.store.read_document(METRICS_DOCUMENT)
     assert document["scores"]["test_mae"] == metrics.test_mae
-    assert document["settings"]["trees"] == QUICK_BOOSTING.trees
+    assert document["settings"]["trees"] == 800
+    assert document["trees_grown"] == training.model.trees.getNumTrees
     assert document["features"] == list(features.FEATURES)
 
 
@@ -124,6 +140,33 @@ def test_importances_are_ranked_shares(trained):
     assert sum(shares) == pytest.approx(1)
 
 
+def test_the_feature_that_drives_a_made_up_series_ranks_first_with_its_share(spark, trained):
+    # The two flags are nearly independent, so their shares follow from the variance that each adds.
+    series = 20 * F.col("is_weekend") + 5 * (F.col("month") == 1).cast("int")
+    examples = trained[1].rows.withColumn("violations", series)
+    share = examples.agg(F.var_pop(20 * F.col("is_weekend")) / F.var_pop(series)).first()[0]
+    twins = dict.fromkeys(["day_num", "day_sin"], F.lit(0))
+
+    model = Forecaster.fit(examples.withColumns(twins), BoostingSettings(feature_share=1.0))
+
+    first = model.importances(spark).where("rank = 1").first()
+    assert (first.feature, first.importance) == ("is_weekend", pytest.approx(share, abs=0.02))
+
+
+def test_each_tree_is_credited_with_its_measured_drop_in_training_error(spark, trained):
+    examples = trained[1].rows
+    settings = BoostingSettings(trees=4, depth=3, row_share=1.0, validation_share=0.0)
+
+    model = Forecaster.fit(examples, settings)
+
+    vectors = VectorAssembler(inputCols=list(features.FEATURES), outputCol="features")
+    errors = model.trees.evaluateEachIteration(vectors.transform(examples), "squared")
+    variance, size = examples.agg(F.var_pop("violations"), F.count("*")).first()
+    credited = dict(rows(model.error_reductions(spark).groupBy("tree").sum("reduction")))
+    assert model.trees_grown == 4
+    assert list(credited.values()) == pytest.approx(-np.diff([variance, *errors]) * size, rel=1e-6)
+
+
 def test_predictions_are_whole_counts_on_the_scale_of_the_hourly_means(trained):
     predictions = forecasting.store_predictions(*trained).toPandas()
 
@@ -134,7 +177,7 @@ def test_predictions_are_whole_counts_on_the_scale_of_the_hourly_means(trained):
 
 def test_the_same_rows_in_another_order_give_the_same_model(trained):
     examples = trained[1].scored.drop("prediction")
-    settings = replace(QUICK_BOOSTING, trees=3)
+    settings = BoostingSettings(trees=3, depth=5)
 
     one, other = (Forecaster.fit(examples.repartition(n), settings) for n in (1, 5))
 
@@ -146,7 +189,7 @@ def test_without_training_rows_the_hourly_mean_stands_in(spark, tmp_path):
     with pytest.raises(MissingInputError, match="train"):
         Forecaster.load(spark, str(tmp_path))
 
-    Forecaster.fit(slots.limit(0), QUICK_BOOSTING).save(spark, str(tmp_path))
+    Forecaster.fit(slots.limit(0), BoostingSettings()).save(spark, str(tmp_path))
     model = Forecaster.load(spark, str(tmp_path))
 
     assert model.score(slots).first().prediction is None
@@ -161,7 +204,7 @@ def test_the_model_holds_up_on_a_week_it_never_saw(spark, largest_dir, tmp_path)
 
     assert scored.count() >= 1000
     assert model < junction_mean
-    assert model <= 1.1 * hour_mean
+    assert model < hour_mean
     reported = TableStore(spark, tmp_path).read_document("holdout_errors.json")
     assert reported["prediction"]["mae"] == pytest.approx(model)
 
@@ -203,17 +246,67 @@ def test_expected_violations_cover_every_junction_at_its_level(spark, data_dir):
     np.testing.assert_allclose(forecast.history_rate, forecast.junction_name.map(rates))
     assert np.isfinite(forecast.expected_violations).all()
     assert forecast.expected_violations.min() >= 0
-    assert 0.5 < forecast.expected_violations.sum() / forecast.history_rate.sum() < 2
+    assert keeps_its_level(forecast)
+
+
+@pytest.mark.parametrize("intercept", [-1.0, 1.0])
+def test_a_broken_rate_model_does_not_keep_its_level(spark, data_dir, intercept):
+    counts = materialize(panel.hourly_panel(common.clean_tickets(spark, data_dir)), "panel")
+
+    assert not keeps_its_level(RateModel(intercept, {}, RateSettings()).forecast(counts).toPandas())
+
+
+def test_stray_dates_and_an_outage_leave_the_rate_model_at_its_level(spark, data_dir):
+    counts = panel.hourly_panel(common.clean_tickets(spark, data_dir))
+    strays = [datetime.date(2019, 5, 5), datetime.date(2026, 5, 5)]
+    odd = counts.where("month(date) <> 2").union(counts_on(spark, dict.fromkeys(strays, 1)))
+    odd = materialize(odd, "panel")
+
+    assert keeps_its_level(RateModel.fit(odd, RateSettings()).forecast(odd).toPandas())
+
+
+def test_the_rate_model_learns_from_its_earliest_weeks_too(spark):
+    # The second and third weeks swap their weekdays, which no later week can see in its history.
+    def fitted(shift: int) -> RateModel:
+        days = [0, 1, 8 + shift, 16 - shift, *range(21, 70)]
+        dates = [datetime.date(2025, 1, 6) + datetime.timedelta(day) for day in days]
+        return RateModel.fit(counts_on(spark, dict.fromkeys(dates, 50)), RateSettings())
+
+    assert fitted(0).coefficients != pytest.approx(fitted(1).coefficients, abs=1e-3)
 
 
 @pytest.mark.parametrize("days", [[0], [*range(30), 400]], ids=["one day", "a stray late date"])
 def test_the_rate_model_keeps_its_level_on_odd_histories(spark, days):
     dates = [datetime.date(2025, 1, 1) + datetime.timedelta(day) for day in days]
-    counts = table(
-        spark, [("a", d, 9, d.weekday(), d.month, 50) for d in dates], schemas.HOURLY_PANEL
-    )
+    counts = counts_on(spark, dict.fromkeys(dates, 50))
 
     forecast = RateModel.fit(counts, RateSettings()).forecast(counts)
 
     expected, usual = forecast.groupBy().sum("expected_violations", "history_rate").first()
     assert 0.5 < expected / usual < 2
+
+
+def test_a_recurring_spike_is_unusual_but_not_one_drive_or_an_hour_never_seen(spark):
+    mondays = [datetime.date(2025, 1, 6) + datetime.timedelta(weeks=n) for n in (0, 1, 3, 4)]
+    one_drive = {datetime.date(2025, 1, 9): 500}
+
+    raised = alerts.unusual_hours(counts_on(spark, dict.fromkeys(mondays, 30) | one_drive))
+
+    assert rows(raised) == [("a", datetime.date(2025, 2, 10), 9, "Monday", 24, 0, 0.8, 2, "Watch")]
+    assert alerts.unusual_hours(counts_on(spark, one_drive)).isEmpty()
+
+
+def test_unusual_hours_pass_their_threshold_far_more_often_in_a_held_out_week(spark, largest_dir):
+    counts = materialize(panel.hourly_panel(common.clean_tickets(spark, largest_dir)), "panel")
+    is_earlier = F.datediff(panel.latest_date(counts), "date") >= 7
+    hours = panel.zero_filled(counts)
+    limit = F.percentile("violations", 0.9).alias("limit")
+    limits = hours.where(is_earlier).groupBy("junction_name").agg(limit)
+
+    raised = alerts.unusual_hours(materialize(counts.where(is_earlier), "panel"))
+
+    week = hours.where(~is_earlier).join(limits, "junction_name").join(raised, panel.SLOT, "left")
+    passing = F.avg((F.col("violations") > F.col("limit")).cast("int"))
+    rates = dict(rows(week.groupBy(F.col("severity").isNotNull()).agg(passing)))
+    assert rates[True] > 0.25
+    assert rates[True] > 10 * rates[False]

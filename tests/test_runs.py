@@ -216,3 +216,15 @@ def test_the_smaller_commands(spark, cli, tmp_path):
     assert any("2025-01-06" in line for line in queried)
     assert rows(TableStore(spark, tmp_path).read(Table.CLEAN), "location") == [("moved",)]
     assert spark.read.parquet(str(streamed)).count() == 1
+
+
+def test_tracking_finds_the_hotspots_by_the_rules_of_their_run(spark, cli, tmp_path):
+    raw, out, registry = tmp_path / "violations", tmp_path / "out", tmp_path / "ids"
+    raw_table(spark, [ticket()] * 3).write.parquet(str(raw))
+    stages = "--stages", "clean", "hotspots"
+    cli("run", "--violations", raw, "--output", out, "--min-violations", 3, *stages)
+
+    cli("track", "--input", out, "--output", registry, "--run-date", "2025-01-06")
+
+    tracked = TableStore(spark, registry / "2025-01-06").read("identities")
+    assert rows(tracked, "cluster_id", "violation_count") == [(0, 3)]
