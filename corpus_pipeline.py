@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import bpe, corpus, decontamination, jaccard_join, line_dedup, toxicity
-from kerbwatch.sources.scratch import materialize, release
+from kerbwatch.sources.scratch import materialize, release, releasing_tables
 from kerbwatch.sources.tables import read_input
 
 
@@ -72,6 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_input(spark, sf_dir, "documents")
     with corpus.workspace(spark):
         for name, stage in STAGES:
-            consumed, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+            with releasing_tables() as made:
+                consumed, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+                made.remove(docs)
             release(consumed)
     return docs

@@ -15,7 +15,7 @@ DRAWS_IN_FORMAT = 12
 
 # Common given names by script, and by the gender they are usually given to.
 GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Camille Carmen Claire Elena Elizabeth Emma Fatima Greta Isabel "
+    ("Latin", "female"): "Alice Anna Camille Carmen Claire Elena Elizabeth Emma Fatima Isabel "
     "Jane Jennifer Julia Laura Linda Lucia Maria Marie Mary Olivia Petra Priya Sarah Sophie Susan",
     ("Latin", "male"): "Ahmed Antonio Carlos Daniel David Diego Hans Henri Jacques James John Juan "
     "Klaus Luis Michael Miguel Paul Pedro Peter Pierre Rahul Richard Robert Stefan Thomas William",
@@ -251,5 +251,5 @@ def in_format_of(written: str, identity: str, replacement: str) -> str:
     if len(written) != len(identity) and identity.isalnum():
         laid_out = [next(drawn, "") if one.isalnum() else one for one in written]
     else:
-        laid_out = [next(drawn, "").upper() if one.isupper() else next(drawn, "") for one in written]
+        laid_out = [(str.upper if one.isupper() else str)(next(drawn, "")) for one in written]
     return "".join([*laid_out, *drawn])

@@ -164,7 +164,8 @@ def _grams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(paragraphs), r"[^\pL\pM\pN ]+", " ")
     words = batches.split_words(plain)
     paired = words.ahead(words.lengths, 1) > 0
-    return np.append(words.rows, words.rows[paired]), np.append(words.hashes, words.grams(2)[paired])
+    pairs = words.grams(2)[paired]
+    return np.append(words.rows, words.rows[paired]), np.append(words.hashes, pairs)
 
 
 def _features(paragraphs: pa.Array, grams: pa.Array) -> linear.SparseRows:

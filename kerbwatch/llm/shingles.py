@@ -1,4 +1,4 @@
-"""What the tasks of the Jaccard join compute: shingle sets, their sketches, and one tile's links."""
+"""What the tasks of the Jaccard join compute: shingle sets, their sketches and a tile's links."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ class Similarity:
     threshold: Fraction
 
     def allows(self, differing: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether two sets link, given the sum of their sizes and the shingles that only one has."""
+        """Whether two sets link, from the shingles that only one has and the sum of their sizes."""
         part, whole = self.threshold.as_integer_ratio()
         return (whole + part) * differing <= (whole - part) * sizes
 

@@ -16,7 +16,7 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "
 
 def documents(spark: SparkSession, texts: Sequence[str | None], lang: str = "en") -> DataFrame:
     """The texts as documents numbered from 0, dealt over several partitions."""
-    rows = [(number, text, lang, "web", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(number, text, lang, "web", len(text or "")) for number, text in enumerate(texts)]
     return table(spark, rows, DOCUMENTS).repartition(3, "doc_id")
 
 

@@ -48,7 +48,8 @@ def test_hits_equal_those_of_a_plain_search(spark, spark_conf, most_bytes):
     texts = [text(chance.randrange(30)) for _ in range(60)] + [text(1500), "so LONELY", None]
     texts += ["z " * count + items[1][1] for count in range(250, 258)]
 
-    found = find_contamination(documents(spark, texts), table(spark, items, BENCHMARK), 4, most_bytes)
+    benchmark = table(spark, items, BENCHMARK)
+    found = find_contamination(documents(spark, texts), benchmark, 4, most_bytes)
 
     summary = [(r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in in_order(found)]
     assert summary == [plain_search(one, items, 4) for one in texts]
@@ -62,7 +63,8 @@ def test_spans_or_whole_documents_are_removed(spark):
     cut = in_order(remove_contaminated_spans(docs, benchmark, window=3))
 
     assert [row.text for row in cut] == ["🙂 Quiz: ? Fine. ", "", "is two", None]
-    assert [list(map(tuple, row.removed)) for row in cut] == [[(8, 28), (36, 51)], [(0, 11)], [], []]
+    spans = [list(map(tuple, row.removed)) for row in cut]
+    assert spans == [[(8, 28), (36, 51)], [(0, 11)], [], []]
     assert column(drop_contaminated(docs, benchmark, window=3), "text") == ["is two", None]
 
 

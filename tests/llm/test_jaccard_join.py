@@ -2,7 +2,6 @@
 
 import random
 import re
-import string
 from fractions import Fraction
 
 import pytest
@@ -16,7 +15,7 @@ from tests.support import assert_same_table, rows, table
 def from_all_pairs(texts: list[str | None], width: int, threshold: float) -> list[tuple]:
     sets = []
     for text in texts:
-        folded = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+        folded = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", folded)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
@@ -68,7 +67,8 @@ def test_the_query_equals_its_sql(spark, duck, data_dir):
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     one, other, third = (" ".join(random_words(random.Random(n), 60)) for n in range(3))
-    given = [(7, one), (None, one), (3, f"{one} more"), (5, other), (5, other), (5, third), (9, None)]
+    given = [(7, one), (None, one), (3, f"{one} more"), (9, None)]
+    given += [(5, other), (5, other), (5, third)]
     docs = table(spark, [{"doc_id": key, "text": text} for key, text in given], DOCUMENTS)
 
     kept = rows(drop_near_duplicates(docs), "doc_id", "text")

@@ -100,7 +100,7 @@ OPERATORS["jaccard"] = jaccard_join.jaccard_components
 
 @pytest.fixture(scope="module")
 def results(spark):
-    """The types and rows of each result, computed side by side: one alone leaves most cores idle."""
+    """Each result's types and rows, computed side by side: one alone leaves most cores idle."""
 
     def compute(name: str, rows: list) -> tuple[list, list]:
         result = OPERATORS[name](odd_documents(spark, rows))

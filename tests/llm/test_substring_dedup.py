@@ -25,7 +25,8 @@ def plain_spans(texts: list[str], unit: str, min_words: int) -> list[list[tuple[
         for one in words:
             repeated.append(one in seen)
             seen.add(one)
-        runs = [list(run) for again, run in groupby(range(len(units)), repeated.__getitem__) if again]
+        stretches = groupby(range(len(units)), repeated.__getitem__)
+        runs = [list(run) for again, run in stretches if again]
         long_runs = [run for run in runs if sum(len(words[at]) for at in run) >= min_words]
         found.append([(offsets[run[0]], offsets[run[-1] + 1]) for run in long_runs])
     return found
