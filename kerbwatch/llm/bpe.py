@@ -2,7 +2,7 @@
 
 A text is halved until the parts are short, each part is encoded alone, and neighbours are joined by
 encoding a window around their boundary again. The window doubles until its ends come out as they
-were, which proves that nothing outside it can change. One such join serves two levels:
+were, which proves that nothing outside it can change. This is done at two levels:
 
 - Characters into pieces, the matches of the split pattern. The pattern never looks back, and at
   most two characters past a match. So two unchanged pieces at each end settle all others.
@@ -10,7 +10,9 @@ were, which proves that nothing outside it can change. One such join serves two
   each pair of neighbours is (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
   So one unchanged token at each end settles all others.
 
-Equal subtrees are encoded once in a task. Documents are independent, so nothing is shuffled.
+The second tree is climbed level by level for all the distinct pieces of a batch at once.
+Documents are independent, so nothing is shuffled.
+
 Letters and digits are those of the ``regex`` package's Unicode version, so a tokenizer built on an
 older version splits the newest characters differently.
 """
@@ -18,17 +20,17 @@ older version splits the newest characters differently.
 import base64
 import heapq
 import os
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
-from typing import AnyStr
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbwatch.llm import batches
 
@@ -37,10 +39,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 1024
 
-_LEAF_BYTES = 6
+_LEAF_BYTES = 8
 _FAN_IN = 32
-_MEMO_ENTRIES = 300_000
-_LONGEST_MEMO_KEY = 64
+_WIDEST_IN_BULK = 64
+_NO_MERGE = 2**30
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,11 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or no ids give no bytes. A list with an id that the vocabulary lacks gives null. Other
     columns pass through, but for ``decoded``.
     """
+    return docs.withColumn("decoded", decoded_bytes(F.col("token_ids"), vocabulary))
+
+
+def decoded_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
+    """What :func:`decode` makes of a column of token ids."""
     tokens = pa.array(list(vocabulary.ranks), pa.binary())
     known_ids = pa.array(list(vocabulary.ranks.values()), pa.int64())
 
@@ -97,23 +104,20 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             nodes, counts = pc.binary_join(pa.ListArray.from_arrays(edges, nodes), b""), parents
         return nodes
 
-    return docs.withColumn("decoded", batches.chunkwise(concatenate, pa.binary())("token_ids"))
+    return batches.chunkwise(concatenate, pa.binary())(ids)
 
 
-def join_neighbours(
-    left: list[AnyStr], right: list[AnyStr], redo: Callable[[AnyStr], list[AnyStr]], margin: int
-) -> list[AnyStr]:
-    """The monoid's operation: from the parts of two strings, the parts of both together.
+def join_pieces(
+    left: list[str], right: list[str], split: Callable[[str], list[str]], margin: int
+) -> list[str]:
+    """The monoid's operation on texts: from the pieces of two, the pieces of both together.
 
-    :param redo: cuts a string into its parts directly.
-    :param margin: how many parts must stay unchanged at each end of the window.
+    :param margin: how many pieces must stay unchanged at each end of the window.
     """
-    if not left or not right:
-        return left or right
-    glue, width = left[0][:0], 2 * margin
+    width = 2 * margin
     while True:
         tail, head = left[-width:], right[:width]
-        middle = redo(glue.join(tail + head))
+        middle = split("".join(tail + head))
         left_holds = width >= len(left) or middle[:margin] == tail[:margin]
         right_holds = width >= len(right) or middle[-margin:] == head[-margin:]
         if left_holds and right_holds:
@@ -121,8 +125,8 @@ def join_neighbours(
         width *= 2
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Plain BPE, for leaves and windows: keep merging the neighbours with the lowest rank."""
+def _merge_with_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Plain BPE of one long window: for each byte, the id of the token it begins, or -1."""
     size = len(piece)
     ends, starts = list(range(1, size + 1)), list(range(-1, size))
     pairs = ((ranks.get(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
@@ -136,55 +140,108 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
             heapq.heappush(queue, (rank, starts[start], start, end))
         if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
             heapq.heappush(queue, (rank, start, end, ends[end]))
-    return [piece[start:end] for start, end in enumerate(ends) if end]
-
-
-class _Memo(dict):
-    """The results of a function for short arguments, forgotten whenever there are too many."""
+    return [ranks[piece[start:end]] if end else -1 for start, end in enumerate(ends)]
 
-    def __init__(self, function: Callable):
-        self.function = function
 
-    def __missing__(self, argument):
-        result = self.function(argument)
-        if len(argument) <= _LONGEST_MEMO_KEY:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[argument] = result
-        return result
+def _nodes(edges: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the tree's nodes of ``span`` bytes, in the pieces between edges."""
+    counts = -(-np.diff(edges) // span)
+    starts = np.repeat(edges[:-1], counts) + span * batches.numbered_within(counts)
+    return starts, np.minimum(starts + span, np.repeat(edges[1:], counts))
 
 
 class _Encoder:
-    """The two trees, with what one task remembers of them."""
+    """The two trees. Tokens are held as one number a byte: the id of the token it begins, or -1."""
 
     def __init__(self, vocabulary: Vocabulary, leaf_chars: int):
-        self.ranks, self.margin = vocabulary.ranks, vocabulary.lookahead
-        self.leaf_chars = leaf_chars
+        ranks = self.ranks = vocabulary.ranks
+        self.leaf_chars, self.margin = leaf_chars, vocabulary.lookahead
         self.pattern = regex.compile(vocabulary.pattern)
-        self.merged = _Memo(lambda piece: merge_bytes(piece, vocabulary.ranks))
-        self.packed_ids = _Memo(self._packed_ids)
+        self.tokens, self.token_ids = pa.array(list(ranks)), np.array(list(ranks.values()))
+        self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs = pd.Index(list(merges), np.int64)
+        self.pair_ranks = np.array([*merges.values(), _NO_MERGE], np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        look_up = self.packed_ids.__getitem__
-        packed = [b"".join(map(look_up, self._pieces(text or ""))) for text in texts.to_pylist()]
-        edges = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(packed), np.int32))
+        split = (self._pieces(text or "") for text in texts.to_pylist())
+        pieces = pa.array(split, pa.list_(pa.string()))
+        coded = pieces.flatten().dictionary_encode()
+        tokens = self._tokens(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
 
     def _pieces(self, text: str) -> list[str]:
         if len(text) <= self.leaf_chars:
-            return self.pattern.findall(text)
+            return self._split(text)
         half = len(text) // 2
         left, right = self._pieces(text[:half]), self._pieces(text[half:])
-        return join_neighbours(left, right, self.pattern.findall, self.margin)
-
-    def _tokens(self, piece: bytes) -> list[bytes]:
-        if len(piece) <= _LEAF_BYTES:
-            return self.merged[piece]
-        half = len(piece) // 2
-        left, right = self._tokens(piece[:half]), self._tokens(piece[half:])
-        return join_neighbours(left, right, self.merged.__getitem__, 1)
-
-    def _packed_ids(self, piece: str) -> bytes:
-        spelling = piece.encode()
-        tokens = [spelling] if spelling in self.ranks else self._tokens(spelling)
-        return struct.pack(f"{len(tokens)}i", *map(self.ranks.__getitem__, tokens))
+        return join_pieces(left, right, self._split, self.margin)
+
+    def _split(self, text: str) -> list[str]:
+        return self.pattern.findall(text, concurrent=False)
+
+    def _tokens(self, pieces: pa.Array) -> pa.ListArray:
+        """The token ids of each piece. A piece that is a token itself is always that token."""
+        spellings = pieces.cast(pa.binary())
+        data = np.frombuffer(b"".join(spellings.to_numpy(zero_copy_only=False)), np.uint8)
+        edges = np.append(0, np.cumsum(pc.binary_length(spellings).to_numpy()))
+        ids = np.empty(len(data), np.int32)
+        span = _LEAF_BYTES
+        self._encode_directly(data, *_nodes(edges, span), ids)
+        while span < np.diff(edges).max(initial=0):
+            self._join_level(data, *_nodes(edges, 2 * span), span, ids)
+            span *= 2
+
+        whole = pc.index_in(spellings, self.tokens).fill_null(-1).to_numpy()
+        ids[np.repeat(whole >= 0, np.diff(edges))] = -1
+        ids[edges[:-1][whole >= 0]] = self.token_ids[whole[whole >= 0]]
+        begins = np.flatnonzero(ids >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(begins, edges), ids[begins])
+
+    def _join_level(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, half: int, ids: np.ndarray
+    ) -> None:
+        """The monoid's operation on tokens, for all nodes whose two halves are encoded."""
+        before, begins = ids.copy(), np.append(np.flatnonzero(ids >= 0), len(ids))
+        nodes = np.stack([starts, starts + half, ends])[:, starts + half < ends]
+        unsettled, width = np.searchsorted(begins, nodes), 2
+        while unsettled.size:
+            low, middle, high = unsettled
+            first, stop = np.maximum(middle - width, low), np.minimum(middle + width, high)
+            self._encode_directly(data, begins[first], begins[stop], ids)
+            left_holds = (first == low) | (ids[begins[first]] == before[begins[first]])
+            right_holds = (stop == high) | (ids[begins[stop - 1]] == before[begins[stop - 1]])
+            unsettled, width = unsettled[:, ~(left_holds & right_holds)], 2 * width
+
+    def _encode_directly(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray
+    ) -> None:
+        """Plain BPE of leaves or windows, side by side: each makes its best merge at each step."""
+        wide = ends - starts > _WIDEST_IN_BULK
+        for part in map(slice, starts[wide], ends[wide]):
+            ids[part] = _merge_with_heap(data[part].tobytes(), self.ranks)
+
+        sizes = (ends - starts)[~wide]
+        places = np.repeat(starts[~wide], sizes) + batches.numbered_within(sizes)
+        ids[places] = self.byte_ids[data[places]]
+        ranks = np.empty(len(places), np.int64)
+        stale = np.arange(len(places) - 1)
+        while len(sizes):
+            lasts = np.cumsum(sizes) - 1
+            pairs = ids[places[stale]].astype(np.int64) << 32 | ids[places[stale + 1]]
+            ranks[stale] = self.pair_ranks[self.pairs.get_indexer(pairs)]
+            ranks[lasts] = _NO_MERGE
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), lasts - sizes + 1)
+            merging = best >> 32 < _NO_MERGE
+            left = best[merging] & 0xFFFFFFFF
+            ids[places[left]], ids[places[left + 1]] = best[merging] >> 32, -1
+            ranks[left] = ranks[left - 1] = -1
+            going_on = np.repeat(merging, sizes)
+            going_on[left + 1] = False
+            places, ranks, sizes = places[going_on], ranks[going_on], sizes[merging] - 1
+            stale = np.flatnonzero(ranks[:-1] < 0)

@@ -4,7 +4,6 @@ import hashlib
 import random
 import struct
 import unicodedata
-from functools import partial
 
 import pytest
 import regex
@@ -27,6 +26,10 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
+    return encoding_of(vocabulary)
+
+
+def encoding_of(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
@@ -39,14 +42,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     texts += [None, "", "\0", "<|endoftext|>", "a" * 5001, " " * 3000 + "x", "=" * 777, "ab" * 2000]
     texts += ["".join(chance.choices("etaoinshr", k=20_000)), "0123456789" * 400]
 
-    found = in_order(bpe.decode(bpe.encode(documents(spark, texts), vocabulary, leaf_chars), vocabulary))
+    encoded = bpe.encode(documents(spark, texts), vocabulary, leaf_chars)
+    found = in_order(bpe.decode(encoded, vocabulary))
 
     assert [row.token_ids for row in found] == [library.encode_ordinary(t or "") for t in texts]
     assert [bytes(row.decoded) for row in found] == [(text or "").encode() for text in texts]
 
 
 def test_every_assigned_character_is_classed_as_the_library_classes_it(spark, vocabulary, library):
-    characters = [c for c in map(chr, range(0x34000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    candidates = map(chr, range(0x34000))
+    characters = [one for one in candidates if unicodedata.category(one) not in ("Cn", "Cs")]
     texts = [
         "".join(f"{one}'s" for one in characters[start : start + 4096])
         for start in range(0, len(characters), 4096)
@@ -59,13 +64,26 @@ def test_every_assigned_character_is_classed_as_the_library_classes_it(spark, vo
 
 @given(left=fragments, right=fragments)
 @settings(max_examples=500, deadline=None, database=None)
-def test_joining_two_encodings_equals_encoding_the_whole(vocabulary, left, right):
+def test_joining_the_pieces_of_two_texts_equals_splitting_the_whole(vocabulary, left, right):
     split = regex.compile(vocabulary.pattern).findall
-    merge = partial(bpe.merge_bytes, ranks=vocabulary.ranks)
-    one, other = left.encode(), right.encode()
 
-    assert bpe.join_neighbours(split(left), split(right), split, 2) == split(left + right)
-    assert bpe.join_neighbours(merge(one), merge(other), merge, 1) == merge(one + other)
+    assert bpe.join_pieces(split(left), split(right), split, 2) == split(left + right)
+
+
+def test_windows_grow_far_enough_under_a_vocabulary_of_tangled_merges(spark):
+    # Made up, so that one merge often undoes a long chain of others.
+    chance, tokens = random.Random(15), [bytes([value]) for value in range(256)]
+    grown = [b"a", b"b", b"c"]
+    while len(grown) < 200:
+        if len(token := chance.choice(grown) + chance.choice(grown)) < 12 and token not in grown:
+            grown.append(token)
+    tangled = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens + grown[3:])})
+    texts = ["".join(chance.choices("aabc", k=chance.randrange(150))) for _ in range(2000)]
+    texts += [(b"c" + token * 40).decode() for token in grown] + [t.decode() for t in grown]
+
+    found = column(bpe.encode(documents(spark, texts), tangled), "token_ids")
+
+    assert found == list(map(encoding_of(tangled).encode_ordinary, texts))
 
 
 def test_unknown_ids_decode_to_null_and_a_part_of_a_character_to_its_bytes(spark, vocabulary):
