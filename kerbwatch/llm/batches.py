@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches.
 CHUNK_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -100,7 +101,13 @@ def chunkwise(function: Callable[..., pa.Array], result: pa.DataType) -> Callabl
     """Make a column function of a function of Arrow arrays, chunked by the size of the first.
 
     It is declared non-deterministic only so that the optimizer never evaluates it twice.
+
+    A batch and its result are held in both the JVM and Python, for each such function of a plan.
+    So a session that sets no size for its Arrow batches is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, CHUNK_BYTES // 2)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = _chunk_slices(columns[0])
