@@ -1,5 +1,7 @@
 """Vectorised work on the Arrow batches of texts that a task receives."""
 
+import io
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,6 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 CHUNK_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_HEADER = "<HI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+
 
 class Words(NamedTuple):
     """The words of some texts in reading order: each one's ``row``, 64-bit hash and bytes."""
@@ -118,19 +123,25 @@ def chunkwise(function: Callable[..., pa.Array], result: pa.DataType) -> Callabl
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of one length. Like bytes go together, so small values cost little."""
-    table = np.array(columns, "<i8")
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    shape = np.array(table.shape, "<i4").tobytes()
-    return shape + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Compress non-negative integer columns of one length.
+
+    The first bytes of a column's values are compressed together, then the second, and so on. So
+    small, sorted or repeating values cost little.
+    """
+    parts = [struct.pack(_HEADER, len(columns), len(columns[0]))]
+    for number, column in enumerate(columns):
+        for shift in range(0, int(column.max(initial=0)).bit_length(), 8):
+            plane = pa.compress((column >> shift).astype(np.uint8), "zstd", asbytes=True)
+            parts += [struct.pack(_HEADER, 64 * number + shift, len(plane)), plane]
+    return b"".join(parts)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns given to :func:`pack`, as the rows of a matrix."""
-    width, length = np.frombuffer(packed, "<i4", 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[8:], width * length * 8, "zstd"), np.uint8)
-    table = np.zeros((width, length, 8), np.uint8)
-    for at, plane in enumerate(planes.reshape(width * 8, length)):
-        if plane.any():
-            table[at // 8, :, at % 8] = plane
-    return table.view("<i8")[:, :, 0]
+    source = io.BytesIO(packed)
+    table = np.zeros(struct.unpack(_HEADER, source.read(_HEADER_BYTES)), np.int64)
+    while header := source.read(_HEADER_BYTES):
+        place, size = struct.unpack(_HEADER, header)
+        plane = np.frombuffer(pa.decompress(source.read(size), table.shape[1], "zstd"), np.uint8)
+        table[place // 64] |= plane.astype(np.int64) << place % 64
+    return table

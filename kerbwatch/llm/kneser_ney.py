@@ -24,7 +24,7 @@ from kerbwatch.llm import batches, corpus
 from kerbwatch.llm.counters import count_slots
 from kerbwatch.sources.scratch import materialize
 
-WORDS_PER_SHARD = 2_000_000
+WORDS_PER_SHARD = 1_000_000
 FEWEST_SHARDS = 32
 
 _WORD_BITS = 21

@@ -8,15 +8,14 @@ is cut at a quantile of its own (Wenzek et al., "CCNet", 2020).
 import json
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import batches, corpus
+from kerbwatch.llm import expressions as E
 from kerbwatch.llm.counters import count_slots
 from kerbwatch.llm.kneser_ney import (
     Batches,
@@ -29,7 +28,7 @@ from kerbwatch.llm.kneser_ney import (
     read_counts,
 )
 from kerbwatch.operators.quantiles import exact_quantiles
-from kerbwatch.partitioning import spread
+from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import Materializer, materialize
 
 WORDS_PER_TASK = 8_000_000
@@ -56,8 +55,8 @@ def classify_by_perplexity(
     A null or empty text has no perplexity, is not kept, and has no say in the threshold. Ids may
     be null or repeated. Other columns pass through, unless they have a result's name.
 
-    :param passes: the documents are scored in this many parts, one after another. Each part scans
-        the input again, but only one part's trigrams are on disk at a time.
+    :param passes: the shards are joined in this many parts, one after another. Each part scans
+        the documents again, but only one part's trigrams and counts are in a shuffle at a time.
     :param words_per_task: a shard that is asked for more trigrams is copied to several tasks.
     """
     with corpus.workspace(docs.sparkSession) as store:
@@ -69,7 +68,7 @@ def classify_by_perplexity(
         scored = scored.withColumn(name, F.xxhash64("lang"))
         values = store(scored.select(name, "perplexity"), "by-language")
         limits = exact_quantiles(values, name, "perplexity", {"threshold": quantile})
-        limits = materialize(limits, "thresholds")
+        limits = broadcast_if_small(materialize(limits, "thresholds"))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return scored.drop("threshold").join(limits, name, "left").withColumn("kept", kept).drop(name)
 
@@ -78,21 +77,30 @@ def _perplexities(
     texts: DataFrame, model: KneserNeyModel, passes: int, words_per_task: int, store: Materializer
 ) -> DataFrame:
     """The perplexity ``value`` of each document ``key`` whose text has words."""
-    tasks = np.ceil(_shard_loads(texts, model.layout) / passes / words_per_task).clip(min=1)
-    listed = F.from_json(F.lit(json.dumps(tasks.astype(int).tolist())), "array<int>")
-    copies = listed[F.col("shard").cast("int")]
-    counts = model.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    copies = np.ceil(_shard_loads(texts, model.layout) / words_per_task).astype(int)
 
-    def score(part: int) -> DataFrame:
-        requests = _requests(texts.where(F.pmod("key", F.lit(passes)) == part), model.layout)
-        salt = F.pmod(F.spark_partition_id(), copies)
-        requests = requests.withColumns({"order": F.lit(_REQUEST), "copy": salt})
-        met = spread(counts.unionByName(requests, allowMissingColumns=True), "shard", "copy")
-        shares = _answers(met.sortWithinPartitions("shard", "copy", "order"), model)
-        value = F.exp(-F.sum("log_probability") / F.sum("predictions")).alias("value")
-        return store(shares.groupBy("key").agg(value), f"part-{part}")
+    def of_shard(values: np.ndarray) -> Column:
+        listed = F.from_json(F.lit(json.dumps(values.tolist())), "array<int>")
+        return listed[F.col("shard").cast("int")]
 
-    return reduce(DataFrame.union, map(score, range(passes)))
+    def score(part: int) -> DataFrame:
+        tasks = copies * (np.arange(len(copies)) % passes == part)
+        first, count = of_shard(np.cumsum(tasks) - tasks), of_shard(tasks)
+        counts = model.blocks.withColumn("task", F.explode(E.positions(first + count, first)))
+        requests = _requests(texts, model.layout, tasks > 0).withColumns(
+            {"order": F.lit(_REQUEST), "task": first + F.spark_partition_id() % count}
+        )
+        met = (
+            counts.unionByName(requests, allowMissingColumns=True)
+            .repartitionById(max(int(tasks.sum()), 1), "task")
+            .sortWithinPartitions("order")
+        )
+        return store(_answers(met, model).groupBy("key").agg(*totals), f"part-{part}")
+
+    totals = [F.sum(name).alias(name) for name in ("log_probability", "predictions")]
+    summed = reduce(DataFrame.union, map(score, range(passes))).groupBy("key").agg(*totals)
+    value = F.exp(-F.col("log_probability") / F.col("predictions"))
+    return summed.select("key", value.alias("value"))
 
 
 def _shard_loads(texts: DataFrame, layout: Layout) -> np.ndarray:
@@ -103,13 +111,14 @@ def _shard_loads(texts: DataFrame, layout: Layout) -> np.ndarray:
     return count_slots(texts.select("text"), shards, layout.shards)
 
 
-def _requests(texts: DataFrame, layout: Layout) -> DataFrame:
-    """For each chunk of texts and shard, a block of trigrams that point into a list of ``keys``."""
+def _requests(texts: DataFrame, layout: Layout, wanted: np.ndarray) -> DataFrame:
+    """For each chunk and ``wanted`` shard, a block of trigrams that point into some ``keys``."""
 
     def request(found: Batches) -> Batches:
         for chunk in batches.chunks(found):
             grams, rows = layout.trigrams(chunk["text"])
-            order = np.argsort(grams)
+            order = np.flatnonzero(wanted[layout.shard_of(grams)])
+            order = order[np.argsort(grams[order])]
             grams, rows, keys = grams[order], rows[order], chunk["key"].to_numpy()
             requests = []
             for shard, part in by_shard(layout.shard_of(grams)):
@@ -124,28 +133,28 @@ def _requests(texts: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _answers(met: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Each request's sum of log-probabilities for each of its documents, and its ``predictions``."""
+    """Sum each request's log-probabilities by document; a task holds one shard, counts first."""
     discounts, unigrams = model.discounts, model.unigram_probabilities
 
-    def answer(request: dict, levels: dict[int, Level]) -> pa.RecordBatch:
-        v, u, w, askers = batches.unpack(request["block"])
+    def answer(block: bytes, keys: pa.Array, levels: dict[int, Level]) -> pa.RecordBatch:
+        v, u, w, askers = batches.unpack(block)
         probabilities = unigrams.value[w]
         for order, level in levels.items():
             grams = gram_keys(v, u if order == 3 else 0, w)
             probabilities = level.interpolate(grams, probabilities)
         logs = np.rint(np.log(probabilities) / _LOG_STEP) * _LOG_STEP
-        sums = [request["keys"], np.bincount(askers, logs), np.bincount(askers)]
+        sums = [keys, np.bincount(askers, logs), np.bincount(askers)]
         return pa.record_batch(sums, names=["key", "log_probability", "predictions"])
 
     def serve(found: Batches) -> Batches:
-        rows = (row for batch in found for row in batch.to_pandas().to_dict("records"))
-        for _, shard in groupby(rows, itemgetter("shard", "copy")):
-            levels = {}
-            for row in shard:
-                if row["order"] == _REQUEST:
-                    yield answer(row, levels)
+        levels = {}
+        for batch in found:
+            for order, block, keys in zip(*batch.columns, strict=True):
+                if order.as_py() == _REQUEST:
+                    yield answer(block.as_py(), keys.values, levels)
                 else:
-                    counts = read_counts(row["block"])
-                    levels[row["order"]] = Level(counts, discounts[row["order"]])
+                    counts = read_counts(block.as_py())
+                    levels[order.as_py()] = Level(counts, discounts[order.as_py()])
 
-    return met.mapInArrow(serve, "key long, log_probability double, predictions long")
+    blocks = met.select("order", "block", "keys")
+    return blocks.mapInArrow(serve, "key long, log_probability double, predictions long")

@@ -66,7 +66,7 @@ def test_perplexities_equal_the_textbook_formula_however_work_is_divided(spark,
     vocabulary, context = [*textbook.followers[()], "unseen"], trigrams(trusted[0])[3][:2]
     assert sum(textbook.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
-    found = in_order(classify_by_perplexity(documents(spark, texts), model, 0.9, 2, 3))
+    found = in_order(classify_by_perplexity(documents(spark, texts), model, 0.9, 2, 12))
 
     expected = list(map(textbook.perplexity, texts))
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
