@@ -18,7 +18,7 @@ def count_slots(table: DataFrame, slots_of: SlotFinder, slots: int) -> np.ndarra
     """How often ``slots_of`` names each of the numbers below ``slots``, over all rows.
 
     Each task counts into an array of its own. The arrays are summed block by block across the
-    cluster, so the driver receives one array however many tasks there are.
+    cluster, so just one array is collected however many tasks there are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

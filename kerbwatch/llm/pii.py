@@ -98,9 +98,9 @@ def _redraws(mentions: DataFrame, secret_key: bytes, store: Materializer) -> Dat
     surrogate = batches.chunkwise(propose, pa.string())("identity", "kind", "draw")
     distinct = mentions.where(F.col("kind") != entities.GIVEN_NAME).select(*_ENTITY).distinct()
     pending = store(distinct, "entities")
-    taken, rounds = pending.toDF("kind", "surrogate"), []
-    while not rounds or not pending.isEmpty():
-        draw = len(rounds)
+    taken, settled = pending.toDF("kind", "surrogate"), []
+    while not settled or not pending.isEmpty():
+        draw = len(settled)
         winners = (
             pending.withColumn("draw", F.lit(draw))
             .withColumn("surrogate", surrogate)
@@ -108,10 +108,10 @@ def _redraws(mentions: DataFrame, secret_key: bytes, store: Materializer) -> Dat
             .groupBy("kind", "surrogate", "draw")
             .agg(F.min("identity").alias("identity"))
         )
-        rounds.append(store(winners, f"settled-{draw}"))
-        taken = taken.union(rounds[-1].select("kind", "surrogate"))
-        pending = store(pending.join(rounds[-1], _ENTITY, "left_anti"), f"pending-{draw}")
-    return reduce(DataFrame.union, rounds).where(F.col("draw") > 0).drop("surrogate")
+        settled.append(store(winners, f"settled-{draw}"))
+        taken = taken.union(settled[-1].select("kind", "surrogate"))
+        pending = store(pending.join(settled[-1], _ENTITY, "left_anti"), f"pending-{draw}")
+    return reduce(DataFrame.union, settled).where(F.col("draw") > 0).drop("surrogate")
 
 
 def _rewritten(

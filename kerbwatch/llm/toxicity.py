@@ -29,7 +29,7 @@ CATEGORY_SEEDS = {
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """The bounds on what training brings to the driver, and the strength of regularisation.
+    """The bounds on what training holds in memory, and the strength of regularisation.
 
     :param max_examples: labelled documents used; beyond that, a sample by a hash of their ids.
     :param max_terms: words in the model, chosen by how strongly they point to some category.
