@@ -123,7 +123,7 @@ NOTICES = {
 
 # Made-up sentences that use the words of a notice but put nothing under a known licence.
 NEAR_MISSES = (
-    "The driver lost a license under the new rules.",
+    "The cabbie lost a license under the new rules.",
     "The pub is licensed under the local act to sell drinks.",
     "The prisoner was released under the terms of an amnesty.",
     "The album was released under another name.",
