@@ -1,10 +1,11 @@
 """Counting neighbours between the pairs of boxes that their summaries could not decide.
 
-The points of a box travel as blocks of bounded size. For two blocks, a task keeps halving one of
-them: a half that lies wholly within a point's reach adds its totals at once, and single points are
-compared only in the small parts that the point's circle cuts through.
+The points of a box travel as blocks of bounded size. A task sorts two blocks along the line between
+them. Distance then follows that order but for a narrow margin, so a thin strip of one block takes
+most of the other from a running sum, and compares only the points in the margin.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ from kerbwatch.partitioning import spread
 POINTS_PER_BLOCK = 4096
 
 _DIRECT_COMPARISONS = 1 << 15
+_POINTS_PER_STRIP = 128
 
 # Ship this module's task code with the job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,20 +72,34 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _totals(seekers: np.ndarray, targets: np.ndarray, reach: float) -> np.ndarray:
     """For each seeker, the number and the weight of the targets within a chord of ``reach``."""
-    places, weights = targets[:, :3], targets[:, 3]
-    if len(seekers) * len(targets) <= _DIRECT_COMPARISONS:
-        # Measured from a point nearby, the squares are small enough to subtract without loss.
-        p, q = seekers - places[0], places - places[0]
-        near = (q * q).sum(axis=1) - 2 * p @ q.T <= reach**2 - (p * p).sum(axis=1, keepdims=True)
-        return near @ np.column_stack([np.ones(len(weights)), weights])
-
-    low, high = places.min(axis=0), places.max(axis=0)
-    distance = np.linalg.norm(seekers - (low + high) / 2, axis=1)
-    extent = np.linalg.norm(high - low) / 2 + SLACK_M
-    enclosed = distance + extent <= reach
-    cut = ~enclosed & (distance - extent <= reach)
-    totals = np.outer(enclosed, [len(weights), weights.sum()])
-    if cut.any():
-        ordered = targets[np.argsort(places[:, np.argmax(high - low)])]
-        totals[cut] = sum(_totals(seekers[cut], half, reach) for half in np.array_split(ordered, 2))
+    # Measured from a point nearby, squared lengths are small enough to subtract without loss.
+    centre = np.ones(len(seekers)) @ seekers / len(seekers)
+    p, q = seekers - centre, targets[:, :3] - centre
+    amounts = np.column_stack([np.ones(len(q)), targets[:, 3]])
+    if len(p) * len(q) <= _DIRECT_COMPARISONS:
+        return _in_reach(p, q, reach) @ amounts
+
+    axis = np.ones(len(q)) @ q
+    axis /= np.linalg.norm(axis) or 1
+    p_along, q_along = p @ axis, q @ axis
+    aside = sum(math.sqrt(_squares(one - np.outer(one @ axis, axis)).max()) for one in (p, q))
+    sure = math.sqrt(max(reach**2 - aside**2, 0)) - SLACK_M
+
+    order = np.argsort(q_along)
+    q, q_along, amounts = q[order], q_along[order], amounts[order]
+    before = np.vstack([np.zeros(2), amounts.cumsum(axis=0)])
+    totals = np.empty((len(p), 2))
+    for strip in np.array_split(np.argsort(p_along), math.ceil(len(p) / _POINTS_PER_STRIP)):
+        back, front = p_along[strip[0]], p_along[strip[-1]]
+        low = q_along.searchsorted(back + sure) if front - q_along[0] <= sure else 0
+        margin = slice(low, q_along.searchsorted(front + reach + SLACK_M))
+        totals[strip] = before[low] + _in_reach(p[strip], q[margin], reach) @ amounts[margin]
     return totals
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _in_reach(p: np.ndarray, q: np.ndarray, reach: float) -> np.ndarray:
+    return _squares(q) - 2 * p @ q.T <= reach**2 - _squares(p)[:, None]
