@@ -1,6 +1,7 @@
 """The Spark session and the tables that all tests share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -59,3 +60,23 @@ def spark_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def losing_executors(spark, spark_conf):
+    """Make the scheduler forget all shuffle outputs again and again, so that stages rerun."""
+    spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def keep_losing() -> None:
+        # The pauses grow, so that even on a slow machine every stage gets through in the end.
+        pause = 0.2
+        while not finished.wait(pause := pause * 1.1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    loser = threading.Thread(target=keep_losing)
+    loser.start()
+    yield
+    finished.set()
+    loser.join()

@@ -1,7 +1,5 @@
 """Results while shuffle outputs keep vanishing, as they do when executors are lost."""
 
-import threading
-
 import pytest
 
 from kerbwatch.queries import sql
@@ -9,26 +7,6 @@ from kerbwatch.queries.catalog import QUERIES
 from tests.support import assert_same_table
 
 
-@pytest.fixture
-def losing_executors(spark, spark_conf):
-    """Make the scheduler forget all shuffle outputs again and again, so that stages rerun."""
-    spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def keep_losing() -> None:
-        # The pauses grow, so that even on a slow machine every stage gets through in the end.
-        pause = 0.2
-        while not finished.wait(pause := pause * 1.1):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    loser = threading.Thread(target=keep_losing)
-    loser.start()
-    yield
-    finished.set()
-    loser.join()
-
-
 # The queries that number rows by their partition or lean on the order within one.
 @pytest.mark.parametrize("name", ["cluster_unnamed_points", "enforcement_lag_quantiles"])
 @pytest.mark.usefixtures("losing_executors")
