@@ -27,7 +27,6 @@ from kerbwatch.llm import (
     substring_dedup,
     toxicity,
 )
-from kerbwatch.sources.scratch import materialize
 from kerbwatch.sources.tables import read_input
 
 
@@ -90,15 +89,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     """Each text's number of tokens, with checksums of the ids and of the bytes they decode to."""
     vocabulary = bpe.load_vocabulary(rank_file)
     encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
-    checksums = encoded.select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         batches.chunkwise(_id_checksums, pa.string())("token_ids").alias("ids_sha256"),
         F.sha2(bpe.decoded_bytes(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
     )
-    # Texts, ids and decoded bytes are in flight at once, so the workspace's small batches matter.
-    with corpus.workspace(spark):
-        return materialize(checksums, "token-checksums")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, width, thres
     assert rows(found) == from_all_pairs(texts, width, threshold)
 
 
-def test_the_query_equals_its_sql(spark, duck, data_dir):
+@pytest.mark.usefixtures("losing_executors")
+def test_the_query_equals_its_sql_while_shuffle_outputs_are_lost(spark, duck, data_dir):
     expected = duck.sql(sql.NEAR_DUPLICATES).to_arrow_table()
 
     assert_same_table(queries.near_duplicates(spark, data_dir), expected)
