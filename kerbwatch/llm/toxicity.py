@@ -23,9 +23,11 @@ from kerbwatch.llm import expressions as E
 CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
-    "threat": ("beat", "destroy", "die", "hurt", "kill", "punch", "shoot", "stab"),
+    "threat": ("beat", "destroy", "hurt", "kill", "punch", "shoot", "stab"),
 }
 
+_STEM_CHARS = 4
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -34,11 +36,14 @@ class ChainSettings:
     :param max_examples: labelled documents used; beyond that, a sample by a hash of their ids.
     :param max_terms: words in the model, chosen by how strongly they point to some category.
     :param min_evidence: the G-statistic that a word needs; 15 is a chance of about 1 in 10,000.
+    :param min_odds_ratio: by how much a word must raise the odds. Among many examples, everyday
+        words have the evidence too, for effects too slight to be worth their memory.
     """
 
     max_examples: int = 50_000
     max_terms: int = 1_000
     min_evidence: float = 15.0
+    min_odds_ratio: float = 2.0
     folds: int = 3
     penalty: float = 0.1
 
@@ -157,7 +162,13 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
 
 
 def _words(text: Column) -> Column:
-    return E.split_words(F.lower(text), E.NON_ALPHANUMERIC)
+    """A text's words and their stems, through which a rare form profits from its relatives."""
+
+    def with_stems(words: Column) -> Column:
+        stems = F.transform(words, lambda word: F.concat(word.substr(1, _STEM_CHARS), F.lit("*")))
+        return F.concat(words, stems)
+
+    return E.let(E.split_words(F.lower(text), E.NON_ALPHANUMERIC), with_stems)
 
 
 def _telling_terms(
@@ -173,7 +184,8 @@ def _telling_terms(
         def surprise(seen: Column, share: float) -> Column:
             return F.when(seen > 0, 2 * seen * F.log(seen / (yes + no) / share)).otherwise(0.0)
 
-        return F.when(yes > usual * (yes + no), surprise(yes, usual) + surprise(no, 1 - usual))
+        is_telling = yes * (1 - usual) > settings.min_odds_ratio * usual * no
+        return F.when(is_telling, surprise(yes, usual) + surprise(no, 1 - usual))
 
     strongest = F.array_max(F.array(*map(evidence, range(answers.shape[1]))))
     chosen = (
