@@ -39,6 +39,25 @@ def elements(array: Column, indices: Column) -> Column:
     return F.transform(indices, lambda at: array[at])
 
 
+def tally(values: Column) -> Column:
+    """Each distinct ``value`` of an array without nulls, in order, and how many ``times`` it is."""
+
+    def count_runs(ordered: Column) -> Column:
+        def opens(at: Column) -> Column:
+            return ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+
+        def measure(edges: Column) -> Column:
+            def run(at: Column) -> Column:
+                times = edges[at + 1] - edges[at]
+                return F.struct(ordered[edges[at]].alias("value"), times.alias("times"))
+
+            return F.transform(positions(F.size(edges) - 1), run)
+
+        return let(F.filter(positions(F.size(ordered) + 1), opens), measure)
+
+    return let(F.sort_array(values), count_runs)
+
+
 def window_digest(hashes: Column, start: Column, width: int) -> Column:
     """One hash of the ``width`` hashes from ``start`` on, or of those left at the array's end."""
     return F.xxhash64(*[F.get(hashes, start + step) for step in range(width)])

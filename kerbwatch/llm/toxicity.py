@@ -1,8 +1,8 @@
 """Scoring toxicity with a classifier chain (Read et al., "Classifier Chains", 2011).
 
-Each link is a logistic regression for one category. It sees the words of a text and the
-probabilities of all earlier categories. In training, those come from models that never saw the
-example, so a link learns to trust them only as far as they hold on new text.
+Each link is a logistic regression for one category. It sees how densely a text holds each telling
+word, and the probabilities of all earlier categories. In training, those come from models that
+never saw the example, so a link learns to trust them only as far as they hold on new text.
 
 Spark picks the telling words, and the fitted chain is one column expression: scoring a corpus
 needs neither a shuffle nor Python.
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ CATEGORY_SEEDS = {
 }
 
 _STEM_CHARS = 4
+# Added to every text's length, so that one word weighs no more than 1 in the shortest text.
+_PRIOR_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -70,11 +73,13 @@ class ToxicityChain:
         weights = zip(*(link.term_weights for link in self.links), strict=True)
         table = json.dumps(dict(zip(self.terms, weights, strict=True)))
         lookup = F.from_json(F.lit(table), "map<string,array<double>>")
-        present = F.array_distinct(F.filter(_words(text), lambda word: word.isin(*self.terms)))
+        present = _term_strengths(text, self.terms)
         intercepts = F.lit([link.intercept for link in self.links])
 
-        def add_term(totals: Column, term: Column) -> Column:
-            return F.zip_with(totals, lookup[term], lambda total, weight: total + weight)
+        def add_term(totals: Column, found: Column) -> Column:
+            return F.zip_with(
+                totals, lookup[found.term], lambda total, weight: total + weight * found.strength
+            )
 
         return F.aggregate(present, intercepts, add_term, lambda totals: self._follow(totals, []))
 
@@ -111,8 +116,9 @@ def train_chain(
     def target(name: str) -> Column:
         if name in given:
             return F.col("given")[given.index(name)]
-        seeded = F.arrays_overlap("words", F.lit(list(seeds[name])))
-        return F.element_at("given", -1) * seeded.cast("int")
+        overall = F.element_at("given", -1)
+        seeded = F.arrays_overlap(_words(F.col("text")), F.lit(list(seeds[name])))
+        return F.when(overall == 1, seeded.cast("int")).otherwise(overall)
 
     sample = (
         labels.groupBy("doc_id")
@@ -127,15 +133,14 @@ def train_chain(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "given")
         .agg(F.max("text").alias("text"))
-        .withColumn("words", F.array_distinct(_words(F.col("text"))))
-        .select("doc_id", "words", targets.alias("targets"))
+        .select("doc_id", "text", targets.alias("targets"))
     )
     with corpus.workspace(docs.sparkSession) as store:
         examples = store(labelled, "examples")
         outcomes = examples.select("doc_id", "targets").toArrow().sort_by("doc_id")
         answers = np.array(outcomes["targets"].to_pylist(), int).reshape(-1, len(categories))
         terms = _telling_terms(examples, answers, settings)
-        matrix = _term_matrix(examples, outcomes["doc_id"].to_numpy(), terms)
+        matrix = _term_matrix(examples, terms)
     return ToxicityChain(terms, _fit_links(matrix, answers, categories, settings))
 
 
@@ -162,13 +167,31 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
 
 
 def _words(text: Column) -> Column:
-    """A text's words and their stems, through which a rare form profits from its relatives."""
+    return E.split_words(F.lower(text), E.NON_ALPHANUMERIC)
 
-    def with_stems(words: Column) -> Column:
-        stems = F.transform(words, lambda word: F.concat(word.substr(1, _STEM_CHARS), F.lit("*")))
-        return F.concat(words, stems)
 
-    return E.let(E.split_words(F.lower(text), E.NON_ALPHANUMERIC), with_stems)
+def _with_stems(words: Column) -> Column:
+    """Words and their stems, through which a rare form profits from its relatives."""
+    stems = F.transform(words, lambda word: F.concat(word.substr(1, _STEM_CHARS), F.lit("*")))
+    return F.concat(words, stems)
+
+
+def _term_strengths(text: Column, terms: tuple[str, ...]) -> Column:
+    """Each ``term`` that a text holds, with the square root of its density as its ``strength``.
+
+    A long text holds many a word by chance. Density tells such a mention from abuse.
+    """
+
+    def measure(words: Column) -> Column:
+        share = _PRIOR_WORDS / (F.size(words) + _PRIOR_WORDS)
+
+        def describe(one: Column) -> Column:
+            return F.struct(one.value.alias("term"), F.sqrt(one.times * share).alias("strength"))
+
+        hits = F.filter(_with_stems(words), lambda word: word.isin(*terms))
+        return F.transform(E.tally(hits), describe)
+
+    return E.let(_words(text), measure)
 
 
 def _telling_terms(
@@ -188,8 +211,9 @@ def _telling_terms(
         return F.when(is_telling, surprise(yes, usual) + surprise(no, 1 - usual))
 
     strongest = F.array_max(F.array(*map(evidence, range(answers.shape[1]))))
+    held = F.array_distinct(E.let(F.array_distinct(_words(F.col("text"))), _with_stems))
     chosen = (
-        examples.select(F.explode("words").alias("term"), "targets")
+        examples.select(F.explode(held).alias("term"), "targets")
         .groupBy("term")
         .agg(strongest.alias("evidence"))
         .where(F.col("evidence") >= settings.min_evidence)
@@ -199,19 +223,23 @@ def _telling_terms(
     return tuple(sorted(row.term for row in chosen.collect()))
 
 
-def _term_matrix(examples: DataFrame, ids: np.ndarray, terms: tuple[str, ...]) -> linear.SparseRows:
-    """Which example, in the order of ``ids``, holds which term."""
+def _term_matrix(examples: DataFrame, terms: tuple[str, ...]) -> linear.SparseRows:
+    """The strength of each term in each example, in the order of their ids."""
     listed = F.from_json(F.lit(json.dumps(terms)), "array<string>")
-    entries = (
-        examples.select("doc_id", F.explode("words").alias("term"))
-        .where(F.col("term").isin(*terms))
-        .select("doc_id", (F.array_position(listed, F.col("term")) - 1).alias("column"))
+    columns = F.transform("found.term", lambda term: F.array_position(listed, term) - 1)
+    table = (
+        examples.select("doc_id", _term_strengths(F.col("text"), terms).alias("found"))
+        .select(
+            "doc_id",
+            columns.cast("array<int>").alias("columns"),
+            F.col("found.strength").cast("array<float>").alias("strengths"),
+        )
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("column", "ascending")])
+        .sort_by("doc_id")
     )
-    rows = np.searchsorted(ids, entries["doc_id"].to_numpy())
-    shape = (len(ids), len(terms))
-    return linear.SparseRows(rows, entries["column"].to_numpy(), np.ones(len(rows)), shape)
+    places, strengths = (table[name].combine_chunks() for name in ("columns", "strengths"))
+    entries = pc.list_parent_indices(places), places.flatten(), strengths.flatten()
+    return linear.SparseRows(*(part.to_numpy() for part in entries), (len(table), len(terms)))
 
 
 def _fit_links(

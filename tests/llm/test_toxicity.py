@@ -21,8 +21,8 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     scored = score_toxicity(docs.join(truth, "doc_id"), train_chain(docs, labels.where(~held_out)))
 
     flagged = dict(scored.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[True] >= 0.85
-    assert flagged[False] <= 0.01
+    assert flagged[True] >= 0.9
+    assert flagged[False] <= 0.005
     assert not uses_python(scored)
 
 
@@ -48,12 +48,20 @@ def test_scores_by_hand(spark):
 
     found = in_order(score_toxicity(docs, ToxicityChain(("dolt",), links)))
 
-    rude = 1 / (1 + np.exp([-1, 1, 1]))
-    expected = 1 / (1 + np.exp(1.5 - np.array([0.5, 0, 0]) - 3 * rude))
+    strength = np.sqrt(np.array([2, 0, 0]) * 100 / (2 + 100))
+    rude = 1 / (1 + np.exp(1 - 2 * strength))
+    expected = 1 / (1 + np.exp(1.5 - 0.5 * strength - 3 * rude))
     assert [row.toxicity for row in found] == pytest.approx(expected)
     assert [row.toxic for row in found] == [True, False, False]
 
 
+def test_a_stray_word_leaves_a_long_text_clean_but_abuse_throughout_does_not(spark):
+    chain = ToxicityChain(("dolt",), (Link("toxic", -3.0, (6.0,), ()),))
+    texts = ["you dolt", "kind " * 20_000 + "dolt", ("kind " * 50 + "dolt ") * 400]
+
+    assert column(score_toxicity(documents(spark, texts), chain), "toxic") == [True, False, True]
+
+
 def test_a_category_needs_labels_or_seed_words(spark):
     labels = table(spark, [], "doc_id long, toxic int")
 
