@@ -3,7 +3,9 @@
 Positions count from 0, and a span runs from its ``start`` up to, but not including, its ``end``.
 """
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A column function that gives the value of a string in a small table, or null.
+
+    Spark searches a map from its first entry on, so the table is split into tiny maps by checksum.
+    """
+    buckets = [{} for _ in range(len(values) + 1)]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+    return lambda key: table[(F.crc32(key.cast("binary")) % len(buckets)).cast("int")][key]
+
+
 def split_words(text: Column, separator: str = WHITE_SPACE) -> Column:
     """The non-empty pieces between the matches of a pattern; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")

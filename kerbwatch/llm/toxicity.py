@@ -8,7 +8,6 @@ Spark picks the telling words, and the fitted chain is one column expression: sc
 needs neither a shuffle nor Python.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -71,14 +70,13 @@ class ToxicityChain:
     def probabilities(self, text: Column) -> Column:
         """An array with the probability of each category, in the order of the chain."""
         weights = zip(*(link.term_weights for link in self.links), strict=True)
-        table = json.dumps(dict(zip(self.terms, weights, strict=True)))
-        lookup = F.from_json(F.lit(table), "map<string,array<double>>")
+        lookup = E.lookup(dict(zip(self.terms, weights, strict=True)), "array<double>")
         present = _term_strengths(text, self.terms)
         intercepts = F.lit([link.intercept for link in self.links])
 
         def add_term(totals: Column, found: Column) -> Column:
             return F.zip_with(
-                totals, lookup[found.term], lambda total, weight: total + weight * found.strength
+                totals, lookup(found.term), lambda total, weight: total + weight * found.strength
             )
 
         return F.aggregate(present, intercepts, add_term, lambda totals: self._follow(totals, []))
@@ -225,13 +223,12 @@ def _telling_terms(
 
 def _term_matrix(examples: DataFrame, terms: tuple[str, ...]) -> linear.SparseRows:
     """The strength of each term in each example, in the order of their ids."""
-    listed = F.from_json(F.lit(json.dumps(terms)), "array<string>")
-    columns = F.transform("found.term", lambda term: F.array_position(listed, term) - 1)
+    column_of = E.lookup({term: column for column, term in enumerate(terms)}, "int")
     table = (
         examples.select("doc_id", _term_strengths(F.col("text"), terms).alias("found"))
         .select(
             "doc_id",
-            columns.cast("array<int>").alias("columns"),
+            F.transform("found.term", column_of).alias("columns"),
             F.col("found.strength").cast("array<float>").alias("strengths"),
         )
         .toArrow()
