@@ -8,7 +8,7 @@ Spark picks the telling words, and the fitted chain is one column expression: sc
 needs neither a shuffle nor Python.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,21 +29,24 @@ CATEGORY_SEEDS = {
 _STEM_CHARS = 4
 # Added to every text's length, so that one word weighs no more than 1 in the shortest text.
 _PRIOR_WORDS = 100
+# Different texts may share an id, so an example is known by the hash of its text as well.
+_EXAMPLE = ["doc_id", "digest"]
+_EXAMPLE_ORDER = [(name, "ascending") for name in _EXAMPLE]
 
 
 @dataclass(frozen=True)
 class ChainSettings:
     """The bounds on what training holds in memory, and the strength of regularisation.
 
-    :param max_examples: labelled documents used; beyond that, a sample by a hash of their ids.
-    :param max_terms: words in the model, chosen by how strongly they point to some category.
+    Every word that passes ``min_evidence`` and ``min_odds_ratio`` is in the model.
+
+    :param max_examples: distinct labelled texts used; beyond that, a sample by a hash of their ids.
     :param min_evidence: the G-statistic that a word needs; 15 is a chance of about 1 in 10,000.
     :param min_odds_ratio: by how much a word must raise the odds. Among many examples, everyday
         words have the evidence too, for effects too slight to be worth their memory.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 1_000
     min_evidence: float = 15.0
     min_odds_ratio: float = 2.0
     folds: int = 3
@@ -71,7 +74,7 @@ class ToxicityChain:
         """An array with the probability of each category, in the order of the chain."""
         weights = zip(*(link.term_weights for link in self.links), strict=True)
         lookup = E.lookup(dict(zip(self.terms, weights, strict=True)), "array<double>")
-        present = _term_strengths(text, self.terms)
+        present = _term_strengths(text, lookup)
         intercepts = F.lit([link.intercept for link in self.links])
 
         def add_term(totals: Column, found: Column) -> Column:
@@ -100,8 +103,8 @@ def train_chain(
     """Fit one link for each category, in the given order; the last is the overall verdict.
 
     A null label leaves the example out of that link, and labels without a document are ignored.
-    Of repeated labels the highest counts, and rows that share an id give one example. With no
-    examples at all, every probability is one half.
+    Each distinct text is one example, however many copies of it are labelled, and the highest of
+    its labels counts. With no examples at all, every probability is one half.
 
     :param labels: ``doc_id`` and a column of 0 and 1 for each category that is labelled by hand.
     :param seeds: for the other categories. A text is an example of one if it has the last
@@ -118,24 +121,11 @@ def train_chain(
         seeded = F.arrays_overlap(_words(F.col("text")), F.lit(list(seeds[name])))
         return F.when(overall == 1, seeded.cast("int")).otherwise(overall)
 
-    sample = (
-        labels.groupBy("doc_id")
-        .agg(F.array(*[F.max(F.col(name).cast("boolean").cast("int")) for name in given]))
-        .toDF("doc_id", "given")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
-    )
     targets = F.array(*[F.coalesce(target(name), F.lit(-1)) for name in categories])
-    labelled = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "given")
-        .agg(F.max("text").alias("text"))
-        .select("doc_id", "text", targets.alias("targets"))
-    )
+    labelled = _labelled_texts(docs, labels, given, settings.max_examples)
     with corpus.workspace(docs.sparkSession) as store:
-        examples = store(labelled, "examples")
-        outcomes = examples.select("doc_id", "targets").toArrow().sort_by("doc_id")
+        examples = store(labelled.select(*_EXAMPLE, "text", targets.alias("targets")), "examples")
+        outcomes = examples.select(*_EXAMPLE, "targets").toArrow().sort_by(_EXAMPLE_ORDER)
         answers = np.array(outcomes["targets"].to_pylist(), int).reshape(-1, len(categories))
         terms = _telling_terms(examples, answers, settings)
         matrix = _term_matrix(examples, terms)
@@ -164,6 +154,25 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     return docs.where(F.element_at(chain.probabilities(F.col("text")), -1) <= threshold)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, names: list[str], most: int) -> DataFrame:
+    """Each distinct ``text`` once, with the first id and the highest labels ``given`` to a copy.
+
+    Copies are merged by their hashes before the sample is drawn, so they take up no room in it.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    marks = F.array(*[F.col(name).cast("boolean").cast("int") for name in names])
+    highest = F.array(*[F.max(F.col("marks")[at]) for at in range(len(names))])
+    sample = (
+        texts.select(*_EXAMPLE)
+        .join(labels.select("doc_id", marks.alias("marks")), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), highest.alias("given"))
+        .orderBy(F.xxhash64("doc_id"), "digest")
+        .limit(most)
+    )
+    return texts.join(F.broadcast(sample), _EXAMPLE).distinct()
+
+
 def _words(text: Column) -> Column:
     return E.split_words(F.lower(text), E.NON_ALPHANUMERIC)
 
@@ -174,8 +183,8 @@ def _with_stems(words: Column) -> Column:
     return F.concat(words, stems)
 
 
-def _term_strengths(text: Column, terms: tuple[str, ...]) -> Column:
-    """Each ``term`` that a text holds, with the square root of its density as its ``strength``.
+def _term_strengths(text: Column, lookup: Callable[[Column], Column]) -> Column:
+    """Each ``term`` of ``lookup`` in a text, with the square root of its density as ``strength``.
 
     A long text holds many a word by chance. Density tells such a mention from abuse.
     """
@@ -186,7 +195,7 @@ def _term_strengths(text: Column, terms: tuple[str, ...]) -> Column:
         def describe(one: Column) -> Column:
             return F.struct(one.value.alias("term"), F.sqrt(one.times * share).alias("strength"))
 
-        hits = F.filter(_with_stems(words), lambda word: word.isin(*terms))
+        hits = F.filter(_with_stems(words), lambda word: lookup(word).isNotNull())
         return F.transform(E.tally(hits), describe)
 
     return E.let(_words(text), measure)
@@ -215,8 +224,7 @@ def _telling_terms(
         .groupBy("term")
         .agg(strongest.alias("evidence"))
         .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
+        .select("term")
     )
     return tuple(sorted(row.term for row in chosen.collect()))
 
@@ -225,14 +233,14 @@ def _term_matrix(examples: DataFrame, terms: tuple[str, ...]) -> linear.SparseRo
     """The strength of each term in each example, in the order of their ids."""
     column_of = E.lookup({term: column for column, term in enumerate(terms)}, "int")
     table = (
-        examples.select("doc_id", _term_strengths(F.col("text"), terms).alias("found"))
+        examples.select(*_EXAMPLE, _term_strengths(F.col("text"), column_of).alias("found"))
         .select(
-            "doc_id",
+            *_EXAMPLE,
             F.transform("found.term", column_of).alias("columns"),
             F.col("found.strength").cast("array<float>").alias("strengths"),
         )
         .toArrow()
-        .sort_by("doc_id")
+        .sort_by(_EXAMPLE_ORDER)
     )
     places, strengths = (table[name].combine_chunks() for name in ("columns", "strengths"))
     entries = pc.list_parent_indices(places), places.flatten(), strengths.flatten()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbwatch.llm import linear
 from kerbwatch.llm.toxicity import ChainSettings, Link, ToxicityChain, score_toxicity, train_chain
 from kerbwatch.sources.tables import read_input
-from tests.llm.support import column, documents, in_order, prose, uses_python
+from tests.llm.support import LABELS, column, documents, in_order, prose, uses_python
 from tests.support import table
 
 
@@ -26,6 +26,38 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     assert not uses_python(scored)
 
 
+def test_every_telling_word_is_used_however_many_there_are(spark):
+    chance = random.Random(15)
+    rant = " ".join(f"rant{n}" for n in range(1_200))
+    toxic = [f"{rant} take{n}" for n in range(12)] + [f"{prose(chance, 30)} dolt" for _ in range(8)]
+    texts = toxic + [prose(chance, 30) for _ in range(200)]
+    labels = table(spark, [(n, 1, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+
+    chain = train_chain(documents(spark, texts), labels)
+
+    assert {"dolt", *rant.split()} <= set(chain.terms)
+    unseen = documents(spark, [f"{prose(chance, 30)} dolt", prose(chance, 30)])
+    assert column(score_toxicity(unseen, chain), "toxic") == [True, False]
+
+
+def test_a_large_group_of_labelled_copies_counts_once_and_costs_no_recall(spark):
+    chance = random.Random(16)
+    rant = " ".join(f"rant{n}" for n in range(1_200)) + " dolt"
+    texts = [prose(chance, 30) + " dolt" * (n >= 200) for n in range(220)]
+
+    def trained(copies: int) -> ToxicityChain:
+        docs = documents(spark, texts + [rant] * copies)
+        labels = table(spark, [(n, 1, int(n >= 200)) for n in range(220 + copies)], LABELS)
+        return train_chain(docs, labels, settings=ChainSettings(max_examples=221))
+
+    alone, copied = trained(1), trained(300)
+
+    assert copied.terms == alone.terms
+    assert copied.links[-1].term_weights == pytest.approx(alone.links[-1].term_weights)
+    unseen = documents(spark, [prose(chance, 30) + " dolt" * (n % 2) for n in range(40)])
+    assert column(score_toxicity(unseen, copied), "toxic") == [False, True] * 20
+
+
 def test_later_links_lean_on_the_categories_before_them(spark):
     chance = random.Random(7)
     kinds = [(chance.random() < 0.2, chance.random() < 0.1) for _ in range(300)]
