@@ -7,8 +7,12 @@ their fingerprints, and each match is extended backwards and forwards.
 Extending a match against each of its partners would pair up all holders of a common line, and
 extending it against the first holder alone would miss runs. So every extension to a full window
 is hashed instead, and equal extensions are grouped. Overlapping ones chain into whole runs.
+
+A line can be a whole paragraph, so a window of fewer lines counts too if it holds many words.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +22,15 @@ from kerbwatch.partitioning import broadcast_if_small
 from kerbwatch.sources.scratch import Materializer, materialize
 
 MIN_LINES = 3
+MIN_WORDS = 25
+
 
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete from each ``text`` the runs of lines that stood earlier.
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete from each ``text`` the runs of ``min_lines`` or more lines that stood earlier.
+    A run goes if it has at least ``min_lines`` lines, or ``min_words`` words in however few lines.
 
     Lines are compared without the white space around them. Blank lines neither count towards a
     run nor break it, and go only from inside one. Adds ``removed_lines``, the spans of line
@@ -39,10 +48,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
             "n_removed_lines": F.coalesce(F.array_size(finding.numbers), F.lit(0)).cast("long"),
         }
 
-    return corpus.with_findings(docs, _findings(docs, min_lines), results)
+    return corpus.with_findings(docs, _findings(docs, min_lines, min_words), results)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Shorten texts as :func:`remove_repeated_lines` does, and drop those that lose every word.
 
     No column is added, and none but ``text`` changes.
@@ -50,21 +61,21 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     whole = corpus.free_name(docs, "whole")
     shortened = corpus.with_findings(
         docs,
-        _findings(docs, min_lines),
+        _findings(docs, min_lines, min_words),
         lambda finding: {"text": _without_lines(finding.numbers), whole: finding.isNull()},
     )
     return shortened.where(F.col(whole) | E.has_word(F.col("text"))).drop(whole)
 
 
-def _findings(docs: DataFrame, min_lines: int) -> DataFrame:
+def _findings(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The ``numbers`` of the lines to delete, for each document that has any."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min(min_lines, min_words) < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
 
     with corpus.workspace(docs.sparkSession) as store:
-        hashed = store(_hashed_lines(docs), "lines")
-        matches = _matched_positions(_fingerprints(hashed, min_lines), store)
-        windows = store(_extensions(hashed.join(matches, "key"), min_lines), "windows")
+        hashed = store(_hashed_lines(docs, min_words), "lines")
+        matches = _matched_positions(_fingerprints(hashed, min_lines, min_words), store)
+        windows = store(_extensions(hashed.join(matches, "key"), min_lines, min_words), "windows")
         repeats = corpus.later_occurrences(windows, store)
         per_document = repeats.groupBy("key").agg(F.collect_set("lines").alias("windows"))
         numbers = F.flatten(F.transform("windows", lambda one: E.positions(one.end, one.start)))
@@ -72,28 +83,54 @@ def _findings(docs: DataFrame, min_lines: int) -> DataFrame:
         return broadcast_if_small(materialize(found, "repeated-lines"))
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """For each document, the ``numbers`` and ``hashes`` of its lines that are not blank."""
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """For each document, the ``numbers``, ``hashes`` and ``words`` of its lines that are not blank.
+
+    A line's words are counted only up to ``min_words``, which is enough for any window.
+    """
 
     def describe(line: Column, number: Column) -> Column:
-        digest = F.xxhash64(F.btrim(line, F.lit(" \t\r\v\f")))
-        return F.when(E.has_word(line), F.struct(number.alias("number"), digest.alias("hash")))
+        trimmed = F.btrim(line, F.lit(" \t\r\v\f"))
+        words = F.size(F.split(trimmed, E.WHITE_SPACE, min_words)).alias("words")
+        described = F.struct(number.alias("numbers"), F.xxhash64(trimmed).alias("hashes"), words)
+        return F.when(E.has_word(line), described)
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), describe)).alias("lines")
     return docs.select(corpus.document_rank(), corpus.document_key(), lines).select(
-        "rank", "key", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes")
+        "rank", "key", "lines.numbers", "lines.hashes", "lines.words"
     )
 
 
-def _fingerprints(hashed: DataFrame, width: int) -> DataFrame:
+def _over_windows(
+    starts: Callable[[int], Column],
+    describe: Callable[[Column, int], Column],
+    min_lines: int,
+    min_words: int,
+) -> Column:
+    """Describe those windows at the ``starts`` of each width that have enough lines or words."""
+
+    def of_width(width: int) -> Column:
+        def is_wordy(start: Column) -> Column:
+            return sum(F.col("words")[start + step] for step in range(width)) >= min_words
+
+        counting = starts(width) if width == min_lines else F.filter(starts(width), is_wordy)
+        return F.transform(counting, lambda start: describe(start, width))
+
+    return F.concat(*map(of_width, range(1, min_lines + 1)))
+
+
+def _fingerprints(hashed: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The smallest hash of each window and its ``position``; of equal hashes, the first."""
     hashes = F.col("hashes")
 
-    def smallest(start: Column) -> Column:
+    def starts(width: int) -> Column:
+        return E.positions(F.size(hashes) - width + 1)
+
+    def smallest(start: Column, width: int) -> Column:
         window = F.array(*[hashes[start + step] for step in range(width)])
         return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
-    chosen = F.array_distinct(F.transform(E.positions(F.size(hashes) - width + 1), smallest))
+    chosen = F.array_distinct(_over_windows(starts, smallest, min_lines, min_words))
     prints = F.transform(
         chosen, lambda at: F.struct(at.alias("position"), hashes[at].alias("fingerprint"))
     )
@@ -107,23 +144,26 @@ def _matched_positions(prints: DataFrame, store: Materializer) -> DataFrame:
     return matched.groupBy("key").agg(F.collect_set("position").alias("matches"))
 
 
-def _extensions(matched: DataFrame, width: int) -> DataFrame:
+def _extensions(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Each whole window around a match: its place, its ``digest`` and its span of ``lines``."""
     hashes, numbers = F.col("hashes"), F.col("numbers")
 
-    def both_ways(match: Column) -> Column:
-        earliest = F.greatest(match - width + 1, F.lit(0))
-        return F.sequence(earliest, F.least(match, F.size(hashes) - width))
+    def starts(width: int) -> Column:
+        def both_ways(match: Column) -> Column:
+            earliest = F.greatest(match - width + 1, F.lit(0))
+            return E.positions(F.least(match, F.size(hashes) - width) + 1, earliest)
+
+        return F.array_distinct(F.flatten(F.transform("matches", both_ways)))
 
-    def window(start: Column) -> Column:
+    def window(start: Column, width: int) -> Column:
         return F.struct(
             start.alias("position"),
             E.window_digest(hashes, start, width).alias("digest"),
             E.span(numbers[start], numbers[start + width - 1] + 1).alias("lines"),
         )
 
-    starts = F.array_distinct(F.flatten(F.transform("matches", both_ways)))
-    return matched.select("rank", "key", F.inline(F.transform(starts, window)))
+    windows = _over_windows(starts, window, min_lines, min_words)
+    return matched.select("rank", "key", F.inline(windows))
 
 
 def _without_lines(numbers: Column) -> Column:

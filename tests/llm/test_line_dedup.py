@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kerbwatch.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tests.llm.support import column, documents, in_order
+from tests.llm.support import column, documents, in_order, random_words
 
 
 def from_all_windows(texts: list[str], width: int) -> list[str]:
@@ -51,6 +51,27 @@ def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
     assert [row.n_removed_lines for row in found] == [0, 0, 4, 4]
 
 
+def test_one_or_two_repeated_lines_go_if_they_hold_many_words(spark):
+    chance = random.Random(17)
+    long, enough, short, a, b = (" ".join(random_words(chance, n)) for n in (150, 25, 24, 12, 13))
+    cases = [
+        (long, long),
+        (long, ""),
+        (f"x\n {long}\r\ny", "x\ny"),
+        (f"{a}\n{b}", f"{a}\n{b}"),
+        (f"z\n{a}\n\n{b}", "z"),
+        (f"{b}\n{a}", f"{b}\n{a}"),
+        (f"{enough}\n{short}\n{enough}", f"{enough}\n{short}"),
+        (f" {short} ", f" {short} "),
+        (f"{long}\ny\nend", "end"),
+    ]
+    texts, expected = map(list, zip(*cases, strict=True))
+    docs = documents(spark, texts)
+
+    assert column(remove_repeated_lines(docs), "text") == expected
+    assert column(drop_repeated_lines(docs), "text") == [text for text in expected if text]
+
+
 def test_only_documents_that_lose_every_word_are_dropped(spark):
     docs = documents(spark, ["a\nb\nc", "a\nb\nc\n", "a\nb\nc\nd", "", None])
 
