@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbwatch.partitioning import shuffle_tasks, shuffle_width
+from kerbwatch.partitioning import list_files_in_bulk, shuffle_tasks, shuffle_width
 from kerbwatch.session import STATE_DEFAULTS, default_settings
 from kerbwatch.sources import files
 from kerbwatch.sources.landing import unpack_exports
@@ -62,6 +62,7 @@ class Feed:
 
     def _stream(self, file_format: str, schema: StructType | str) -> DataFrame:
         require_input(self.spark, self.folder)
+        list_files_in_bulk(self.spark)
         # A file is never too old to be loaded, as it would be after a week by default.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.files_per_batch:

@@ -7,6 +7,7 @@ doubles a row, and no table depends on the order of arrival or on where batches
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,18 +61,24 @@ def follow_exports(feed: Feed, folder: str) -> LiveTable:
         replacing_writer(rows, files.join(table_folder, f"batch={batch}")).format("parquet").save()
 
     def load(arrivals: DataFrame, batch: int) -> None:
-        with short_lived_tables(spark) as keep:
-            exports = csv_exports.read_arrivals(arrivals, keep)
-            writes = [
-                partial(store, clean_violations(exports.records), clean_folder, batch),
-                partial(store, exports.quarantine, quarantine_folder, batch),
-            ]
-            run_together(spark, writes)
+        # A row is a whole file here, and Parquet would read thousands of them at a time.
+        arrivals.persist(StorageLevel.DISK_ONLY)
+        try:
+            with short_lived_tables(spark) as keep:
+                exports = csv_exports.read_arrivals(arrivals, keep)
+                writes = [
+                    partial(store, clean_violations(exports.records), clean_folder, batch),
+                    partial(store, exports.quarantine, quarantine_folder, batch),
+                ]
+                run_together(spark, writes)
+        finally:
+            arrivals.unpersist()
 
     files.make_folder(spark, clean_folder)
     # Files without a byte are in no batch, so they are listed anew at every start.
     store(csv_exports.empty_exports(spark, feed.folder), quarantine_folder, batch=-1)
-    query = feed.start(csv_exports.as_arrivals(feed.binary_files()).writeStream.foreachBatch(load))
+    arriving = csv_exports.as_arrivals(feed.binary_files(), files.size(spark, feed.folder))
+    query = feed.start(arriving.writeStream.foreachBatch(load))
     return LiveTable(query, lambda: spark.read.schema(schemas.CLEAN_EXPORTS).parquet(clean_folder))
 
 
