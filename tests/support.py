@@ -1,12 +1,15 @@
 """Building small tables and comparing results. All tickets built here are made up."""
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +100,23 @@ def file_times(folder: Path, pattern: str) -> dict[Path, int]:
     return times
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, has the number of tasks of each of its stages."""
+    context, widths = spark.sparkContext, []
+
+    def marker_stage() -> int:
+        marker = context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId())
+        return marker.collect()[0]
+
+    first = marker_stage()
+    yield widths
+    last = marker_stage()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = map(context.statusTracker().getStageInfo, range(first + 1, last))
+    widths += [stage.numTasks for stage in stages if stage]
+
+
 def distances_m(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Great-circle distance from each (latitude, longitude) of one array to each of the other."""
     a, b = np.radians(one)[:, None, :], np.radians(other)[None, :, :]

@@ -12,7 +12,17 @@ from kerbwatch.plans.upkeep import cache_table
 from kerbwatch.sources import csv_records
 from kerbwatch.streaming import jobs
 from kerbwatch.streaming.feeds import Feed, replay_input
-from tests.support import EXPORT_HEADER, at, export_line, lookup, rows, table, ticket, update
+from tests.support import (
+    EXPORT_HEADER,
+    at,
+    export_line,
+    lookup,
+    rows,
+    stage_widths,
+    table,
+    ticket,
+    update,
+)
 
 
 class Harness:
@@ -154,6 +164,20 @@ def test_each_export_is_loaded_once_and_its_damage_quarantined(spark, harness):
     assert rows(quarantine, "file_id", "record_no") == [(1, 3), (2, None), (3, 3)]
 
 
+def test_many_small_exports_are_looked_up_and_read_by_few_tasks(spark, spark_conf, harness):
+    spark_conf({"spark.sql.files.maxPartitionBytes": "4m"})
+    few = max(32, 4 * spark.sparkContext.defaultParallelism)
+    numbers = range(3 * few)
+    for n in numbers:
+        (harness.landing / f"export_{n}.csv").write_text(f"{EXPORT_HEADER}\n{export_line(str(n))}")
+
+    with stage_widths(spark) as widths:
+        clean = harness.catch_up(jobs.follow_exports)
+
+    assert max(widths) <= few
+    assert rows(clean, "file_id", "id") == [(n, str(n)) for n in numbers]
+
+
 def test_large_and_compressed_exports_are_opened_by_their_own_paths(harness, monkeypatch):
     small = "\n".join([EXPORT_HEADER, export_line("a")])
     monkeypatch.setattr(csv_records, "LARGEST_WHOLE_FILE", len(small))
