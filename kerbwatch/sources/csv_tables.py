@@ -11,6 +11,8 @@ from kerbwatch.errors import MissingInputError
 from kerbwatch.sources import files
 from kerbwatch.sources.tables import replacing_writer
 
+ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -30,10 +32,14 @@ def _nested_fields(schema: StructType) -> list[StructField]:
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
-    """Write a folder of CSV files in place of the earlier ones. Nested columns become JSON."""
+    """Write a folder of CSV files in place of the earlier ones. Nested columns become JSON.
+
+    Values may span lines, so a reader must give each file whole to one task. A larger table
+    therefore gets more files, not larger ones.
+    """
     as_json = {field.name: F.to_json(field.name) for field in _nested_fields(table.schema)}
     writer = replacing_writer(table.withColumns(as_json), folder)
-    writer.format("csv").options(quoteAll=True, **_DIALECT).save()
+    writer.format("csv").options(quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).save()
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -214,6 +214,17 @@ def test_the_clean_table_survives_csv_exactly(spark, tmp_path):
     assert found.exceptAll(clean).isEmpty()
 
 
+def test_one_long_partition_is_handed_over_in_files_that_several_tasks_read(spark, tmp_path):
+    written = spark.range(250_000, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+
+    csv_tables.write_csv(written, str(tmp_path))
+
+    found = csv_tables.read_csv(spark, str(tmp_path), written.schema)
+    per_file = found.groupBy(F.input_file_name()).count()
+    assert rows(per_file, "count") == [(50_000,), (100_000,), (100_000,)]
+    assert_same_table(found, written.toArrow())
+
+
 @pytest.mark.usefixtures("either_size")
 def test_a_byte_order_mark_is_part_of_the_first_name_and_infinity_is_no_number(spark, tmp_path):
     mark, record = "\xef\xbb\xbf", export_line("T1")
