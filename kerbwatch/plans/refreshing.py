@@ -22,7 +22,7 @@ from kerbwatch.plans.exports import QUARANTINE_TABLE
 from kerbwatch.plans.run import Run, Settings, Table
 from kerbwatch.sources import files
 from kerbwatch.sources.csv_exports import read_exports
-from kerbwatch.sources.scratch import materialize, releasing_tables
+from kerbwatch.sources.scratch import materialize, release, releasing_tables
 from kerbwatch.sources.tables import TableStore
 
 CHANGES_TABLE = "hotspot_changes"
@@ -77,7 +77,7 @@ def refresh_run(
         raise MissingInputError(f"No complete run is stored in {folder}; start one first")
     store = _next_edition(spark, folder)
     with releasing_tables():
-        _write_all(store, _new_tables(deliveries, earlier))
+        _store_deliveries(store, deliveries, earlier)
         _rebuild([*earlier, store], settings)
         changes = store.write(CHANGES_TABLE, _changes(earlier[-1], store))
     store.write_document(_SEAL, {"complete": True})
@@ -99,35 +99,54 @@ def _delivered(stores: Sequence[TableStore], name: str) -> DataFrame | None:
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def _new_tables(deliveries: Deliveries, earlier: list[TableStore]) -> dict[str, DataFrame]:
-    tables = {}
+def _store_deliveries(store: TableStore, deliveries: Deliveries, earlier: list[TableStore]) -> None:
+    writes = []
     if deliveries.exports:
-        exports = read_exports(earlier[0].spark, deliveries.exports)
-        identity = F.coalesce(F.col("file_id").cast("string"), "source_file")
-        parts = [one.withColumn("file", identity) for one in (exports.records, exports.quarantine)]
-        if (loaded := _delivered(earlier, _FILES)) is not None:
-            parts = [part.join(loaded, "file", "left_anti") for part in parts]
-        records, quarantine = parts
-        tables[_TICKETS] = records.select(schemas.RAW_VIOLATIONS.names)
-        tables[_FILES] = records.select("file").distinct()
-        tables[QUARANTINE_TABLE] = quarantine.drop("file")
+        writes.append(partial(_store_exports, store, deliveries.exports, earlier))
     if deliveries.updates is not None:
-        tables[_UPDATES] = updates.winning_updates(deliveries.updates)
+        writes.append(partial(store.write, _UPDATES, updates.winning_updates(deliveries.updates)))
     if deliveries.lookups is not None:
         cache = _delivered(earlier, _ROADS)
         answers = roads.first_answers(deliveries.lookups).join(cache, "geo_key", "left_anti")
-        tables[_ROADS] = answers.select(cache.columns)
-    return tables
+        writes.append(partial(store.write, _ROADS, answers.select(cache.columns)))
+    run_together(store.spark, writes)
+
+
+def _store_exports(store: TableStore, folder: str, earlier: list[TableStore]) -> None:
+    """Store the records and faults of the exports not loaded before, and which files those are."""
+    exports = read_exports(store.spark, folder)
+    identity = F.coalesce(F.col("file_id").cast("string"), "source_file")
+    parts = [one.withColumn("file", identity) for one in (exports.records, exports.quarantine)]
+    if (loaded := _delivered(earlier, _FILES)) is not None:
+        parts = [part.join(loaded, "file", "left_anti") for part in parts]
+    records, quarantine = parts
+
+    def store_records() -> None:
+        parsed = materialize(records, "export-records")
+        tickets = parsed.select(schemas.RAW_VIOLATIONS.names)
+        _write_all(store, {_TICKETS: tickets, _FILES: parsed.select("file").distinct()})
+        release(parsed)
+
+    store_faults = partial(store.write, QUARANTINE_TABLE, quarantine.drop("file"))
+    run_together(store.spark, [store_records, store_faults])
+
+
+def _current_tickets(stores: Sequence[TableStore]) -> DataFrame:
+    """All delivered tickets, with the newest update of each in its place."""
+    tickets, winners = _delivered(stores, _TICKETS), _delivered(stores, _UPDATES)
+    if winners is None:
+        return tickets
+    # An edition holds only its own winners, so they have rivals only in other editions.
+    if sum(store.has(_UPDATES) for store in stores) > 1:
+        winners = materialize(updates.winning_updates(winners), "winning-updates")
+    return updates.with_updates_applied(tickets, winners)
 
 
 def _rebuild(stores: Sequence[TableStore], settings: Settings) -> None:
     """Store in the last edition the results of all deliveries, and its hotspots' lasting ids."""
     *earlier, store = stores
-    run, tickets = Run(store, settings=settings), _delivered(stores, _TICKETS)
-    if (versions := _delivered(stores, _UPDATES)) is not None:
-        winners = materialize(updates.winning_updates(versions), "winning-updates")
-        tickets = updates.with_updates_applied(tickets, winners)
-    profiling.store_clean(run, tickets)
+    run = Run(store, settings=settings)
+    profiling.store_clean(run, _current_tickets(stores))
     found, members = profiling.find_hotspots(run)
 
     def decide() -> None:

@@ -7,7 +7,18 @@ from kerbwatch.errors import MissingInputError
 from kerbwatch.plans import profiling, refreshing
 from kerbwatch.plans.exports import QUARANTINE_TABLE
 from kerbwatch.plans.run import Table
-from tests.support import EXPORT_HEADER, export_line, lookup, raw_table, rows, table, ticket, update
+from kerbwatch.sources.csv_exports import read_exports
+from tests.support import (
+    EXPORT_HEADER,
+    export_line,
+    lookup,
+    raw_table,
+    rows,
+    stage_widths,
+    table,
+    ticket,
+    update,
+)
 
 
 def test_a_refresh_shows_each_change_survives_a_stop_and_loads_no_file_twice(
@@ -49,3 +60,17 @@ def test_a_refresh_shows_each_change_survives_a_stop_and_loads_no_file_twice(
     assert rows(third.read(Table.CONGESTION)) == rows(second.read(Table.CONGESTION))
     assert rows(third.read(Table.ENRICHED), "road_class") == [("arterial",), ("local",)]
     assert [store.read(QUARANTINE_TABLE).count() for store in (second, third)] == [1, 0]
+
+
+def test_a_delivery_of_many_small_exports_is_read_by_few_tasks(spark, spark_conf, tmp_path):
+    spark_conf({"spark.sql.files.maxPartitionBytes": "4m"})
+    few = 2 * spark.sparkContext.defaultParallelism
+    numbers = range(3 * few)
+    for n in numbers:
+        (tmp_path / f"export_{n}.csv").write_text(f"{EXPORT_HEADER}\n{export_line(str(n))}")
+
+    with stage_widths(spark) as widths:
+        found = rows(read_exports(spark, str(tmp_path)).records, "file_id", "id")
+
+    assert max(widths) <= few
+    assert found == [(n, str(n)) for n in numbers]
