@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
@@ -184,6 +185,24 @@ def test_the_same_rows_in_another_order_give_the_same_model(trained):
     assert rows(one.score(examples), "prediction") == rows(other.score(examples), "prediction")
 
 
+def test_trees_are_fitted_on_bare_stored_vectors_and_stay_the_same(trained, monkeypatch):
+    examples, settings = trained[1].rows, BoostingSettings(trees=3, depth=4, validation_share=0.0)
+    fit, plans = GBTRegressor.fit, []
+
+    def watched(regressor, vectors):
+        plans.append(vectors._jdf.queryExecution().optimizedPlan().nodeName())
+        return fit(regressor, vectors)
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    model = Forecaster.fit(examples, settings)
+    for step in ("withMetadata", "checkpoint"):
+        monkeypatch.setattr(type(examples), step, lambda vectors, *_: vectors)
+    unstored = Forecaster.fit(examples, settings)
+
+    assert plans[0] == "LogicalRDD" != plans[1]
+    assert rows(model.score(examples)) == rows(unstored.score(examples))
+
+
 def test_without_training_rows_the_hourly_mean_stands_in(spark, tmp_path):
     slots = features.History.of(clean_table(spark, series({6: 3}))).past_features()
     with pytest.raises(MissingInputError, match="train"):

@@ -100,6 +100,22 @@ def test_border_point_joins_the_first_cluster_and_links_none(spark):
     assert anchors[5] is None
 
 
+def test_two_sparse_cores_are_linked_once_and_both_to_a_dense_cell(spark, monkeypatch):
+    links = []
+
+    def watched(edges):
+        links.extend(rows(edges))
+        return connected_components(edges)
+
+    monkeypatch.setattr(f"{dbscan.__module__}.connected_components", watched)
+
+    clustering = dbscan(along_meridian(spark, [(0, 10), (480, 1), (490, 1)]), 500, 10)
+
+    assert len(links) == len(set(map(frozenset, links))) == 6
+    assert rows(clustering.labelled_points(), "role") == [("core",)] * 3
+    assert clustering.anchors.count() == 1
+
+
 def test_a_chain_of_any_length_is_one_cluster_until_its_links_exceed_the_radius(spark):
     linked = along_meridian(spark, [(490 * step, 10) for step in range(2000)])
     apart = along_meridian(spark, [(510 * step, 10) for step in range(40)])
